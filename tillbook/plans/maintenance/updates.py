@@ -1,0 +1,99 @@
+"""Bringing derived columns up to date and merging duplicate products."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.functions.labels import availability
+from tillbook.functions.text import stripped
+from tillbook.operators.joins import lookup, with_child_count
+from tillbook.plans.sales import with_recomputed_totals
+from tillbook.schema import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillbook.sources.scratch import materialize
+from tillbook.sources.store import Store
+
+
+def update_order_totals(store: Store) -> None:
+    """Set the total of every order that has lines to their summed net, rounded once."""
+    orders = with_recomputed_totals(store.read(ORDERS), store.read(ORDER_ITEMS))
+    store.commit(replace={ORDERS: orders})
+
+
+def recompute_order_totals(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Update each order's total from its lines, and give the totals before and after."""
+    store = Store(spark, shop_dir).fork(ORDERS, ORDER_ITEMS)
+    old_total = F.col("total_amount").try_cast(ORDERS.field("total_amount").dtype)
+    before = store.read(ORDERS).select(
+        "id", old_total.alias("old_total"), F.col("total_amount").alias("exact_old_total")
+    )
+    update_order_totals(store)
+    return before.join(store.read(ORDERS), "id").select(
+        F.col("id").alias("order_id"),
+        "old_total",
+        "total_amount",
+        (F.col("exact_old_total") != F.col("total_amount")).alias("changed"),
+    )
+
+
+def update_availability(store: Store) -> None:
+    """Set every product's availability label from its stock."""
+    label = availability(F.col("stock_quantity"))
+    store.commit(replace={PRODUCTS: store.read(PRODUCTS).withColumn("availability_status", label)})
+
+
+def refresh_availability(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Reset each product's availability from its stock, and give the labels before and after."""
+    store = Store(spark, shop_dir).fork(PRODUCTS)
+    before = store.read(PRODUCTS).select("id", F.col("availability_status").alias("old_status"))
+    update_availability(store)
+    return before.join(store.read(PRODUCTS), "id").select(
+        F.col("id").alias("product_id"),
+        "stock_quantity",
+        "old_status",
+        "availability_status",
+        (~F.col("old_status").eqNullSafe(F.col("availability_status"))).alias("changed"),
+    )
+
+
+def merge_products_by_title(store: Store) -> DataFrame:
+    """Fold products with the same stripped title into the one with the highest id.
+
+    Lines move to that survivor. A group stays as it is if some order holds two of its products,
+    because an order has one line per product. Returns each group member's ``product_id``,
+    ``survivor_id`` and ``outcome``: kept, merged or conflict.
+    """
+    products, lines = store.read(PRODUCTS), store.read(ORDER_ITEMS)
+    titles = products.select(F.col("id").alias("product_id"), stripped("title").alias("title"))
+    groups = titles.groupBy("title").agg(F.max("product_id").alias("survivor_id"), F.count("*").alias("size"))
+    members = lookup(titles, groups.where(F.col("size") > 1), ["title"], "inner")
+    conflicts = (
+        lookup(lines, members, ["product_id"], "inner")
+        .groupBy("survivor_id", "order_id")
+        .agg((F.min("product_id") < F.max("product_id")).alias("conflict"))
+        .where("conflict")
+        .select("survivor_id", "conflict")
+        .distinct()
+    )
+    outcome = (
+        F.when(F.col("conflict"), "conflict")
+        .when(F.col("product_id") == F.col("survivor_id"), "kept")
+        .otherwise("merged")
+    )
+    decided = lookup(members, conflicts, ["survivor_id"])
+    decisions = materialize(decided.select("product_id", "survivor_id", outcome.alias("outcome")))
+    merged = decisions.where(F.col("outcome") == "merged")
+    remaining = products.join(merged, F.col("id") == F.col("product_id"), "left_anti")
+    repointed = lines.join(merged, "product_id", "left").withColumn(
+        "product_id", F.coalesce("survivor_id", "product_id")
+    )
+    store.commit(replace={PRODUCTS: remaining, ORDER_ITEMS: repointed})
+    return decisions
+
+
+def merge_duplicate_products(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Merge products that share a title, and give each one's lines before and after."""
+    store = Store(spark, shop_dir).fork(PRODUCTS, ORDER_ITEMS)
+    lines_before = store.read(ORDER_ITEMS)
+    members = merge_products_by_title(store)
+    for name, lines in (("lines_before", lines_before), ("lines_after", store.read(ORDER_ITEMS))):
+        members = with_child_count(members, lines, "product_id", name, key="product_id")
+    return members
