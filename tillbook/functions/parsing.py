@@ -1,52 +1,44 @@
 """Strict readers from feed text to typed values. Text that does not read gives null.
 
 Spark's casts accept more than a feed may hold (``2026-1``, ``1d``, zone names), so each reader
-checks the syntax first and casts afterwards.
+casts only what a pattern has picked out. Outer white space is ignored.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import stripped
-
 NUMBER = "decimal(28,10)"
 
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
-_SCIENTIFIC_NUMBER = rf"\A{_MANTISSA}[eE][+-]?[0-9]+\z"
-_SHORT_DIGITS = r"\A[0-9]{1,18}\z"
+# A longer exponent would make the cast write out a number of millions of digits.
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
+_ZERO_BY_EXPONENT = rf"{_MANTISSA}[eE]-0*+[0-9]{{5,}}|(?=[^1-9eE]*+[eE]){_MANTISSA}[eE][+-]?[0-9]+"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_OFFSET = r"(?:Z|[+-][0-9]{2}:[0-5][0-9])"
+_OFFSET = r"Z|[+-][0-9]{2}:[0-5][0-9]"
+
+
+def _padded(pattern: str) -> str:
+    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
 
 
 def as_number(text: Column | str) -> Column:
     """A decimal to ten places, below 10^18 in size, from forms like ``+7``, ``-.25``, ``1.2e2``."""
-    value = stripped(text)
-    exact = value.try_cast(NUMBER)
-    # Sizing up an exponent as a double first keeps 1e-999999999 from being written out in full.
-    size = F.abs(value.try_cast("double"))
-    scientific = F.when(size < 1e-11, F.lit(0).cast(NUMBER)).when(size < 1e19, exact)
-    return F.when(value.rlike(_PLAIN_NUMBER), exact).when(
-        value.rlike(_SCIENTIFIC_NUMBER), scientific
-    )
+    value = F.regexp_extract(text, _padded(_NUMBER), 1).try_cast(NUMBER)
+    return F.coalesce(value, F.when(F.rlike(text, F.lit(_padded(_ZERO_BY_EXPONENT))), 0))
 
 
 def as_integer(text: Column | str) -> Column:
     """A number cut toward zero, so ``17``, ``17.0`` and ``17.9`` are all 17."""
     value = F.col(text) if isinstance(text, str) else text
-    return F.when(value.rlike(_SHORT_DIGITS), value.try_cast("bigint")).otherwise(
-        as_number(value).cast("bigint")
-    )
+    plain_digits = F.when(value.rlike(r"\A[0-9]{1,18}\z"), value.try_cast("bigint"))
+    return plain_digits.otherwise(as_number(value).cast("bigint"))
 
 
 def as_time(text: Column | str, time_zone: str = "UTC") -> Column:
     """An instant from an ISO date or date and time; ``time_zone`` applies if it has no offset."""
-    value = stripped(text)
-    zoned = (
-        F.when(value.rlike(rf"\A{_DATE}{_CLOCK}\z"), F.concat(value, F.lit(f" {time_zone}")))
-        .when(value.rlike(rf"\A{_DATE}{_CLOCK}{_OFFSET}\z"), value)
-        .when(value.rlike(rf"\A{_DATE}\z"), F.concat(value, F.lit(f" 00:00:00 {time_zone}")))
-    )
-    return zoned.try_cast("timestamp_ltz")
+    value = F.regexp_extract(text, _padded(f"{_DATE}(?:{_CLOCK}(?:{_OFFSET})?)?"), 1)
+    with_clock = F.regexp_replace(value, r"\A.{10}\z", "$0 00:00:00")
+    with_zone = F.regexp_replace(with_clock, r"\A.{19}[.0-9]*+\z", f"$0 {time_zone}")
+    return with_zone.try_cast("timestamp_ltz")

@@ -33,9 +33,10 @@ WHITE_SPACE = (
 )
 
 
-def null_if_missing(text: Column) -> Column:
-    """Null for a missing-value token. Tokens compare exactly, so ``" NA"`` is ordinary text."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def null_if_missing(field: str) -> Column:
+    """The named field, or null for a missing-value token. ``" NA"`` is no token but text."""
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"CASE WHEN `{field}` NOT IN ({tokens}) THEN `{field}` END AS `{field}`")
 
 
 def stripped(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import number_rows
+from tillbook.operators.ordered import running_count
 from tillbook.operators.verdicts import INSERTED, MATCHED, REJECTED, has_outcome
 
 
@@ -30,7 +30,7 @@ def assign_ids(decided: DataFrame, highest_id: int) -> DataFrame:
     new_id = F.when(is_new, F.col("_number") + highest_id)
     if "id" in decided.columns:
         new_id = new_id.when(has_outcome(MATCHED), F.col("id"))
-    numbered = number_rows(decided, [~is_new, "line_no"], "_number")
+    numbered = running_count(decided, "line_no", "_number", is_new)
     return numbered.withColumn("id", new_id).drop("_number")
 
 

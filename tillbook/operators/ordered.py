@@ -2,7 +2,7 @@
 
 A window puts each of its groups in one task. These operators cut the sort order into slices of
 even size instead, work on the slices in parallel and carry one small summary across each cut.
-The slices are written out first, because Spark samples their bounds anew each time a plan runs.
+Slices by range are written out first, as Spark samples their bounds anew each time a plan runs.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +14,34 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize
 
+# Bits of a position that tell apart the rows of a block, and the blocks of a run of blocks.
+_LEVEL_BITS = (14, 25)
+
+
+def running_count(rows: DataFrame, position: str, name: str, counts: Column | None = None) -> DataFrame:
+    """Add ``name``: how many rows that ``counts`` holds for lie at or before the row's position.
+
+    ``position`` is a unique integer, so its leading bits cut the rows into blocks without any
+    sampling or writing. Each block is counted through on its own, starting from the sum of the
+    blocks before it, and that sum is found in the same way one level up. However the positions
+    are spread, a window holds at most 2^14 rows or 2^25 subtotals.
+    """
+
+    def accumulate(level: DataFrame, key: str, weight: Column, bits: Sequence[int]) -> DataFrame:
+        so_far = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        if not bits:
+            return level.withColumn(name, F.sum(weight).over(so_far))
+        block = f"_block_{len(bits)}"
+        level = level.withColumn(block, F.shiftright(key, bits[0]))
+        sizes = level.groupBy(block).agg(F.sum(weight).alias("_size"))
+        ends = accumulate(sizes, block, F.col("_size"), bits[1:])
+        starts = ends.select(block, (F.col(name) - F.col("_size")).alias("_start"))
+        local = level.withColumn(name, F.sum(weight).over(so_far.partitionBy(block)))
+        total = F.col("_start") + F.col(name)
+        return lookup(local, starts, [block]).withColumn(name, total).drop(block, "_start")
+
+    return accumulate(rows, position, F.lit(1) if counts is None else counts.cast("int"), _LEVEL_BITS)
+
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name``, which counts all rows from 1 without gaps. ``order_by`` must have no ties."""

@@ -1,9 +1,7 @@
-"""Giving every feed row one outcome from an ordered list of cases."""
+"""Giving every feed row one outcome from an ordered list of cases.
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+A case is a column that holds a verdict for the rows it applies to, and null for the others.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,25 +10,22 @@ INSERTED = "inserted"
 MATCHED = "matched"
 REJECTED = "rejected"
 
+_VERDICT = "struct<outcome: string, reason: string, rejection_reason: string>"
 
-@dataclass(frozen=True)
-class Case:
-    """An outcome for the rows to which it ``applies``; null counts as not applying."""
 
-    applies: Column
-    outcome: str
-    reason: str | None = None
-    message: Column | str | None = None
+def verdict(outcome: str, reason: str | None = None, message: Column | str | None = None) -> Column:
+    """A case that applies to every row."""
+    return F.struct(F.lit(outcome), F.lit(reason), F.lit(message)).cast(_VERDICT)
 
 
-def reject(reason: str, applies: Column, message: Column | str) -> Case:
-    """A rule that rejects rows with a stable ``reason`` code and a ``message`` for people."""
-    return Case(applies, REJECTED, reason, message)
+def reject(reason: str, applies: Column, message: Column | str) -> Column:
+    """A case that rejects rows with a stable ``reason`` code and a ``message`` for people."""
+    return F.when(applies, verdict(REJECTED, reason, message))
 
 
-def passes(cases: Iterable[Case]) -> Column:
-    """Whether none of the cases applies to the row."""
-    return ~F.coalesce(reduce(or_, (case.applies for case in cases)), F.lit(False))
+def first_of(*cases: Column) -> Column:
+    """Several cases as one, in which the first that applies decides."""
+    return F.coalesce(*cases)
 
 
 def has_outcome(outcome: str) -> Column:
@@ -38,16 +33,7 @@ def has_outcome(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
 
-def decide(rows: DataFrame, cases: Iterable[Case]) -> DataFrame:
-    """Add ``outcome``, ``reason`` and ``rejection_reason`` from the first case that applies.
-
-    A row to which no case applies is inserted.
-    """
-
-    def verdict(case: Case) -> Column:
-        parts = {"outcome": case.outcome, "reason": case.reason, "rejection_reason": case.message}
-        fields = (F.lit(part).cast("string").alias(name) for name, part in parts.items())
-        return F.when(case.applies, F.struct(*fields))
-
-    first = F.coalesce(*map(verdict, [*cases, Case(F.lit(True), INSERTED)]))
-    return rows.withColumn("_verdict", first).select(*rows.columns, "_verdict.*")
+def decide(rows: DataFrame, *cases: Column) -> DataFrame:
+    """Add ``outcome``, ``reason`` and ``rejection_reason``. Where no case applies, insert."""
+    decided = rows.withColumn("_verdict", first_of(*cases, verdict(INSERTED)))
+    return decided.select("*", "_verdict.*").drop("_verdict")

@@ -1,6 +1,6 @@
 """Customer CSV files from branches, which arrive whole in a table and each have their own header."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_text import split_fields, split_records
@@ -42,18 +42,17 @@ def parse_customer_files(files: DataFrame) -> DataFrame:
         .withColumn("fields", split_fields(F.col("record")))
         .withColumn("malformed", F.size("fields") > F.col("width"))
     )
-
-    def field(index: int, name: str) -> Column:
-        value = null_if_missing(F.get("fields", F.col("positions")[index]))
-        return F.when(~F.col("malformed"), value).alias(name)
-
-    return rows.select(
+    values = {
+        name: F.when(~F.col("malformed"), F.get("fields", F.col("positions")[index]))
+        for index, name in enumerate(CUSTOMERS.columns)
+    }
+    return rows.withColumns(values).select(
         "file_id",
         "file_name",
         F.col("record_no").cast("bigint"),
         "record",
         "malformed",
-        *(field(index, name) for index, name in enumerate(CUSTOMERS.columns)),
+        *map(null_if_missing, values),
     )
 
 

@@ -47,14 +47,16 @@ def merge_product_feed(load: Load, feed: DataFrame) -> DataFrame:
     Returns the ``id`` of each product that changed, with ``change``: inserted or updated.
     """
     stored = load.store.read(PRODUCTS)
-    numbered = assign_ids(load.decide(PRODUCTS, feed), load.store.highest_id(PRODUCTS))
+    numbered = materialize(assign_ids(load.decide(PRODUCTS, feed), load.store.highest_id(PRODUCTS)))
     updates = _product_updates(numbered, stored)
     current = stored.join(updates, "id", "left").withColumns(
         {name: F.coalesce(f"offer.{name}", name) for name in _UPDATED}
     )
     new = numbered.where(has_outcome(INSERTED))
     merged = union_all(rows.select(*PRODUCTS.columns) for rows in (current, new))
-    load.record(PRODUCTS, numbered, replace={PRODUCTS: merged})
+    side_tables = load.write(PRODUCTS, numbered)
+    del side_tables[PRODUCTS]
+    load.finish(Stage.PRODUCTS, side_tables, replace={PRODUCTS: merged})
     load.write_rejects()
     return union_all(
         rows.select("id", F.lit(change).alias("change"))
@@ -96,13 +98,12 @@ def insert_absent_orders(load: Load, feed: DataFrame) -> None:
         .when(comes_after("original"), REPEAT)
         .otherwise(INSERTED)
     )
-    numbered = assign_ids(
-        lookup(decided, earlier, _ORDER_IDENTITY).withColumn("outcome", outcome),
-        load.store.highest_id(ORDERS),
-    )
+    rows = lookup(decided, earlier, _ORDER_IDENTITY).withColumn("outcome", outcome)
+    numbered = materialize(assign_ids(rows, load.store.highest_id(ORDERS)))
     originals = numbered.where(F.col("line_no") == F.col("original")).select("original", "id")
     repeats = lookup(numbered.where(has_outcome(REPEAT)).drop("id"), originals, ["original"])
-    load.record(ORDERS, union_all([numbered.where(~has_outcome(REPEAT)), repeats]))
+    others = numbered.where(~has_outcome(REPEAT))
+    load.finish(Stage.ORDERS, load.write(ORDERS, others.unionByName(repeats)))
     load.write_rejects()
 
 

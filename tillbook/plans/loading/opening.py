@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from tillbook.operators.constraints import check_tables, enforce, with_defaults
 from tillbook.operators.joins import union_all
 from tillbook.operators.keys import resolve
-from tillbook.operators.ordered import number_rows
+from tillbook.operators.ordered import running_count
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME
 from tillbook.schema import TABLES, Kind, Table
-from tillbook.session import for_each
-from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.store import Step, Store
 
 
-def _ids_table(table: Table) -> str:
-    return f"opening/{table.name}_ids"
+def _opening_rows(table: Table) -> str:
+    """The side table with the table's opening rows, each with the ``raw_id`` it was given under."""
+    return f"opening/{table.name}"
 
 
 def insert_opening_data(store: Store, rows: Mapping[Table, DataFrame], load_time: datetime) -> None:
-    """Insert typed rows into the tables of a new store, all of them or none.
+    """Insert typed rows into the tables of a new store, parents first.
 
     The ``id`` of a given row only sets its place in the order and lets other rows refer to it: the
     store numbers the rows without gaps and repoints the references. Omitted columns take their
@@ -33,19 +32,17 @@ def insert_opening_data(store: Store, rows: Mapping[Table, DataFrame], load_time
     """
     complete = {table: with_defaults(given, table, load_time) for table, given in rows.items()}
     enforce(check_tables(complete))
-
-    def renumber(table: Table) -> DataFrame:
-        numbered = number_rows(complete[table].withColumnRenamed("id", "raw_id"), ["raw_id"], "id")
-        return numbered.withColumn("id", F.col("id") + store.highest_id(table))
-
-    with scratch_scope(store.spark):
-        renumbered = for_each(store.spark, (t for t in TABLES if t in complete), renumber)
-        for table, new_rows in renumbered.items():
-            ids = new_rows.select("raw_id", F.col("id").alias("stored_id"))
-            for key in table.foreign_keys:
-                new_rows = resolve(new_rows, key.column, store.read(_ids_table(key.parent)))
-            step = Step("opening", TABLES.index(table))
-            store.commit(append={table: new_rows, _ids_table(table): ids}, step=step)
+    for number, table in enumerate(TABLES):
+        step = Step("opening", number)
+        if table not in complete or store.is_done(step):
+            continue
+        new_rows = running_count(complete[table].withColumnRenamed("id", "raw_id"), "raw_id", "id")
+        new_rows = new_rows.withColumn("id", F.col("id") + store.highest_id(table))
+        for key in table.foreign_keys:
+            parents = store.read(_opening_rows(key.parent)).withColumnRenamed("id", "stored_id")
+            new_rows = resolve(new_rows, key.column, parents)
+        written = store.write(table, new_rows.select(*table.columns, "raw_id"))
+        store.commit(append={table: written, _opening_rows(table): written}, step=step)
 
 
 def create_store(spark: SparkSession, shop_dir: str) -> DataFrame:
@@ -57,10 +54,7 @@ def create_store(spark: SparkSession, shop_dir: str) -> DataFrame:
     }
     insert_opening_data(store, undated, TRIAL_LOAD_TIME)
     written = union_all(
-        store.read(table)
-        .join(store.read(_ids_table(table)), F.col("id") == F.col("stored_id"))
-        .withColumn("table_name", F.lit(table.name))
-        for table in TABLES
+        store.read(_opening_rows(t)).withColumn("table_name", F.lit(t.name)) for t in TABLES
     )
     return written.select(
         "table_name",

@@ -3,12 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.keys import assign_ids, id_map
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, decide_feed
-from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PARENT_TABLES, PAYMENTS, PRODUCTS, Table
+from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.session import for_each
 from tillbook.sources.feeds import FeedFolder
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
 # The feeds of one wave depend only on those of earlier waves.
@@ -26,8 +28,9 @@ def preview_load(
 ) -> dict[Table, DataFrame]:
     """The decided rows of the tables' feeds and of the parent feeds that they need.
 
-    Only stored customers and products bear on an outcome, so no other table is read. Orders get
-    stand-in ids from 1, and lines and payments get none.
+    Only stored customers and products bear on an outcome, so no other table is read. Only
+    product ids do, as two feed products may be one stored product; for other rows ``line_no``
+    stands in as ``id``.
     """
     store, feeds = Store(spark, shop_dir), FeedFolder(spark, shop_dir)
     needed = with_ancestors(*tables)
@@ -37,9 +40,10 @@ def preview_load(
         rows = decide_feed(
             table, feeds.read(table), store, lambda parent: id_map(decided[parent]), load_time
         )
-        if table not in PARENT_TABLES:
-            return rows
-        return assign_ids(rows, 0 if table is ORDERS else store.highest_id(table))
+        if table is PRODUCTS:
+            return materialize(assign_ids(rows, store.highest_id(table)))
+        rows = rows.withColumn("id", F.col("line_no"))
+        return materialize(rows) if table is CUSTOMERS else rows
 
     for wave in _WAVES:
         decided |= for_each(spark, [table for table in wave if table in needed], preview)

@@ -30,11 +30,10 @@ def reject_rows(outcomes: DataFrame, table: Table) -> DataFrame:
 def write_rejects(outcomes: DataFrame, table: Table, path: str) -> None:
     """Write a feed's rejects to the folder ``path``, unless it is there already or they are none."""
     spark = outcomes.sparkSession
-    rejects = reject_rows(outcomes, table)
-    if files.exists(spark, path) or rejects.isEmpty():
+    if files.exists(spark, path) or outcomes.where(has_outcome(REJECTED)).isEmpty():
         return
     draft = files.draft_path(path)
-    write_csv(rejects, draft)
+    write_csv(reject_rows(outcomes, table), draft)
     files.publish(spark, draft, path)
 
 

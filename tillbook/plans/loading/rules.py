@@ -3,6 +3,9 @@
 Every ``decide_*`` function returns one row per feed row: its ``line_no``, its text as ``raw``, the
 sender's id as ``raw_id``, the values to store, and ``outcome``, ``reason``, ``rejection_reason``.
 Matched rows have their stored ``id``. ``time_zone`` is that of feed times without an offset.
+
+Parsing is the costly part, so each feed is parsed, checked and written out once. Comparing rows
+with each other and numbering them then read only the few columns that they need.
 """
 
 from collections.abc import Iterable
@@ -19,7 +22,7 @@ from tillbook.operators.constraints import feed_violation, first_misfit, parse_f
 from tillbook.operators.dedup import comes_after, first_claims
 from tillbook.operators.joins import lookup
 from tillbook.operators.keys import resolve, stored_ids
-from tillbook.operators.verdicts import MATCHED, Case, decide, passes, reject
+from tillbook.operators.verdicts import MATCHED, decide, first_of, reject, verdict
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.sources.scratch import materialize
 
@@ -27,19 +30,19 @@ from tillbook.sources.scratch import materialize
 PAYMENT_KEY = ["sent_order_id", "sent_amount", "sent_method", "sent_date"]
 
 
-def _bad_value(reason: str, applies: Column, name: str, complaint: str) -> Case:
+def _bad_value(reason: str, applies: Column, name: str, complaint: str) -> Column:
     return reject(reason, applies, quoting(f"{name} '%s' {complaint}", f"raw.{name}"))
 
 
-def _required(name: str) -> Case:
+def _required(name: str) -> Column:
     return reject(f"missing_{name}", is_blank(f"raw.{name}"), f"{name} is required but blank")
 
 
-def _must_fit(reason: str, table: Table, name: str, complaint: str) -> Case:
+def _must_fit(reason: str, table: Table, name: str, complaint: str) -> Column:
     return _bad_value(reason, feed_violation(table.field(name)).isNotNull(), name, complaint)
 
 
-def _orphan(parent: str) -> Case:
+def _orphan(parent: str) -> Column:
     column = f"{parent}_id"
     complaint = f"is not the id of an accepted {parent} in this delivery"
     return _bad_value(f"orphan_{parent}", F.col(column).isNull(), column, complaint)
@@ -49,14 +52,14 @@ def _is_garbled(column: str) -> Column:
     return F.col(f"raw.{column}").isNotNull() & F.col(f"sent_{column}").isNull()
 
 
-def _constraints(table: Table, names: Iterable[str]) -> Case:
+def _constraints(table: Table, names: Iterable[str]) -> Column:
     misfit = first_misfit(table, names)
     message = quoting(f"%s does not fit its column in {table.name}", misfit)
     return reject("constraint_violation", misfit.isNotNull(), message)
 
 
-def _already_stored() -> Case:
-    return Case(F.col("id").isNotNull(), MATCHED)
+def _already_stored() -> Column:
+    return F.when(F.col("id").isNotNull(), verdict(MATCHED))
 
 
 def decide_customers(
@@ -72,35 +75,34 @@ def decide_customers(
     For a feed that arrives in batches, ``seen_rows`` has the ``fingerprint`` of every row of the
     earlier batches, and ``taken_emails`` has each ``email`` that they inserted.
     """
-    rows = materialize(
-        parse_feed(feed, CUSTOMERS, time_zone).withColumns(
-            {"email": normalised("email"), "fingerprint": fingerprint("raw")}
-        )
-    )
-    identity = [
+    bad_identity = first_of(
         _required("name"),
         _required("email"),
         _bad_value("invalid_email", ~F.col("email").contains("@"), "email", "has no @"),
-    ]
-    details = [
+    )
+    bad_details = first_of(
         _must_fit("phone_too_long", CUSTOMERS, "phone", "is too long to store"),
         _constraints(CUSTOMERS, ["name", "address", "created_at"]),
-    ]
-    originals = first_claims(rows, ["fingerprint"], "original", taken=seen_rows)
-    owners = first_claims(
-        rows, ["email"], "owner", eligible=passes(identity + details), taken=taken_emails
     )
+    checked = {
+        "email": normalised("email"),
+        "fingerprint": fingerprint("raw"),
+        "bad_identity": bad_identity,
+        "bad_details": bad_details,
+    }
+    rows = materialize(parse_feed(feed, CUSTOMERS, time_zone).withColumns(checked))
+    is_sound = F.coalesce("bad_identity", "bad_details").isNull()
+    originals = first_claims(rows, ["fingerprint"], "original", taken=seen_rows)
+    owners = first_claims(rows, ["email"], "owner", eligible=is_sound, taken=taken_emails)
     emails = owners.join(stored_ids(stored, rows, ["email"]), "email", "full")
     return decide(
         lookup(lookup(rows, originals, ["fingerprint"]), emails, ["email"]),
-        [
-            reject("duplicate_row", comes_after("original"), "an earlier row has the same fields"),
-            *identity,
-            _already_stored(),
-            _bad_value("duplicate_email", comes_after("owner"), "email", "is on an earlier row"),
-            *details,
-        ],
-    ).drop("original", "owner")
+        reject("duplicate_row", comes_after("original"), "an earlier row has the same fields"),
+        F.col("bad_identity"),
+        _already_stored(),
+        _bad_value("duplicate_email", comes_after("owner"), "email", "is on an earlier row"),
+        F.col("bad_details"),
+    ).drop("original", "owner", "bad_identity", "bad_details")
 
 
 def decide_products(
@@ -123,32 +125,30 @@ def decide_products(
         .withColumns({**derived, "sent_price": as_number("raw.price")})
     )
     price = F.col("sent_price")
-    return decide(
+    decided = decide(
         lookup(rows, known, ["match_key"]),
-        [
-            _required("title"),
-            _already_stored(),
-            _bad_value("invalid_price", price.isNull(), "price", "is not a number"),
-            _bad_value("negative_price", price < 0, "price", "is below zero"),
-            _constraints(PRODUCTS, (f.name for f in PRODUCTS.values if f.name not in derived)),
-        ],
-    ).drop("match_key", "sent_price")
+        _required("title"),
+        _already_stored(),
+        _bad_value("invalid_price", price.isNull(), "price", "is not a number"),
+        _bad_value("negative_price", price < 0, "price", "is below zero"),
+        _constraints(PRODUCTS, (f.name for f in PRODUCTS.values if f.name not in derived)),
+    )
+    return materialize(decided.drop("match_key", "sent_price"))
 
 
 def decide_orders(feed: DataFrame, customer_ids: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Insert the orders of accepted customers. Totals start at zero and come from the lines."""
     rows = resolve(parse_feed(feed, ORDERS, time_zone), "customer_id", customer_ids)
     garbled = _is_garbled("customer_id")
-    return decide(
+    decided = decide(
         rows.withColumn("total_amount", F.lit(0).cast(ORDERS.field("total_amount").dtype)),
-        [
-            _required("customer_id"),
-            _bad_value("invalid_customer_id", garbled, "customer_id", "is not a number"),
-            _must_fit("invalid_status", ORDERS, "status", "is not an order status"),
-            _orphan("customer"),
-            _constraints(ORDERS, ["order_date"]),
-        ],
+        _required("customer_id"),
+        _bad_value("invalid_customer_id", garbled, "customer_id", "is not a number"),
+        _must_fit("invalid_status", ORDERS, "status", "is not an order status"),
+        _orphan("customer"),
+        _constraints(ORDERS, ["order_date"]),
     )
+    return materialize(decided)
 
 
 def decide_order_items(feed: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
@@ -156,22 +156,22 @@ def decide_order_items(feed: DataFrame, order_ids: DataFrame, product_ids: DataF
     rows = resolve(parse_feed(feed, ORDER_ITEMS), "order_id", order_ids)
     # Only a quantity too large for its column has to be read a second time.
     quantity = F.coalesce("quantity", as_number("raw.quantity").cast("bigint"))
-    checks = [
+    garbled = quoting("order_id '%s' or product_id '%s' is garbled", "raw.order_id", "raw.product_id")
+    fault = first_of(
         _bad_value("invalid_quantity", quantity.isNull(), "quantity", "is not a number"),
         _bad_value("nonpositive_quantity", quantity <= 0, "quantity", "is less than one"),
-        reject(
-            "invalid_key",
-            _is_garbled("order_id") | _is_garbled("product_id"),
-            quoting("order_id '%s' or product_id '%s' is no number", "raw.order_id", "raw.product_id"),
-        ),
+        reject("invalid_key", _is_garbled("order_id") | _is_garbled("product_id"), garbled),
         _orphan("order"),
         _orphan("product"),
         _constraints(ORDER_ITEMS, ["quantity", "unit_price", "discount_percentage"]),
-    ]
-    rows = materialize(resolve(rows, "product_id", product_ids))
-    originals = first_claims(rows.where(passes(checks)), ORDER_ITEMS.unique, "original")
-    repeat = reject("duplicate_item", comes_after("original"), "the order has this product already")
-    return decide(lookup(rows, originals, ORDER_ITEMS.unique), [*checks, repeat]).drop("original")
+    )
+    rows = materialize(resolve(rows, "product_id", product_ids).withColumn("fault", fault))
+    originals = first_claims(rows.where(F.col("fault").isNull()), ORDER_ITEMS.unique, "original")
+    return decide(
+        lookup(rows, originals, ORDER_ITEMS.unique),
+        F.col("fault"),
+        reject("duplicate_item", comes_after("original"), "the order has this product already"),
+    ).drop("original", "fault")
 
 
 def decide_payments(
@@ -192,16 +192,19 @@ def decide_payments(
         "sent_date": F.col("raw.payment_date"),
     }
     amount = F.col("sent_amount")
-    checks = [
+    fault = first_of(
         _bad_value("invalid_amount", amount.isNull(), "amount", "is not a number"),
         _bad_value("nonpositive_amount", amount <= 0, "amount", "is not above zero"),
         _must_fit("invalid_method", PAYMENTS, "method", "is not a payment method"),
         _bad_value("invalid_order_id", _is_garbled("order_id"), "order_id", "is not a number"),
         _orphan("order"),
         _constraints(PAYMENTS, ["amount", "payment_date"]),
-    ]
+    )
     rows = resolve(parse_feed(feed, PAYMENTS, time_zone), "order_id", order_ids)
-    rows = materialize(rows.withColumns(as_sent))
-    originals = first_claims(rows.where(passes(checks)), PAYMENT_KEY, "original", taken=taken_keys)
-    repeat = reject("duplicate_payment", comes_after("original"), "an earlier row has this payment")
-    return decide(lookup(rows, originals, PAYMENT_KEY), [repeat, *checks]).drop("original")
+    rows = materialize(rows.withColumns(as_sent).withColumn("fault", fault))
+    sound = rows.where(F.col("fault").isNull())
+    return decide(
+        lookup(rows, first_claims(sound, PAYMENT_KEY, "original", taken=taken_keys), PAYMENT_KEY),
+        reject("duplicate_payment", comes_after("original"), "an earlier row has this payment"),
+        F.col("fault"),
+    ).drop("original", "fault")

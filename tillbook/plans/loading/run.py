@@ -1,7 +1,8 @@
 """Loading one delivery of feeds into a store, stage by stage."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import IntEnum
@@ -26,11 +27,11 @@ from tillbook.schema import (
     TABLES,
     Table,
 )
-from tillbook.session import for_each
+from tillbook.session import background, for_each
 from tillbook.sources import files
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.scratch import scratch_scope
-from tillbook.sources.store import Changes, Step, Store
+from tillbook.sources.store import Changes, Step, Store, Written
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +61,13 @@ class Stage(IntEnum):
         """The table whose feed the stage loads, if it loads one."""
         return next((table for table in TABLES if Stage.of(table) is self), None)
 
+    @property
+    def needs(self) -> list["Stage"]:
+        """The stages whose results this one reads."""
+        if self.table is None:
+            return [Stage.ORDER_ITEMS]
+        return [Stage.of(key.parent) for key in self.table.foreign_keys]
+
 
 def decide_feed(
     table: Table,
@@ -80,10 +88,17 @@ def decide_feed(
     return deciders[table]()
 
 
-def outcome_log(numbered: DataFrame) -> DataFrame:
-    """What is kept of each feed row: its verdict and stored id, and its text if it was rejected."""
+def write_outcomes(
+    store: Store, table: Table, numbered: DataFrame, keys: Sequence[str] = ()
+) -> Written:
+    """Write each feed row's verdict, id and values, any ``keys``, and its text if it is rejected.
+
+    The rows are split by outcome. The inserted part is ready to join the table as it is, so the
+    bulk of a feed is written once, and each stored row remembers the line that it came from.
+    """
     raw = F.when(has_outcome(REJECTED), F.col("raw")).alias("raw")
-    return numbered.select("line_no", "outcome", "reason", "rejection_reason", "id", raw)
+    verdict = ["line_no", "raw_id", "outcome", "reason", "rejection_reason"]
+    return store.write(table, numbered.select(*table.columns, *verdict, *keys, raw), "outcome")
 
 
 def control_totals(store: Store) -> DataFrame:
@@ -120,17 +135,18 @@ class Load:
     def run(self, feeds: Feeds, stages: Iterable[Stage] = Stage) -> None:
         """Run those of the stages that are not finished yet.
 
-        If one fails, the earlier ones stay loaded, their rejects are written and the error is
-        raised.
+        If a feed cannot be opened or a stage fails, the earlier stages are loaded all the same,
+        their rejects are written and the error is raised.
         """
+        opened: dict[Stage, DataFrame | None] = {}
         try:
             for stage in sorted(stages):
                 if not self.is_finished(stage):
-                    with scratch_scope(self.store.spark):
-                        self._run_stage(stage, feeds)
-                    logger.info("%s: finished %s", self.run_id, stage.name.lower())
-        finally:
-            self.write_rejects()
+                    opened[stage] = feeds(stage.table) if stage.table else None
+        except Exception:
+            self._run_stages(opened)
+            raise
+        self._run_stages(opened)
 
     def is_finished(self, stage: Stage) -> bool:
         """Whether the load has got past the stage."""
@@ -140,27 +156,26 @@ class Load:
         """The outcome of each row of a feed whose parent feeds are loaded."""
         return decide_feed(table, feed, self.store, self.id_map, self.load_time, self.time_zone)
 
-    def record(self, table: Table, numbered: DataFrame, replace: Changes | None = None) -> None:
-        """Finish the table's stage: append the inserted rows, and keep outcomes and id map.
-
-        ``replace`` joins the same commit; if it names ``table``, it stands in for the append.
-        """
-        append = {
-            table: numbered.where(has_outcome(INSERTED)),
-            self._side_table(table, "outcomes"): outcome_log(numbered),
-        }
+    def write(self, table: Table, numbered: DataFrame) -> dict[Table | str, Written]:
+        """Write what the table's stage appends: new rows, outcomes and, for a parent, the id map."""
+        outcomes = write_outcomes(self.store, table, numbered)
+        appended = {table: outcomes.part(INSERTED), self._side_table(table, "outcomes"): outcomes}
         if table in PARENT_TABLES:
-            append[self._side_table(table, "ids")] = id_map(numbered)
-        for replaced in replace or {}:
-            append.pop(replaced, None)
-        self.store.commit(append=append, replace=replace, step=self._step(Stage.of(table)))
+            name = self._side_table(table, "ids")
+            appended[name] = self.store.write(name, id_map(self.store.read(outcomes)))
+        return appended
+
+    def finish(self, stage: Stage, append: Changes, replace: Changes | None = None) -> None:
+        """Commit the stage's changes together with the fact that it is finished."""
+        self.store.commit(append=append, replace=replace, step=self._step(stage))
+        logger.info("%s: finished %s", self.run_id, stage.name.lower())
 
     def loaded_tables(self) -> list[Table]:
         """The tables whose feed this load has committed."""
         return [table for table in TABLES if self._side_table(table, "outcomes") in self.store]
 
     def outcomes(self, table: Table) -> DataFrame:
-        """The :func:`outcome_log` of a loaded feed."""
+        """What :func:`write_outcomes` kept of each row of a loaded feed."""
         return self.store.read(self._side_table(table, "outcomes"))
 
     def id_map(self, table: Table) -> DataFrame:
@@ -170,9 +185,8 @@ class Load:
         return self.store.read(self._side_table(table, "ids"))
 
     def inserted(self, table: Table) -> DataFrame:
-        """The rows that this load added, as they are stored now, with their ``line_no``."""
-        added = self.outcomes(table).where(has_outcome(INSERTED)).select("id", "line_no")
-        return self.store.read(table).join(added, "id")
+        """The rows that this load appended to the table, with their ``line_no``."""
+        return self.outcomes(table).where(has_outcome(INSERTED)).select("line_no", *table.columns)
 
     @property
     def rejects_folder(self) -> str:
@@ -181,11 +195,7 @@ class Load:
 
     def write_rejects(self) -> None:
         """Write the rejects of each loaded feed, unless an earlier attempt did."""
-
-        def write(table: Table) -> None:
-            write_rejects(self.outcomes(table), table, f"{self.rejects_folder}/{table.name}")
-
-        for_each(self.store.spark, self.loaded_tables(), write)
+        for_each(self.store.spark, self.loaded_tables(), self._write_rejects)
 
     def rejects(self, *tables: Table) -> DataFrame:
         """The reject output as written, for all feeds or for those of ``tables``."""
@@ -205,19 +215,34 @@ class Load:
         summary = counts.join(control_totals(self.store), "source_table", "right")
         return summary.fillna(0, ["feed_rows", *outcomes])
 
-    def _run_stage(self, stage: Stage, feeds: Feeds) -> None:
+    def _run_stages(self, feeds: Mapping[Stage, DataFrame | None]) -> None:
+        """Stages commit in order, but each starts its work as soon as what it reads is committed."""
+        work: dict[Stage, Future[tuple[Changes, Changes]]] = {}
+        try:
+            with scratch_scope(self.store.spark), background(self.store.spark) as start:
+                for current in feeds:
+                    for stage, feed in feeds.items():
+                        if stage not in work and all(need < current for need in stage.needs):
+                            work[stage] = start(self._prepare, stage, feed)
+                    self.finish(current, *work[current].result())
+                    if current.table:
+                        start(self._write_rejects, current.table)
+        finally:
+            self.write_rejects()
+
+    def _prepare(self, stage: Stage, feed: DataFrame | None) -> tuple[Changes, Changes]:
+        """What the stage appends and what it replaces."""
         if table := stage.table:
-            decided = self.decide(table, feeds(table))
-            self.record(table, assign_ids(decided, self.store.highest_id(table)))
-        else:
-            self.store.commit(replace=self._new_totals(), step=self._step(stage))
-
-    def _new_totals(self) -> Changes:
-        """A delivery that adds no line leaves all totals as they were entered."""
-        if self.outcomes(ORDER_ITEMS).where(has_outcome(INSERTED)).isEmpty():
-            return {}
+            numbered = assign_ids(self.decide(table, feed), self.store.highest_id(table))
+            return self.write(table, numbered), {}
+        # A delivery that adds no line leaves all totals as they were entered.
+        if self.inserted(ORDER_ITEMS).isEmpty():
+            return {}, {}
         orders, lines = self.store.read(ORDERS), self.store.read(ORDER_ITEMS)
-        return {ORDERS: with_recomputed_totals(orders, lines)}
+        return {}, {ORDERS: with_recomputed_totals(orders, lines)}
+
+    def _write_rejects(self, table: Table) -> None:
+        write_rejects(self.outcomes(table), table, f"{self.rejects_folder}/{table.name}")
 
     def _step(self, stage: Stage) -> Step:
         return Step(self.run_id, stage.value)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import union_all
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.verdicts import INSERTED, has_outcome
 from tillbook.plans.loading.preview import preview_load, with_ancestors
 from tillbook.plans.loading.rejects import read_rejects, write_rejects
@@ -44,50 +44,42 @@ def trial_load(spark: SparkSession, shop_dir: str, *tables: Table) -> Load:
     return load
 
 
-def _feed_report(load: Load, table: Table, id_name: str, inserted: DataFrame) -> DataFrame:
-    """Each feed row's outcome and id; inserted rows also show the other columns of ``inserted``."""
-    verdict = ["line_no", "outcome", "reason", "id"]
-    others = load.outcomes(table).where(~has_outcome(INSERTED)).select(*verdict)
-    report = union_all([others, inserted.withColumn("outcome", F.lit(INSERTED))])
-    return report.withColumnRenamed("id", id_name)
+def _feed_report(load: Load, table: Table, id_name: str, *shown: str) -> DataFrame:
+    """Each feed row's outcome and id, with the ``shown`` values, or all, if it was inserted."""
+    fields = [table.field(name) for name in shown] or table.values
+    values = (F.when(has_outcome(INSERTED), F.col(f.name)).cast(f.dtype).alias(f.name) for f in fields)
+    stored_id = F.col("id").alias(id_name)
+    return load.outcomes(table).select("line_no", "outcome", "reason", stored_id, *values)
 
 
 def load_customers(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Load the customer feed: drop repeats, match stored customers by email, insert new ones."""
     load = trial_load(spark, shop_dir, CUSTOMERS)
-    return _feed_report(load, CUSTOMERS, "customer_id", load.inserted(CUSTOMERS).drop("address"))
+    return _feed_report(load, CUSTOMERS, "customer_id", "name", "email", "phone", "created_at")
 
 
 def load_products(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Load the product feed: match stored products by title and insert the others."""
     load = trial_load(spark, shop_dir, PRODUCTS)
     shown = ["title", "category", "brand", "price", "stock_quantity", "availability_status"]
-    inserted = load.inserted(PRODUCTS).select("id", "line_no", *shown, "updated_at")
-    return _feed_report(load, PRODUCTS, "product_id", inserted)
+    return _feed_report(load, PRODUCTS, "product_id", *shown, "updated_at")
 
 
 def load_orders(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Load the order feed, pointing orders to stored customers and rejecting orphans."""
-    load = trial_load(spark, shop_dir, ORDERS)
-    total = F.col("total_amount").cast(ORDERS.field("total_amount").dtype)
-    inserted = load.inserted(ORDERS).withColumn("total_amount", total)
-    return _feed_report(load, ORDERS, "order_id", inserted)
+    return _feed_report(trial_load(spark, shop_dir, ORDERS), ORDERS, "order_id")
 
 
 def load_order_items(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Load the feed of order lines; each inserted line shows its order's recomputed total."""
     load = trial_load(spark, shop_dir, ORDER_ITEMS)
-    totals = load.store.read(ORDERS).select(
-        F.col("id").alias("order_id"), F.col("total_amount").alias("order_total")
-    )
-    inserted = load.inserted(ORDER_ITEMS).join(totals, "order_id")
-    return _feed_report(load, ORDER_ITEMS, "item_id", inserted)
+    totals = load.store.read(ORDERS).select("id", "total_amount").toDF("order_id", "order_total")
+    return lookup(_feed_report(load, ORDER_ITEMS, "item_id"), totals, ["order_id"])
 
 
 def load_payments(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Load the payment feed, keeping the first of repeated payments and rejecting orphans."""
-    load = trial_load(spark, shop_dir, PAYMENTS)
-    return _feed_report(load, PAYMENTS, "payment_id", load.inserted(PAYMENTS))
+    return _feed_report(trial_load(spark, shop_dir, PAYMENTS), PAYMENTS, "payment_id")
 
 
 def feed_id_maps(spark: SparkSession, shop_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy with independent actions."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -29,14 +30,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def for_each[T, R](spark: SparkSession, items: Iterable[T], action: Callable[[T], R]) -> dict[T, R]:
-    """Run a Spark action for each of a handful of items side by side, and return each result.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts a call in a thread. All calls have ended when the block ends.
 
-    Every action has ended by the time the first failure is raised.
+    The calls' Spark jobs keep the caller's job group and tags, so they are cancelled with it.
     """
     with ThreadPoolExecutor() as pool:
-        running = {
-            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        }
+
+        def start(action: Callable, *arguments: object) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+        yield start
+
+
+def for_each[T, R](spark: SparkSession, items: Iterable[T], action: Callable[[T], R]) -> dict[T, R]:
+    """Run a Spark action for each of a handful of items side by side, and return each result."""
+    with background(spark) as start:
+        running = {item: start(action, item) for item in items}
     return {item: future.result() for item, future in running.items()}

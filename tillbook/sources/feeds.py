@@ -20,6 +20,8 @@ from tillbook.sources import files
 from tillbook.sources.csv_files import read_csv, read_header, text_schema, write_csv
 from tillbook.sources.scratch import materialize
 
+_LEAST_BYTES_PER_TASK = 256 * 1024
+
 
 def feed_schema(table: Table) -> str:
     """The Spark schema of the table's feed."""
@@ -28,8 +30,7 @@ def feed_schema(table: Table) -> str:
 
 def clean_feed(records: DataFrame, table: Table) -> DataFrame:
     """The feed's columns of ``records``, with missing-value tokens turned into null."""
-    fields = (null_if_missing(F.col(name)).alias(name) for name in table.columns)
-    return records.select("line_no", *fields)
+    return records.select("line_no", *map(null_if_missing, table.columns))
 
 
 def as_feed_text(rows: DataFrame, table: Table) -> DataFrame:
@@ -57,16 +58,24 @@ class FeedFolder:
     multiline: bool = True
 
     def read(self, table: Table) -> DataFrame:
-        """The table's feed, ready for the rules."""
-        return clean_feed(self.read_verbatim(table), table)
+        """The table's feed, ready for the rules.
+
+        Checking a record costs far more than reading it, so a feed that comes in fewer files than
+        there are cores is spread over the cores first.
+        """
+        records, cores = self.read_verbatim(table), self.spark.sparkContext.defaultParallelism
+        if (file_count := len(records.inputFiles())) < cores:
+            size = files.footprint(self.spark, self._find(table))
+            if (tasks := min(cores, size // _LEAST_BYTES_PER_TASK)) > file_count:
+                records = records.repartition(tasks, "line_no")
+        return clean_feed(records, table)
 
     def read_verbatim(self, table: Table) -> DataFrame:
         """The table's feed with its missing-value tokens left in."""
-        if files.exists(self.spark, self._path(table, "csv")):
+        path = self._find(table)
+        if path.endswith(".csv"):
             return self._read_csv(table)
-        if files.exists(self.spark, self._path(table, "parquet")):
-            return self.spark.read.schema(feed_schema(table)).parquet(self._path(table, "parquet"))
-        raise FileNotFoundError(f"There is no {table.name} feed in {self.folder}.")
+        return self.spark.read.schema(feed_schema(table)).parquet(path)
 
     def read_fields(self, table: Table) -> DataFrame:
         """A CSV feed that has exactly the table's columns, without working out positions."""
@@ -79,6 +88,12 @@ class FeedFolder:
     def _path(self, table: Table, extension: str) -> str:
         return f"{self.folder}/{table.name}_raw.{extension}"
 
+    def _find(self, table: Table) -> str:
+        for extension in ("csv", "parquet"):
+            if files.exists(self.spark, path := self._path(table, extension)):
+                return path
+        raise FileNotFoundError(f"There is no {table.name} feed in {self.folder}.")
+
     def _read_csv(self, table: Table) -> DataFrame:
         """Fields are found by name; unknown ones are ignored and absent ones are missing."""
         path = self._path(table, "csv")

@@ -19,7 +19,18 @@ from tillbook.session import for_each
 from tillbook.sources import files
 from tillbook.sources.scratch import fresh_folder
 
-type Changes = Mapping[Table | str, DataFrame]
+type Changes = Mapping[Table | str, DataFrame | Written]
+
+
+class Written(NamedTuple):
+    """Rows that are on disk in the store and wait for a commit to list them."""
+
+    schema: str
+    folders: list[str]
+
+    def part(self, value: str) -> "Written":
+        """The rows that have ``value`` in the column by which they were split."""
+        return Written(self.schema, [f for f in self.folders if f.endswith(f"/part={value}")])
 
 
 class Step(NamedTuple):
@@ -40,15 +51,12 @@ class Store:
         self.root = root.rstrip("/")
         self.version = 0
         self._progress: dict[str, int] = {}
-        self._tables = {
-            table.name: {"schema": table.schema, "folders": [f"stored_{table.name}.parquet"]}
-            for table in TABLES
-        }
+        self._tables = {t.name: Written(t.schema, [f"stored_{t.name}.parquet"]) for t in TABLES}
         if versions := files.list_names(spark, f"{self.root}/_versions"):
             latest = json.loads(files.read_text(spark, f"{self.root}/_versions/{versions[-1]}"))
             self.version = latest["version"]
             self._progress = latest["progress"]
-            self._tables = latest["tables"]
+            self._tables = {name: Written(**entry) for name, entry in latest["tables"].items()}
 
     @classmethod
     def create(
@@ -64,9 +72,9 @@ class Store:
         store = cls(spark, root or fresh_folder(spark, "store"))
         if store.version or files.list_names(spark, store.root):
             raise FileExistsError(f"{store.root} is not empty.")
-        tables = {table.name: {"schema": table.schema, "folders": []} for table in TABLES}
+        tables = {table.name: Written(table.schema, []) for table in TABLES}
         for table, folders in (starting_from or {}).items():
-            tables[table.name]["folders"] = [files.absolute(spark, folder) for folder in folders]
+            tables[table.name].folders.extend(files.absolute(spark, folder) for folder in folders)
         store._publish(tables, {})
         return store
 
@@ -78,14 +86,14 @@ class Store:
     def __contains__(self, table: Table | str) -> bool:
         return _name(table) in self._tables
 
-    def folders(self, table: Table | str) -> list[str]:
+    def folders(self, table: Table | str | Written) -> list[str]:
         """The Parquet folders that make up the table now."""
-        listed = self._tables[_name(table)]["folders"]
+        listed = self._entry(table).folders
         return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in listed]
 
-    def read(self, table: Table | str) -> DataFrame:
+    def read(self, table: Table | str | Written) -> DataFrame:
         """The table's current rows, with its declared schema."""
-        schema = self._tables[_name(table)]["schema"]
+        schema = self._entry(table).schema
         if folders := self.folders(table):
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.createDataFrame([], schema).limit(0)
@@ -98,6 +106,19 @@ class Store:
         """Whether the writer has committed this step or a later one."""
         return self._progress.get(step.writer, -1) >= step.number
 
+    def write(self, table: Table | str, rows: DataFrame, split_by: str | None = None) -> Written:
+        """Write rows for a later commit, optionally in one part per value of a column."""
+        if isinstance(table, Table):
+            rows = rows.withColumns({f.name: F.col(f.name).cast(f.stored_type) for f in table.fields})
+        schema = rows.schema.toNullable().toDDL()
+        folder = f"{_name(table)}/{files.unique_name('rows')}"
+        path = f"{self.root}/{folder}"
+        if not split_by:
+            rows.write.parquet(path)
+            return Written(schema, [folder])
+        rows.withColumn("part", F.col(split_by)).write.partitionBy("part").parquet(path)
+        return Written(schema, [f"{folder}/{part}" for part in files.list_names(self.spark, path)])
+
     def commit(
         self,
         *,
@@ -113,27 +134,31 @@ class Store:
             return
         append = append or {}
         changes = {**append, **(replace or {})}
-        written = for_each(self.spark, changes, lambda table: self._write(table, changes[table]))
+
+        def on_disk(table: Table | str) -> Written:
+            rows = changes[table]
+            if isinstance(rows, Written):
+                return rows
+            return self.write(table, rows.select(table.columns) if isinstance(table, Table) else rows)
+
         tables = dict(self._tables)
-        for table, (schema, folder) in written.items():
-            kept = tables[_name(table)]["folders"] if table in append and table in self else []
-            tables[_name(table)] = {"schema": schema, "folders": [*kept, folder]}
+        for table, written in for_each(self.spark, changes, on_disk).items():
+            kept = self._entry(table).folders if table in append and table in self else []
+            schema = table.schema if isinstance(table, Table) else written.schema
+            tables[_name(table)] = Written(schema, kept + written.folders)
         self._publish(tables, self._progress | ({step.writer: step.number} if step else {}))
 
     def compact(self, table: Table | str) -> None:
         """Rewrite a table that many small appends have built as one folder of even files."""
         self.commit(replace={table: self.read(table).hint("rebalance")})
 
-    def _write(self, table: Table | str, rows: DataFrame) -> tuple[str, str]:
-        if isinstance(table, Table):
-            rows = rows.select(*(F.col(f.name).cast(f.stored_type) for f in table.fields))
-        folder = f"{_name(table)}/{files.unique_name(f'v{self.version + 1}')}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        return rows.schema.toNullable().toDDL(), folder
+    def _entry(self, table: Table | str | Written) -> Written:
+        return table if isinstance(table, Written) else self._tables[_name(table)]
 
-    def _publish(self, tables: dict[str, dict], progress: dict[str, int]) -> None:
+    def _publish(self, tables: dict[str, Written], progress: dict[str, int]) -> None:
         version = self.version + 1
-        content = json.dumps({"version": version, "progress": progress, "tables": tables}, indent=1)
+        listed = {name: entry._asdict() for name, entry in tables.items()}
+        content = json.dumps({"version": version, "progress": progress, "tables": listed}, indent=1)
         files.create_text(self.spark, f"{self.root}/_versions/{version:012d}.json", content)
         self.version, self._progress, self._tables = version, progress, tables
 

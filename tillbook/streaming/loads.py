@@ -15,6 +15,7 @@ from tillbook.operators.keys import assign_ids
 from tillbook.operators.verdicts import INSERTED, REJECTED, has_outcome
 from tillbook.plans.loading.rejects import write_rejects
 from tillbook.plans.loading.rules import PAYMENT_KEY, decide_customers, decide_payments
+from tillbook.plans.loading.run import write_outcomes
 from tillbook.plans.loading.trials import trial_load
 from tillbook.schema import CUSTOMERS, ORDERS, PAYMENTS, Table
 from tillbook.sources.feeds import FeedFolder, clean_feed
@@ -34,11 +35,9 @@ def rejects_folder(store: Store, table: Table) -> str:
 
 
 def _commit(store: Store, table: Table, decided: DataFrame, keys: Sequence[str], step: Step) -> None:
-    numbered = assign_ids(decided, store.highest_id(table))
-    write_rejects(numbered, table, f"{rejects_folder(store, table)}/batch-{step.number}")
-    log = numbered.select("line_no", "outcome", "reason", "id", *keys)
-    inserted = numbered.where(has_outcome(INSERTED))
-    store.commit(append={table: inserted, log_table(table): log}, step=step)
+    log = write_outcomes(store, table, assign_ids(decided, store.highest_id(table)), keys)
+    write_rejects(store.read(log), table, f"{rejects_folder(store, table)}/batch-{step.number}")
+    store.commit(append={table: log.part(INSERTED), log_table(table): log}, step=step)
 
 
 def load_customer_stream(feed: DataFrame, store: Store, time_zone: str = "UTC") -> DataStreamWriter:
@@ -53,7 +52,7 @@ def load_customer_stream(feed: DataFrame, store: Store, time_zone: str = "UTC")
             if (first_new_id := inserted.agg(F.min("id")).first()[0]) is not None:
                 stored = stored.where(F.col("id") < first_new_id)
         decided = decide_customers(batch, stored, time_zone, **earlier)
-        _commit(store, CUSTOMERS, decided, ["email", "fingerprint"], step)
+        _commit(store, CUSTOMERS, decided, ["fingerprint"], step)
 
     return commit_batches(clean_feed(feed, CUSTOMERS), store, CUSTOMERS.name, commit)
 
@@ -88,6 +87,5 @@ def stream_load_payments(spark: SparkSession, shop_dir: str) -> DataFrame:
     root, order_ids = load.store.root, load.id_map(ORDERS)
     inbox = Inbox(FeedFolder(spark, shop_dir).read_verbatim(PAYMENTS), F.col("line_no"))
     replay(lambda feed: load_payment_stream(feed, Store(spark, root), order_ids), inbox)
-    store = Store(spark, root)
-    appended = store.read(log_table(PAYMENTS)).join(store.read(PAYMENTS), "id")
+    appended = Store(spark, root).read(log_table(PAYMENTS)).where(has_outcome(INSERTED))
     return appended.select("line_no", "order_id", "amount", "payment_date", "method")
