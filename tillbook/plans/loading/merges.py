@@ -115,7 +115,7 @@ def load_orders_if_absent(spark: SparkSession, shop_dir: str) -> DataFrame:
     insert_absent_orders(load, feeds.read(ORDERS))
     return (
         load.outcomes(ORDERS)
-        .join(load.store.read(ORDERS), "id")
+        .where(~has_outcome(REJECTED))
         .select("line_no", "outcome", F.col("id").alias("order_id"), *_ORDER_IDENTITY)
     )
 
