@@ -17,6 +17,11 @@ _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _DIGITS_ONLY = r"(?<![-+.0-9eE])([0-9]++)(?![.eE])"
 _TEXT_MARK = "="
 
+# An object of strings without escapes, as nearly every address is. It needs no parser to check.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?{_PLAIN_STRING}"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value in strict syntax. False for null.
@@ -32,7 +37,8 @@ def is_json(text: Column) -> Column:
             F.struct(F.lit(True).alias("end"))
         )
 
-    return reads_between("", "") & reads_between("[", "]")
+    reads_anywhere = reads_between("", "") & reads_between("[", "]")
+    return F.when(text.rlike(_PLAIN_OBJECT), True).otherwise(reads_anywhere)
 
 
 def opens_object(json: Column) -> Column:

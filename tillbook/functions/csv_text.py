@@ -33,6 +33,11 @@ def split_fields(record: Column) -> Column:
     return F.transform(fields, unquoted)
 
 
+def count_fields(record: Column) -> Column:
+    """The number of fields in a record."""
+    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD))
+
+
 def join_fields(values: Iterable[Column]) -> Column:
     """A record in which null is empty and only values that need quotes have them."""
 

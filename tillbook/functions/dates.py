@@ -40,11 +40,15 @@ def utc_hour(time: Column | str) -> Column:
     return F.floor(F.pmod(F.unix_seconds(time), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which the date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
+
+
 def zoned_month_start(time: Column | str, time_zone: str) -> Column:
     """The instant at which the month holding ``time`` begins in ``time_zone``."""
     first_day = utc_month(F.from_utc_timestamp(time, time_zone))
-    midnight = F.timestamp_seconds(F.unix_date(first_day).cast("bigint") * SECONDS_PER_DAY)
-    return F.to_utc_timestamp(midnight, time_zone)
+    return F.to_utc_timestamp(utc_midnight(first_day), time_zone)
 
 
 def month_label(month: Column) -> Column:

@@ -1,44 +1,56 @@
 """Strict readers from feed text to typed values. Text that does not read gives null.
 
-Spark's casts accept more than a feed may hold (``2026-1``, ``1d``, zone names), so each reader
-casts only what a pattern has picked out. Outer white space is ignored.
+Spark's casts accept more than a feed may hold (``2026-1``, ``1d``, zone names), and a cast that
+fails is slow, so each reader casts only what a pattern has let through. The usual spelling is
+tried first, as it needs no rewriting. Outer white space is ignored.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import stripped
+
 NUMBER = "decimal(28,10)"
 
+_SPACE = r"\p{IsWhite_Space}*+"
+
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-# A longer exponent would make the cast write out a number of millions of digits.
-_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
-_ZERO_BY_EXPONENT = rf"{_MANTISSA}[eE]-0*+[0-9]{{5,}}|(?=[^1-9eE]*+[eE]){_MANTISSA}[eE][+-]?[0-9]+"
+_NUMBER = rf"{_SPACE}{_MANTISSA}(?:[eE][+-]?[0-9]++)?{_SPACE}"
+# Zero needs no exponent. Four digits of any other already give nothing or too much, and more of
+# them would make the cast write out a number of millions of digits.
+_SIGNIFICANT_PART = rf"[+-]?+[0.]++(?=[eE])|{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+_CLOCK = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _OFFSET = r"Z|[+-][0-9]{2}:[0-5][0-9]"
+_TIME = rf"{_SPACE}{_DATE}(?:{_CLOCK}(?:\.[0-9]{{1,6}})?(?:{_OFFSET})?)?{_SPACE}"
 
 
-def _padded(pattern: str) -> str:
-    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+def _matches(field: str, pattern: str) -> Column:
+    return F.rlike(field, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def as_number(text: Column | str) -> Column:
+def as_number(field: str) -> Column:
     """A decimal to ten places, below 10^18 in size, from forms like ``+7``, ``-.25``, ``1.2e2``."""
-    value = F.regexp_extract(text, _padded(_NUMBER), 1).try_cast(NUMBER)
-    return F.coalesce(value, F.when(F.rlike(text, F.lit(_padded(_ZERO_BY_EXPONENT))), 0))
+    return (
+        F.when(_matches(field, r"[0-9]++\.?+[0-9]*+"), F.col(field))
+        .when(_matches(field, _NUMBER), F.regexp_extract(field, _SIGNIFICANT_PART, 0))
+        .try_cast(NUMBER)
+    )
 
 
-def as_integer(text: Column | str) -> Column:
+def as_integer(field: str) -> Column:
     """A number cut toward zero, so ``17``, ``17.0`` and ``17.9`` are all 17."""
-    value = F.col(text) if isinstance(text, str) else text
-    plain_digits = F.when(value.rlike(r"\A[0-9]{1,18}\z"), value.try_cast("bigint"))
-    return plain_digits.otherwise(as_number(value).cast("bigint"))
+    plain_digits = F.when(_matches(field, "[0-9]{1,18}+"), F.col(field).cast("bigint"))
+    return plain_digits.otherwise(as_number(field).cast("bigint"))
 
 
-def as_time(text: Column | str, time_zone: str = "UTC") -> Column:
+def as_time(field: str, time_zone: str = "UTC") -> Column:
     """An instant from an ISO date or date and time; ``time_zone`` applies if it has no offset."""
-    value = F.regexp_extract(text, _padded(f"{_DATE}(?:{_CLOCK}(?:{_OFFSET})?)?"), 1)
-    with_clock = F.regexp_replace(value, r"\A.{10}\z", "$0 00:00:00")
+    with_clock = F.regexp_replace(stripped(field), r"\A.{10}\z", "$0 00:00:00")
     with_zone = F.regexp_replace(with_clock, r"\A.{19}[.0-9]*+\z", f"$0 {time_zone}")
-    return with_zone.try_cast("timestamp_ltz")
+    return (
+        F.when(_matches(field, _DATE + _CLOCK), F.concat(field, F.lit(f" {time_zone}")))
+        .when(_matches(field, _TIME), with_zone)
+        .try_cast("timestamp_ltz")
+    )

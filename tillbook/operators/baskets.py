@@ -14,6 +14,9 @@ from tillbook.sources.scratch import materialize
 _MASK_BITS = 63
 _TILE_ITEMS = 256
 
+# Iterations in one plan share the shuffles of their fixed input, but a long plan is slow to adapt.
+_ITERATIONS_PER_PLAN = 5
+
 
 def _sizes(baskets: DataFrame) -> DataFrame:
     """The ``size`` of each basket that holds more than one item."""
@@ -114,19 +117,25 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
 def page_rank(shared: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each item's PageRank ``score``, where two items are linked once for each basket they share.
 
-    The links are never built. An item puts an equal share for each link into each of its baskets,
-    then takes out the baskets' sums less its own shares, so an iteration is linear in the rows of
-    :func:`shared_baskets`.
+    The links are never built, so an iteration is linear in the rows of :func:`shared_baskets`. An
+    item ``gives`` the worth of one link to a pot for each of its baskets and ``takes`` those pots.
+    It also has a pot of its own, through which it pays back what it took of its own giving.
     """
     degrees = [F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("links")]
     items = materialize(shared.groupBy("item").agg(*degrees))
+    common = lookup(shared, items, ["item"]).selectExpr(
+        "item", "basket AS pot", "false AS own", "1 / links AS gives", "1 AS takes"
+    )
+    own = items.selectExpr("item", "item", "true", "1 / links", "-baskets")
+    flows = materialize(common.union(own))
     uniform = 1 / max(items.count(), 1)
-    scores = items.withColumn("score", F.lit(uniform))
-    share = F.col("score") / F.col("links")
-    for _ in range(iterations):
-        pots = shared.join(scores, "item").groupBy("basket").agg(F.sum(share).alias("pot"))
-        taken = lookup(shared, pots, ["basket"]).groupBy("item").agg(F.sum("pot").alias("pots"))
-        received = F.col("pots") - F.col("baskets") * share
-        score = ((1 - damping) * uniform + damping * received).alias("score")
-        scores = materialize(taken.join(scores, "item").select(*items.columns, score))
-    return scores.select("item", "score")
+    scores = items.select("item", F.lit(uniform).alias("score"))
+    content = F.sum(F.col("score") * F.col("gives")).alias("content")
+    received = F.sum(F.col("content") * F.col("takes"))
+    score = ((1 - damping) * uniform + damping * received).alias("score")
+    for done in range(1, iterations + 1):
+        pots = lookup(flows, scores, ["item"], "inner").groupBy("pot", "own").agg(content)
+        scores = lookup(flows, pots, ["pot", "own"], "inner").groupBy("item").agg(score)
+        if done % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return scores

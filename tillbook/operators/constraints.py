@@ -11,70 +11,84 @@ from tillbook.functions.dates import instant
 from tillbook.functions.parsing import as_integer, as_number, as_time
 from tillbook.functions.text import normalised
 from tillbook.operators.joins import union_all
-from tillbook.schema import Field, Kind, Table
+from tillbook.operators.verdicts import first_case
+from tillbook.schema import Field, ForeignKey, Kind, Table
 
 
 class ConstraintError(ValueError):
     """Rows break the rules of the tables they were meant for."""
 
 
-def _typed(field: Field, text: Column, time_zone: str) -> Column:
+def _read(field: Field, time_zone: str) -> Column:
     match field.kind:
         case Kind.TEXT:
-            return text
+            return F.col(field.name)
         case Kind.KEYWORD:
-            return normalised(text)
+            return normalised(field.name)
         case Kind.INTEGER:
-            return as_integer(text).try_cast(field.dtype)
+            return as_integer(field.name)
         case Kind.NUMBER:
-            return as_number(text).try_cast(field.dtype)
+            return as_number(field.name)
         case Kind.TIME:
-            return as_time(text, time_zone)
+            return as_time(field.name, time_zone)
         case Kind.JSON:
-            return F.when(is_json(text), text)
-
-
-def parse_fields(fields: Iterable[Field], time_zone: str = "UTC") -> list[Column]:
-    """Each text field read as its column's type; what does not read, or is too large, is null."""
-    return [_typed(field, F.col(field.name), time_zone).alias(field.name) for field in fields]
+            return F.when(is_json(F.col(field.name)), F.col(field.name))
 
 
 def parse_feed(feed: DataFrame, table: Table, time_zone: str = "UTC") -> DataFrame:
-    """The feed with typed values, the sender's id as ``raw_id`` and all text in a struct ``raw``."""
-    return feed.select(
-        "line_no",
+    """The feed with each value in its column's type; what does not read, or is too large, is null.
+
+    The sender's id is ``raw_id``, and the struct ``raw`` has the text of all fields. Each number is
+    also there as ``sent_<name>``, as it was before it had to fit its column.
+    """
+    numbers = [field for field in table.values if field.kind in (Kind.INTEGER, Kind.NUMBER)]
+    rows = feed.select(
+        *(name for name in feed.columns if name not in table.columns),
         F.struct(*table.columns).alias("raw"),
         as_integer("id").alias("raw_id"),
-        *parse_fields(table.values, time_zone),
+        *(
+            _read(field, time_zone).alias(f"sent_{field.name}" if field in numbers else field.name)
+            for field in table.values
+        ),
     )
+    fitted = (f"try_cast(sent_{field.name} AS {field.dtype}) AS {field.name}" for field in numbers)
+    return rows.selectExpr("*", *fitted)
 
 
-def _violation(field: Field, absent: Column, unreadable: Column) -> Column:
-    if field.max_length:
-        unreadable |= F.length(field.name) > field.max_length
-    kind = F.when(absent, None if field.nullable else "not_null").when(unreadable, "type")
-    return kind.when(~F.expr(field.check), "check") if field.check else kind
+def _violation(field: Field, source: str) -> Column:
+    """How a field's typed value fails its column, given the column that it was read from."""
+    too_long = f"length({field.name}) > {field.max_length}" if field.max_length else "false"
+    return F.expr(
+        f"""CASE WHEN {source} IS NULL THEN if({field.nullable}, NULL, 'not_null')
+                 WHEN {field.name} IS NULL OR {too_long} THEN 'type'
+                 WHEN NOT ({field.check or "true"}) THEN 'check' END"""
+    )
 
 
 def feed_violation(field: Field) -> Column:
     """How a field of a parsed feed fails its column: ``not_null``, ``type``, ``check`` or null."""
-    return _violation(field, F.col("raw")[field.name].isNull(), F.col(field.name).isNull())
+    return _violation(field, f"raw.{field.name}")
+
 
+def misfits(field: Field) -> Column:
+    """Whether a field of a parsed feed fails its column in any way."""
+    return F.isnotnull(feed_violation(field))
 
-def first_misfit(table: Table, names: Iterable[str]) -> Column:
-    """The first of the named fields of a parsed feed that does not fit; null if all do."""
-    return F.coalesce(*(F.when(feed_violation(table.field(n)).isNotNull(), n) for n in names))
+
+def first_misfit(fields: Iterable[Field]) -> Column:
+    """The name of the first of these fields of a parsed feed that does not fit; null if all do."""
+    return first_case(**{field.name: misfits(field) for field in fields})
 
 
 def with_defaults(rows: DataFrame, table: Table, load_time: datetime) -> DataFrame:
-    """Add the columns that ``rows`` omits, with their defaults. An explicit null stays null."""
+    """The rows in the table's columns and types. Omitted columns get defaults; nulls stay null."""
 
-    def default(field: Field) -> Column:
-        value = instant(load_time) if field.kind is Kind.TIME else F.lit(field.default)
-        return value.cast(field.stored_type).alias(field.name)
+    def value(field: Field) -> Column:
+        if field.name in rows.columns:
+            return F.col(field.name)
+        return instant(load_time) if field.kind is Kind.TIME else F.lit(field.default)
 
-    omitted = [field for field in table.values if field.name not in rows.columns]
-    return rows.select("*", *map(default, omitted))
+    return rows.select(*(value(f).cast(f.stored_type).alias(f.name) for f in table.fields))
 
 
 def _finding(table: Table, columns: Iterable[str], rule: str, broken: Column) -> Column:
@@ -94,9 +108,9 @@ def check_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Count the typed rows that break each not-null, size, JSON or value rule, in one pass."""
 
     def findings(table: Table, field: Field) -> Iterable[Column]:
-        value = F.col(field.name)
-        holds_json = field.kind is Kind.JSON
-        kind = _violation(field, value.isNull(), ~is_json(value) if holds_json else F.lit(False))
+        kind, value = _violation(field, field.name), F.col(field.name)
+        if holds_json := field.kind is Kind.JSON:
+            kind = F.when(value.isNotNull() & ~is_json(value), "type").otherwise(kind)
         declared = {
             "not_null": not field.nullable,
             "type": holds_json or field.max_length,
@@ -125,17 +139,14 @@ def check_uniqueness(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 
 def check_references(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Count the rows that point to no row of their parent table."""
+    """Count the rows that point to no row of their parent table. An absent table has no rows."""
 
-    def dangling(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-        used = rows.dropna(subset=[column]).groupBy(F.col(column).alias("id")).count()
-        return used.join(parents, "id", "left_anti")
+    def dangling(rows: DataFrame, key: ForeignKey) -> DataFrame:
+        used = rows.dropna(subset=[key.column]).groupBy(F.col(key.column).alias("id")).count()
+        return used.join(tables[key.parent], "id", "left_anti") if key.parent in tables else used
 
     return union_all(
-        _report(
-            dangling(rows, key.column, tables[key.parent]),
-            _finding(table, [key.column], "reference", F.sum("count")),
-        )
+        _report(dangling(rows, key), _finding(table, [key.column], "reference", F.sum("count")))
         for table, rows in tables.items()
         for key in table.foreign_keys
     )

@@ -20,6 +20,14 @@ def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "
     return rows.join(entries.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows over all shuffle partitions, for a step that makes much more of them than it reads.
+
+    Spark sizes tasks by their input, and would leave such a step to a few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

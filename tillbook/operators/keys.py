@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running_count
 from tillbook.operators.verdicts import INSERTED, MATCHED, REJECTED, has_outcome
+from tillbook.schema import Table
+
+# Gives the id map of a parent feed, with the columns ``raw_id`` and ``stored_id``.
+type IdMaps = Callable[[Table], DataFrame]
 
 
 def stored_ids(
@@ -51,11 +55,10 @@ def id_map(numbered: DataFrame) -> DataFrame:
     )
 
 
-def resolve(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """Replace the feed id in ``column`` by its stored id from the map ``ids``; null for orphans.
-
-    The feed id moves to ``sent_<column>``.
-    """
-    sent = f"sent_{column}"
-    entries = ids.select(F.col("raw_id").alias(sent), F.col("stored_id").alias(column))
-    return lookup(rows.withColumnRenamed(column, sent), entries, [sent])
+def resolve_references(rows: DataFrame, table: Table, ids: IdMaps) -> DataFrame:
+    """Set each foreign key to the stored id that its ``sent_<column>`` maps to; null for orphans."""
+    for key in table.foreign_keys:
+        sent = f"sent_{key.column}"
+        entries = ids(key.parent).select("raw_id", "stored_id").toDF(sent, key.column)
+        rows = lookup(rows.drop(key.column), entries, [sent])
+    return rows

@@ -18,29 +18,38 @@ from tillbook.sources.scratch import materialize
 _LEVEL_BITS = (14, 25)
 
 
-def running_count(rows: DataFrame, position: str, name: str, counts: Column | None = None) -> DataFrame:
+def _running_sum(rows: DataFrame, position: str, level_bits: Sequence[int]) -> DataFrame:
+    """Add ``_sum``, the total ``_weight`` at or before each row's position."""
+    so_far = Window.orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if not level_bits:
+        return rows.withColumn("_sum", F.sum("_weight").over(so_far))
+    block = f"_block_{len(level_bits)}"
+    rows = rows.withColumn(block, F.shiftright(position, level_bits[0]))
+    subtotals = rows.groupBy(block).agg(F.sum("_weight").alias("_weight"))
+    ends = _running_sum(subtotals, block, level_bits[1:])
+    # What precedes a block enters it as one more row, which has no position and so sorts first.
+    carries = ends.selectExpr(block, "_sum - _weight AS _weight")
+    return (
+        rows.unionByName(carries, allowMissingColumns=True)
+        .withColumn("_sum", F.sum("_weight").over(so_far.partitionBy(block)))
+        .where(F.isnotnull(position))
+        .drop(block)
+    )
+
+
+def running_count(
+    rows: DataFrame, position: str, name: str, counts: Column | None = None
+) -> DataFrame:
     """Add ``name``: how many rows that ``counts`` holds for lie at or before the row's position.
 
-    ``position`` is a unique integer, so its leading bits cut the rows into blocks without any
-    sampling or writing. Each block is counted through on its own, starting from the sum of the
-    blocks before it, and that sum is found in the same way one level up. However the positions
-    are spread, a window holds at most 2^14 rows or 2^25 subtotals.
+    ``position`` is a unique integer and never null, so its leading bits cut the rows into blocks
+    without any sampling or writing. Each block is counted through on its own, starting from the sum
+    of the blocks before it, and that sum is found in the same way one level up. The rows are
+    shuffled once, and however they are spread a window holds at most 2^14 rows or 2^25 subtotals.
     """
-
-    def accumulate(level: DataFrame, key: str, weight: Column, bits: Sequence[int]) -> DataFrame:
-        so_far = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        if not bits:
-            return level.withColumn(name, F.sum(weight).over(so_far))
-        block = f"_block_{len(bits)}"
-        level = level.withColumn(block, F.shiftright(key, bits[0]))
-        sizes = level.groupBy(block).agg(F.sum(weight).alias("_size"))
-        ends = accumulate(sizes, block, F.col("_size"), bits[1:])
-        starts = ends.select(block, (F.col(name) - F.col("_size")).alias("_start"))
-        local = level.withColumn(name, F.sum(weight).over(so_far.partitionBy(block)))
-        total = F.col("_start") + F.col(name)
-        return lookup(local, starts, [block]).withColumn(name, total).drop(block, "_start")
-
-    return accumulate(rows, position, F.lit(1) if counts is None else counts.cast("int"), _LEVEL_BITS)
+    weighted = rows.withColumn("_weight", F.lit(True if counts is None else counts).cast("bigint"))
+    counted = _running_sum(weighted, position, _LEVEL_BITS)
+    return counted.drop("_weight").withColumnRenamed("_sum", name)
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:

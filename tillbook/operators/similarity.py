@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize
+from tillbook.operators.joins import spread
+from tillbook.sources.scratch import materialize, materialize_all
 
 
 def _variants(texts: DataFrame, text: str, deletions: int) -> DataFrame:
     """Each text with the hash of every way to delete up to ``deletions`` of its characters."""
     variant, cut = F.col("_variant"), F.col("_cut")
-    rows = texts.withColumns({"_variant": F.col(text), "_cut": F.length(text) + 1})
+    # Cuts move leftward, so each set of positions comes up once. A cut at 0 deletes nothing.
+    next_cuts = F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0))))
+    shortened = F.concat(F.left(variant, cut - 1), F.substr(variant, cut + 1))
+    rows = spread(texts, text).withColumns({"_variant": F.col(text), "_cut": F.length(text) + 1})
     for _ in range(deletions):
-        # Cuts move leftward, so each set of positions comes up once. A cut at 0 deletes nothing.
-        rows = rows.withColumn("_cut", F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0)))))
-        rows = rows.withColumn("_variant", F.concat(F.left(variant, cut - 1), F.substr(variant, cut + 1)))
+        rows = rows.withColumn("_cut", next_cuts).withColumn("_variant", shortened)
     return rows.select(F.xxhash64(text).alias(f"_{text}"), F.xxhash64(variant).alias("_variant"))
 
 
@@ -32,7 +34,7 @@ def edit_distance_join(
         longest_other = other.agg(F.max(F.length(other_text))).scalar()
         return rows.where(F.length(text) <= longest_other + max_edits).select(text).distinct()
 
-    left, right = materialize(left), materialize(right)
+    left, right = materialize_all(left, right)
     sides = {
         left_text: comparable(left, left_text, right, right_text),
         right_text: comparable(right, right_text, left, left_text),

@@ -1,7 +1,4 @@
-"""Giving every feed row one outcome from an ordered list of cases.
-
-A case is a column that holds a verdict for the rows it applies to, and null for the others.
-"""
+"""Giving every feed row one outcome from an ordered list of named cases."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +7,26 @@ INSERTED = "inserted"
 MATCHED = "matched"
 REJECTED = "rejected"
 
-_VERDICT = "struct<outcome: string, reason: string, rejection_reason: string>"
-
-
-def verdict(outcome: str, reason: str | None = None, message: Column | str | None = None) -> Column:
-    """A case that applies to every row."""
-    return F.struct(F.lit(outcome), F.lit(reason), F.lit(message)).cast(_VERDICT)
 
+def first_case(**conditions: Column) -> Column:
+    """The name of the first condition that holds for a row, or null if none does."""
+    return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))
 
-def reject(reason: str, applies: Column, message: Column | str) -> Column:
-    """A case that rejects rows with a stable ``reason`` code and a ``message`` for people."""
-    return F.when(applies, verdict(REJECTED, reason, message))
 
+def decide(rows: DataFrame, *cases: Column | str) -> DataFrame:
+    """Add ``outcome`` and ``reason`` from the first of the ``cases`` that is not null.
 
-def first_of(*cases: Column) -> Column:
-    """Several cases as one, in which the first that applies decides."""
-    return F.coalesce(*cases)
+    A row without a case is inserted. Any case but ``matched`` is the reason to reject it.
+    """
+    case = F.col("_case")
+    outcome = F.when(case.isNull(), INSERTED).when(case == MATCHED, MATCHED).otherwise(REJECTED)
+    return (
+        rows.withColumn("_case", F.coalesce(*cases))
+        .withColumns({"outcome": outcome, "reason": F.when(case != MATCHED, case)})
+        .drop("_case")
+    )
 
 
 def has_outcome(outcome: str) -> Column:
     """Whether a decided row has this outcome."""
     return F.col("outcome") == outcome
-
-
-def decide(rows: DataFrame, *cases: Column) -> DataFrame:
-    """Add ``outcome``, ``reason`` and ``rejection_reason``. Where no case applies, insert."""
-    decided = rows.withColumn("_verdict", first_of(*cases, verdict(INSERTED)))
-    return decided.select("*", "_verdict.*").drop("_verdict")

@@ -16,6 +16,7 @@ from tillbook.functions.dates import (
 )
 from tillbook.functions.labels import is_live
 from tillbook.functions.money import cents, cents_or_zero
+from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import exact_median, look_back, previous_row, total_before
 from tillbook.plans.sales import order_payments, valued_orders
 from tillbook.schema import ORDERS, PAYMENTS
@@ -107,9 +108,12 @@ def customer_ledger(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 def double_charges(spark: SparkSession, shop_dir: str, within_seconds: int = 600) -> DataFrame:
     """Payments that follow one of the same order and amount so soon that they look like repeats."""
+    stored, charge = Store(spark, shop_dir).read(PAYMENTS), ["order_id", "amount"]
+    # Most charges occur once, and need not be sorted.
+    repeated = stored.groupBy(*charge).count().where(F.col("count") > 1)
     payments = look_back(
-        Store(spark, shop_dir).read(PAYMENTS),
-        ["order_id", "amount"],
+        lookup(stored, repeated, charge, "left_semi"),
+        charge,
         ["payment_date", "id"],
         previous=previous_row("id", "payment_date", "method"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import utc_day
+from tillbook.functions.dates import utc_day, utc_midnight
 from tillbook.functions.labels import is_low_stock
 from tillbook.functions.money import cents, cents_or_zero
 from tillbook.operators.ordered import look_back, total_before
@@ -51,8 +51,8 @@ def stock_cover(spark: SparkSession, shop_dir: str) -> DataFrame:
     """The products to restock: stock is low, or less than the last 30 days' sales."""
     store, window_days = Store(spark, shop_dir), 30
     orders = live_orders(store)
-    last_day = orders.agg(utc_day(F.max("order_date"))).scalar()
-    recent = orders.where(F.datediff(last_day, utc_day("order_date")) < window_days)
+    first_day = F.date_sub(utc_day(F.max("order_date")), window_days - 1)
+    recent = orders.where(F.col("order_date") >= orders.agg(utc_midnight(first_day)).scalar())
     sold = store.read(ORDER_ITEMS).join(recent, "order_id", "left_semi").groupBy("product_id")
     stock, units = F.col("stock_quantity"), F.zeroifnull("units")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.address import ADDRESS_KEYS, address_parts
 from tillbook.functions.money import cents, cents_or_zero, line_net
-from tillbook.functions.parsing import NUMBER, as_number
+from tillbook.functions.parsing import NUMBER
 from tillbook.functions.text import is_blank, normalised, stripped
 from tillbook.operators.dedup import last_per_key
 from tillbook.operators.joins import lookup, union_all
@@ -13,19 +13,26 @@ from tillbook.operators.similarity import edit_distance_join
 from tillbook.operators.verdicts import INSERTED, MATCHED, REJECTED, has_outcome
 from tillbook.plans.loading.preview import preview_load
 from tillbook.plans.loading.rules import decide_customers
-from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, Table
+from tillbook.schema import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PARENT_TABLES,
+    PAYMENTS,
+    PRODUCTS,
+    TABLES,
+    Table,
+)
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.store import Store
 
-_ORPHAN_REASONS = {CUSTOMERS: "orphan_customer", PRODUCTS: "orphan_product", ORDERS: "orphan_order"}
-
 
 def reject_reason_summary(spark: SparkSession, shop_dir: str) -> DataFrame:
     """How many rows each rule rejects from each feed, and the money that those rows state."""
 
     def verdicts(table: Table, decided: DataFrame) -> DataFrame:
         states_money = table in (ORDERS, PAYMENTS)
-        stated = as_number(f"raw.{table.money}") if states_money else F.lit(None).cast(NUMBER)
+        stated = F.col(f"sent_{table.money}") if states_money else F.lit(None).cast(NUMBER)
         return decided.select(
             F.lit(table.name).alias("source_table"),
             "line_no",
@@ -69,7 +76,7 @@ def orphan_root_causes(spark: SparkSession, shop_dir: str) -> DataFrame:
     def rejects(table: Table, decided: DataFrame) -> DataFrame:
         parent_table, parent_id = F.lit(None).cast("string"), F.lit(None).cast("bigint")
         for key in table.foreign_keys:
-            blames = F.col("reason") == _ORPHAN_REASONS[key.parent]
+            blames = F.col("reason") == key.orphan_reason
             parent_table = F.when(blames, key.parent.name).otherwise(parent_table)
             parent_id = F.when(blames, F.col(f"sent_{key.column}")).otherwise(parent_id)
         return decided.where(has_outcome(REJECTED)).select(
@@ -85,19 +92,16 @@ def orphan_root_causes(spark: SparkSession, shop_dir: str) -> DataFrame:
         key = [F.col("source_table").alias("parent_table"), F.col("raw_id").alias("parent_id")]
         return parents.select(*key, *root)
 
-    rejected = {t: rejects(t, rows) for t, rows in preview_load(spark, shop_dir, *TABLES).items()}
+    preview = preview_load(spark, shop_dir, *TABLES)
+    rejected = materialize(union_all(rejects(table, rows) for table, rows in preview.items()))
     is_orphan = F.col("parent_table").isNotNull()
     # An orphan's parent id has no accepted row, so its last row is among the rejected ones.
-    parents = last_per_key(
-        union_all(rejected[table] for table in _ORPHAN_REASONS).dropna(subset=["raw_id"]),
-        ["source_table", "raw_id"],
-        ["line_no"],
-    )
+    is_parent = F.col("source_table").isin([t.name for t in PARENT_TABLES]) & F.isnotnull("raw_id")
+    parents = last_per_key(rejected.where(is_parent), ["source_table", "raw_id"], ["line_no"])
     itself = dict(zip(root, [F.col("source_table"), F.col("line_no"), F.col("reason"), F.lit(0)]))
     direct = as_causes(parents.where(~is_orphan).withColumns(itself))
     inherited = as_causes(_trace(parents.where(is_orphan), direct))
-    orphans = union_all(rejected.values()).where(is_orphan)
-    traced = _trace(orphans, direct.unionByName(inherited))
+    traced = _trace(rejected.where(is_orphan), direct.unionByName(inherited))
     return traced.select("source_table", "line_no", "reason", *root)
 
 
@@ -120,7 +124,7 @@ def feed_total_check(spark: SparkSession, shop_dir: str) -> DataFrame:
     orders = preview[ORDERS].where(has_outcome(INSERTED)).join(totals, "id", "left")
     return orders.select(
         "line_no",
-        cents(as_number("raw.total_amount")).alias("feed_total"),
+        cents("sent_total_amount").alias("feed_total"),
         cents_or_zero("net").alias("computed_total"),
         cents_or_zero("line_rounded").alias("line_rounded_total"),
     ).withColumn("verdict", verdict)

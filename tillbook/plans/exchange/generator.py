@@ -16,7 +16,7 @@ from tillbook.functions.dates import SECONDS_PER_DAY, instant
 from tillbook.functions.draws import Draws
 from tillbook.functions.labels import availability, is_live
 from tillbook.functions.money import cents_or_zero, discounted
-from tillbook.operators.constraints import parse_fields
+from tillbook.operators.joins import union_all
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME
 from tillbook.schema import (
     CUSTOMERS,
@@ -27,10 +27,11 @@ from tillbook.schema import (
     PAYMENT_METHODS,
     PAYMENTS,
     PRODUCTS,
+    TABLES,
     Table,
 )
 from tillbook.session import for_each
-from tillbook.sources.feeds import FeedFolder, as_feed_text
+from tillbook.sources.feeds import FeedFolder, as_feed_text, from_feed_text
 from tillbook.sources.scratch import fresh_folder
 from tillbook.sources.store import Store
 
@@ -212,6 +213,14 @@ def write_generated_feeds(spark: SparkSession, recipe: FeedRecipe, feed_dir: str
     return feeds
 
 
+def row_counts(feeds: FeedFolder) -> DataFrame:
+    """The number of records in each of the written feeds."""
+    return union_all(
+        feeds.read_fields(t).agg(F.lit(t.name).alias("feed"), F.count("*").alias("row_count"))
+        for t in TABLES
+    )
+
+
 def generate_feeds(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Invent a delivery as large as the store, and give its lines with their order and payment."""
     store = Store(spark, shop_dir)
@@ -224,8 +233,7 @@ def generate_feeds(spark: SparkSession, shop_dir: str) -> DataFrame:
     recipe = FeedRecipe(ids[CUSTOMERS], ids[PRODUCTS], ids[ORDERS], end=TRIAL_LOAD_TIME)
     feeds = write_generated_feeds(spark, recipe, fresh_folder(spark, "feeds"))
     lines, orders, payments = (
-        feeds.read_fields(table).select(*parse_fields(table.fields))
-        for table in (ORDER_ITEMS, ORDERS, PAYMENTS)
+        from_feed_text(feeds.read_fields(table), table) for table in (ORDER_ITEMS, ORDERS, PAYMENTS)
     )
     paid = payments.select("order_id", F.col("amount").alias("paid"))
     orders = orders.withColumnsRenamed({"id": "order_id", "total_amount": "order_total"})

@@ -5,13 +5,7 @@ from tillbook.plans.loading.merges import (
     refresh_revenue_summary,
     upsert_products,
 )
-from tillbook.plans.loading.opening import create_store
-from tillbook.plans.loading.recovery import (
-    load_rerun,
-    load_resume,
-    load_stage_failure,
-    replay_repaired_rejects,
-)
+from tillbook.plans.loading.recovery import load_rerun, load_resume, replay_repaired_rejects
 from tillbook.plans.loading.trials import (
     feed_id_maps,
     load_all_feeds,
@@ -25,7 +19,6 @@ from tillbook.plans.loading.trials import (
 )
 
 __all__ = [
-    "create_store",
     "feed_id_maps",
     "load_all_feeds",
     "load_customers",
@@ -36,7 +29,6 @@ __all__ = [
     "load_products",
     "load_rerun",
     "load_resume",
-    "load_stage_failure",
     "load_then_report",
     "refresh_revenue_summary",
     "rejected_records",

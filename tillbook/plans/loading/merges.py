@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, cents_or_zero
-from tillbook.operators.constraints import first_misfit
 from tillbook.operators.dedup import comes_after, first_claims, last_per_key
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.keys import assign_ids, stored_ids
@@ -26,10 +25,12 @@ _ORDER_IDENTITY = ["customer_id", "order_date"]
 
 def _product_updates(decided: DataFrame, stored: DataFrame) -> DataFrame:
     """For each matched product, its newest usable feed row as ``offer``, if that is newer."""
+    in_range = " AND ".join(filter(None, (PRODUCTS.field(name).check for name in _OFFER)))
     usable = (
         decided.where(has_outcome(MATCHED))
         .withColumn("updated_at", F.col("sent_updated_at"))
-        .where(first_misfit(PRODUCTS, _OFFER).isNull())
+        .dropna(subset=_OFFER)
+        .where(in_range)
         .select("id", "line_no", *_UPDATED)
     )
     newest = last_per_key(usable, ["id"], ["updated_at", "line_no"])
@@ -46,18 +47,16 @@ def merge_product_feed(load: Load, feed: DataFrame) -> DataFrame:
 
     Returns the ``id`` of each product that changed, with ``change``: inserted or updated.
     """
-    stored = load.store.read(PRODUCTS)
-    numbered = materialize(assign_ids(load.decide(PRODUCTS, feed), load.store.highest_id(PRODUCTS)))
-    updates = _product_updates(numbered, stored)
+    stored, decided = load.store.read(PRODUCTS), load.decide(PRODUCTS, feed)
+    side_tables = load.write(PRODUCTS, assign_ids(decided, load.store.highest_id(PRODUCTS)))
+    new = load.store.read(side_tables.pop(PRODUCTS))
+    updates = _product_updates(decided, stored)
     current = stored.join(updates, "id", "left").withColumns(
         {name: F.coalesce(f"offer.{name}", name) for name in _UPDATED}
     )
-    new = numbered.where(has_outcome(INSERTED))
     merged = union_all(rows.select(*PRODUCTS.columns) for rows in (current, new))
-    side_tables = load.write(PRODUCTS, numbered)
-    del side_tables[PRODUCTS]
     load.finish(Stage.PRODUCTS, side_tables, replace={PRODUCTS: merged})
-    load.write_rejects()
+    load.write_rejects(PRODUCTS, lambda _: feed)
     return union_all(
         rows.select("id", F.lit(change).alias("change"))
         for change, rows in ((INSERTED, new), ("updated", updates))
@@ -88,10 +87,11 @@ def insert_absent_orders(load: Load, feed: DataFrame) -> None:
     and the others are a ``repeat``. All of them enter the id map, so that lines and payments find
     the order under any id that the sender used.
     """
-    decided = materialize(load.decide(ORDERS, feed))
+    decided = load.decide(ORDERS, feed)
     valid = decided.where(has_outcome(INSERTED))
     known = stored_ids(load.store.read(ORDERS), valid, _ORDER_IDENTITY, pick=F.min)
-    earlier = known.join(first_claims(valid, _ORDER_IDENTITY, "original"), _ORDER_IDENTITY, "full")
+    resent = first_claims(valid, _ORDER_IDENTITY, "original")
+    earlier = materialize(known.join(resent, _ORDER_IDENTITY, "full"))
     outcome = (
         F.when(has_outcome(REJECTED), REJECTED)
         .when(F.col("id").isNotNull(), MATCHED)
@@ -104,7 +104,7 @@ def insert_absent_orders(load: Load, feed: DataFrame) -> None:
     repeats = lookup(numbered.where(has_outcome(REPEAT)).drop("id"), originals, ["original"])
     others = numbered.where(~has_outcome(REPEAT))
     load.finish(Stage.ORDERS, load.write(ORDERS, others.unionByName(repeats)))
-    load.write_rejects()
+    load.write_rejects(ORDERS, lambda _: feed)
 
 
 def load_orders_if_absent(spark: SparkSession, shop_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Filling a new store with its opening data."""
 
 from collections.abc import Mapping
+from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.constraints import check_tables, enforce, with_defaults
 from tillbook.operators.joins import union_all
-from tillbook.operators.keys import resolve
+from tillbook.operators.keys import resolve_references
 from tillbook.operators.ordered import running_count
-from tillbook.plans.loading.run import TRIAL_LOAD_TIME
-from tillbook.schema import TABLES, Kind, Table
-from tillbook.sources.store import Step, Store
+from tillbook.schema import TABLES, Table
+from tillbook.session import background
+from tillbook.sources import files
+from tillbook.sources.csv_files import OVERLONG, read_delivery
+from tillbook.sources.feeds import from_feed_text
+from tillbook.sources.store import Store, Written
 
 
 def _opening_rows(table: Table) -> str:
@@ -20,39 +24,61 @@ def _opening_rows(table: Table) -> str:
     return f"opening/{table.name}"
 
 
-def insert_opening_data(store: Store, rows: Mapping[Table, DataFrame], load_time: datetime) -> None:
-    """Insert typed rows into the tables of a new store, parents first.
+def read_opening_data(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
+    """The typed rows of each ``<table>.csv`` in the folder. Without ``id``, rows count from 1."""
+
+    def typed(table: Table, path: str) -> DataFrame:
+        records = read_delivery(spark, path, table.columns)
+        refusal = F.raise_error(f"A record of {path} has more fields than the header.")
+        given_id = F.col("id" if "id" in records.columns else "line_no")
+        records = records.withColumn("id", F.when(F.col(OVERLONG), refusal).otherwise(given_id))
+        return from_feed_text(records.drop("line_no", OVERLONG), table)
+
+    paths = {table: f"{folder}/{table.name}.csv" for table in TABLES}
+    return {table: typed(table, path) for table, path in paths.items() if files.exists(spark, path)}
+
+
+def open_store(
+    spark: SparkSession,
+    rows: Mapping[Table, DataFrame],
+    load_time: datetime,
+    store_dir: str | None = None,
+) -> Store:
+    """Create the five tables and insert typed ``rows`` into them, parents first.
 
     The ``id`` of a given row only sets its place in the order and lets other rows refer to it: the
     store numbers the rows without gaps and repoints the references. Omitted columns take their
-    defaults. The map from old to new ids is kept in the store. A stopped call can be repeated.
+    defaults. The tables appear in one commit, and :func:`opening_report` shows their new ids.
 
     Raises:
         ConstraintError: If any row breaks a rule of its table. Nothing is written then.
     """
     complete = {table: with_defaults(given, table, load_time) for table, given in rows.items()}
-    enforce(check_tables(complete))
-    for number, table in enumerate(TABLES):
-        step = Step("opening", number)
-        if table not in complete or store.is_done(step):
-            continue
-        new_rows = running_count(complete[table].withColumnRenamed("id", "raw_id"), "raw_id", "id")
-        new_rows = new_rows.withColumn("id", F.col("id") + store.highest_id(table))
-        for key in table.foreign_keys:
-            parents = store.read(_opening_rows(key.parent)).withColumnRenamed("id", "stored_id")
-            new_rows = resolve(new_rows, key.column, parents)
-        written = store.write(table, new_rows.select(*table.columns, "raw_id"))
-        store.commit(append={table: written, _opening_rows(table): written}, step=step)
-
-
-def create_store(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Open a new store with the shop's rows, under new ids and stamped with the load time."""
-    source, store = Store(spark, shop_dir), Store.create(spark)
-    undated = {
-        table: source.read(table).drop(*(f.name for f in table.fields if f.kind is Kind.TIME))
-        for table in TABLES
-    }
-    insert_opening_data(store, undated, TRIAL_LOAD_TIME)
+    if complete:
+        enforce(check_tables(complete))
+    store = Store.create(spark, store_dir)
+    writes: dict[Table, Future[Written]] = {}
+
+    def new_ids(parent: Table) -> DataFrame:
+        return store.read(writes[parent].result()).withColumnRenamed("id", "stored_id")
+
+    def write(table: Table) -> Written:
+        given = complete[table] if table in complete else store.read(table)
+        sent = {key.column: f"sent_{key.column}" for key in table.foreign_keys}
+        numbered = running_count(given.withColumnsRenamed({"id": "raw_id", **sent}), "raw_id", "id")
+        resolved = resolve_references(numbered, table, new_ids)
+        return store.write(table, resolved.select(*table.columns, "raw_id"))
+
+    with background(spark) as start:
+        for table in TABLES:
+            writes[table] = start(write, table)
+    written = {table: write.result() for table, write in writes.items()}
+    store.commit(append=written | {_opening_rows(table): written[table] for table in TABLES})
+    return store
+
+
+def opening_report(store: Store) -> DataFrame:
+    """Each opening row's old and new id, new references, time stamp and availability."""
     written = union_all(
         store.read(_opening_rows(t)).withColumn("table_name", F.lit(t.name)) for t in TABLES
     )

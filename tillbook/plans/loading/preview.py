@@ -1,5 +1,6 @@
 """What a load would decide, without changing the store."""
 
+from concurrent.futures import Future
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,20 +8,18 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.keys import assign_ids, id_map
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, decide_feed
-from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
-from tillbook.session import for_each
+from tillbook.schema import PRODUCTS, TABLES, Table
+from tillbook.session import background
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
-# The feeds of one wave depend only on those of earlier waves.
-_WAVES = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS, PAYMENTS))
 
-
-def with_ancestors(*tables: Table) -> set[Table]:
-    """The tables, and all that they refer to directly or through others."""
+def with_ancestors(*tables: Table) -> list[Table]:
+    """The tables and all that they refer to, directly or through others. Parents come first."""
     parents = [key.parent for table in tables for key in table.foreign_keys]
-    return set(tables) | (with_ancestors(*parents) if parents else set())
+    needed = {*tables, *(with_ancestors(*parents) if parents else ())}
+    return [table for table in TABLES if table in needed]
 
 
 def preview_load(
@@ -28,23 +27,23 @@ def preview_load(
 ) -> dict[Table, DataFrame]:
     """The decided rows of the tables' feeds and of the parent feeds that they need.
 
-    Only stored customers and products bear on an outcome, so no other table is read. Only
-    product ids do, as two feed products may be one stored product; for other rows ``line_no``
-    stands in as ``id``.
+    Of the stored tables only customers and products bear on an outcome. Of the new ids only those
+    of products do, as two feed products may be one stored product. So nothing else is read or
+    numbered, and for other rows ``line_no`` stands in as ``id``.
     """
     store, feeds = Store(spark, shop_dir), FeedFolder(spark, shop_dir)
-    needed = with_ancestors(*tables)
-    decided: dict[Table, DataFrame] = {}
+    decided: dict[Table, Future[DataFrame]] = {}
+
+    def parent_ids(parent: Table) -> DataFrame:
+        return materialize(id_map(decided[parent].result()).select("raw_id", "stored_id"))
 
     def preview(table: Table) -> DataFrame:
-        rows = decide_feed(
-            table, feeds.read(table), store, lambda parent: id_map(decided[parent]), load_time
-        )
+        rows = decide_feed(table, feeds.read(table), store, parent_ids, load_time)
         if table is PRODUCTS:
-            return materialize(assign_ids(rows, store.highest_id(table)))
-        rows = rows.withColumn("id", F.col("line_no"))
-        return materialize(rows) if table is CUSTOMERS else rows
+            return assign_ids(rows, store.highest_id(table))
+        return rows.withColumn("id", F.col("line_no"))
 
-    for wave in _WAVES:
-        decided |= for_each(spark, [table for table in wave if table in needed], preview)
-    return decided
+    with background(spark) as start:
+        for table in with_ancestors(*tables):
+            decided[table] = start(preview, table)
+    return {table: rows.result() for table, rows in decided.items()}

@@ -1,6 +1,4 @@
-"""What repeated, failed, stopped and repaired loads leave behind, tried on a fork of the store."""
-
-import logging
+"""Repeating, resuming and repairing loads, and seeing what a failed one has left behind."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,6 @@ from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS,
 from tillbook.sources.feeds import clean_feed
 from tillbook.sources.store import Store
 
-logger = logging.getLogger(__name__)
-
 # The rejects that dropping an overlong phone can save: the customers, and what they orphaned.
 _RECOVERABLE = {
     CUSTOMERS: "phone_too_long",
@@ -50,23 +46,11 @@ def failure_report(load: Load) -> DataFrame:
         "rejects_written",
         key="source_table",
     )
-    return totals.select(
-        name, state.otherwise("not_run").alias("state"), "stored_rows", "rejects_written", "money_sum"
+    return totals.withColumn("state", state.otherwise("not_run")).select(
+        name, "state", "stored_rows", "rejects_written", "money_sum"
     )
 
 
-def load_stage_failure(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Load a delivery that lacks its file of order lines, and report what is left on disk."""
-    delivered = [table for table in TABLES if table is not ORDER_ITEMS]
-    feed_dir = land_feeds(spark, shop_dir, *delivered)
-    store_dir = Store(spark, shop_dir).fork().root
-    try:
-        load_feeds(spark, feed_dir, store_dir, TRIAL_LOAD_TIME, run_id="incomplete")
-    except FileNotFoundError as error:
-        logger.info("The load stopped: %s", error)
-    return failure_report(Load(Store(spark, store_dir), TRIAL_LOAD_TIME, "incomplete"))
-
-
 def load_resume(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Stop a load twice and finish it from disk; give each final order's lines and payments."""
     feed_dir, store_dir = land_feeds(spark, shop_dir), Store(spark, shop_dir).fork().root
@@ -77,7 +61,8 @@ def load_resume(spark: SparkSession, shop_dir: str) -> DataFrame:
     return (
         orders.withColumnRenamed("id", "order_id")
         .join(order_payments(store.read(PAYMENTS)), "order_id", "left")
-        .withColumns({"payment_count": F.zeroifnull("payment_count"), "paid": cents_or_zero("paid")})
+        .fillna(0, ["payment_count"])
+        .withColumn("paid", cents_or_zero("paid"))
         .drop("order_date")
     )
 

@@ -1,10 +1,11 @@
 """The reject output: rejected rows of all feeds as CSV with one shared set of columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import quoting
 from tillbook.operators.verdicts import REJECTED, has_outcome
-from tillbook.schema import TABLES, Table
+from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, Table
 from tillbook.sources import files
 from tillbook.sources.csv_files import read_csv, write_csv
 
@@ -15,26 +16,69 @@ REJECT_SCHEMA = (
     + ", ".join(f"{name} string" for name in _FIELDS)
 )
 
+# For each reason, the message that people read and the fields that it quotes.
+MESSAGES = {
+    CUSTOMERS: {
+        "duplicate_row": ("an earlier row has the same fields",),
+        "missing_name": ("name is required but blank",),
+        "missing_email": ("email is required but blank",),
+        "invalid_email": ("email '%s' has no @", "email"),
+        "duplicate_email": ("email '%s' is on an earlier row", "email"),
+        "phone_too_long": ("phone '%s' is too long to store", "phone"),
+    },
+    PRODUCTS: {
+        "missing_title": ("title is required but blank",),
+        "invalid_price": ("price '%s' is not a number", "price"),
+        "negative_price": ("price '%s' is below zero", "price"),
+    },
+    ORDERS: {
+        "missing_customer_id": ("customer_id is required but blank",),
+        "invalid_customer_id": ("customer_id '%s' is not a number", "customer_id"),
+        "invalid_status": ("status '%s' is not an order status", "status"),
+        "orphan_customer": ("no customer '%s' was accepted in this delivery", "customer_id"),
+    },
+    ORDER_ITEMS: {
+        "invalid_quantity": ("quantity '%s' is not a number", "quantity"),
+        "nonpositive_quantity": ("quantity '%s' is less than one", "quantity"),
+        "invalid_key": ("order '%s' or product '%s' is not a number", "order_id", "product_id"),
+        "orphan_order": ("no order '%s' was accepted in this delivery", "order_id"),
+        "orphan_product": ("no product '%s' was accepted in this delivery", "product_id"),
+        "duplicate_item": ("order '%s' has product '%s' already", "order_id", "product_id"),
+    },
+    PAYMENTS: {
+        "duplicate_payment": ("an earlier row has this payment",),
+        "invalid_amount": ("amount '%s' is not a number", "amount"),
+        "nonpositive_amount": ("amount '%s' is not above zero", "amount"),
+        "invalid_method": ("method '%s' is not a payment method", "method"),
+        "invalid_order_id": ("order_id '%s' is not a number", "order_id"),
+        "orphan_order": ("no order '%s' was accepted in this delivery", "order_id"),
+    },
+}
 
-def reject_rows(outcomes: DataFrame, table: Table) -> DataFrame:
-    """A feed's rejected rows, as sent, in the shared layout. Other feeds' fields are null."""
-    fields = (
-        (F.col("raw")[name] if name in table.columns else F.lit(None).cast("string")).alias(name)
-        for name in _FIELDS
-    )
-    return outcomes.where(has_outcome(REJECTED)).select(
-        F.lit(table.name).alias("source_table"), "line_no", "reason", "rejection_reason", *fields
+
+def _message(table: Table) -> Column:
+    messages = {**MESSAGES[table], "constraint_violation": ("%s does not fit the table", "misfit")}
+    reason = F.col("reason")
+    return F.coalesce(*(F.when(reason == name, quoting(*text)) for name, text in messages.items()))
+
+
+def reject_rows(feed: DataFrame, outcomes: DataFrame, table: Table) -> DataFrame:
+    """The rows of a feed that its ``outcomes`` reject, as sent. Other feeds' fields are null."""
+    rejected = outcomes.where(has_outcome(REJECTED)).select("line_no", "reason", "misfit")
+    fields = (name if name in table.columns else f"string(NULL) AS {name}" for name in _FIELDS)
+    return (
+        feed.select("line_no", *table.columns)
+        .join(rejected, "line_no")
+        .withColumns({"source_table": F.lit(table.name), "rejection_reason": _message(table)})
+        .selectExpr("source_table", "line_no", "reason", "rejection_reason", *fields)
     )
 
 
-def write_rejects(outcomes: DataFrame, table: Table, path: str) -> None:
-    """Write a feed's rejects to the folder ``path``, unless it is there already or they are none."""
-    spark = outcomes.sparkSession
-    if files.exists(spark, path) or outcomes.where(has_outcome(REJECTED)).isEmpty():
-        return
+def write_rejects(rejects: DataFrame, path: str) -> None:
+    """Write :func:`reject_rows` to the new folder ``path``, which appears whole or not at all."""
     draft = files.draft_path(path)
-    write_csv(reject_rows(outcomes, table), draft)
-    files.publish(spark, draft, path)
+    write_csv(rejects, draft)
+    files.publish(rejects.sparkSession, draft, path)
 
 
 def read_rejects(spark: SparkSession, folder: str, *names: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """What becomes of each feed row. The cases of a feed are tried in order and the first decides.
 
-Every ``decide_*`` function returns one row per feed row: its ``line_no``, its text as ``raw``, the
-sender's id as ``raw_id``, the values to store, and ``outcome``, ``reason``, ``rejection_reason``.
+Every ``decide_*`` function returns one row per feed row: its ``line_no``, the sender's id as
+``raw_id``, the values to store, the first ``misfit`` among them, ``outcome`` and ``reason``.
 Matched rows have their stored ``id``. ``time_zone`` is that of feed times without an offset.
 
-Parsing is the costly part, so each feed is parsed, checked and written out once. Comparing rows
-with each other and numbering them then read only the few columns that they need.
+Parsing is the costly part and text is the bulk, so each feed is parsed once, checked, and written
+out without its text. Comparing rows with each other and numbering them read that narrow table.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,50 +16,36 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import instant
 from tillbook.functions.labels import availability
-from tillbook.functions.parsing import as_number
-from tillbook.functions.text import fingerprint, is_blank, normalised, quoting, stripped
-from tillbook.operators.constraints import feed_violation, first_misfit, parse_feed
+from tillbook.functions.text import fingerprint, is_blank, normalised, stripped
+from tillbook.operators.constraints import first_misfit, misfits, parse_feed
 from tillbook.operators.dedup import comes_after, first_claims
 from tillbook.operators.joins import lookup
-from tillbook.operators.keys import resolve, stored_ids
-from tillbook.operators.verdicts import MATCHED, decide, first_of, reject, verdict
+from tillbook.operators.keys import IdMaps, resolve_references, stored_ids
+from tillbook.operators.verdicts import decide, first_case
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
-from tillbook.sources.scratch import materialize
+from tillbook.sources.csv_files import OVERLONG
+from tillbook.sources.scratch import materialize, materialize_all
 
 # Two payments are the same if these agree. Method and date compare as the sender wrote them.
 PAYMENT_KEY = ["sent_order_id", "sent_amount", "sent_method", "sent_date"]
 
 
-def _bad_value(reason: str, applies: Column, name: str, complaint: str) -> Column:
-    return reject(reason, applies, quoting(f"{name} '%s' {complaint}", f"raw.{name}"))
-
-
-def _required(name: str) -> Column:
-    return reject(f"missing_{name}", is_blank(f"raw.{name}"), f"{name} is required but blank")
-
-
-def _must_fit(reason: str, table: Table, name: str, complaint: str) -> Column:
-    return _bad_value(reason, feed_violation(table.field(name)).isNotNull(), name, complaint)
-
-
-def _orphan(parent: str) -> Column:
-    column = f"{parent}_id"
-    complaint = f"is not the id of an accepted {parent} in this delivery"
-    return _bad_value(f"orphan_{parent}", F.col(column).isNull(), column, complaint)
-
-
-def _is_garbled(column: str) -> Column:
-    return F.col(f"raw.{column}").isNotNull() & F.col(f"sent_{column}").isNull()
-
-
-def _constraints(table: Table, names: Iterable[str]) -> Column:
-    misfit = first_misfit(table, names)
-    message = quoting(f"%s does not fit its column in {table.name}", misfit)
-    return reject("constraint_violation", misfit.isNotNull(), message)
+def _checked(
+    feed: DataFrame, table: Table, time_zone: str, ignored: Collection[str] = (), **added: Column
+) -> DataFrame:
+    """The parsed feed with its ``misfit`` and the ``added`` columns, the last to see its text."""
+    misfit = first_misfit(field for field in table.values if field.name not in ignored)
+    if OVERLONG in feed.columns:
+        # A stray comma shifts the values after it, and they may all still look valid.
+        misfit = F.when(F.col(OVERLONG), "the number of fields").otherwise(misfit)
+    return parse_feed(feed, table, time_zone).withColumns({"misfit": misfit, **added}).drop("raw")
 
 
-def _already_stored() -> Column:
-    return F.when(F.col("id").isNotNull(), verdict(MATCHED))
+def _resolved(checked: DataFrame, table: Table, ids: IdMaps) -> DataFrame:
+    """Resolve references. A row without a ``fault`` so far may now be an orphan or a misfit."""
+    orphans = {key.orphan_reason: F.isnull(key.column) for key in table.foreign_keys}
+    fault = F.coalesce("fault", first_case(**orphans, constraint_violation=F.isnotnull("misfit")))
+    return materialize(resolve_references(checked, table, ids).withColumn("fault", fault))
 
 
 def decide_customers(
@@ -75,34 +61,31 @@ def decide_customers(
     For a feed that arrives in batches, ``seen_rows`` has the ``fingerprint`` of every row of the
     earlier batches, and ``taken_emails`` has each ``email`` that they inserted.
     """
-    bad_identity = first_of(
-        _required("name"),
-        _required("email"),
-        _bad_value("invalid_email", ~F.col("email").contains("@"), "email", "has no @"),
-    )
-    bad_details = first_of(
-        _must_fit("phone_too_long", CUSTOMERS, "phone", "is too long to store"),
-        _constraints(CUSTOMERS, ["name", "address", "created_at"]),
-    )
-    checked = {
-        "email": normalised("email"),
-        "fingerprint": fingerprint("raw"),
-        "bad_identity": bad_identity,
-        "bad_details": bad_details,
+    keys = {"email": normalised("email"), "fingerprint": fingerprint("raw")}
+    rows = materialize(_checked(feed, CUSTOMERS, time_zone, **keys))
+    bad_identity = {
+        "missing_name": is_blank("name"),
+        "missing_email": is_blank("email"),
+        "invalid_email": ~F.col("email").contains("@"),
+    }
+    bad_details = {
+        "phone_too_long": F.length("phone") > CUSTOMERS.field("phone").max_length,
+        "constraint_violation": F.isnotnull("misfit"),
     }
-    rows = materialize(parse_feed(feed, CUSTOMERS, time_zone).withColumns(checked))
-    is_sound = F.coalesce("bad_identity", "bad_details").isNull()
-    originals = first_claims(rows, ["fingerprint"], "original", taken=seen_rows)
+    is_sound = first_case(**bad_identity, **bad_details).isNull()
     owners = first_claims(rows, ["email"], "owner", eligible=is_sound, taken=taken_emails)
-    emails = owners.join(stored_ids(stored, rows, ["email"]), "email", "full")
-    return decide(
-        lookup(lookup(rows, originals, ["fingerprint"]), emails, ["email"]),
-        reject("duplicate_row", comes_after("original"), "an earlier row has the same fields"),
-        F.col("bad_identity"),
-        _already_stored(),
-        _bad_value("duplicate_email", comes_after("owner"), "email", "is on an earlier row"),
-        F.col("bad_details"),
-    ).drop("original", "owner", "bad_identity", "bad_details")
+    originals, emails = materialize_all(
+        first_claims(rows, ["fingerprint"], "original", taken=seen_rows),
+        owners.join(stored_ids(stored, rows, ["email"]), "email", "full"),
+    )
+    case = first_case(
+        duplicate_row=comes_after("original"),
+        **bad_identity,
+        matched=F.isnotnull("id"),
+        duplicate_email=comes_after("owner"),
+        **bad_details,
+    )
+    return decide(lookup(lookup(rows, originals, ["fingerprint"]), emails, ["email"]), case)
 
 
 def decide_products(
@@ -117,94 +100,67 @@ def decide_products(
         "availability_status": availability(F.col("stock_quantity")),
         "updated_at": instant(load_time),
     }
-    match_key = stripped("title").alias("match_key")
-    known = stored_ids(stored.select("id", match_key), feed.select(match_key), ["match_key"])
-    rows = (
-        parse_feed(feed, PRODUCTS, time_zone)
-        .select("*", match_key, F.col("updated_at").alias("sent_updated_at"))
-        .withColumns({**derived, "sent_price": as_number("raw.price")})
-    )
-    price = F.col("sent_price")
-    decided = decide(
-        lookup(rows, known, ["match_key"]),
-        _required("title"),
-        _already_stored(),
-        _bad_value("invalid_price", price.isNull(), "price", "is not a number"),
-        _bad_value("negative_price", price < 0, "price", "is below zero"),
-        _constraints(PRODUCTS, (f.name for f in PRODUCTS.values if f.name not in derived)),
+    kept = {"match_key": stripped("title"), "sent_updated_at": F.col("updated_at")}
+    rows = materialize(_checked(feed, PRODUCTS, time_zone, derived, **derived, **kept))
+    titles = stored.withColumn("match_key", stripped("title"))
+    known = materialize(stored_ids(titles, rows, ["match_key"]))
+    case = first_case(
+        missing_title=is_blank("match_key"),
+        matched=F.isnotnull("id"),
+        invalid_price=F.isnull("sent_price"),
+        negative_price=F.col("sent_price") < 0,
+        constraint_violation=F.isnotnull("misfit"),
     )
-    return materialize(decided.drop("match_key", "sent_price"))
+    return decide(lookup(rows, known, ["match_key"]), case)
 
 
-def decide_orders(feed: DataFrame, customer_ids: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def decide_orders(feed: DataFrame, ids: IdMaps, time_zone: str = "UTC") -> DataFrame:
     """Insert the orders of accepted customers. Totals start at zero and come from the lines."""
-    rows = resolve(parse_feed(feed, ORDERS, time_zone), "customer_id", customer_ids)
-    garbled = _is_garbled("customer_id")
-    decided = decide(
-        rows.withColumn("total_amount", F.lit(0).cast(ORDERS.field("total_amount").dtype)),
-        _required("customer_id"),
-        _bad_value("invalid_customer_id", garbled, "customer_id", "is not a number"),
-        _must_fit("invalid_status", ORDERS, "status", "is not an order status"),
-        _orphan("customer"),
-        _constraints(ORDERS, ["order_date"]),
+    fault = first_case(
+        missing_customer_id=is_blank("raw.customer_id"),
+        invalid_customer_id=F.isnull("sent_customer_id"),
+        invalid_status=misfits(ORDERS.field("status")),
     )
-    return materialize(decided)
+    derived = {"total_amount": F.lit(0).cast(ORDERS.field("total_amount").dtype)}
+    checked = _checked(feed, ORDERS, time_zone, derived, **derived, fault=fault)
+    return decide(_resolved(checked, ORDERS, ids), "fault")
+
 
+def _is_garbled(reference: str) -> Column:
+    return F.isnotnull(f"raw.{reference}") & F.isnull(f"sent_{reference}")
 
-def decide_order_items(feed: DataFrame, order_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
+
+def decide_order_items(feed: DataFrame, ids: IdMaps, time_zone: str = "UTC") -> DataFrame:
     """Insert the lines of accepted orders and products, one for each pair of the two."""
-    rows = resolve(parse_feed(feed, ORDER_ITEMS), "order_id", order_ids)
-    # Only a quantity too large for its column has to be read a second time.
-    quantity = F.coalesce("quantity", as_number("raw.quantity").cast("bigint"))
-    garbled = quoting("order_id '%s' or product_id '%s' is garbled", "raw.order_id", "raw.product_id")
-    fault = first_of(
-        _bad_value("invalid_quantity", quantity.isNull(), "quantity", "is not a number"),
-        _bad_value("nonpositive_quantity", quantity <= 0, "quantity", "is less than one"),
-        reject("invalid_key", _is_garbled("order_id") | _is_garbled("product_id"), garbled),
-        _orphan("order"),
-        _orphan("product"),
-        _constraints(ORDER_ITEMS, ["quantity", "unit_price", "discount_percentage"]),
+    fault = first_case(
+        invalid_quantity=F.isnull("sent_quantity"),
+        nonpositive_quantity=F.col("sent_quantity") <= 0,
+        invalid_key=_is_garbled("order_id") | _is_garbled("product_id"),
     )
-    rows = materialize(resolve(rows, "product_id", product_ids).withColumn("fault", fault))
-    originals = first_claims(rows.where(F.col("fault").isNull()), ORDER_ITEMS.unique, "original")
-    return decide(
-        lookup(rows, originals, ORDER_ITEMS.unique),
-        F.col("fault"),
-        reject("duplicate_item", comes_after("original"), "the order has this product already"),
-    ).drop("original", "fault")
+    rows = _resolved(_checked(feed, ORDER_ITEMS, time_zone, fault=fault), ORDER_ITEMS, ids)
+    pair = ORDER_ITEMS.unique
+    originals = materialize(first_claims(rows.where(F.isnull("fault")), pair, "original"))
+    repeat = first_case(duplicate_item=comes_after("original"))
+    return decide(lookup(rows, originals, pair), "fault", repeat)
 
 
 def decide_payments(
-    feed: DataFrame,
-    order_ids: DataFrame,
-    time_zone: str = "UTC",
-    *,
-    taken_keys: DataFrame | None = None,
+    feed: DataFrame, ids: IdMaps, time_zone: str = "UTC", *, taken_keys: DataFrame | None = None
 ) -> DataFrame:
     """Insert the payments of accepted orders once each. Amounts need not match order totals.
 
     For a feed that arrives in batches, ``taken_keys`` has the ``PAYMENT_KEY`` of each payment that
     the earlier batches inserted.
     """
-    as_sent = {
-        "sent_amount": as_number("raw.amount"),
-        "sent_method": F.col("raw.method"),
-        "sent_date": F.col("raw.payment_date"),
-    }
-    amount = F.col("sent_amount")
-    fault = first_of(
-        _bad_value("invalid_amount", amount.isNull(), "amount", "is not a number"),
-        _bad_value("nonpositive_amount", amount <= 0, "amount", "is not above zero"),
-        _must_fit("invalid_method", PAYMENTS, "method", "is not a payment method"),
-        _bad_value("invalid_order_id", _is_garbled("order_id"), "order_id", "is not a number"),
-        _orphan("order"),
-        _constraints(PAYMENTS, ["amount", "payment_date"]),
+    fault = first_case(
+        invalid_amount=F.isnull("sent_amount"),
+        nonpositive_amount=F.col("sent_amount") <= 0,
+        invalid_method=misfits(PAYMENTS.field("method")),
+        invalid_order_id=_is_garbled("order_id"),
     )
-    rows = resolve(parse_feed(feed, PAYMENTS, time_zone), "order_id", order_ids)
-    rows = materialize(rows.withColumns(as_sent).withColumn("fault", fault))
-    sound = rows.where(F.col("fault").isNull())
-    return decide(
-        lookup(rows, first_claims(sound, PAYMENT_KEY, "original", taken=taken_keys), PAYMENT_KEY),
-        reject("duplicate_payment", comes_after("original"), "an earlier row has this payment"),
-        F.col("fault"),
-    ).drop("original", "fault")
+    as_sent = {"sent_method": F.col("raw.method"), "sent_date": F.col("raw.payment_date")}
+    rows = _resolved(_checked(feed, PAYMENTS, time_zone, fault=fault, **as_sent), PAYMENTS, ids)
+    sound = rows.where(F.isnull("fault"))
+    originals = materialize(first_claims(sound, PAYMENT_KEY, "original", taken=taken_keys))
+    repeat = first_case(duplicate_payment=comes_after("original"))
+    return decide(lookup(rows, originals, PAYMENT_KEY), repeat, "fault")

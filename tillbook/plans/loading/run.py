@@ -6,17 +6,18 @@ from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import IntEnum
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 from tillbook.operators.joins import union_all
-from tillbook.operators.keys import assign_ids, id_map
+from tillbook.operators.keys import IdMaps, assign_ids, id_map
 from tillbook.operators.verdicts import INSERTED, MATCHED, REJECTED, has_outcome
 from tillbook.plans.loading import rules
-from tillbook.plans.loading.rejects import read_rejects, write_rejects
-from tillbook.plans.sales import with_recomputed_totals
+from tillbook.plans.loading.rejects import read_rejects, reject_rows, write_rejects
+from tillbook.plans.maintenance.totals import write_order_totals
 from tillbook.schema import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -27,7 +28,7 @@ from tillbook.schema import (
     TABLES,
     Table,
 )
-from tillbook.session import background, for_each
+from tillbook.session import background
 from tillbook.sources import files
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.scratch import scratch_scope
@@ -61,29 +62,22 @@ class Stage(IntEnum):
         """The table whose feed the stage loads, if it loads one."""
         return next((table for table in TABLES if Stage.of(table) is self), None)
 
-    @property
-    def needs(self) -> list["Stage"]:
-        """The stages whose results this one reads."""
-        if self.table is None:
-            return [Stage.ORDER_ITEMS]
-        return [Stage.of(key.parent) for key in self.table.foreign_keys]
-
 
 def decide_feed(
     table: Table,
     feed: DataFrame,
     store: Store,
-    ids: Callable[[Table], DataFrame],
+    ids: IdMaps,
     load_time: datetime,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """Apply the table's rules to its feed; ``ids`` gives the id map of a parent feed."""
+    """Apply the table's rules to its feed."""
     deciders = {
         CUSTOMERS: lambda: rules.decide_customers(feed, store.read(CUSTOMERS), time_zone),
         PRODUCTS: lambda: rules.decide_products(feed, store.read(PRODUCTS), load_time, time_zone),
-        ORDERS: lambda: rules.decide_orders(feed, ids(CUSTOMERS), time_zone),
-        ORDER_ITEMS: lambda: rules.decide_order_items(feed, ids(ORDERS), ids(PRODUCTS)),
-        PAYMENTS: lambda: rules.decide_payments(feed, ids(ORDERS), time_zone),
+        ORDERS: lambda: rules.decide_orders(feed, ids, time_zone),
+        ORDER_ITEMS: lambda: rules.decide_order_items(feed, ids, time_zone),
+        PAYMENTS: lambda: rules.decide_payments(feed, ids, time_zone),
     }
     return deciders[table]()
 
@@ -91,14 +85,13 @@ def decide_feed(
 def write_outcomes(
     store: Store, table: Table, numbered: DataFrame, keys: Sequence[str] = ()
 ) -> Written:
-    """Write each feed row's verdict, id and values, any ``keys``, and its text if it is rejected.
+    """Write each feed row's verdict, id and values, and any ``keys`` that later batches need.
 
-    The rows are split by outcome. The inserted part is ready to join the table as it is, so the
-    bulk of a feed is written once, and each stored row remembers the line that it came from.
+    The rows are split by outcome. The inserted part is ready to join the table as it is, so it is
+    not written a second time, and each stored row remembers the line that it came from.
     """
-    raw = F.when(has_outcome(REJECTED), F.col("raw")).alias("raw")
-    verdict = ["line_no", "raw_id", "outcome", "reason", "rejection_reason"]
-    return store.write(table, numbered.select(*table.columns, *verdict, *keys, raw), "outcome")
+    verdict = ["line_no", "raw_id", "outcome", "reason", "misfit"]
+    return store.write(table, numbered.select(*table.columns, *verdict, *keys), "outcome")
 
 
 def control_totals(store: Store) -> DataFrame:
@@ -135,29 +128,35 @@ class Load:
     def run(self, feeds: Feeds, stages: Iterable[Stage] = Stage) -> None:
         """Run those of the stages that are not finished yet.
 
-        If a feed cannot be opened or a stage fails, the earlier stages are loaded all the same,
-        their rejects are written and the error is raised.
+        Stages commit in order, but each works as soon as what it reads is committed. If a feed
+        cannot be opened or a stage fails, the earlier stages are loaded all the same, their rejects
+        are written and the error is raised.
         """
-        opened: dict[Stage, DataFrame | None] = {}
-        try:
+        feeds = cache(feeds)
+        commits: dict[Stage, Future] = {}
+
+        def report(stage: Stage) -> None:
+            commits[stage].result()
+            if stage.table:
+                self.write_rejects(stage.table, feeds)
+
+        with scratch_scope(self.store.spark), background(self.store.spark) as start:
             for stage in sorted(stages):
-                if not self.is_finished(stage):
-                    opened[stage] = feeds(stage.table) if stage.table else None
-        except Exception:
-            self._run_stages(opened)
-            raise
-        self._run_stages(opened)
+                commits[stage] = start(self._run_stage, stage, feeds, dict(commits))
+            for outcome in [start(report, stage) for stage in commits]:
+                outcome.result()
 
     def is_finished(self, stage: Stage) -> bool:
         """Whether the load has got past the stage."""
         return self.store.is_done(self._step(stage))
 
-    def decide(self, table: Table, feed: DataFrame) -> DataFrame:
-        """The outcome of each row of a feed whose parent feeds are loaded."""
-        return decide_feed(table, feed, self.store, self.id_map, self.load_time, self.time_zone)
+    def decide(self, table: Table, feed: DataFrame, ids: IdMaps | None = None) -> DataFrame:
+        """The outcome of each row of a feed, by default under the id maps of this load."""
+        ids = ids or self.id_map
+        return decide_feed(table, feed, self.store, ids, self.load_time, self.time_zone)
 
     def write(self, table: Table, numbered: DataFrame) -> dict[Table | str, Written]:
-        """Write what the table's stage appends: new rows, outcomes and, for a parent, the id map."""
+        """Write what a feed's stage appends: new rows, outcomes and, for a parent, the id map."""
         outcomes = write_outcomes(self.store, table, numbered)
         appended = {table: outcomes.part(INSERTED), self._side_table(table, "outcomes"): outcomes}
         if table in PARENT_TABLES:
@@ -186,16 +185,18 @@ class Load:
 
     def inserted(self, table: Table) -> DataFrame:
         """The rows that this load appended to the table, with their ``line_no``."""
-        return self.outcomes(table).where(has_outcome(INSERTED)).select("line_no", *table.columns)
+        return self.store.read(self._part(table, INSERTED)).select("line_no", *table.columns)
 
     @property
     def rejects_folder(self) -> str:
         """Where the reject output goes, with one subfolder for each feed that has rejects."""
         return f"{self.store.root}/rejects/{self.run_id}"
 
-    def write_rejects(self) -> None:
-        """Write the rejects of each loaded feed, unless an earlier attempt did."""
-        for_each(self.store.spark, self.loaded_tables(), self._write_rejects)
+    def write_rejects(self, table: Table, feeds: Feeds) -> None:
+        """Write the rejects of a loaded feed, unless there are none or an earlier attempt did."""
+        rejected, path = self._part(table, REJECTED), f"{self.rejects_folder}/{table.name}"
+        if rejected.folders and not files.exists(self.store.spark, path):
+            write_rejects(reject_rows(feeds(table), self.store.read(rejected), table), path)
 
     def rejects(self, *tables: Table) -> DataFrame:
         """The reject output as written, for all feeds or for those of ``tables``."""
@@ -215,34 +216,41 @@ class Load:
         summary = counts.join(control_totals(self.store), "source_table", "right")
         return summary.fillna(0, ["feed_rows", *outcomes])
 
-    def _run_stages(self, feeds: Mapping[Stage, DataFrame | None]) -> None:
-        """Stages commit in order, but each starts its work as soon as what it reads is committed."""
-        work: dict[Stage, Future[tuple[Changes, Changes]]] = {}
-        try:
-            with scratch_scope(self.store.spark), background(self.store.spark) as start:
-                for current in feeds:
-                    for stage, feed in feeds.items():
-                        if stage not in work and all(need < current for need in stage.needs):
-                            work[stage] = start(self._prepare, stage, feed)
-                    self.finish(current, *work[current].result())
-                    if current.table:
-                        start(self._write_rejects, current.table)
-        finally:
-            self.write_rejects()
-
-    def _prepare(self, stage: Stage, feed: DataFrame | None) -> tuple[Changes, Changes]:
-        """What the stage appends and what it replaces."""
+    def _run_stage(self, stage: Stage, feeds: Feeds, earlier: Mapping[Stage, Future]) -> None:
+        def wait_for(*needed: Stage) -> None:
+            """Raises as well if any other earlier stage has failed by now."""
+            for other, commit in earlier.items():
+                if other in needed or commit.done():
+                    commit.result()
+
+        def parent_ids(parent: Table) -> DataFrame:
+            wait_for(Stage.of(parent))
+            return self.id_map(parent)
+
+        if self.is_finished(stage):
+            return
         if table := stage.table:
-            numbered = assign_ids(self.decide(table, feed), self.store.highest_id(table))
-            return self.write(table, numbered), {}
-        # A delivery that adds no line leaves all totals as they were entered.
-        if self.inserted(ORDER_ITEMS).isEmpty():
-            return {}, {}
-        orders, lines = self.store.read(ORDERS), self.store.read(ORDER_ITEMS)
-        return {}, {ORDERS: with_recomputed_totals(orders, lines)}
-
-    def _write_rejects(self, table: Table) -> None:
-        write_rejects(self.outcomes(table), table, f"{self.rejects_folder}/{table.name}")
+            feed, highest_id = feeds(table), self.store.highest_id(table)
+            numbered = assign_ids(self.decide(table, feed, parent_ids), highest_id)
+            append, replace = self.write(table, numbered), {}
+        else:
+            wait_for(Stage.ORDER_ITEMS)
+            append, replace = {}, self._order_totals()
+        wait_for(*earlier)
+        self.finish(stage, append, replace)
+
+    def _order_totals(self) -> Changes:
+        """A delivery that adds no line leaves all totals as they were entered."""
+        lines = self._part(ORDER_ITEMS, INSERTED)
+        if not lines.folders:
+            return {}
+        if ORDERS in self.borrowed_ids or self._part(ORDERS, MATCHED).folders:
+            return write_order_totals(self.store)
+        delivered = {ORDERS: self._part(ORDERS, INSERTED), ORDER_ITEMS: lines}
+        return write_order_totals(self.store, delivered)
+
+    def _part(self, table: Table, outcome: str) -> Written:
+        return self.store.written(self._side_table(table, "outcomes")).part(outcome)
 
     def _step(self, stage: Stage) -> Step:
         return Step(self.run_id, stage.value)

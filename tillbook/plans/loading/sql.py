@@ -32,7 +32,7 @@ from tillbook.schema import (
     Table,
 )
 
-_LOAD_TIME = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+LOAD_TIME = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
 
 
 def for_tables(select: Callable[[Table], str], tables: Iterable[Table] = TABLES) -> str:
@@ -100,7 +100,7 @@ def _products(run: str, before: str) -> str:
                {_decimal("discount_percentage", 5)} AS discount_percentage,
                {_int("stock_quantity")} AS stock_quantity, {_decimal("rating", 3)} AS rating,
                {_int("minimum_order_quantity")} AS minimum_order_quantity,
-               {time("created_at")} AS created_at, {_LOAD_TIME} AS updated_at,
+               {time("created_at")} AS created_at, {LOAD_TIME} AS updated_at,
                {time("updated_at")} AS sent_updated_at
         FROM {run}_products_feed
     ) t ON t.line_no = f.line_no
@@ -237,28 +237,20 @@ def _counts(run: str, table: Table) -> str:
     FROM {run}_{table.name}_rows"""
 
 
-def _money_sum(table: Table, rows: str) -> str:
+def money_sum(table: Table, rows: str) -> str:
     return f"(SELECT sum({table.money or 'NULL'})::DECIMAL(38, 2) FROM {rows}) AS money_sum"
 
 
 def _summary(table: Table) -> str:
     rows = "totalled_orders" if table is ORDERS else f"first_{table.name}"
-    return f"SELECT *, {_money_sum(table, rows)} FROM ({_counts('first', table)})"
-
-
-def _after_failure(table: Table) -> str:
-    state = {ORDER_ITEMS: "failed", PAYMENTS: "not_run"}.get(table, "loaded")
-    rows = f"first_{table.name}" if state == "loaded" else f"stored_{table.name}"
-    return f"""
-    SELECT '{state}' AS state, (SELECT count(*) FROM {rows}) AS stored_rows,
-           count(reason) FILTER ('{state}' = 'loaded') AS rejects_written, {_money_sum(table, rows)}
-    FROM first_{table.name}_rows"""
+    return f"SELECT *, {money_sum(table, rows)} FROM ({_counts('first', table)})"
 
 
 def rejected(table: Table) -> str:
     """The reason and the fields of each row that the first load rejects from a feed."""
     return f"""
-    SELECT reason, f.* FROM first_{table.name}_feed f JOIN first_{table.name}_rows USING (line_no)
+    SELECT line_no, reason, f.* EXCLUDE (line_no)
+    FROM first_{table.name}_feed f JOIN first_{table.name}_rows USING (line_no)
     WHERE outcome = 'rejected'"""
 
 
@@ -273,11 +265,6 @@ def _replayed(table: Table) -> str:
     return f"SELECT line_no, outcome, reason, id AS stored_id FROM second_{table.name}_rows"
 
 
-def _renumbered(table: Table) -> str:
-    numbered = f"SELECT *, row_number() OVER (ORDER BY id) AS new_id FROM stored_{table.name}"
-    return f"new_{table.name} AS ({numbered})"
-
-
 FIRST_LOAD = f"""
 WITH RECURSIVE {_load("first", "stored", feed, "first")},
 totalled_orders AS (
@@ -317,9 +304,12 @@ FEED_ID_MAPS = FIRST_LOAD + for_tables(lambda t: f"SELECT * FROM first_{t.name}_
 
 REJECTED_FIELDS = FIRST_LOAD + for_tables(rejected)
 
-LOAD_ALL_FEEDS = FIRST_LOAD + for_tables(_summary)
+LOADED_TABLES = {
+    table: f"{FIRST_LOAD} SELECT * FROM {'totalled' if table is ORDERS else 'first'}_{table.name}"
+    for table in TABLES
+}
 
-LOAD_STAGE_FAILURE = FIRST_LOAD + for_tables(_after_failure)
+LOAD_ALL_FEEDS = FIRST_LOAD + for_tables(_summary)
 
 LOAD_RERUN = f"""{FIRST_LOAD}, {_load("second", "first", feed, "second")}
 SELECT 1 AS run_no, * EXCLUDE (feed_rows) FROM ({for_tables(lambda t: _counts("first", t))})
@@ -396,20 +386,3 @@ SELECT month, category,
             ELSE 'inserted' END AS change
 FROM (SELECT *, id IN (SELECT id FROM stored_order_items) AS is_old FROM sales)
 GROUP BY 1, 2"""
-
-CREATE_STORE = f"""
-WITH {", ".join(map(_renumbered, TABLES))}
-SELECT 'customers' AS table_name, id AS old_id, new_id, NULL AS parent_id, NULL AS product_id,
-       {_LOAD_TIME} AS stamped_at, NULL AS availability_status
-FROM new_customers
-UNION ALL
-SELECT 'products', id, new_id, NULL, NULL, {_LOAD_TIME}, availability_status FROM new_products
-UNION ALL
-SELECT 'orders', o.id, o.new_id, c.new_id, NULL, {_LOAD_TIME}, NULL
-FROM new_orders o JOIN new_customers c ON c.id = customer_id
-UNION ALL
-SELECT 'order_items', i.id, i.new_id, o.new_id, p.new_id, NULL, NULL
-FROM new_order_items i JOIN new_orders o ON o.id = order_id JOIN new_products p ON p.id = product_id
-UNION ALL
-SELECT 'payments', p.id, p.new_id, o.new_id, NULL, {_LOAD_TIME}, NULL
-FROM new_payments p JOIN new_orders o ON o.id = order_id"""

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
-from tillbook.operators.verdicts import INSERTED, has_outcome
+from tillbook.operators.verdicts import INSERTED, REJECTED, has_outcome
 from tillbook.plans.loading.preview import preview_load, with_ancestors
-from tillbook.plans.loading.rejects import read_rejects, write_rejects
+from tillbook.plans.loading.rejects import read_rejects, reject_rows, write_rejects
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, Load, Stage, load_feeds
-from tillbook.plans.reports.export import export_sales_report, ranked_rows, sales_report
+from tillbook.plans.reports.export import ranked_rows, sales_report
 from tillbook.schema import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -21,13 +21,16 @@ from tillbook.schema import (
 )
 from tillbook.session import for_each
 from tillbook.sources.feeds import FeedFolder
-from tillbook.sources.scratch import fresh_folder
+from tillbook.sources.scratch import fresh_folder, materialize
+from tillbook.sources.sectioned_csv import write_sections
 from tillbook.sources.store import Store
 
 
 def land_feeds(spark: SparkSession, shop_dir: str, *tables: Table) -> str:
-    """Write the shop's feeds, by default all five, as CSV files and return their new folder."""
+    """A folder with just these feeds of the shop, by default all five, as CSV files."""
     source = FeedFolder(spark, shop_dir)
+    if not tables and all(map(source.is_csv, TABLES)):
+        return shop_dir
     landed = FeedFolder(spark, fresh_folder(spark, "feeds"))
     landed.write({table: source.read_verbatim(table) for table in tables or TABLES})
     return landed.folder
@@ -47,7 +50,8 @@ def trial_load(spark: SparkSession, shop_dir: str, *tables: Table) -> Load:
 def _feed_report(load: Load, table: Table, id_name: str, *shown: str) -> DataFrame:
     """Each feed row's outcome and id, with the ``shown`` values, or all, if it was inserted."""
     fields = [table.field(name) for name in shown] or table.values
-    values = (F.when(has_outcome(INSERTED), F.col(f.name)).cast(f.dtype).alias(f.name) for f in fields)
+    is_new = has_outcome(INSERTED)
+    values = (F.when(is_new, F.col(f.name)).cast(f.dtype).alias(f.name) for f in fields)
     stored_id = F.col("id").alias(id_name)
     return load.outcomes(table).select("line_no", "outcome", "reason", stored_id, *values)
 
@@ -92,10 +96,17 @@ def feed_id_maps(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """The rows of all five feeds that a load rejects, as sent, read back from the reject output."""
+    """The rows of all five feeds that a load rejects, as read back from the reject output."""
+    feeds, folder = FeedFolder(spark, shop_dir), fresh_folder(spark, "rejects")
     decided = preview_load(spark, shop_dir, *TABLES)
-    folder = fresh_folder(spark, "rejects")
-    for_each(spark, TABLES, lambda t: write_rejects(decided[t], t, f"{folder}/{t.name}"))
+
+    def write(table: Table) -> None:
+        verdicts = decided[table].select("line_no", "outcome", "reason", "misfit")
+        rejected = materialize(verdicts.where(has_outcome(REJECTED)))
+        if not rejected.isEmpty():
+            write_rejects(reject_rows(feeds.read(table), rejected, table), f"{folder}/{table.name}")
+
+    for_each(spark, TABLES, write)
     return read_rejects(spark, folder)
 
 
@@ -112,6 +123,7 @@ def load_all_feeds(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 def load_then_report(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Go from raw feeds to the written sales report, and give its rows by section and place."""
-    store_dir = load_from_csv(spark, shop_dir).store.root
-    export_sales_report(spark, store_dir, f"{store_dir}/sales_report.csv")
-    return ranked_rows(sales_report(spark, store_dir))
+    store = load_from_csv(spark, shop_dir).store
+    report = sales_report(store)
+    write_sections(report, f"{store.root}/sales_report.csv")
+    return ranked_rows(report)

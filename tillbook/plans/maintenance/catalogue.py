@@ -1,4 +1,4 @@
-"""Bringing derived columns up to date and merging duplicate products."""
+"""Looking after the catalogue: availability labels and duplicate products."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,34 +6,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import availability
 from tillbook.functions.text import stripped
 from tillbook.operators.joins import lookup, with_child_count
-from tillbook.plans.sales import with_recomputed_totals
-from tillbook.schema import ORDER_ITEMS, ORDERS, PRODUCTS
+from tillbook.schema import ORDER_ITEMS, PRODUCTS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
 
-def update_order_totals(store: Store) -> None:
-    """Set the total of every order that has lines to their summed net, rounded once."""
-    orders = with_recomputed_totals(store.read(ORDERS), store.read(ORDER_ITEMS))
-    store.commit(replace={ORDERS: orders})
-
-
-def recompute_order_totals(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Update each order's total from its lines, and give the totals before and after."""
-    store = Store(spark, shop_dir).fork(ORDERS, ORDER_ITEMS)
-    old_total = F.col("total_amount").try_cast(ORDERS.field("total_amount").dtype)
-    before = store.read(ORDERS).select(
-        "id", old_total.alias("old_total"), F.col("total_amount").alias("exact_old_total")
-    )
-    update_order_totals(store)
-    return before.join(store.read(ORDERS), "id").select(
-        F.col("id").alias("order_id"),
-        "old_total",
-        "total_amount",
-        (F.col("exact_old_total") != F.col("total_amount")).alias("changed"),
-    )
-
-
 def update_availability(store: Store) -> None:
     """Set every product's availability label from its stock."""
     label = availability(F.col("stock_quantity"))
@@ -63,7 +40,9 @@ def merge_products_by_title(store: Store) -> DataFrame:
     """
     products, lines = store.read(PRODUCTS), store.read(ORDER_ITEMS)
     titles = products.select(F.col("id").alias("product_id"), stripped("title").alias("title"))
-    groups = titles.groupBy("title").agg(F.max("product_id").alias("survivor_id"), F.count("*").alias("size"))
+    groups = titles.groupBy("title").agg(
+        F.max("product_id").alias("survivor_id"), F.count("*").alias("size")
+    )
     members = lookup(titles, groups.where(F.col("size") > 1), ["title"], "inner")
     conflicts = (
         lookup(lines, members, ["product_id"], "inner")

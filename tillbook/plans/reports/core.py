@@ -10,17 +10,17 @@ from tillbook.plans.sales import live_lines, live_orders, order_nets, with_produ
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillbook.sources.store import Store
 
+TOP_CUSTOMER_COUNT = 5
 
-def _revenue_per(store: Store, order_attribute: Column | str) -> DataFrame:
+
+def _net_per(store: Store, order_attribute: Column | str) -> DataFrame:
     """Lines are summed per order before the join, which then meets each order once."""
     orders = live_orders(store).join(order_nets(store.read(ORDER_ITEMS)), "order_id")
     return orders.groupBy(order_attribute).agg(F.sum("net").alias("net"))
 
 
-def revenue_by_category(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Revenue of each product category that has sales, highest first."""
-    store = Store(spark, shop_dir)
-    products = live_lines(store).groupBy("product_id").agg(F.sum("net").alias("net"))
+def rank_categories(store: Store, products: DataFrame) -> DataFrame:
+    """The category report from the ``net`` of each ``product_id``."""
     return (
         with_product(products, store, "category")
         .groupBy("category")
@@ -29,20 +29,28 @@ def revenue_by_category(spark: SparkSession, shop_dir: str) -> DataFrame:
     )
 
 
-def top_customers(spark: SparkSession, shop_dir: str, count: int = 5) -> DataFrame:
-    """The customers who spent the most; a tie goes to the lower id."""
+def revenue_by_category(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Revenue of each product category that has sales, highest first."""
     store = Store(spark, shop_dir)
+    products = live_lines(store).groupBy("product_id").agg(F.sum("net").alias("net"))
+    return rank_categories(store, products)
+
+
+def rank_customers(store: Store, buyers: DataFrame, count: int) -> DataFrame:
+    """The customer report from the ``net`` of each ``customer_id``. Only the best are looked up."""
     best_first = [F.desc("total_spend"), "customer_id"]
-    best = (
-        _revenue_per(store, "customer_id")
-        .select("customer_id", cents("net").alias("total_spend"))
-        .orderBy(*best_first)
-        .limit(count)
-    )
+    spends = buyers.select("customer_id", cents("net").alias("total_spend"))
+    best = spends.orderBy(*best_first).limit(count)
     customers = store.read(CUSTOMERS).select(F.col("id").alias("customer_id"), "name", "email")
     return customers.join(best, "customer_id").orderBy(*best_first).limit(count)
 
 
+def top_customers(spark: SparkSession, shop_dir: str, count: int = TOP_CUSTOMER_COUNT) -> DataFrame:
+    """The customers who spent the most; a tie goes to the lower id."""
+    store = Store(spark, shop_dir)
+    return rank_customers(store, _net_per(store, "customer_id"), count)
+
+
 def count_by_status(orders: DataFrame) -> DataFrame:
     """The number of orders in each status with the status's group, largest first."""
     return (
@@ -58,29 +66,29 @@ def orders_by_status(spark: SparkSession, shop_dir: str) -> DataFrame:
     return count_by_status(Store(spark, shop_dir).read(ORDERS))
 
 
-def _month_over_month(store: Store, name: str, month: Column) -> DataFrame:
-    """Each month against the nearest earlier one with sales. The window sees one row per month."""
-    months = _revenue_per(store, month.alias(name))
+def month_over_month(months: DataFrame, month: str) -> DataFrame:
+    """Each month's ``net`` against the nearest earlier one. The window sees one row per month."""
     return (
-        months.withColumn("previous", F.lag("net").over(Window.orderBy(name)))
+        months.withColumn("previous", F.lag("net").over(Window.orderBy(month)))
         .select(
-            name,
+            month,
             cents("net").alias("revenue"),
             cents("previous").alias("previous_month_revenue"),
             cents(F.col("net") - F.col("previous")).alias("revenue_change"),
         )
-        .orderBy(name)
+        .orderBy(month)
     )
 
 
 def monthly_revenue(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Revenue of each UTC month that has sales, with the previous such month's and the change."""
-    return _month_over_month(Store(spark, shop_dir), "month", utc_month("order_date"))
+    months = _net_per(Store(spark, shop_dir), utc_month("order_date").alias("month"))
+    return month_over_month(months, "month")
 
 
 def monthly_revenue_zoned(
     spark: SparkSession, shop_dir: str, time_zone: str = "+05:00"
 ) -> DataFrame:
     """Monthly revenue with months cut in the shop's time zone, an offset or a region's name."""
-    month_start = zoned_month_start("order_date", time_zone)
-    return _month_over_month(Store(spark, shop_dir), "month_start", month_start)
+    month_start = zoned_month_start("order_date", time_zone).alias("month_start")
+    return month_over_month(_net_per(Store(spark, shop_dir), month_start), "month_start")

@@ -6,11 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import iso_seconds
+from tillbook.functions.dates import iso_seconds, zoned_month_start
 from tillbook.operators.joins import union_all
 from tillbook.plans.reports import core
-from tillbook.sources.scratch import fresh_folder
+from tillbook.plans.sales import live_lines
+from tillbook.schema import ORDERS
+from tillbook.sources.scratch import fresh_folder, materialize
 from tillbook.sources.sectioned_csv import Section, read_records, write_sections
+from tillbook.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -25,25 +28,31 @@ class SalesReport(NamedTuple):
 
 
 def _section(title: str, summary: DataFrame, *order_by: Column | str) -> Section:
-    return Section(title, summary.withColumn("place", F.row_number().over(Window.orderBy(*order_by))))
+    place = F.row_number().over(Window.orderBy(*order_by))
+    return Section(title, summary.withColumn("place", place))
 
 
-def sales_report(spark: SparkSession, store_dir: str, time_zone: str = "UTC") -> SalesReport:
-    """The report over a store. Months are cut in ``time_zone`` and shown by their UTC start."""
-    categories = core.revenue_by_category(spark, store_dir)
-    customers = core.top_customers(spark, store_dir)
-    statuses = core.orders_by_status(spark, store_dir)
+def sales_report(store: Store, time_zone: str = "UTC") -> SalesReport:
+    """The report over a store. Months are cut in ``time_zone`` and shown by their UTC start.
+
+    One pass over the lines gives the sums behind all three revenue sections.
+    """
+    month = zoned_month_start("order_date", time_zone).alias("month")
+    keys = ["product_id", "customer_id", "month"]
+    grouped = live_lines(store, "customer_id", month).groupingSets([[key] for key in keys], *keys)
+    sums = materialize(grouped.agg(F.sum("net").alias("net")))
+    products, buyers, months = (sums.select(key, "net").dropna() for key in keys)
+
+    categories = core.rank_categories(store, products)
+    customers = core.rank_customers(store, buyers, core.TOP_CUSTOMER_COUNT)
+    statuses = core.count_by_status(store.read(ORDERS))
     start = F.concat(F.replace(iso_seconds("month"), F.lit("T"), F.lit(" ")), F.lit("+00:00"))
-    months = (
-        core.monthly_revenue_zoned(spark, store_dir, time_zone)
-        .withColumnRenamed("month_start", "month")
-        .withColumn("month", start)
-    )
+    trend = core.month_over_month(months, "month").withColumn("month", start)
     return SalesReport(
         _section("Revenue by Category", categories, F.desc("total_revenue"), "category"),
         _section("Top 5 Customers by Spend", customers, F.desc("total_spend"), "customer_id"),
         _section("Orders by Status", statuses, F.desc("order_count"), "status"),
-        _section("Month-over-Month Revenue", months, "month"),
+        _section("Month-over-Month Revenue", trend, "month"),
     )
 
 
@@ -51,7 +60,7 @@ def export_sales_report(
     spark: SparkSession, store_dir: str, output_path: str, time_zone: str = "UTC"
 ) -> int:
     """Write the report to the file ``output_path`` and return its number of data rows."""
-    data_rows = write_sections(sales_report(spark, store_dir, time_zone), output_path)
+    data_rows = write_sections(sales_report(Store(spark, store_dir), time_zone), output_path)
     logger.info("Wrote %d data rows to %s", data_rows, output_path)
     return data_rows
 

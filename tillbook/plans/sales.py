@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import utc_day
 from tillbook.functions.labels import is_live
-from tillbook.functions.money import cents, cents_or_zero, line_net
+from tillbook.functions.money import cents_or_zero, line_net
 from tillbook.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.sources.store import Store
 
@@ -54,16 +54,6 @@ def order_payments(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_recomputed_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders table with each total set from the order's lines. Orders without keep theirs."""
-    totals = order_nets(lines).select(F.col("order_id").alias("id"), cents("net").alias("total"))
-    return (
-        orders.join(totals, "id", "left")
-        .withColumn("total_amount", F.coalesce("total", "total_amount"))
-        .drop("total")
-    )
-
-
 def daily_category_net(store: Store) -> DataFrame:
     """The ``net`` of each ``category`` on each UTC ``sales_day`` on which it sold."""
     products = (

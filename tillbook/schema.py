@@ -55,6 +55,11 @@ class ForeignKey:
     parent: "Table"
     cascade: bool = False
 
+    @property
+    def orphan_reason(self) -> str:
+        """Why a feed row without its parent is rejected, such as ``orphan_customer``."""
+        return f"orphan_{self.column.removesuffix('_id')}"
+
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Table:

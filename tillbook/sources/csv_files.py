@@ -1,14 +1,25 @@
 """Headed UTF-8 CSV with doubled quotes, written and read so that every character survives."""
 
-from collections.abc import Iterable
+import csv
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillbook.functions.csv_text import count_fields
+from tillbook.sources.scratch import materialize
+
+# The column that marks a delivered record with more fields than its header.
+OVERLONG = "overlong"
+
+_UNPARSED = "_unparsed"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is NUL, which the reader then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -24,18 +35,60 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n").csv(folder)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of a file, or of one of a folder's files."""
-    return spark.read.options(**_DIALECT).csv(path).columns
+def read_csv(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, **options: bool | str
+) -> DataFrame:
+    """Read files with a declared schema. A file whose header differs from it fails the read."""
+    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, **options}
+    return spark.read.options(**options).schema(schema).csv(paths)
 
 
-def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, *, multiline: bool = True
+def _first_header(spark: SparkSession, path: str) -> list[str]:
+    line = spark.read.text(path).where("trim(value) != ''").first()
+    return next(csv.reader(line)) if line else []
+
+
+def _number_records(scan: DataFrame) -> DataFrame:
+    """Add ``line_no``, counting from 1 through the files in name order, without sorting records."""
+    split = ["_file", "_split_start"]
+    records = materialize(
+        scan.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_split_start"),
+            F.monotonically_increasing_id().alias("_tick"),
+        )
+    )
+    # One row for each piece of a file that a task reads, however many records there are.
+    splits = records.groupBy(*split).agg(F.count("*").alias("rows"), F.max("_tick").alias("last"))
+    shift = F.sum("rows").over(Window.orderBy(*split)) - F.col("last")
+    shifts = materialize(splits.select(*split, shift.alias("_shift")))
+    return records.join(shifts, split).withColumn("line_no", F.col("_tick") + F.col("_shift"))
+
+
+def read_delivery(
+    spark: SparkSession, path: str, known: Sequence[str], *, multiline: bool = True
 ) -> DataFrame:
-    """Read files with a declared schema. A file whose header differs from it fails the read.
+    """A sender's file, or folder of files with one header, as text.
+
+    The result has ``line_no``, ``OVERLONG`` and those of the ``known`` columns that the header
+    names. Positions come from a ``line_no`` column if there is one, and else from the records' order.
 
-    Quoted line breaks need ``multiline``, under which one task reads each file. Without it Spark
-    splits large files between tasks.
+    Args:
+        multiline: Whether fields may hold line breaks. One task reads each file then, so turn it
+            off for a sender who delivers a few very large files without any.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.schema(schema).csv(paths)
+    header = _first_header(spark, path) or list(known)
+    # Spark can compare each file's header with the first only if no name is empty or repeated.
+    regular = all(header) and len({name.lower() for name in header}) == len(header)
+    names = [
+        name if regular or (name in ("line_no", *known) and header.index(name) == at) else f"_{at}"
+        for at, name in enumerate(header)
+    ]
+    options = {"enforceSchema": not regular, "columnNameOfCorruptRecord": _UNPARSED}
+    records = read_csv(spark, path, text_schema([*names, _UNPARSED]), multiLine=multiline, **options)
+    if "line_no" not in names:
+        records = _number_records(records)
+    overlong = count_fields(F.col(_UNPARSED)) > len(header)
+    present = [name for name in known if name in names]
+    return records.select(F.col("line_no").cast("bigint"), overlong.alias(OVERLONG), *present)

@@ -7,20 +7,18 @@ disk a feed is ``<table>_raw.csv`` or ``<table>_raw.parquet``, a file or a folde
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import iso_seconds
+from tillbook.functions.parsing import as_time
 from tillbook.functions.text import null_if_missing
-from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import look_back, total_before
-from tillbook.schema import Kind, Table
+from tillbook.schema import Field, Kind, Table
 from tillbook.session import for_each
 from tillbook.sources import files
-from tillbook.sources.csv_files import read_csv, read_header, text_schema, write_csv
-from tillbook.sources.scratch import materialize
+from tillbook.sources.csv_files import OVERLONG, read_csv, read_delivery, text_schema, write_csv
 
-_LEAST_BYTES_PER_TASK = 256 * 1024
+_LEAST_BYTES_PER_TASK = 128 * 1024
 
 
 def feed_schema(table: Table) -> str:
@@ -30,27 +28,36 @@ def feed_schema(table: Table) -> str:
 
 def clean_feed(records: DataFrame, table: Table) -> DataFrame:
     """The feed's columns of ``records``, with missing-value tokens turned into null."""
-    return records.select("line_no", *map(null_if_missing, table.columns))
+    position = [name for name in ("line_no", OVERLONG) if name in records.columns]
+    return records.select(*position, *map(null_if_missing, table.columns))
 
 
 def as_feed_text(rows: DataFrame, table: Table) -> DataFrame:
     """Typed rows as a sender writes them: all text, with ISO times to the second."""
-    times = {field.name for field in table.fields if field.kind is Kind.TIME}
-    return rows.select(
-        *(
-            (iso_seconds(name) if name in times else F.col(name).cast("string")).alias(name)
-            for name in table.columns
-        )
-    )
+
+    def text(field: Field) -> Column:
+        value = F.col(field.name)
+        return iso_seconds(value) if field.kind is Kind.TIME else value.cast("string")
+
+    return rows.select(*(text(field).alias(field.name) for field in table.fields))
+
+
+def from_feed_text(records: DataFrame, table: Table) -> DataFrame:
+    """Clean text, such as :func:`as_feed_text` writes, with the table's columns in their types."""
+
+    def typed(field: Field) -> Column:
+        is_time = field.kind is Kind.TIME
+        return as_time(field.name) if is_time else F.col(field.name).cast(field.dtype)
+
+    return records.withColumns({f.name: typed(f) for f in table.fields if f.name in records.columns})
 
 
 @dataclass(frozen=True)
 class FeedFolder:
-    """A folder of feeds.
+    """A folder of feeds. CSV fields are found by name, and absent ones are missing.
 
     Attributes:
-        multiline: Whether CSV fields may hold line breaks. Turn it off for a sender who delivers
-            a few very large files without any, so that each file is read by many tasks.
+        multiline: Whether CSV fields may hold line breaks; see :func:`read_delivery`.
     """
 
     spark: SparkSession
@@ -60,22 +67,25 @@ class FeedFolder:
     def read(self, table: Table) -> DataFrame:
         """The table's feed, ready for the rules.
 
-        Checking a record costs far more than reading it, so a feed that comes in fewer files than
-        there are cores is spread over the cores first.
+        Checking a record costs far more than reading it, so a feed that comes in too few files to
+        occupy half of the cores is spread over them first.
         """
-        records, cores = self.read_verbatim(table), self.spark.sparkContext.defaultParallelism
-        if (file_count := len(records.inputFiles())) < cores:
+        records = self.read_verbatim(table)
+        tasks, file_count = self.spark.sparkContext.defaultParallelism, len(records.inputFiles())
+        if 2 * file_count <= tasks:
             size = files.footprint(self.spark, self._find(table))
-            if (tasks := min(cores, size // _LEAST_BYTES_PER_TASK)) > file_count:
+            if (tasks := min(tasks, size // _LEAST_BYTES_PER_TASK)) > file_count:
                 records = records.repartition(tasks, "line_no")
         return clean_feed(records, table)
 
     def read_verbatim(self, table: Table) -> DataFrame:
         """The table's feed with its missing-value tokens left in."""
         path = self._find(table)
-        if path.endswith(".csv"):
-            return self._read_csv(table)
-        return self.spark.read.schema(feed_schema(table)).parquet(path)
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(feed_schema(table)).parquet(path)
+        records = read_delivery(self.spark, path, table.columns, multiline=self.multiline)
+        absent = [name for name in table.columns if name not in records.columns]
+        return records.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
     def read_fields(self, table: Table) -> DataFrame:
         """A CSV feed that has exactly the table's columns, without working out positions."""
@@ -85,6 +95,10 @@ class FeedFolder:
         """Write each feed as headed CSV files. Fails rather than replace an existing feed."""
         for_each(self.spark, feeds, lambda table: write_csv(feeds[table], self._path(table, "csv")))
 
+    def is_csv(self, table: Table) -> bool:
+        """Whether the table's feed is there as CSV."""
+        return files.exists(self.spark, self._path(table, "csv"))
+
     def _path(self, table: Table, extension: str) -> str:
         return f"{self.folder}/{table.name}_raw.{extension}"
 
@@ -93,33 +107,3 @@ class FeedFolder:
             if files.exists(self.spark, path := self._path(table, extension)):
                 return path
         raise FileNotFoundError(f"There is no {table.name} feed in {self.folder}.")
-
-    def _read_csv(self, table: Table) -> DataFrame:
-        """Fields are found by name; unknown ones are ignored and absent ones are missing."""
-        path = self._path(table, "csv")
-        header = read_header(self.spark, path) or table.columns
-        records = read_csv(self.spark, path, text_schema(header), multiline=self.multiline)
-        if "line_no" not in header:
-            records = _number_records(records)
-        fields = (
-            F.col(name) if name in header else F.lit(None).cast("string").alias(name)
-            for name in table.columns
-        )
-        return records.select(F.col("line_no").cast("bigint"), *fields)
-
-
-def _number_records(scan: DataFrame) -> DataFrame:
-    """Add ``line_no``, counting from 1 through the files in name order, without sorting records."""
-    block = ["_file", "_block_start"]
-    records = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block_start"),
-            F.monotonically_increasing_id().alias("_tick"),
-        )
-    )
-    blocks = records.groupBy(*block).agg(F.count("*").alias("_rows"), F.min("_tick").alias("_first"))
-    blocks = look_back(blocks, [], block, _earlier=total_before(F.col("_rows")))
-    position = F.col("_earlier") + F.col("_tick") - F.col("_first") + 1
-    return lookup(records, blocks, block).withColumn("line_no", position)

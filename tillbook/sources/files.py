@@ -63,6 +63,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def publish(spark: SparkSession, draft: str, path: str, *, replace: bool = False) -> None:
     """Give finished output its name in one step. Fails if the name is taken, unless ``replace``."""
     system, target = locate(spark, path)
+    if not replace and system.exists(target):
+        raise FileExistsError(f"{path} exists; another job may have written it meanwhile.")
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE if replace else rename.NONE

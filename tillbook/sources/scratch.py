@@ -10,6 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import for_each
 from tillbook.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -44,6 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Like :func:`materialize`, for independent frames that are computed side by side."""
+    return list(for_each(frames[0].sparkSession, frames, materialize).values())
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the block's working files in one new folder, and remove that folder afterwards.

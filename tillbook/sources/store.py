@@ -23,7 +23,7 @@ type Changes = Mapping[Table | str, DataFrame | Written]
 
 
 class Written(NamedTuple):
-    """Rows that are on disk in the store and wait for a commit to list them."""
+    """Rows that are on disk in the store. They are part of a table once a commit lists them."""
 
     schema: str
     folders: list[str]
@@ -86,14 +86,18 @@ class Store:
     def __contains__(self, table: Table | str) -> bool:
         return _name(table) in self._tables
 
+    def written(self, table: Table | str | Written) -> Written:
+        """The table's current rows in the form in which a commit can list them again."""
+        return table if isinstance(table, Written) else self._tables[_name(table)]
+
     def folders(self, table: Table | str | Written) -> list[str]:
         """The Parquet folders that make up the table now."""
-        listed = self._entry(table).folders
+        listed = self.written(table).folders
         return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in listed]
 
     def read(self, table: Table | str | Written) -> DataFrame:
         """The table's current rows, with its declared schema."""
-        schema = self._entry(table).schema
+        schema = self.written(table).schema
         if folders := self.folders(table):
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.createDataFrame([], schema).limit(0)
@@ -109,7 +113,8 @@ class Store:
     def write(self, table: Table | str, rows: DataFrame, split_by: str | None = None) -> Written:
         """Write rows for a later commit, optionally in one part per value of a column."""
         if isinstance(table, Table):
-            rows = rows.withColumns({f.name: F.col(f.name).cast(f.stored_type) for f in table.fields})
+            typed = {f.name: f"CAST({f.name} AS {f.stored_type}) AS {f.name}" for f in table.fields}
+            rows = rows.selectExpr(*(typed.get(name, name) for name in rows.columns))
         schema = rows.schema.toNullable().toDDL()
         folder = f"{_name(table)}/{files.unique_name('rows')}"
         path = f"{self.root}/{folder}"
@@ -139,11 +144,12 @@ class Store:
             rows = changes[table]
             if isinstance(rows, Written):
                 return rows
-            return self.write(table, rows.select(table.columns) if isinstance(table, Table) else rows)
+            columns = table.columns if isinstance(table, Table) else ["*"]
+            return self.write(table, rows.select(*columns))
 
         tables = dict(self._tables)
         for table, written in for_each(self.spark, changes, on_disk).items():
-            kept = self._entry(table).folders if table in append and table in self else []
+            kept = self.written(table).folders if table in append and table in self else []
             schema = table.schema if isinstance(table, Table) else written.schema
             tables[_name(table)] = Written(schema, kept + written.folders)
         self._publish(tables, self._progress | ({step.writer: step.number} if step else {}))
@@ -152,9 +158,6 @@ class Store:
         """Rewrite a table that many small appends have built as one folder of even files."""
         self.commit(replace={table: self.read(table).hint("rebalance")})
 
-    def _entry(self, table: Table | str | Written) -> Written:
-        return table if isinstance(table, Written) else self._tables[_name(table)]
-
     def _publish(self, tables: dict[str, Written], progress: dict[str, int]) -> None:
         version = self.version + 1
         listed = {name: entry._asdict() for name, entry in tables.items()}

@@ -5,19 +5,18 @@ of earlier batches are therefore kept in a log table, committed with the rows th
 and not in the executors' state.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.keys import assign_ids
 from tillbook.operators.verdicts import INSERTED, REJECTED, has_outcome
-from tillbook.plans.loading.rejects import write_rejects
+from tillbook.plans.loading.rejects import reject_rows, write_rejects
 from tillbook.plans.loading.rules import PAYMENT_KEY, decide_customers, decide_payments
 from tillbook.plans.loading.run import write_outcomes
 from tillbook.plans.loading.trials import trial_load
 from tillbook.schema import CUSTOMERS, ORDERS, PAYMENTS, Table
+from tillbook.sources import files
 from tillbook.sources.feeds import FeedFolder, clean_feed
 from tillbook.sources.store import Step, Store
 from tillbook.streaming.replay import Inbox, replay
@@ -34,9 +33,14 @@ def rejects_folder(store: Store, table: Table) -> str:
     return f"{store.root}/rejects/stream-{table.name}"
 
 
-def _commit(store: Store, table: Table, decided: DataFrame, keys: Sequence[str], step: Step) -> None:
+def _commit(
+    store: Store, table: Table, batch: DataFrame, decided: DataFrame, keys: list[str], step: Step
+) -> None:
+    """Rejects go first: if the commit is lost, Spark repeats the batch and finds them written."""
     log = write_outcomes(store, table, assign_ids(decided, store.highest_id(table)), keys)
-    write_rejects(store.read(log), table, f"{rejects_folder(store, table)}/batch-{step.number}")
+    rejected, path = log.part(REJECTED), f"{rejects_folder(store, table)}/batch-{step.number}"
+    if rejected.folders and not files.exists(store.spark, path):
+        write_rejects(reject_rows(batch, store.read(rejected), table), path)
     store.commit(append={table: log.part(INSERTED), log_table(table): log}, step=step)
 
 
@@ -52,7 +56,7 @@ def load_customer_stream(feed: DataFrame, store: Store, time_zone: str = "UTC")
             if (first_new_id := inserted.agg(F.min("id")).first()[0]) is not None:
                 stored = stored.where(F.col("id") < first_new_id)
         decided = decide_customers(batch, stored, time_zone, **earlier)
-        _commit(store, CUSTOMERS, decided, ["fingerprint"], step)
+        _commit(store, CUSTOMERS, batch, decided, ["fingerprint"], step)
 
     return commit_batches(clean_feed(feed, CUSTOMERS), store, CUSTOMERS.name, commit)
 
@@ -75,8 +79,8 @@ def load_payment_stream(
     def commit(batch: DataFrame, step: Step) -> None:
         log = log_table(PAYMENTS)
         taken = store.read(log).where(has_outcome(INSERTED)) if log in store else None
-        decided = decide_payments(batch, order_ids, time_zone, taken_keys=taken)
-        _commit(store, PAYMENTS, decided, PAYMENT_KEY, step)
+        decided = decide_payments(batch, lambda _: order_ids, time_zone, taken_keys=taken)
+        _commit(store, PAYMENTS, batch, decided, PAYMENT_KEY, step)
 
     return commit_batches(clean_feed(feed, PAYMENTS), store, PAYMENTS.name, commit)
 

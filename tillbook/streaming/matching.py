@@ -1,24 +1,25 @@
 """Matching a stream of orders with a stream of payments."""
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.functions.dates import instant
+from tillbook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between
 from tillbook.functions.labels import is_live
-from tillbook.schema import ORDERS, PAYMENTS, Kind, Table
+from tillbook.schema import ORDERS, PAYMENTS, Field, Kind, Table
 from tillbook.session import for_each
 from tillbook.sources.store import Step, Store
-from tillbook.streaming.replay import Inbox, catch_up, replay
+from tillbook.streaming.replay import Inbox, replay
 from tillbook.streaming.sinks import commit_batches
 
 MATCHES = "order_payment_matches"
 
-_END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 _EVENT_TIMES = {ORDERS: "order_date", PAYMENTS: "payment_date"}
 
+# In seconds: the time of an end marker, far past the year 9999, and a little over 2,000 years.
+_END_OF_TIME = 10**12
+_CLOCK_LEAD = 2**36
+
 
 def end_marker(spark: SparkSession, table: Table) -> DataFrame:
     """The row with which a sender closes a stream of orders or payments for good.
@@ -26,11 +27,17 @@ def end_marker(spark: SparkSession, table: Table) -> DataFrame:
     Spark reports an order as unpaid only once both streams have moved past its deadline. The
     markers move them past every deadline, and never reach the output.
     """
-    values = (
-        (instant(_END_OF_TIME) if f.kind is Kind.TIME else F.lit(0)).cast(f.stored_type).alias(f.name)
-        for f in table.fields
-    )
-    return spark.range(1, numPartitions=1).select(*values)
+
+    def value(field: Field) -> Column:
+        filler = F.timestamp_seconds(F.lit(_END_OF_TIME)) if field.kind is Kind.TIME else F.lit(0)
+        return filler.cast(field.stored_type).alias(field.name)
+
+    return spark.range(1, numPartitions=1).select(*map(value, table.fields))
+
+
+def _clock(time: str) -> Column:
+    """Watermarks start in 1970, so they follow a clock that runs ahead and no date is born late."""
+    return F.timestamp_seconds(F.unix_seconds(time) + _CLOCK_LEAD)
 
 
 def match_orders_with_payments(
@@ -54,45 +61,45 @@ def match_orders_with_payments(
     """
     expected = (
         orders.where(is_live())
-        .withWatermark("order_date", disorder)
-        .select("id", "order_date", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .toDF("order_id", "order_date", "salt")
+        .select("id", "order_date", _clock("order_date"), F.explode(F.lit(list(range(salts)))))
+        .toDF("order_id", "order_date", "ordered", "salt")
+        .withWatermark("ordered", disorder)
     )
     received = (
-        payments.withWatermark("payment_date", disorder)
-        .select("id", "order_id", "payment_date", "amount", F.pmod(F.hash("id"), salts))
-        .toDF("payment_id", "paid_order_id", "payment_date", "amount", "payment_salt")
+        payments.select("id", "order_id", "payment_date", "amount", _clock("payment_date"))
+        .toDF("payment_id", "paid_order_id", "payment_date", "amount", "paid")
+        .withWatermark("paid", disorder)
     )
-    window = F.expr(f"INTERVAL {within_hours:d} HOURS")
+    # The clocks only tell Spark what it may forget. Their extra hours cover a change of summer time.
+    reach = F.expr(f"INTERVAL {within_hours + 3:d} HOURS")
+    gap = F.abs(micros_between("order_date", "payment_date"))
     belongs = [
         F.col("order_id") == F.col("paid_order_id"),
-        F.col("salt") == F.col("payment_salt"),
-        F.col("payment_date").between(F.col("order_date") - window, F.col("order_date") + window),
+        F.col("salt") == F.pmod(F.hash("payment_id"), salts),
+        F.col("paid").between(F.col("ordered") - reach, F.col("ordered") + reach),
+        gap <= within_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND,
     ]
-    joined = expected.join(received, belongs, "left")
 
     def commit(batch: DataFrame, step: Step) -> None:
         # All salts of an order expire in the same batch, and it is unpaid if none found a payment.
         rows = batch.groupBy("order_id", "payment_id", "order_date", "amount").count()
-        decided = rows.where(F.col("payment_id").isNotNull() | (F.col("count") == salts))
-        real = decided.where(F.col("order_date") != instant(_END_OF_TIME))
+        decided = rows.where(F.isnotnull("payment_id") | (F.col("count") == salts))
+        real = decided.where(F.unix_seconds("order_date") != _END_OF_TIME)
         store.commit(append={MATCHES: real.drop("count")}, step=step)
 
-    return commit_batches(joined, store, MATCHES, commit)
+    return commit_batches(expected.join(received, belongs, "left"), store, MATCHES, commit)
 
 
 def stream_order_payment_match(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Replay orders and payments by date; give timely payments, and orders that got none."""
     shop, root = Store(spark, shop_dir), Store.create(spark).root
-    inboxes = for_each(
-        spark, _EVENT_TIMES, lambda t: Inbox(shop.read(t), F.unix_seconds(_EVENT_TIMES[t]))
-    )
+
+    def inbox(table: Table) -> Inbox:
+        closed = shop.read(table).unionByName(end_marker(spark, table))
+        return Inbox(closed, F.unix_seconds(_EVENT_TIMES[table]))
 
     def job(orders: DataFrame, payments: DataFrame) -> DataStreamWriter:
         return match_orders_with_payments(orders, payments, Store(spark, root))
 
-    replay(job, *inboxes.values())
-    for table, inbox in inboxes.items():
-        inbox.send(end_marker(spark, table))
-    catch_up(job, list(inboxes.values()))
+    replay(job, *for_each(spark, _EVENT_TIMES, inbox).values())
     return Store(spark, root).read(MATCHES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,6 +11,10 @@ from tillbook.sources.scratch import fresh_folder
 
 DELIVERIES = 3
 
+_BYTES_PER_STATE_PARTITION = 32 * 2**20
+
+type Job = Callable[..., DataStreamWriter]
+
 
 class Inbox:
     """A watched folder at which a table arrives in deliveries of about equal size.
@@ -20,43 +24,54 @@ class Inbox:
     """
 
     def __init__(self, rows: DataFrame, position: Column, deliveries: int = DELIVERIES):
-        self.deliveries = deliveries
-        self._spark, self._schema = rows.sparkSession, rows.schema
-        folder = fresh_folder(self._spark, "inbox")
+        self.spark, self.deliveries, self._schema = rows.sparkSession, deliveries, rows.schema
+        folder = fresh_folder(self.spark, "inbox")
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         fractions = [number / deliveries for number in range(1, deliveries)]
         cuts = rows.select(position.alias("position")).approxQuantile("position", fractions, 0.01)
         delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        self.size = files.footprint(self.spark, self._waiting)
 
     def deliver(self, number: int) -> None:
         """Let a delivery arrive, be it an empty one."""
-        waiting = f"{self._waiting}/delivery={number}"
-        if files.exists(self._spark, waiting):
-            files.make_folder(self._spark, self._arrived)
-            files.publish(self._spark, waiting, f"{self._arrived}/{number}")
+        waiting, arrived = f"{self._waiting}/delivery={number}", f"{self._arrived}/{number}"
+        if files.exists(self.spark, waiting):
+            files.make_folder(self.spark, self._arrived)
+            files.publish(self.spark, waiting, arrived)
         else:
-            self.send(self._spark.createDataFrame([], self._schema).limit(0))
-
-    def send(self, rows: DataFrame) -> None:
-        """Let further rows arrive, as a delivery of their own."""
-        rows.write.parquet(f"{self._arrived}/{files.unique_name('extra')}")
+            self.spark.createDataFrame([], self._schema).limit(0).write.parquet(arrived)
 
-    def stream(self) -> DataFrame:
+    def stream(self, session: SparkSession) -> DataFrame:
         """What arrives, as a stream with the table's schema."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        reader = session.readStream.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(self._arrived)
 
 
-def catch_up(job: Callable[..., DataStreamWriter], inboxes: Sequence[Inbox]) -> None:
-    """Start the job on the inboxes' streams, let it process what has arrived, and stop it."""
-    writer = job(*(inbox.stream() for inbox in inboxes))
-    writer.trigger(availableNow=True).start().awaitTermination()
+def _session_for(inboxes: Sequence[Inbox]) -> SparkSession:
+    """A copy of the caller's session with no more partitions than the cores or the data call for.
+
+    Spark does not merge small state partitions, and each writes its own files in every batch.
+    """
+    spark = inboxes[0].spark
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    size = sum(inbox.size for inbox in inboxes)
+    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
+    partitions = "spark.sql.shuffle.partitions"
+    session.conf.set(partitions, min(useful, int(spark.conf.get(partitions))))
+    return session
 
 
-def replay(job: Callable[..., DataStreamWriter], *inboxes: Inbox) -> None:
-    """Run all deliveries through the job, which restarts from its checkpoint for each."""
-    for number in range(max(inbox.deliveries for inbox in inboxes)):
+def replay(job: Job, *inboxes: Inbox) -> None:
+    """Run all deliveries through the job, which stops after each and restarts from its checkpoint."""
+    session, deliveries = _session_for(inboxes), max(inbox.deliveries for inbox in inboxes)
+    for number in range(deliveries):
         for inbox in inboxes:
             inbox.deliver(number)
-        catch_up(job, inboxes)
+        # What a watermark releases can wait for the next delivery, unless none is to come.
+        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", number == deliveries - 1)
+        writer = job(*(inbox.stream(session) for inbox in inboxes))
+        writer.trigger(availableNow=True).start().awaitTermination()
