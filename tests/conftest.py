@@ -1,38 +1,57 @@
 """The session and the data that the tests share."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.shops import awkward_tables, write_shop
 from tillbook.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Thousands of tiny queries gain more from a quick start and few files than from peak speed.
+_QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "6g",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            **_QUICK_START,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the session's zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "America/St_Johns",
-            # Thousands of tiny queries gain more from a quick start than from peak speed.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.driver.memory": "6g",
-            "spark.sql.codegen.cache.maxEntries": "10000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture(scope="session")
+def frame(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
+    """Builds a DataFrame from a schema and tuples."""
+
+    def build(schema: str, rows: Iterable[tuple]) -> DataFrame:
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+        records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, layout))
+
+    return build
 
 
 @pytest.fixture
@@ -65,12 +84,24 @@ def shop() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    """The supplied shop folder with 80,000 stored orders."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small shop full of ties, extremes and broken feed rows."""
     return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["awkward_shop", "shop"])
+def shop_dir(request: pytest.FixtureRequest) -> str:
+    """The awkward shop and the supplied one in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def make_shop(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes a shop folder from lists of rows; see :func:`tests.shops.write_shop`."""

@@ -32,7 +32,8 @@ _USUAL = {
     "status": "delivered",
     "method": "card",
     "id": "{n}",
-    **dict.fromkeys(["created_at", "updated_at", "order_date", "payment_date"], "2026-01-15T12:00:00"),
+    **dict.fromkeys(["created_at", "updated_at"], "2026-01-15T12:00:00"),
+    **dict.fromkeys(["order_date", "payment_date"], "2026-01-15T12:00:00"),
 }
 
 
@@ -123,8 +124,8 @@ def _awkward_store(rng: random.Random) -> dict[str, Rows]:
         }
         for n in range(40)
     ]
-    edges = ["2026-01-31T19:00:00", "2026-03-01T00:00:00", "2026-03-08T05:30:00", "2025-11-02T04:30:00"]
-    edges += ["2026-06-01T00:00:00", "2026-05-02T00:00:00", "2024-02-29T00:00:00"]
+    edges = ["2026-01-31T19:00", "2026-03-01T00:00", "2026-03-08T05:30", "2025-11-02T04:30"]
+    edges += ["2026-06-01T00:00", "2026-05-02T00:00", "2024-02-29T00:00"]
     orders = [
         {
             "id": n,
@@ -184,10 +185,14 @@ def _awkward_feeds(rng: random.Random) -> dict[str, Rows]:
     makers = {
         "customers": lambda: {
             "id": key(40),
-            "name": mostly(pick([" Ann ", 'B, "b"', "é" * 100]), "é" * 101, " "),
-            "email": mostly(f"{pick(['c', 'C', ' c'])}{rng.randint(15, 60)}@shop.example", "c.example"),
+            "name": mostly(pick([" Ann ", 'B, "b"', "é" * 100]), "é" * 101, "\u2003"),
+            "email": mostly(
+                f"{pick(['c', 'C', ' c'])}{rng.randint(15, 60)}@shop.example", "c.example"
+            ),
             "phone": pick([None, "007", "1" * 20, "1" * 20 + " ", "n/a", "07 123-4567 ext 2"]),
-            "address": mostly(pick(['{"city": " X "}', "1", '{"postalCode": 5}']), "{'a': 1}", "{} x"),
+            "address": mostly(
+                pick(['{"city": " X "}', "1", '{"postalCode": 5}']), "{'a': 1}", "{} x"
+            ),
             "created_at": time(),
         },
         "products": lambda: {

@@ -69,7 +69,7 @@ def _database(spark: SparkSession, url: str) -> Database:
 
 
 def push(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the stored rows that a relational database lacks."""
+    """Append the stored rows that a relational database lacks, and update its order totals."""
     push_to_database(Store(spark, args.store), _database(spark, args.jdbc_url))
 
 
@@ -100,7 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def command(action: Command, *positional: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        summary = action.__doc__
+        added = commands.add_parser(action.__name__, help=summary, description=summary)
         added.set_defaults(action=action)
         for name in positional:
             added.add_argument(name)

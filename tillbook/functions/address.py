@@ -79,7 +79,8 @@ def address_parts(json: Column, *, digits: bool = True) -> Column:
         )
 
     # Passing the parsed object through a lambda parses it once instead of once per part.
-    return F.when(opens_object(json), F.transform(F.array(F.from_json(marked, schema)), unmarked)[0])
+    parts = F.transform(F.array(F.from_json(marked, schema)), unmarked)[0]
+    return F.when(opens_object(json), parts)
 
 
 def address_json(parts: Column) -> Column:

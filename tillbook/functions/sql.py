@@ -76,5 +76,5 @@ def address_part(address: str, key: str, types: str = "'VARCHAR', 'UBIGINT'") ->
 def feed(table: Table) -> str:
     """A subquery for the table's feed with its missing-value tokens as null."""
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    fields = (f"CASE WHEN {name} NOT IN ({tokens}) THEN {name} END AS {name}" for name in table.columns)
+    fields = (f"if({name} IN ({tokens}), NULL, {name}) AS {name}" for name in table.columns)
     return f"(SELECT line_no, {', '.join(fields)} FROM {table.name}_raw)"

@@ -12,6 +12,7 @@ from tillbook.operators.ordered import top_per_group
 from tillbook.sources.scratch import materialize
 
 _MASK_BITS = 63
+_SMALL_BASKET = 16
 _TILE_ITEMS = 256
 
 # Iterations in one plan share the shuffles of their fixed input, but a long plan is slow to adapt.
@@ -64,6 +65,20 @@ def with_item_counts(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
     return pairs
 
 
+def _occurrences(steps: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each ``basket`` that holds both the ``last`` and the ``item`` of a step.
+
+    A small basket looks its few pairs up among the steps, and a large one looks for its items'
+    steps in itself. So neither an item with many steps nor a large basket multiplies the work.
+    """
+    shared, step = shared_baskets(baskets), ["last", "item"]
+    is_small = F.col("size") <= _SMALL_BASKET
+    small, large = (shared.where(kind).select("basket", "item") for kind in (is_small, ~is_small))
+    in_small = small.toDF("basket", "last").join(small, "basket").join(steps, step, "left_semi")
+    tried = large.toDF("basket", "last").join(steps.select(*step), "last")
+    return in_small.unionByName(tried.join(large, ["basket", "item"], "left_semi"))
+
+
 def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     """Each sorted array of two or more ``items`` that are ``together`` in ``min_count`` baskets.
 
@@ -76,21 +91,22 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
         pairs.select(
             F.when(a_is_rarer, F.col("item_a")).otherwise(F.col("item_b")).alias("last"),
             F.when(a_is_rarer, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
+            "together",
         )
     )
-    holders = baskets.select("basket", F.array("item").alias("items"))
-    levels = []
-    while True:
+    taken = materialize(_occurrences(steps, baskets))
+    both = F.array("last", "item").alias("items")
+    levels, holders = [steps.select(both, "together")], taken.select("basket", both)
+    while not levels[-1].isEmpty():
         grown = materialize(
-            holders.join(steps, F.element_at("items", -1) == F.col("last"))
-            .join(baskets, ["basket", "item"], "left_semi")
+            holders.withColumn("last", F.element_at("items", -1))
+            .join(taken, ["basket", "last"])
             .select("basket", F.array_append("items", F.col("item")).alias("items"))
         )
         counted = grown.groupBy("items").agg(F.count("*").alias("together"))
         levels.append(materialize(counted.where(F.col("together") >= min_count)))
-        if levels[-1].isEmpty():
-            return union_all(levels).withColumn("items", F.sort_array("items"))
         holders = grown.join(levels[-1], "items", "left_semi")
+    return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
 def shared_baskets(baskets: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def first_claims(
     claim = line_no if eligible is None else F.when(eligible, line_no)
     claims = rows.select(*key, line_no, claim.alias(name))
     if taken is not None:
-        returning = taken.select(*key).join(rows, list(key), "left_semi")
+        returning = taken.select(*key).join(rows.select(*key).distinct(), list(key), "left_semi")
         earlier = returning.withColumn(name, F.lit(_BEFORE_ANY_LINE))
         claims = claims.unionByName(earlier, allowMissingColumns=True)
     return (

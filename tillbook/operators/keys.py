@@ -56,7 +56,7 @@ def id_map(numbered: DataFrame) -> DataFrame:
 
 
 def resolve_references(rows: DataFrame, table: Table, ids: IdMaps) -> DataFrame:
-    """Set each foreign key to the stored id that its ``sent_<column>`` maps to; null for orphans."""
+    """Set each foreign key to the stored id for its ``sent_<column>``; null for orphans."""
     for key in table.foreign_keys:
         sent = f"sent_{key.column}"
         entries = ids(key.parent).select("raw_id", "stored_id").toDF(sent, key.column)

@@ -1,4 +1,4 @@
-"""Products that are bought together. A basket is the products of one order that is not cancelled."""
+"""Products bought together. A basket is the products of one order that is not cancelled."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def _baskets(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 
 def product_pairs(spark: SparkSession, shop_dir: str, min_orders: int = 5) -> DataFrame:
-    """The pairs of products that share at least ``min_orders`` baskets, with confidence and lift."""
+    """The pairs of products that share ``min_orders`` baskets or more, with confidence and lift."""
     baskets = _baskets(spark, shop_dir)
     basket_count = baskets.agg(F.count_distinct("basket")).scalar()
     confidence = F.col("together") / F.col("count_a")

@@ -36,7 +36,9 @@ def buying_habits(store: Store) -> DataFrame:
         )
     )
     recency = F.datediff(customers.agg(F.max("last_day")).scalar(), "last_day")
-    return customers.select("customer_id", recency.alias("recency_days"), "order_count", "total_spend")
+    return customers.select(
+        "customer_id", recency.alias("recency_days"), "order_count", "total_spend"
+    )
 
 
 def customer_rfm_scores(spark: SparkSession, shop_dir: str) -> DataFrame:
@@ -59,7 +61,8 @@ def customer_rfm_scores(spark: SparkSession, shop_dir: str) -> DataFrame:
         reached = F.filter("bands", lambda b: (b["measure"] == name) & (b["least"] <= merits[name]))
         return F.array_max(reached["score"]).alias(name)
 
-    return habits.withColumn("bands", bands).select(*habits.columns, *map(best_score_reached, merits))
+    scores = map(best_score_reached, merits)
+    return habits.withColumn("bands", bands).select(*habits.columns, *scores)
 
 
 def customer_cohort_retention(spark: SparkSession, shop_dir: str) -> DataFrame:

@@ -129,16 +129,18 @@ def double_charges(spark: SparkSession, shop_dir: str, within_seconds: int = 600
 
 
 def payment_method_mix(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Monthly takings per payment method, with their share and the median time from order to pay."""
-    group = ["month", "method"]
-    payments = _payments_with_order(Store(spark, shop_dir), "order_date").withColumns(
-        {"month": utc_month("payment_date"), "delay": micros_between("order_date", "payment_date")}
-    )
-    takings = payments.groupBy(*group).agg(
-        F.count("*").alias("payment_count"), cents(F.sum("amount")).alias("paid")
+    """Monthly takings per payment method, with their share and the median time to pay."""
+    store, group = Store(spark, shop_dir), ["month", "method"]
+    month = utc_month("payment_date").alias("month")
+    delay = micros_between("order_date", "payment_date").alias("delay")
+    delays = _payments_with_order(store, "order_date").select(month, "method", delay)
+    takings = (
+        store.read(PAYMENTS)
+        .groupBy(month, "method")
+        .agg(F.count("*").alias("payment_count"), cents(F.sum("amount")).alias("paid"))
     )
     month_paid = F.sum("paid").over(Window.partitionBy("month")).cast("double")
-    return takings.join(exact_median(payments, group, "delay", "median"), group).select(
+    return takings.join(exact_median(delays, group, "delay", "median"), group).select(
         *takings.columns,
         F.try_divide(F.col("paid").cast("double"), month_paid).alias("month_share"),
         (F.col("median") / MICROS_PER_SECOND).alias("median_delay_seconds"),

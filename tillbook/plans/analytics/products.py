@@ -72,7 +72,8 @@ def stock_cover(spark: SparkSession, shop_dir: str) -> DataFrame:
 def product_price_history(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Each product's periods at one price, a day's price being that on most of its lines."""
     store = Store(spark, shop_dir)
-    orders = store.read(ORDERS).select(F.col("id").alias("order_id"), utc_day("order_date").alias("day"))
+    day = utc_day("order_date").alias("day")
+    orders = store.read(ORDERS).select(F.col("id").alias("order_id"), day)
     usual_price = F.min_by("unit_price", F.struct(-F.col("count"), "unit_price"))
     # One row per product and day, so the calendar bounds even the best seller's window.
     days = (

@@ -63,7 +63,8 @@ def audit_feed_keys(spark: SparkSession, shop_dir: str) -> DataFrame:
 
     def keys(table: Table) -> DataFrame:
         values = [key.alias(name) for name, key in _unique_keys(table).items()]
-        return feeds.read(table).unpivot([_source(table), "line_no"], values, "key_name", "key_value")
+        place = [_source(table), "line_no"]
+        return feeds.read(table).unpivot(place, values, "key_name", "key_value")
 
     return (
         union_all(map(keys, TABLES))

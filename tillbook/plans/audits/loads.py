@@ -24,6 +24,7 @@ from tillbook.schema import (
     Table,
 )
 from tillbook.sources.feeds import FeedFolder
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
 
@@ -134,7 +135,8 @@ def customer_feed_changes(spark: SparkSession, shop_dir: str) -> DataFrame:
     """The new details of returning customers, which a load matches but never updates."""
     stored = Store(spark, shop_dir).read(CUSTOMERS)
     decided = decide_customers(FeedFolder(spark, shop_dir).read(CUSTOMERS), stored)
-    matched = decided.where(has_outcome(MATCHED)).select("id", "line_no", "name", "phone", "address")
+    contact = ["name", "phone", "address"]
+    matched = decided.where(has_outcome(MATCHED)).select("id", "line_no", *contact)
 
     def details(customers: DataFrame, name: str, *others: str) -> DataFrame:
         parsed = customers.withColumn("parts", address_parts(F.col("address")))

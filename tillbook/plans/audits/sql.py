@@ -91,7 +91,8 @@ def _store_rules(table: Table) -> list[str]:
     counts = {("id", "unique"): "count(id) - count(DISTINCT id)"}
     if key := ",".join(table.unique):
         whole = " AND ".join(f"{name} IS NOT NULL" for name in table.unique)
-        counts[key, "unique"] = f"count(*) FILTER ({whole}) - count(DISTINCT ({key})) FILTER ({whole})"
+        distinct = f"count(DISTINCT ({key})) FILTER ({whole})"
+        counts[key, "unique"] = f"count(*) FILTER ({whole}) - {distinct}"
     broken = {}
     for field in table.fields:
         if not field.nullable:
@@ -135,11 +136,13 @@ SELECT source_table, key_name, key_value, count(*) AS row_count, min(line_no) AS
 FROM ({_UNION.join(_KEYS)})
 WHERE key_value <> '' GROUP BY ALL HAVING count(*) > 1"""
 
+_PARTS = [f"{address_part('address', key)} AS {name}" for name, key in ADDRESS_KEYS.items()]
+
 PARSE_ADDRESSES = f"""
 SELECT line_no,
        CASE WHEN address IS NULL THEN 'missing' WHEN NOT json_valid(address) THEN 'invalid'
             WHEN json_type(address) = 'OBJECT' THEN 'object' ELSE 'other' END AS kind,
-       {", ".join(f"{address_part('address', key)} AS {name}" for name, key in ADDRESS_KEYS.items())}
+       {", ".join(_PARTS)}
 FROM {feed(CUSTOMERS)}"""
 
 LATE_FEED_ORDERS = f"""
@@ -173,7 +176,8 @@ rejects AS (
 parents AS (
     SELECT * FROM rejects QUALIFY line_no = max(line_no) OVER (PARTITION BY source_table, raw_id)
 ),
-walk(source_table, line_no, reason, root_table, root_line_no, root_reason, depth, next_table, next_id)
+walk(source_table, line_no, reason, root_table, root_line_no, root_reason, depth,
+     next_table, next_id)
 AS (
     SELECT source_table, line_no, reason, source_table, line_no, reason, 0, parent_table, parent_id
     FROM rejects WHERE parent_table IS NOT NULL
@@ -200,6 +204,7 @@ WHERE outcome = 'inserted'"""
 
 CUSTOMER_FEED_CHANGES = f"""{FIRST_LOAD},
 latest AS (
-    SELECT id, max(line_no) AS line_no FROM first_customers_rows WHERE outcome = 'matched' GROUP BY 1
+    SELECT id, max(line_no) AS line_no
+    FROM first_customers_rows WHERE outcome = 'matched' GROUP BY 1
 )
 {_UNION.join(map(_change, ["name", "phone", *ADDRESS_KEYS]))}"""

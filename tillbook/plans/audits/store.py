@@ -1,4 +1,4 @@
-"""Checks on the stored tables. Parquet enforces no rule, so they are worth running after imports."""
+"""Checks on the stored tables. Parquet enforces no rule, so run them after an import."""
 
 from pyspark.sql import DataFrame, SparkSession
 

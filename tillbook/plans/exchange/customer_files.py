@@ -1,4 +1,4 @@
-"""Customer CSV files from branches, which arrive whole in a table and each have their own header."""
+"""Customer CSV files from branches, which arrive whole in a table, each with its own header."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -13,6 +13,15 @@ from tillbook.sources.feeds import FeedFolder, as_feed_text
 from tillbook.sources.scratch import fresh_folder
 from tillbook.sources.store import Store
 
+# What follows from a sample's customers: the rows of a table whose column holds a value from a
+# column of a table that is sampled already.
+_BELONGINGS = (
+    (ORDERS, "customer_id", CUSTOMERS, "id"),
+    (ORDER_ITEMS, "order_id", ORDERS, "id"),
+    (PAYMENTS, "order_id", ORDERS, "id"),
+    (PRODUCTS, "id", ORDER_ITEMS, "product_id"),
+)
+
 
 def _for_export(store: Store, table: Table) -> DataFrame:
     rows = store.read(table)
@@ -64,19 +73,15 @@ def write_sample(
     and keeps its members as the store grows.
     """
     sample = Store.create(store.spark, sample_dir)
-
-    def belonging(table: Table, column: str, owners: DataFrame, owner_column: str) -> DataFrame:
-        ids = owners.select(F.col(owner_column).alias(column))
-        return store.read(table).join(ids, column, "left_semi")
-
-    chosen = Draws(seed, F.col("id")).fraction("sample") < fraction
-    sample.commit(append={CUSTOMERS: store.read(CUSTOMERS).where(chosen)})
-    sample.commit(append={ORDERS: belonging(ORDERS, "customer_id", sample.read(CUSTOMERS), "id")})
-    orders = sample.read(ORDERS)
-    sample.commit(append={t: belonging(t, "order_id", orders, "id") for t in (ORDER_ITEMS, PAYMENTS)})
-    sold = sample.read(ORDER_ITEMS).select("product_id").distinct()
-    sample.commit(append={PRODUCTS: belonging(PRODUCTS, "id", sold, "product_id")})
-    enforce(check_references({table: sample.read(table) for table in TABLES}))
+    chosen = store.read(CUSTOMERS).where(Draws(seed, F.col("id")).fraction("sample") < fraction)
+    written = {CUSTOMERS: sample.write(CUSTOMERS, chosen)}
+    for table, column, owner, owner_column in _BELONGINGS:
+        ids = sample.read(written[owner]).select(F.col(owner_column).alias(column))
+        unique_ids = ids if owner_column == "id" else ids.distinct()
+        belonging = store.read(table).join(unique_ids, column, "left_semi")
+        written[table] = sample.write(table, belonging)
+    enforce(check_references({table: sample.read(rows) for table, rows in written.items()}))
+    sample.commit(append=written)
     return sample
 
 

@@ -11,7 +11,8 @@ _MEMBERS = ", ".join(
 EXPORT_CUSTOMER_FEED = f"""
 SELECT id::VARCHAR AS id, nullif(name, '') AS name, nullif(email, '') AS email,
        nullif(phone, '') AS phone,
-       if(json_type(address) = 'OBJECT', '{{' || concat_ws(',', {_MEMBERS}) || '}}', NULL) AS address,
+       if(json_type(address) = 'OBJECT', '{{' || concat_ws(',', {_MEMBERS}) || '}}', NULL)
+       AS address,
        strftime({utc("created_at")}, {_ISO_SECONDS}) AS created_at
 FROM stored_customers"""
 

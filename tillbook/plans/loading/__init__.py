@@ -9,6 +9,7 @@ from tillbook.plans.loading.recovery import load_rerun, load_resume, replay_repa
 from tillbook.plans.loading.trials import (
     feed_id_maps,
     load_all_feeds,
+    load_changes,
     load_customers,
     load_order_items,
     load_orders,
@@ -21,6 +22,7 @@ from tillbook.plans.loading.trials import (
 __all__ = [
     "feed_id_maps",
     "load_all_feeds",
+    "load_changes",
     "load_customers",
     "load_order_items",
     "load_orders",

@@ -14,7 +14,7 @@ from tillbook.plans.reports.published import SUMMARY_KEY, merge_into_summary, re
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.scratch import materialize
-from tillbook.sources.store import Store
+from tillbook.sources.store import Step, Store
 
 REPEAT = "repeat"
 
@@ -123,13 +123,14 @@ def load_orders_if_absent(spark: SparkSession, shop_dir: str) -> DataFrame:
 def refresh_revenue_summary(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Merge a newly loaded delivery into the revenue summary and show each row before and after."""
     load = trial_load(spark, shop_dir, ORDER_ITEMS)
-    summary = revenue_summary(load.store)
-    merge_into_summary(load.store, Store(spark, shop_dir).read(ORDER_ITEMS), "opening")
+    summary, batch = revenue_summary(load.store), Step(f"summary/{load.run_id}")
+    stored_lines = Store(spark, shop_dir).read(ORDER_ITEMS)
+    merge_into_summary(load.store, stored_lines, Step("summary/opening"))
     before = summary.read().select(*SUMMARY_KEY, F.col("net").alias("before"))
-    merge_into_summary(load.store, load.inserted(ORDER_ITEMS), load.run_id)
+    merge_into_summary(load.store, load.inserted(ORDER_ITEMS), batch)
     change = (
         F.when(F.col("before").isNull(), INSERTED)
-        .when(F.col("last_batch") == load.run_id, "updated")
+        .when(F.col("last_writer") == batch.writer, "updated")
         .otherwise("kept")
     )
     compared = summary.read().join(before, SUMMARY_KEY, "left")

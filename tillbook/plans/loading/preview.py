@@ -32,18 +32,23 @@ def preview_load(
     numbered, and for other rows ``line_no`` stands in as ``id``.
     """
     store, feeds = Store(spark, shop_dir), FeedFolder(spark, shop_dir)
+    needed = with_ancestors(*tables)
+    parents = {key.parent for table in needed for key in table.foreign_keys}
     decided: dict[Table, Future[DataFrame]] = {}
-
-    def parent_ids(parent: Table) -> DataFrame:
-        return materialize(id_map(decided[parent].result()).select("raw_id", "stored_id"))
+    maps: dict[Table, Future[DataFrame]] = {}
 
     def preview(table: Table) -> DataFrame:
-        rows = decide_feed(table, feeds.read(table), store, parent_ids, load_time)
+        rows = decide_feed(table, feeds.read(table), store, lambda t: maps[t].result(), load_time)
         if table is PRODUCTS:
             return assign_ids(rows, store.highest_id(table))
         return rows.withColumn("id", F.col("line_no"))
 
+    def map_ids(table: Table) -> DataFrame:
+        return materialize(id_map(decided[table].result()).select("raw_id", "stored_id"))
+
     with background(spark) as start:
-        for table in with_ancestors(*tables):
+        for table in needed:
             decided[table] = start(preview, table)
+            if table in parents:
+                maps[table] = start(map_ids, table)
     return {table: rows.result() for table, rows in decided.items()}

@@ -277,7 +277,9 @@ totalled_orders AS (
     ) ON order_id = o.id
 )"""
 
-LOAD_CUSTOMERS = FIRST_LOAD + _feed_report(CUSTOMERS, "customer_id", "name, email, phone, created_at")
+LOAD_CUSTOMERS = FIRST_LOAD + _feed_report(
+    CUSTOMERS, "customer_id", "name, email, phone, created_at"
+)
 
 LOAD_PRODUCTS = FIRST_LOAD + _feed_report(
     PRODUCTS,
@@ -311,6 +313,14 @@ LOADED_TABLES = {
 
 LOAD_ALL_FEEDS = FIRST_LOAD + for_tables(_summary)
 
+LOAD_CHANGES = f"""{FIRST_LOAD}
+SELECT source_table AS table_name, id, outcome AS change, NULL AS changed_columns
+FROM ({for_tables(lambda table: f"SELECT id, outcome FROM first_{table.name}_rows")})
+WHERE outcome = 'inserted'
+UNION ALL
+SELECT 'orders', id, 'updated', 'total_amount'
+FROM stored_orders ANTI JOIN totalled_orders USING (id, total_amount)"""
+
 LOAD_RERUN = f"""{FIRST_LOAD}, {_load("second", "first", feed, "second")}
 SELECT 1 AS run_no, * EXCLUDE (feed_rows) FROM ({for_tables(lambda t: _counts("first", t))})
 UNION ALL

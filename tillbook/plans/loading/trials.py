@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.changes import changed_rows
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.verdicts import INSERTED, REJECTED, has_outcome
 from tillbook.plans.loading.preview import preview_load, with_ancestors
@@ -23,7 +24,7 @@ from tillbook.session import for_each
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.scratch import fresh_folder, materialize
 from tillbook.sources.sectioned_csv import write_sections
-from tillbook.sources.store import Store
+from tillbook.sources.store import Store, Written
 
 
 def land_feeds(spark: SparkSession, shop_dir: str, *tables: Table) -> str:
@@ -110,6 +111,19 @@ def rejected_records(spark: SparkSession, shop_dir: str) -> DataFrame:
     return read_rejects(spark, folder)
 
 
+def load_changes(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """The stored rows that a load inserts or updates, for systems that keep a copy of the store."""
+    before, after = Store(spark, shop_dir), trial_load(spark, shop_dir, *TABLES).store
+
+    def changes(table: Table) -> DataFrame:
+        # Folders never change, so those that both states share need not be read.
+        old, new = set(before.folders(table)), set(after.folders(table))
+        states = (after.read(Written(table.schema, sorted(own))) for own in (old - new, new - old))
+        return changed_rows(*states).select(F.lit(table.name).alias("table_name"), "*")
+
+    return union_all(map(changes, TABLES))
+
+
 def load_from_csv(spark: SparkSession, shop_dir: str) -> Load:
     """Land the five feeds as CSV files and load those into a fork of the store."""
     fork = Store(spark, shop_dir).fork()

@@ -17,7 +17,9 @@ DELETED = "deleted"
 REFUSED = "refused"
 
 
-def delete_rows(store: Store, table: Table, where: Column, request: Sequence[str] = ()) -> DataFrame:
+def delete_rows(
+    store: Store, table: Table, where: Column, request: Sequence[str] = ()
+) -> DataFrame:
     """Delete the rows that meet ``where``, with the children that cascade, in one commit.
 
     A request is refused as a whole if any of its rows has a child that does not cascade.

@@ -15,7 +15,7 @@ _TOTALLED = {ORDERS: "totalled/orders", ORDER_ITEMS: "totalled/order_items"}
 
 
 def with_recomputed_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders with their lines' summed net, rounded once, as total. Those without keep theirs."""
+    """The orders with their lines' summed net, rounded once, as total, if they have lines."""
     totals = order_nets(lines).select(F.col("order_id").alias("id"), cents("net").alias("total"))
     return (
         orders.join(totals, "id", "left")

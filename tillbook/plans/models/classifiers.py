@@ -4,7 +4,13 @@ from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (
+    FeatureHasher,
+    HashingTF,
+    IndexToString,
+    RegexTokenizer,
+    StringIndexer,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,13 +101,15 @@ def predict_product_category(
     if catalogue.isEmpty():
         return sent.drop("text").withColumn("predicted_category", F.lit(None).cast("string"))
 
-    categories = StringIndexer(inputCol="category", outputCol="label").fit(catalogue)
+    indexer = StringIndexer(inputCol="category", outputCol="label").fit(catalogue)
+    # A word counts once per product, so that a very long description does not drown its category.
+    # Model codes, which hold digits and never recur, are not words.
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=2**14),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories.labels),
+        RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=r"(?U)\b\p{L}++\b"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=2**14, binary=True),
+        NaiveBayes(modelType="complement", smoothing=0.1),
+        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
     ]
-    model = Pipeline(stages=stages).fit(categories.transform(catalogue))
+    model = Pipeline(stages=stages).fit(indexer.transform(catalogue))
     model = Outputs(spark, "product_category", output_dir).save_model(model)
     return model.transform(sent).select("line_no", "feed_category", "predicted_category")

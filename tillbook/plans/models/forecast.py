@@ -73,6 +73,7 @@ def forecast_category_revenue(
         .select(*shown, *predictions)
     )
     forecasts = outputs.save_table("forecasts", ahead)
-    errors = (F.sum(F.abs(F.col(n) - F.col("actual_revenue"))).alias(f"{n}_error") for n in predictions)
+    actual = F.col("actual_revenue")
+    errors = (F.sum(F.abs(F.col(name) - actual)).alias(f"{name}_error") for name in predictions)
     outputs.report_quality(**forecasts.agg(*errors).first().asDict())
     return forecasts.select(*shown, "forecast")

@@ -21,7 +21,7 @@ class Outputs:
         self.folder = folder or fresh_folder(spark, job)
 
     def save_model(self, model: PipelineModel) -> PipelineModel:
-        """Save the model and return the saved copy, so that scores show what later runs will get."""
+        """Save the model and return the saved copy, which scores as it will in later runs."""
         model.save(f"{self.folder}/model")
         return PipelineModel.load(f"{self.folder}/model")
 

@@ -1,4 +1,4 @@
-"""Product recommendations from each customer's taste in categories and each product's popularity."""
+"""Recommendations from each customer's taste in categories and each product's popularity."""
 
 from datetime import UTC, datetime
 
@@ -29,7 +29,8 @@ def _candidates(owned: DataFrame, count: int) -> DataFrame:
     products = shelved.groupBy("shelf", "category", "product_id").agg(
         F.count("*").alias("buyers"), (-F.count("*")).alias("best_first")
     )
-    shelves = look_back(products, ["shelf"], ["best_first", "product_id"], rank=total_before(F.lit(1)))
+    rank = total_before(F.lit(1))
+    shelves = look_back(products, ["shelf"], ["best_first", "product_id"], rank=rank)
     depths = shelved.groupBy("customer_id", "shelf").agg((F.count("*") + count - 1).alias("last"))
     block_end = F.least(F.col("first") + _RANKS_PER_ROW - 1, "last")
     ranks = (
@@ -37,9 +38,12 @@ def _candidates(owned: DataFrame, count: int) -> DataFrame:
         .hint("rebalance")
         .select("customer_id", "shelf", F.explode(F.sequence("first", block_end)).alias("rank"))
     )
-    offers = lookup(ranks, shelves, ["shelf", "rank"], "inner")
-    offers = offers.groupBy("customer_id", "product_id", "category").agg(F.max("buyers").alias("buyers"))
-    return offers.join(owned, ["customer_id", "product_id"], "left_anti")
+    return (
+        lookup(ranks, shelves, ["shelf", "rank"], "inner")
+        .select("customer_id", "product_id", "category", "buyers")
+        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .distinct()
+    )
 
 
 def _scored(candidates: DataFrame, owned: DataFrame) -> DataFrame:
@@ -49,7 +53,8 @@ def _scored(candidates: DataFrame, owned: DataFrame) -> DataFrame:
     all_sold = owned.agg(F.count("*")).scalar()
     affinity = F.zeroifnull("own") / F.col("sold") + _PRIOR_PRODUCTS / all_sold
     rows = lookup(lookup(candidates, tastes, ["customer_id", "category"]), categories, ["category"])
-    return rows.select("customer_id", "product_id", "buyers", (affinity * F.col("buyers")).alias("score"))
+    score = affinity * F.col("buyers")
+    return rows.select("customer_id", "product_id", "buyers", score.alias("score"))
 
 
 def recommend_products(

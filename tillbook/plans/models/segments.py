@@ -1,15 +1,12 @@
 """Customer segments by recency, frequency and spend."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.plans.analytics.customers import buying_habits
 from tillbook.plans.models.outputs import Outputs
 from tillbook.session import for_each
-from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
 _MEASURES = ("recency_days", "order_count", "total_spend")
@@ -18,30 +15,34 @@ _MEASURES = ("recency_days", "order_count", "total_spend")
 _SEEDS = (1, 2, 3)
 
 
+def _clustered(points: DataFrame, segments: int) -> DataFrame:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
+
+    models = for_each(points.sparkSession, _SEEDS, fit).values()
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
 def customer_segments(
     spark: SparkSession, shop_dir: str, segments: int = 5, output_dir: str | None = None
 ) -> DataFrame:
     """Cluster buying customers by k-means on the standardised logarithms of their habits.
 
-    Each segment's size and centre, in standardised units, go to ``output_dir``.
+    Each segment's size and centre, in standardised units, go to ``output_dir``. Customers who are
+    all alike form one segment.
     """
     habits = buying_habits(Store(spark, shop_dir))
-    if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
-    logarithms = F.array(*(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES))
-    points = habits.withColumn("logarithms", array_to_vector(logarithms))
-    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(points)
-    points = materialize(scaler.transform(points).drop("logarithms"))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points)
-
-    models = for_each(spark, _SEEDS, fit).values()
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    position = vector_to_array(F.col("features"))
-    centres = assigned.groupBy("segment").agg(
-        F.count("*").alias("size"),
-        *(F.avg(position[axis]).alias(f"{name}_centre") for axis, name in enumerate(_MEASURES)),
+    logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
+    moments = (F.array(F.avg(value), F.stddev_pop(value)) for value in logarithms)
+    scales = habits.agg(*moments).first()
+    standardised = (
+        F.zeroifnull(F.try_divide(value - mean, F.lit(deviation)))
+        for value, (mean, deviation) in zip(logarithms, scales)
     )
+    points = habits.withColumn("features", F.array(*standardised))
+    differ = any(deviation for _, deviation in scales)
+    assigned = _clustered(points, segments) if differ else points.withColumn("segment", F.lit(0))
+    centre = (F.avg(F.col("features")[n]).alias(f"{m}_centre") for n, m in enumerate(_MEASURES))
+    centres = assigned.groupBy("segment").agg(F.count("*").alias("size"), *centre)
     Outputs(spark, "customer_segments", output_dir).save_table("segments", centres)
-    return assigned.select(*habits.columns, "segment")
+    return assigned.drop("features")

@@ -38,7 +38,9 @@ def sales_facts(store: Store) -> DataFrame:
     )
 
 
-def publish_sales_facts(store: Store, path: str, months: Collection[date] | None = None) -> DataFrame:
+def publish_sales_facts(
+    store: Store, path: str, months: Collection[date] | None = None
+) -> DataFrame:
     """Write the facts to one folder per month under ``path`` and return the whole written table.
 
     With ``months``, given by their first days, only those are rewritten. Rebalancing gives a busy
@@ -57,28 +59,26 @@ def sales_fact_table(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 
 def revenue_summary(store: Store) -> KeyedTable:
-    """The store's summary: the exact ``net`` per month and category, and its ``last_batch``."""
+    """``line_count``, ``units``, exact ``net`` and ``last_writer`` per month and category."""
     return KeyedTable(store, "revenue_summary", SUMMARY_KEY)
 
 
-def merge_into_summary(store: Store, lines: DataFrame, batch: str) -> None:
-    """Add a batch of order lines to the summary, unless a batch of that name is in it already.
+def merge_into_summary(store: Store, lines: DataFrame, batch: Step) -> None:
+    """Add a batch of order lines to the summary, unless that batch is in it already.
 
-    Only the rows that the batch touches are written, in one commit with the batch's name.
+    Only the rows that the batch touches are written, in one commit with the record of the batch.
     """
-    summary = revenue_summary(store)
+    summary, sums = revenue_summary(store), ["line_count", "units", "net"]
     products = (
         live_lines(store, utc_month("order_date").alias("month"), lines=lines)
         .groupBy("month", "product_id")
-        .agg(F.sum("net").alias("net"))
+        .agg(F.count("*"), F.sum("quantity"), F.sum("net"))
+        .toDF("month", "product_id", *sums)
     )
     touched = with_product(products, store, "category").groupBy(*SUMMARY_KEY)
-    touched = touched.agg(F.sum("net").alias("net"), F.lit(batch).alias("last_batch"))
+    touched = touched.agg(*(F.sum(name).alias(name) for name in sums))
     if summary.name in store:
-        before = summary.read().select(*SUMMARY_KEY, F.col("net").alias("before"))
-        touched = (
-            touched.join(before, SUMMARY_KEY, "left")
-            .withColumn("net", F.col("net") + F.zeroifnull("before"))
-            .drop("before")
-        )
-    summary.upsert(touched, Step(f"{summary.name}/{batch}"))
+        before = summary.read().select(*SUMMARY_KEY, F.struct(*sums).alias("before"))
+        merged = {name: F.col(name) + F.zeroifnull(f"before.{name}") for name in sums}
+        touched = touched.join(before, SUMMARY_KEY, "left").withColumns(merged).drop("before")
+    summary.upsert(touched.withColumn("last_writer", F.lit(batch.writer)), batch)

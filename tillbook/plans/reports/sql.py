@@ -139,7 +139,8 @@ FROM totals"""
 DAILY_CATEGORY_TREND = f"""{SALES},
 days AS (
     SELECT category,
-           unnest(generate_series(min(sales_day), max(sales_day), INTERVAL 1 DAY))::DATE AS sales_day
+           unnest(generate_series(min(sales_day), max(sales_day), INTERVAL 1 DAY))::DATE
+           AS sales_day
     FROM sales GROUP BY 1
 ),
 totals AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.address import address_parts
-from tillbook.functions.dates import utc_day, utc_month, utc_week
+from tillbook.functions.dates import utc_month, utc_week
 from tillbook.functions.labels import is_live
 from tillbook.functions.money import MONEY, cents, line_gross
 from tillbook.functions.text import normalised, null_if_empty
@@ -23,7 +23,7 @@ from tillbook.sources.store import Store
 
 
 def weekly_sales(spark: SparkSession, shop_dir: str) -> DataFrame:
-    """Orders, buyers and revenue of every week from the first order to the last, with the change."""
+    """Orders, buyers, revenue and its change for every week from the first order to the last."""
     customer_weeks = (
         valued_orders(Store(spark, shop_dir))
         .groupBy(utc_week("order_date").alias("week_start"), "customer_id")
@@ -51,7 +51,8 @@ def daily_category_trend(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Each category's daily revenue with its trailing seven-day and month-to-date totals."""
     days = fill_calendar(daily_category_net(Store(spark, shop_dir)), ["category"], "sales_day")
     last_week = Window.partitionBy("category").orderBy("sales_day").rowsBetween(-6, 0)
-    month_so_far = Window.partitionBy("category", F.trunc("sales_day", "month")).orderBy("sales_day")
+    month = F.trunc("sales_day", "month")
+    month_so_far = Window.partitionBy("category", month).orderBy("sales_day")
     return days.select(
         "category",
         "sales_day",

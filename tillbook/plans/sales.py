@@ -20,7 +20,7 @@ def live_lines(
 ) -> DataFrame:
     """The lines of live orders with their ``net`` and the chosen columns of their order.
 
-    ``lines`` narrows this from all stored lines to one batch or stream of them.
+    ``lines`` narrows this from all stored lines to one batch of them.
     """
     lines = store.read(ORDER_ITEMS) if lines is None else lines
     orders = live_orders(store).select("order_id", *order_columns)

@@ -43,7 +43,8 @@ def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     with ThreadPoolExecutor() as pool:
 
         def start(action: Callable, *arguments: object) -> Future:
-            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+            target = inheritable_thread_target(spark)(action)
+            return pool.submit(copy_context().run, target, *arguments)
 
         yield start
 

@@ -72,7 +72,7 @@ def read_delivery(
     """A sender's file, or folder of files with one header, as text.
 
     The result has ``line_no``, ``OVERLONG`` and those of the ``known`` columns that the header
-    names. Positions come from a ``line_no`` column if there is one, and else from the records' order.
+    names. Positions come from a ``line_no`` column if there is one, or else from the order.
 
     Args:
         multiline: Whether fields may hold line breaks. One task reads each file then, so turn it
@@ -86,7 +86,8 @@ def read_delivery(
         for at, name in enumerate(header)
     ]
     options = {"enforceSchema": not regular, "columnNameOfCorruptRecord": _UNPARSED}
-    records = read_csv(spark, path, text_schema([*names, _UNPARSED]), multiLine=multiline, **options)
+    schema = text_schema([*names, _UNPARSED])
+    records = read_csv(spark, path, schema, multiLine=multiline, **options)
     if "line_no" not in names:
         records = _number_records(records)
     overlong = count_fields(F.col(_UNPARSED)) > len(header)

@@ -49,7 +49,8 @@ def from_feed_text(records: DataFrame, table: Table) -> DataFrame:
         is_time = field.kind is Kind.TIME
         return as_time(field.name) if is_time else F.col(field.name).cast(field.dtype)
 
-    return records.withColumns({f.name: typed(f) for f in table.fields if f.name in records.columns})
+    present = [field for field in table.fields if field.name in records.columns]
+    return records.withColumns({field.name: typed(field) for field in present})
 
 
 @dataclass(frozen=True)

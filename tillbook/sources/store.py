@@ -50,6 +50,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = 0
+        self._url = files.absolute(spark, root)
         self._progress: dict[str, int] = {}
         self._tables = {t.name: Written(t.schema, [f"stored_{t.name}.parquet"]) for t in TABLES}
         if versions := files.list_names(spark, f"{self.root}/_versions"):
@@ -67,15 +68,13 @@ class Store:
     ) -> Self:
         """A new store, by default in a fresh shared folder.
 
-        Its tables are empty, but for those that start from existing Parquet folders.
+        Its tables are empty, but for those that start from the URLs of existing Parquet folders.
         """
         store = cls(spark, root or fresh_folder(spark, "store"))
         if store.version or files.list_names(spark, store.root):
             raise FileExistsError(f"{store.root} is not empty.")
-        tables = {table.name: Written(table.schema, []) for table in TABLES}
-        for table, folders in (starting_from or {}).items():
-            tables[table.name].folders.extend(files.absolute(spark, folder) for folder in folders)
-        store._publish(tables, {})
+        folders = starting_from or {}
+        store._publish({t.name: Written(t.schema, folders.get(t, [])) for t in TABLES}, {})
         return store
 
     def fork(self, *tables: Table, root: str | None = None) -> Self:
@@ -91,9 +90,9 @@ class Store:
         return table if isinstance(table, Written) else self._tables[_name(table)]
 
     def folders(self, table: Table | str | Written) -> list[str]:
-        """The Parquet folders that make up the table now."""
+        """The URLs of the Parquet folders that make up the table now."""
         listed = self.written(table).folders
-        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in listed]
+        return [folder if ":/" in folder else f"{self._url}/{folder}" for folder in listed]
 
     def read(self, table: Table | str | Written) -> DataFrame:
         """The table's current rows, with its declared schema."""

@@ -70,7 +70,7 @@ def match_orders_with_payments(
         .toDF("payment_id", "paid_order_id", "payment_date", "amount", "paid")
         .withWatermark("paid", disorder)
     )
-    # The clocks only tell Spark what it may forget. Their extra hours cover a change of summer time.
+    # The clocks only tell Spark what it may forget. The extra hours cover daylight saving changes.
     reach = F.expr(f"INTERVAL {within_hours + 3:d} HOURS")
     gap = F.abs(micros_between("order_date", "payment_date"))
     belongs = [

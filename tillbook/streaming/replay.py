@@ -11,7 +11,11 @@ from tillbook.sources.scratch import fresh_folder
 
 DELIVERIES = 3
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Sizes of the input as Parquet. Its state on the heap is many times larger.
 _BYTES_PER_STATE_PARTITION = 32 * 2**20
+_MOST_BYTES_WITH_HEAP_STATE = 64 * 2**20
 
 type Job = Callable[..., DataStreamWriter]
 
@@ -49,9 +53,10 @@ class Inbox:
 
 
 def _session_for(inboxes: Sequence[Inbox]) -> SparkSession:
-    """A copy of the caller's session with no more partitions than the cores or the data call for.
+    """A copy of the caller's session, with streaming state laid out for the size of the input.
 
-    Spark does not merge small state partitions, and each writes its own files in every batch.
+    Spark does not merge small state partitions, and each writes its own files in every batch, so
+    there are no more of them than the cores or the data call for. Large state goes to disk.
     """
     spark = inboxes[0].spark
     session = spark.newSession()
@@ -62,11 +67,13 @@ def _session_for(inboxes: Sequence[Inbox]) -> SparkSession:
     useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
     partitions = "spark.sql.shuffle.partitions"
     session.conf.set(partitions, min(useful, int(spark.conf.get(partitions))))
+    if size > _MOST_BYTES_WITH_HEAP_STATE:
+        session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     return session
 
 
 def replay(job: Job, *inboxes: Inbox) -> None:
-    """Run all deliveries through the job, which stops after each and restarts from its checkpoint."""
+    """Run all deliveries through the job, which restarts from its checkpoint for each."""
     session, deliveries = _session_for(inboxes), max(inbox.deliveries for inbox in inboxes)
     for number in range(deliveries):
         for inbox in inboxes:

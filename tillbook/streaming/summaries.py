@@ -4,22 +4,24 @@ Late rows always count, so these jobs set no watermark by default. Those keyed b
 small entry per order; run them with the RocksDB state store when there are many orders.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.functions.dates import utc_month
 from tillbook.functions.money import cents
 from tillbook.functions.parsing import as_integer
 from tillbook.functions.text import normalised
 from tillbook.plans.reports.core import count_by_status
-from tillbook.plans.sales import live_lines, order_nets, with_product
+from tillbook.plans.reports.published import merge_into_summary, revenue_summary
+from tillbook.plans.sales import order_nets
 from tillbook.schema import ORDER_ITEMS, ORDER_STATUSES, ORDERS, PAYMENTS, PRODUCTS
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.store import Step, Store
 from tillbook.streaming.replay import Inbox, replay
-from tillbook.streaming.sinks import upsert_changes
+from tillbook.streaming.sinks import commit_batches, upsert_changes
 
 
 def order_totals(store: Store) -> KeyedTable:
@@ -47,25 +49,13 @@ def stream_order_totals(spark: SparkSession, shop_dir: str) -> DataFrame:
     return order_totals(Store(spark, root)).read()
 
 
-def category_revenue(store: Store) -> KeyedTable:
-    """``line_count``, ``units`` and ``revenue`` per month and category."""
-    return KeyedTable(store, "category_revenue", ["month", "category"])
-
-
 def keep_category_revenue(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep :func:`category_revenue` current, against the store's orders and products."""
-    sales = live_lines(store, utc_month("order_date").alias("month"), lines=lines)
-    table = category_revenue(store)
-    summary = (
-        with_product(sales, store, "category")
-        .groupBy(*table.key)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("quantity").alias("units"),
-            cents(F.sum("net")).alias("revenue"),
-        )
-    )
-    return upsert_changes(summary, table)
+    """Keep the store's revenue summary current, against its orders and products.
+
+    Each batch is merged as a batch job, in which Spark can split a hot order between tasks and a
+    best seller is summed before it meets the catalogue. A streaming join could do neither.
+    """
+    return commit_batches(lines, store, "revenue_summary", partial(merge_into_summary, store))
 
 
 def stream_category_revenue(spark: SparkSession, shop_dir: str) -> DataFrame:
@@ -74,7 +64,8 @@ def stream_category_revenue(spark: SparkSession, shop_dir: str) -> DataFrame:
     root = shop.fork(ORDERS, PRODUCTS).root
     inbox = Inbox(shop.read(ORDER_ITEMS), F.col("id"))
     replay(lambda lines: keep_category_revenue(lines, Store(spark, root)), inbox)
-    return category_revenue(Store(spark, root)).read()
+    summary = revenue_summary(Store(spark, root)).read()
+    return summary.select("month", "category", "line_count", "units", cents("net").alias("revenue"))
 
 
 def order_statuses(store: Store) -> KeyedTable:
