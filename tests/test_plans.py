@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shops import at
 from tillbook.operators.joins import lookup
-from tillbook.operators.ordered import running_count
+from tillbook.operators.ordered import look_back, running_count, total_before
 from tillbook.plans import analytics, audits, reports
+from tillbook.plans.exchange.generator import FeedRecipe, generate_tables
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -55,16 +57,34 @@ def test_jobs_force_no_broadcast_and_need_no_python_or_cross_join(spark, shop, p
     assert not re.search("Broadcast|Cartesian|EvalPython", plan_of(job(spark, shop)))
 
 
-def test_a_lookup_spreads_a_key_that_holds_a_third_of_the_rows(spark, configure):
+def test_feeds_are_generated_without_a_shuffle(spark, plan_of):
+    recipe = FeedRecipe(range(10**8), range(10**6), range(10**10), end=at("2027-01-01"))
+    for rows in generate_tables(spark, recipe).values():
+        assert "Exchange" not in plan_of(rows)
+
+
+@pytest.fixture
+def hot_rows(spark, configure):
+    """90,000 rows, of which one key holds a third."""
     configure("spark.sql.shuffle.partitions", "32")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    return spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
+
+
+def largest_task(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
+def test_ordered_measures_spread_a_hot_key(hot_rows):
+    assert largest_task(look_back(hot_rows, ["key"], ["value"], n=total_before(F.lit(1)))) < 4_500
+
+
+def test_a_lookup_spreads_a_hot_key(hot_rows, configure):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id").alias("load"))
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
-    tasks = joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
-    assert max(tasks.field("counts").to_pylist()) < 9_000
+    assert largest_task(lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"])) < 9_000
 
 
 def test_numbering_shuffles_rows_once_and_only_subtotals_to_one_task(spark, plan_of):

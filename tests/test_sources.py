@@ -138,6 +138,12 @@ def test_records_are_numbered_through_files_and_splits(spark, configure, tmp_pat
     assert rows_of(records, "line_no", "id") == [(n, str(n)) for n in range(1, 5100)]
 
 
+def test_a_record_without_its_stated_position_fails_the_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("line_no,id\n1,x\n,y\n")
+    with pytest.raises(PySparkException, match="no readable line_no"):
+        read_delivery(spark, str(tmp_path), ["id"]).collect()
+
+
 def test_files_of_one_feed_must_share_a_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,name\n1,x\n")
     (tmp_path / "b.csv").write_text("name,id\ny,2\n")

@@ -14,14 +14,9 @@ def line_gross() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
-def discounted(amount: Column, percentage: Column) -> Column:
-    """The unrounded amount that is left after taking ``percentage`` percent off."""
-    return amount * (100 - percentage) * F.lit(Decimal("0.01"))
-
-
 def line_net() -> Column:
     """An order line's unrounded amount after its own discount."""
-    return discounted(line_gross(), F.col("discount_percentage"))
+    return line_gross() * ((100 - F.col("discount_percentage")) * Decimal("0.01"))
 
 
 def cents(amount: Column | str) -> Column:

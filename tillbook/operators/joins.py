@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.session import shuffle_partitions
+
 
 def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Add to each row the columns of its entry. Entries are unique by ``key``; null equals null.
@@ -20,12 +22,12 @@ def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str], how: str = "
     return rows.join(entries.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """The rows over all shuffle partitions, for a step that makes much more of them than it reads.
 
     Spark sizes tasks by their input, and would leave such a step to a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

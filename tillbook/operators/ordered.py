@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
+from tillbook.session import shuffle_partitions
 from tillbook.sources.scratch import materialize
 
 # Bits of a position that tell apart the rows of a block, and the blocks of a run of blocks.
@@ -148,7 +149,9 @@ def look_back(
         m.combine(F.col(f"_carried_{name}"), m.over_earlier(m.value, inside)).alias(name)
         for name, m in measures.items()
     )
-    return lookup(sliced, F.broadcast(carries), piece).select(*rows.columns, *results)
+    # Hashing the slices would put several of them in one task.
+    apart = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return lookup(apart, F.broadcast(carries), piece).select(*rows.columns, *results)
 
 
 def top_per_group(

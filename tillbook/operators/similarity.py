@@ -13,7 +13,7 @@ def _variants(texts: DataFrame, text: str, deletions: int) -> DataFrame:
     # Cuts move leftward, so each set of positions comes up once. A cut at 0 deletes nothing.
     next_cuts = F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0))))
     shortened = F.concat(F.left(variant, cut - 1), F.substr(variant, cut + 1))
-    rows = spread(texts, text).withColumns({"_variant": F.col(text), "_cut": F.length(text) + 1})
+    rows = spread(texts).withColumns({"_variant": F.col(text), "_cut": F.length(text) + 1})
     for _ in range(deletions):
         rows = rows.withColumn("_cut", next_cuts).withColumn("_variant", shortened)
     return rows.select(F.xxhash64(text).alias(f"_{text}"), F.xxhash64(variant).alias("_variant"))

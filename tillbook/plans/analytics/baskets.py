@@ -11,14 +11,17 @@ from tillbook.operators.baskets import (
     shared_baskets,
     with_item_counts,
 )
-from tillbook.plans.sales import live_lines
+from tillbook.plans.sales import live_orders
+from tillbook.schema import ORDER_ITEMS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
 
 def _baskets(spark: SparkSession, shop_dir: str) -> DataFrame:
-    lines = live_lines(Store(spark, shop_dir))
-    return materialize(lines.select("order_id", "product_id").toDF("basket", "item").distinct())
+    store = Store(spark, shop_dir)
+    held = store.read(ORDER_ITEMS).select("order_id", "product_id").distinct()
+    live = held.join(live_orders(store), "order_id", "left_semi")
+    return materialize(live.toDF("basket", "item"))
 
 
 def product_pairs(spark: SparkSession, shop_dir: str, min_orders: int = 5) -> DataFrame:

@@ -1,7 +1,7 @@
 """Five related feeds of any size, to exercise a load.
 
-Every value is a function of the seed and a row's id. An order works out its own lines and their
-products' prices, so the feeds agree with each other without a join or a shuffle.
+Every value is a function of the seed and a row's id. A line works out its product's price, and an
+order's lines arise in one task, so the feeds agree with each other without a join or a shuffle.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from tillbook.functions.address import address_json
 from tillbook.functions.dates import SECONDS_PER_DAY, instant
 from tillbook.functions.draws import Draws
 from tillbook.functions.labels import availability, is_live
-from tillbook.functions.money import cents_or_zero, discounted
+from tillbook.functions.money import cents, line_net
 from tillbook.operators.joins import union_all
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME
 from tillbook.schema import (
@@ -38,6 +38,8 @@ from tillbook.sources.store import Store
 MAX_LINES = 4
 UNPAID_SHARE_OF_CANCELLED = 0.7
 
+_IDS_PER_TASK = 1_000_000
+
 # The product categories, each with made-up brands. An empty brand is an unbranded product.
 _BRANDS = {
     "beauty": ["Dewlark", "Mirelle", "Softmoor", "Velmora", ""],
@@ -137,44 +139,40 @@ def _products(ids: DataFrame, recipe: FeedRecipe) -> DataFrame:
     )
 
 
-def _lines(recipe: FeedRecipe) -> list[Column]:
-    """A struct for each line that an order may have, null for those that it does not have."""
-    order_id, catalogue = F.col("id"), max(len(recipe.products), 1)
+def _lines(order_ids: DataFrame, recipe: FeedRecipe) -> DataFrame:
+    order_id, index, catalogue = F.col("order_id"), F.col("index"), max(len(recipe.products), 1)
     draws = Draws(recipe.seed, order_id)
     line_count = draws.integer("lines", 1, min(MAX_LINES, catalogue))
     # Strides too short to lap the catalogue keep an order's products distinct.
     first = draws.integer("first product", 0, catalogue - 1)
     stride = draws.integer("stride", 1, max((catalogue - 1) // (MAX_LINES - 1), 1))
-
-    def line(index: int) -> Column:
-        product_id = F.pmod(first + index * stride, catalogue) + recipe.products.start
-        price, discount = _offer(recipe, product_id)
-        fields = F.struct(
-            ((order_id - recipe.orders.start) * MAX_LINES + index + 1).alias("id"),
-            order_id.alias("order_id"),
-            product_id.alias("product_id"),
-            draws.integer(f"quantity {index}", 1, 5).alias("quantity"),
-            price.alias("unit_price"),
-            discount.alias("discount_percentage"),
+    price, discount = _offer(recipe, F.col("product_id"))
+    return (
+        order_ids.toDF("order_id")
+        .withColumn("index", F.explode(F.lit(list(range(MAX_LINES)))))
+        .where(index < line_count)
+        .withColumn("product_id", F.pmod(first + index * stride, catalogue) + recipe.products.start)
+        .withColumns(
+            {
+                "id": (order_id - recipe.orders.start) * MAX_LINES + index + 1,
+                "quantity": Draws(recipe.seed, order_id, index).integer("quantity", 1, 5),
+                "unit_price": price,
+                "discount_percentage": discount,
+            }
         )
-        return F.when(line_count > index, fields)
-
-    return [line(index) for index in range(MAX_LINES)]
+    )
 
 
-def _orders(ids: DataFrame, recipe: FeedRecipe) -> DataFrame:
-    """The orders with their ``lines``. A sender's total adds up lines that are rounded already."""
+def _orders(lines: DataFrame, recipe: FeedRecipe) -> DataFrame:
+    """A sender's total adds up lines that are rounded already."""
     draws = Draws(recipe.seed, F.col("id"))
-    lines = _lines(recipe)
-    nets = (discounted(line.quantity * line.unit_price, line.discount_percentage) for line in lines)
     customer = draws.integer("customer", 0, max(len(recipe.customers) - 1, 0))
-    return ids.withColumns(
+    totals = lines.groupBy("order_id").agg(F.sum(cents(line_net()))).toDF("id", "total_amount")
+    return totals.withColumns(
         {
             "customer_id": customer + recipe.customers.start,
             "order_date": _days_ago(recipe, draws, "ordered", 0, 365),
             "status": draws.choice("status", ORDER_STATUSES),
-            "total_amount": sum(map(cents_or_zero, nets)),
-            "lines": F.array_compact(F.array(*lines)),
         }
     )
 
@@ -194,14 +192,16 @@ def generate_tables(spark: SparkSession, recipe: FeedRecipe) -> dict[Table, Data
     """The five tables with typed values. Ids of lines and payments are unique but have gaps."""
 
     def ids(numbers: range) -> DataFrame:
-        return spark.range(numbers.start, numbers.stop)
+        tasks = max(spark.sparkContext.defaultParallelism, len(numbers) // _IDS_PER_TASK)
+        return spark.range(numbers.start, numbers.stop, numPartitions=tasks)
 
-    orders = _orders(ids(recipe.orders), recipe)
+    lines = _lines(ids(recipe.orders), recipe)
+    orders = _orders(lines, recipe)
     return {
         CUSTOMERS: _customers(ids(recipe.customers), recipe),
         PRODUCTS: _products(ids(recipe.products), recipe),
-        ORDERS: orders.drop("lines"),
-        ORDER_ITEMS: orders.select(F.inline("lines")),
+        ORDERS: orders,
+        ORDER_ITEMS: lines,
         PAYMENTS: _payments(orders, recipe),
     }
 

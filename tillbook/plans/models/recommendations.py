@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import instant
-from tillbook.operators.joins import lookup, union_all
+from tillbook.operators.joins import lookup, spread, union_all
 from tillbook.operators.ordered import look_back, top_per_group, total_before
 from tillbook.plans.models.outputs import Outputs
 from tillbook.plans.sales import live_lines, with_product
@@ -32,12 +32,9 @@ def _candidates(owned: DataFrame, count: int) -> DataFrame:
     rank = total_before(F.lit(1))
     shelves = look_back(products, ["shelf"], ["best_first", "product_id"], rank=rank)
     depths = shelved.groupBy("customer_id", "shelf").agg((F.count("*") + count - 1).alias("last"))
-    block_end = F.least(F.col("first") + _RANKS_PER_ROW - 1, "last")
-    ranks = (
-        depths.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_ROW))))
-        .hint("rebalance")
-        .select("customer_id", "shelf", F.explode(F.sequence("first", block_end)).alias("rank"))
-    )
+    blocks = F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_ROW)))
+    in_block = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "last")))
+    ranks = spread(depths.withColumn("first", blocks)).withColumn("rank", in_block)
     return (
         lookup(ranks, shelves, ["shelf", "rank"], "inner")
         .select("customer_id", "product_id", "category", "buyers")

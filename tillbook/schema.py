@@ -6,6 +6,7 @@ These declarations drive feed parsing, audits, deletes and the DDL for relationa
 from dataclasses import dataclass
 from enum import Enum, auto
 
+# The values that an order's status and a payment's method may have.
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
 PAYMENT_METHODS = ("cash", "card", "bank_transfer", "online")
 

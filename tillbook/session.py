@@ -34,6 +34,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives a function that starts a call in a thread. All calls have ended when the block ends.

@@ -92,4 +92,6 @@ def read_delivery(
         records = _number_records(records)
     overlong = count_fields(F.col(_UNPARSED)) > len(header)
     present = [name for name in known if name in names]
-    return records.select(F.col("line_no").cast("bigint"), overlong.alias(OVERLONG), *present)
+    unplaced = F.raise_error(f"A record of {path} has no readable line_no.")
+    line_no = F.coalesce(F.col("line_no").try_cast("bigint"), unplaced)
+    return records.select(line_no.alias("line_no"), overlong.alias(OVERLONG), *present)

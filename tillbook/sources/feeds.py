@@ -18,7 +18,8 @@ from tillbook.session import for_each
 from tillbook.sources import files
 from tillbook.sources.csv_files import OVERLONG, read_csv, read_delivery, text_schema, write_csv
 
-_LEAST_BYTES_PER_TASK = 128 * 1024
+_LEAST_BYTES_PER_TASK = 128 * 2**10
+_BYTES_PER_SPLIT = 128 * 2**20
 
 
 def feed_schema(table: Table) -> str:
@@ -68,14 +69,15 @@ class FeedFolder:
     def read(self, table: Table) -> DataFrame:
         """The table's feed, ready for the rules.
 
-        Checking a record costs far more than reading it, so a feed that comes in too few files to
+        Checking a record costs far more than reading it, so a feed that comes in too few pieces to
         occupy half of the cores is spread over them first.
         """
-        records = self.read_verbatim(table)
-        tasks, file_count = self.spark.sparkContext.defaultParallelism, len(records.inputFiles())
-        if 2 * file_count <= tasks:
+        records, cores = self.read_verbatim(table), self.spark.sparkContext.defaultParallelism
+        if 2 * (pieces := len(records.inputFiles())) <= cores:
             size = files.footprint(self.spark, self._find(table))
-            if (tasks := min(tasks, size // _LEAST_BYTES_PER_TASK)) > file_count:
+            if not (self.multiline and self.is_csv(table)):
+                pieces = max(pieces, size // _BYTES_PER_SPLIT)
+            if 0 < 2 * pieces <= (tasks := min(cores, size // _LEAST_BYTES_PER_TASK)):
                 records = records.repartition(tasks, "line_no")
         return clean_feed(records, table)
 

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.session import for_each
+from tillbook.session import background
 from tillbook.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -47,7 +47,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Like :func:`materialize`, for independent frames that are computed side by side."""
-    return list(for_each(frames[0].sparkSession, frames, materialize).values())
+    with background(frames[0].sparkSession) as start:
+        tables = [start(materialize, rows) for rows in frames]
+    return [table.result() for table in tables]
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.session import shuffle_partitions
 from tillbook.sources import files
 from tillbook.sources.scratch import fresh_folder
 
@@ -65,8 +66,7 @@ def _session_for(inboxes: Sequence[Inbox]) -> SparkSession:
             session.conf.set(key, value)
     size = sum(inbox.size for inbox in inboxes)
     useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
-    partitions = "spark.sql.shuffle.partitions"
-    session.conf.set(partitions, min(useful, int(spark.conf.get(partitions))))
+    session.conf.set("spark.sql.shuffle.partitions", min(useful, shuffle_partitions(spark)))
     if size > _MOST_BYTES_WITH_HEAP_STATE:
         session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     return session
