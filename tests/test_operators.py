@@ -187,26 +187,36 @@ def contents(rng):
     return [*small, *[{1, 2, 3, 4}] * 4, {999}, *huge]
 
 
-@pytest.fixture
-def basket_rows(frame, contents):
+def as_rows(frame, contents):
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
     return frame("basket bigint, item bigint", rows)
 
 
-@pytest.mark.parametrize("min_count", [1, 2, 3, 70])
-def test_frequent_pairs_count_large_baskets_in_full(basket_rows, contents, min_count):
+@pytest.mark.parametrize("min_count", [1, 2, 5, 20])
+def test_frequent_pairs_count_large_baskets_in_full(frame, rng, contents, min_count):
+    contents += [set(rng.sample(range(330), 200)) for _ in range(5)]
     counts = brute_force.pair_counts(contents)
     expected = sorted((a, b, n) for (a, b), n in counts.items() if a < b and n >= min_count)
-    assert rows_of(baskets.frequent_pairs(basket_rows, min_count)) == expected
+    assert rows_of(baskets.frequent_pairs(as_rows(frame, contents), min_count)) == expected
+
+
+def test_a_basket_of_a_hundred_thousand_items_is_never_expanded(spark):
+    everything = spark.range(100_000).select(F.lit(-1).alias("basket"), F.col("id").alias("item"))
+    twins = everything.withColumn("basket", F.floor(F.col("item") / 2))
+    rows = everything.union(twins)
+    assert baskets.frequent_sets(rows, 2).count() == 50_000
+    neighbours = baskets.neighbour_counts(baskets.shared_baskets(rows))
+    assert rows_of(neighbours.groupBy("neighbour_count").count()) == [(99_999, 100_000)]
 
 
-def test_frequent_sets(basket_rows, contents):
-    found = baskets.frequent_sets(basket_rows, 4).collect()
+def test_frequent_sets(frame, contents):
+    found = baskets.frequent_sets(as_rows(frame, contents), 4).collect()
     assert sorted((tuple(items), n) for items, n in found) == brute_force.frequent_sets(contents, 4)
 
 
-def test_neighbours_and_page_rank(basket_rows, contents):
-    weights, shared = brute_force.pair_counts(contents), baskets.shared_baskets(basket_rows)
+def test_neighbours_and_page_rank(frame, contents):
+    weights = brute_force.pair_counts(contents)
+    shared = baskets.shared_baskets(as_rows(frame, contents))
     assert dict(rows_of(baskets.neighbour_counts(shared))) == Counter(a for a, _ in weights)
     scores = dict(rows_of(baskets.page_rank(shared, 7)))
     assert scores == pytest.approx(brute_force.page_rank(weights, 7), rel=1e-9)

@@ -1,58 +1,74 @@
 """Exact co-occurrence measures over rows of ``basket`` and ``item``, each pair once.
 
-The pairs of a basket grow with the square of its size, so none of these operators expands the
-largest baskets into pairs, and none gathers a basket into one row. Large baskets count in full.
+The pairs of a basket grow with the square of its size, so these operators work around expanding an
+item's largest baskets, and none gathers a basket into one row. Large baskets still count in full.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.ordered import top_per_group
 from tillbook.sources.scratch import materialize
 
-_MASK_BITS = 63
+# Numbers of items.
 _SMALL_BASKET = 16
+_LARGE_BASKET = 128
 _TILE_ITEMS = 256
 
 # Iterations in one plan share the shuffles of their fixed input, but a long plan is slow to adapt.
 _ITERATIONS_PER_PLAN = 5
 
 
-def _sizes(baskets: DataFrame) -> DataFrame:
-    """The ``size`` of each basket that holds more than one item."""
-    return baskets.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+def shared_baskets(baskets: DataFrame) -> DataFrame:
+    """The rows of baskets that hold several items, with the basket's ``size``."""
+    sizes = baskets.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    return materialize(lookup(baskets, sizes, ["basket"], "inner"))
+
+
+def _basket_mates(seekers: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join each seeker ``a`` with the rows ``b`` of its basket.
+
+    A basket with very many of either is cut into a grid of tiles, each of which goes to a task.
+    """
+    huge = seekers.where(F.col("size") > _TILE_ITEMS).groupBy("basket")
+    demand = materialize(huge.agg(F.count("*").alias("seekers")))
 
+    def tiled(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        def tiles(axis: str) -> Column:
+            return F.ceil(F.coalesce(axis, F.lit(1)) / _TILE_ITEMS)
 
-def _basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join rows of one basket as ``a`` and ``b``, sharing a large basket's work between tasks."""
-    tiles = F.ceil(F.col("size") / _TILE_ITEMS)
-    a = left.withColumn("tile", F.pmod(F.xxhash64("item"), tiles))
-    b = right.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return a.alias("a").join(b.alias("b").hint("merge"), ["basket", "tile"])
+        return (
+            lookup(side, demand, ["basket"])
+            .withColumn(f"{own_axis}_tile", F.pmod(F.xxhash64("item"), tiles(own_axis)) + 1)
+            .withColumn(f"{other_axis}_tile", F.explode(F.sequence(F.lit(1), tiles(other_axis))))
+        )
+
+    a, b = tiled(seekers, "seekers", "size").alias("a"), tiled(rows, "size", "seekers").alias("b")
+    return a.join(b.hint("merge"), ["basket", "seekers_tile", "size_tile"])
 
 
 def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_count`` baskets.
 
     Rare items are dropped first. Such a pair must also occur outside any ``min_count - 1`` baskets,
-    so that many of the largest propose no pairs. Each item carries one bit for each of those, and
-    the bits that two items share complete their count.
+    so each item is ``spared`` from seeking partners in that many of its largest. Two items miss
+    each other only where both are spared, and comparing their short lists completes the count.
     """
     common = baskets.groupBy("item").count().where(F.col("count") >= min_count)
-    rows = materialize(lookup(baskets, common, ["item"], "left_semi"))
-    sizes = _sizes(rows)
-    largest = top_per_group(sizes, [], [F.desc("size"), "basket"], min(min_count - 1, _MASK_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place") - 1)
-    masks = rows.join(largest, "basket").groupBy("item").agg(F.bit_or(bit).alias("mask"))
-    others = lookup(rows, sizes.join(largest, "basket", "left_anti"), ["basket"], "inner")
-    others = materialize(lookup(others, masks, ["item"]))
-    in_largest = F.zeroifnull(F.max(F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask")))))
+    shared = shared_baskets(lookup(baskets, common, ["item"], "left_semi"))
+    large = shared.where(F.col("size") > _LARGE_BASKET)
+    largest = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_count - 1)
+    spared = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("spared")))
+    seeks = ~F.array_contains("spared", F.col("basket")).eqNullSafe(True)
+    rows = lookup(shared, spared, ["item"]).withColumn("seeks", seeks)
+    a, b = F.col("a.item"), F.col("b.item")
+    missed = F.zeroifnull(F.max(F.array_size(F.array_intersect("a.spared", "b.spared"))))
     return (
-        _basket_mates(others, others)
-        .where(F.col("a.item") < F.col("b.item"))
-        .groupBy(F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b"))
-        .agg((F.count("*") + in_largest).alias("together"))
+        _basket_mates(rows.where("seeks"), rows)
+        .where((a < b) | ~F.col("b.seeks"))
+        .groupBy(F.least(a, b).alias("item_a"), F.greatest(a, b).alias("item_b"))
+        .agg((F.count("*") + missed).alias("together"))
         .where(F.col("together") >= min_count)
     )
 
@@ -109,11 +125,6 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
-def shared_baskets(baskets: DataFrame) -> DataFrame:
-    """The rows of baskets that hold several items, with the basket's ``size``."""
-    return materialize(lookup(baskets, _sizes(baskets), ["basket"], "inner"))
-
-
 def neighbour_counts(shared: DataFrame) -> DataFrame:
     """For each item of :func:`shared_baskets`, the number of other items it shares a basket with.
 

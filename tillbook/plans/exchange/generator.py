@@ -197,13 +197,14 @@ def generate_tables(spark: SparkSession, recipe: FeedRecipe) -> dict[Table, Data
 
     lines = _lines(ids(recipe.orders), recipe)
     orders = _orders(lines, recipe)
-    return {
+    tables = {
         CUSTOMERS: _customers(ids(recipe.customers), recipe),
         PRODUCTS: _products(ids(recipe.products), recipe),
         ORDERS: orders,
         ORDER_ITEMS: lines,
         PAYMENTS: _payments(orders, recipe),
     }
+    return {table: rows.select(*table.columns) for table, rows in tables.items()}
 
 
 def write_generated_feeds(spark: SparkSession, recipe: FeedRecipe, feed_dir: str) -> FeedFolder:

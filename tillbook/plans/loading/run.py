@@ -230,9 +230,10 @@ class Load:
         if self.is_finished(stage):
             return
         if table := stage.table:
-            feed, highest_id = feeds(table), self.store.highest_id(table)
-            numbered = assign_ids(self.decide(table, feed, parent_ids), highest_id)
-            append, replace = self.write(table, numbered), {}
+            with background(self.store.spark) as start:
+                highest_id = start(self.store.highest_id, table)
+                decided = self.decide(table, feeds(table), parent_ids)
+            append, replace = self.write(table, assign_ids(decided, highest_id.result())), {}
         else:
             wait_for(Stage.ORDER_ITEMS)
             append, replace = {}, self._order_totals()
