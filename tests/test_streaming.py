@@ -15,7 +15,7 @@ from tillbook.schema import CUSTOMERS, PAYMENTS
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.store import Store
 from tillbook.streaming import sql
-from tillbook.streaming.loads import load_customer_stream, rejects_folder
+from tillbook.streaming.loads import load_customer_stream, log_table, rejects_folder
 from tillbook.streaming.replay import ROCKSDB_STATE, Inbox, replay
 from tillbook.streaming.summaries import hourly_takings, keep_hourly_takings
 
@@ -70,6 +70,18 @@ def test_a_customer_stream_neither_loses_nor_doubles_rows_when_it_stops(spark, m
     ]
 
 
+def test_a_long_stream_merges_its_files_and_still_knows_every_row(spark, make_shop, monkeypatch):
+    monkeypatch.setattr("tillbook.streaming.sinks.BATCHES_PER_COMPACTION", 2)
+    shop = make_shop(customers_raw=[{}, {}, {}, {"id": 1, "email": "person1@shop.example"}])
+    root = Store.create(spark).root
+    inbox = Inbox(FeedFolder(spark, shop).read_verbatim(CUSTOMERS), F.col("line_no"), 4)
+    replay(lambda feed: load_customer_stream(feed, Store(spark, root)), inbox)
+    store, log = Store(spark, root), log_table(CUSTOMERS)
+    assert len(store.folders(CUSTOMERS)) == len(store.folders(log)) == 1
+    outcomes = [(1, None), (2, None), (3, None), (None, "duplicate_row")]
+    assert rows_of(store.read(log), "id", "reason") == outcomes
+
+
 def test_a_summary_keeps_its_state_when_it_stops(spark, configure, awkward_shop):
     configure("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     root = Store.create(spark).root

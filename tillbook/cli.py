@@ -20,7 +20,6 @@ from tillbook.session import build_session
 from tillbook.sources.database import Database
 from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.store import Store
-from tillbook.streaming.loads import log_table
 
 _PACKAGES = (loading, reports, audits, maintenance, exchange, analytics, models, streaming)
 JOBS = {name: getattr(package, name) for package in _PACKAGES for name in package.__all__}
@@ -80,11 +79,10 @@ def pull(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the tables and stream logs that consist of several appends as files of even size."""
+    """Merge the small appends of each table into files of even size."""
     store = Store(spark, args.store)
-    for table in (*TABLES, *map(log_table, TABLES)):
-        if table in store and len(store.folders(table)) > 1:
-            store.compact(table)
+    for table in TABLES:
+        store.compact(table)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -16,7 +16,7 @@ from tillbook.plans.audits.loads import (
     reject_reason_summary,
     similar_product_titles,
 )
-from tillbook.plans.audits.store import audit_store
+from tillbook.plans.audits.store import audit_store, repeated_orders
 
 __all__ = [
     "approx_heavy_feed_keys",
@@ -31,5 +31,6 @@ __all__ = [
     "orphan_root_causes",
     "parse_addresses",
     "reject_reason_summary",
+    "repeated_orders",
     "similar_product_titles",
 ]

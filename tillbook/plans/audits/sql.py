@@ -124,6 +124,19 @@ FEED_PROFILE = _UNION.join(_profile(table, name) for table in TABLES for name in
 
 AUDIT_STORE = _UNION.join(rule for table in TABLES for rule in _store_rules(table))
 
+REPEATED_ORDERS = """
+SELECT o.id AS order_id, original_id, customer_id, order_date, count(own.id) AS line_count,
+       count(original.id) AS repeated_lines
+FROM (
+    SELECT *, min(id) OVER (PARTITION BY customer_id, order_date) AS original_id FROM stored_orders
+) o
+LEFT JOIN stored_order_items own ON own.order_id = o.id
+LEFT JOIN stored_order_items original
+       ON original.order_id = original_id AND original.product_id = own.product_id
+      AND original.quantity = own.quantity AND original.unit_price = own.unit_price
+      AND original.discount_percentage = own.discount_percentage
+WHERE o.id > original_id GROUP BY ALL"""
+
 _KEYS = [
     *(_key(table, "id", f"{integer('id')}::VARCHAR") for table in TABLES),
     _key(CUSTOMERS, "email", normalised("email")),

@@ -1,9 +1,13 @@
 """Checks on the stored tables. Parquet enforces no rule, so run them after an import."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.constraints import check_tables
-from tillbook.schema import TABLES
+from tillbook.operators.joins import lookup, with_child_count
+from tillbook.plans.sales import ORDER_IDENTITY
+from tillbook.schema import ORDER_ITEMS, ORDERS, TABLES
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
 
@@ -11,3 +15,27 @@ def audit_store(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Every rule of the five stored tables, with the number of rows that break it."""
     store = Store(spark, shop_dir)
     return check_tables({table: store.read(table) for table in TABLES})
+
+
+def repeated_orders(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """Orders with the customer and instant of an earlier one, as a delivery loaded twice leaves.
+
+    ``original_id`` is the first such order. ``repeated_lines`` counts the lines that it has too,
+    with the same product, quantity, price and discount, which tells copies from coincidences.
+    """
+    store = Store(spark, shop_dir)
+    orders, lines = store.read(ORDERS), store.read(ORDER_ITEMS).drop("id")
+    groups = orders.groupBy(*ORDER_IDENTITY).agg(
+        F.min("id").alias("original_id"), F.count("*").alias("size")
+    )
+    repeats = materialize(
+        lookup(orders, groups.where(F.col("size") > 1), ORDER_IDENTITY, "inner")
+        .where(F.col("id") > F.col("original_id"))
+        .select(F.col("id").alias("order_id"), "original_id", *ORDER_IDENTITY)
+    )
+    own = lookup(lines, repeats, ["order_id"], "inner")
+    originals = lines.withColumnRenamed("order_id", "original_id")
+    counted = {"line_count": own, "repeated_lines": own.join(originals, originals.columns, "semi")}
+    for name, rows in counted.items():
+        repeats = with_child_count(repeats, rows, "order_id", name, key="order_id")
+    return repeats

@@ -11,6 +11,7 @@ from tillbook.operators.verdicts import INSERTED, MATCHED, REJECTED, has_outcome
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, Load, Stage
 from tillbook.plans.loading.trials import trial_load
 from tillbook.plans.reports.published import SUMMARY_KEY, merge_into_summary, revenue_summary
+from tillbook.plans.sales import ORDER_IDENTITY
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.scratch import materialize
@@ -20,7 +21,6 @@ REPEAT = "repeat"
 
 _OFFER = ["price", "discount_percentage", "stock_quantity", "updated_at"]
 _UPDATED = [*_OFFER, "availability_status"]
-_ORDER_IDENTITY = ["customer_id", "order_date"]
 
 
 def _product_updates(decided: DataFrame, stored: DataFrame) -> DataFrame:
@@ -89,16 +89,16 @@ def insert_absent_orders(load: Load, feed: DataFrame) -> None:
     """
     decided = load.decide(ORDERS, feed)
     valid = decided.where(has_outcome(INSERTED))
-    known = stored_ids(load.store.read(ORDERS), valid, _ORDER_IDENTITY, pick=F.min)
-    resent = first_claims(valid, _ORDER_IDENTITY, "original")
-    earlier = materialize(known.join(resent, _ORDER_IDENTITY, "full"))
+    known = stored_ids(load.store.read(ORDERS), valid, ORDER_IDENTITY, pick=F.min)
+    resent = first_claims(valid, ORDER_IDENTITY, "original")
+    earlier = materialize(known.join(resent, ORDER_IDENTITY, "full"))
     outcome = (
         F.when(has_outcome(REJECTED), REJECTED)
         .when(F.col("id").isNotNull(), MATCHED)
         .when(comes_after("original"), REPEAT)
         .otherwise(INSERTED)
     )
-    rows = lookup(decided, earlier, _ORDER_IDENTITY).withColumn("outcome", outcome)
+    rows = lookup(decided, earlier, ORDER_IDENTITY).withColumn("outcome", outcome)
     numbered = materialize(assign_ids(rows, load.store.highest_id(ORDERS)))
     originals = numbered.where(F.col("line_no") == F.col("original")).select("original", "id")
     repeats = lookup(numbered.where(has_outcome(REPEAT)).drop("id"), originals, ["original"])
@@ -116,7 +116,7 @@ def load_orders_if_absent(spark: SparkSession, shop_dir: str) -> DataFrame:
     return (
         load.outcomes(ORDERS)
         .where(~has_outcome(REJECTED))
-        .select("line_no", "outcome", F.col("id").alias("order_id"), *_ORDER_IDENTITY)
+        .select("line_no", "outcome", F.col("id").alias("order_id"), *ORDER_IDENTITY)
     )
 
 

@@ -144,7 +144,9 @@ class Load:
             for stage in sorted(stages):
                 commits[stage] = start(self._run_stage, stage, feeds, dict(commits))
             for outcome in [start(report, stage) for stage in commits]:
-                outcome.result()
+                if error := outcome.exception():
+                    error.add_note(f"Run the load again with run id {self.run_id} to finish it.")
+                    raise error
 
     def is_finished(self, stage: Stage) -> bool:
         """Whether the load has got past the stage."""

@@ -9,6 +9,9 @@ from tillbook.functions.money import cents_or_zero, line_net
 from tillbook.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.sources.store import Store
 
+# Orders that agree in these are one purchase, under whatever ids they were sent.
+ORDER_IDENTITY = ["customer_id", "order_date"]
+
 
 def live_orders(store: Store) -> DataFrame:
     """The orders that are not cancelled, keyed by ``order_id``."""

@@ -47,8 +47,11 @@ def write_sections(sections: Sequence[Section], path: str) -> int:
     draft = files.draft_path(path)
     records.select("record").write.text(draft, compression="none")
     (part,) = files.list_names(spark, draft)
+    # A checksum file would move along, and go stale as soon as someone saves the report.
+    system, checksum = files.locate(spark, f"{draft}/.{part}.crc")
+    system.delete(checksum, False)
     files.publish(spark, f"{draft}/{part}", path, replace=True)
-    system, emptied_draft = files.locate(spark, draft)
+    _, emptied_draft = files.locate(spark, draft)
     system.delete(emptied_draft, True)
     return written.get["data_rows"]
 

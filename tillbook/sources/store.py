@@ -19,6 +19,8 @@ from tillbook.session import for_each
 from tillbook.sources import files
 from tillbook.sources.scratch import fresh_folder
 
+_LARGE_FOLDER_BYTES = 256 * 2**20
+
 type Changes = Mapping[Table | str, DataFrame | Written]
 
 
@@ -154,8 +156,14 @@ class Store:
         self._publish(tables, self._progress | ({step.writer: step.number} if step else {}))
 
     def compact(self, table: Table | str) -> None:
-        """Rewrite a table that many small appends have built as one folder of even files."""
-        self.commit(replace={table: self.read(table).hint("rebalance")})
+        """Merge the small folders that appends have added to a table, and leave the large ones."""
+        schema, listed = self.written(table)
+        sizes = {f: files.footprint(self.spark, url) for f, url in zip(listed, self.folders(table))}
+        large = [folder for folder in listed if sizes[folder] >= _LARGE_FOLDER_BYTES]
+        small = [folder for folder in listed if sizes[folder] < _LARGE_FOLDER_BYTES]
+        if len(small) > 1:
+            merged = self.write(table, self.read(Written(schema, small)).hint("rebalance"))
+            self.commit(replace={table: Written(schema, large + merged.folders)})
 
     def _publish(self, tables: dict[str, Written], progress: dict[str, int]) -> None:
         version = self.version + 1

@@ -20,7 +20,7 @@ from tillbook.sources import files
 from tillbook.sources.feeds import FeedFolder, clean_feed
 from tillbook.sources.store import Step, Store
 from tillbook.streaming.replay import Inbox, replay
-from tillbook.streaming.sinks import commit_batches
+from tillbook.streaming.sinks import append_batch, commit_batches
 
 
 def log_table(table: Table) -> str:
@@ -41,7 +41,7 @@ def _commit(
     rejected, path = log.part(REJECTED), f"{rejects_folder(store, table)}/batch-{step.number}"
     if rejected.folders and not files.exists(store.spark, path):
         write_rejects(reject_rows(batch, store.read(rejected), table), path)
-    store.commit(append={table: log.part(INSERTED), log_table(table): log}, step=step)
+    append_batch(store, {table: log.part(INSERTED), log_table(table): log}, step)
 
 
 def load_customer_stream(feed: DataFrame, store: Store, time_zone: str = "UTC") -> DataStreamWriter:

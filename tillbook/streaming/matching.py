@@ -10,7 +10,7 @@ from tillbook.schema import ORDERS, PAYMENTS, Field, Kind, Table
 from tillbook.session import for_each
 from tillbook.sources.store import Step, Store
 from tillbook.streaming.replay import Inbox, replay
-from tillbook.streaming.sinks import commit_batches
+from tillbook.streaming.sinks import append_batch, commit_batches
 
 MATCHES = "order_payment_matches"
 
@@ -85,7 +85,7 @@ def match_orders_with_payments(
         rows = batch.groupBy("order_id", "payment_id", "order_date", "amount").count()
         decided = rows.where(F.isnotnull("payment_id") | (F.col("count") == salts))
         real = decided.where(F.unix_seconds("order_date") != _END_OF_TIME)
-        store.commit(append={MATCHES: real.drop("count")}, step=step)
+        append_batch(store, {MATCHES: real.drop("count")}, step)
 
     return commit_batches(expected.join(received, belongs, "left"), store, MATCHES, commit)
 

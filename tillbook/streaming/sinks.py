@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.scratch import scratch_scope
-from tillbook.sources.store import Step, Store
+from tillbook.sources.store import Changes, Step, Store
+
+BATCHES_PER_COMPACTION = 16
 
 
 def commit_batches(
@@ -32,6 +34,14 @@ def commit_batches(
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
+def append_batch(store: Store, rows: Changes, step: Step) -> None:
+    """Commit a batch's appends, and now and then merge the small folders that they leave."""
+    store.commit(append=rows, step=step)
+    if (step.number + 1) % BATCHES_PER_COMPACTION == 0:
+        for table in rows:
+            store.compact(table)
+
+
 def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """After each batch, upsert the rows of a streaming aggregate that the batch changed."""
     return commit_batches(aggregate, table.store, table.name, table.upsert).outputMode("update")
