@@ -14,7 +14,7 @@ from tests.comparing import rows_of
 from tillbook.plans.exchange.transfer import pull_from_database, push_to_database
 from tillbook.schema import CUSTOMERS, ORDERS, PAYMENTS, TABLES
 from tillbook.sources.csv_files import read_csv, read_delivery, write_csv
-from tillbook.sources.database import create_table_sql, embedded_database
+from tillbook.sources.database import Database, create_table_sql, embedded_database
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.scratch import materialize, materialize_all, scratch_scope, shared_root
@@ -184,3 +184,15 @@ def test_a_repeated_transfer_adds_new_rows_and_updates_totals(spark, make_shop):
         copy = pull_from_database(database)
     for table in TABLES:
         assert rows_of(copy.read(table)) == rows_of(second.read(table))
+
+
+def test_a_transfer_survives_a_task_that_commits_and_then_runs_again(spark, make_shop):
+    class RepeatsATask(Database):
+        def append(self, table, rows):
+            super().append(table, rows.where("id = 1"))
+            super().append(table, rows)
+
+    store = Store(spark, make_shop(stored_customers=[{}, {}]))
+    with embedded_database(spark) as database:
+        push_to_database(store, RepeatsATask(spark, database.url, connections=1))
+        assert rows_of(database.read(CUSTOMERS)) == rows_of(store.read(CUSTOMERS))
