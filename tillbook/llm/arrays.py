@@ -48,6 +48,16 @@ def in_long_run(starts: np.ndarray) -> np.ndarray:
     return ~(starts & np.roll(starts, -1))
 
 
+def codes_of(values: np.ndarray | pa.Array) -> np.ndarray:
+    """For each value a number that equal values share, counted from 0 in order of appearance."""
+    return pc.dictionary_encode(values).indices.to_numpy()
+
+
+def first_seen(codes: np.ndarray) -> np.ndarray:
+    """Given :func:`codes_of`, whether each value appears there for the first time."""
+    return run_starts(np.maximum.accumulate(codes))
+
+
 def merge_ranges(
     owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,17 +25,27 @@ def span_bounds(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return pc.list_parent_indices(spans).to_numpy(), starts.to_numpy(), ends.to_numpy()
 
 
-def cut_spans(text: Column, spans: Column) -> Column:
-    """The bytes of ``text`` outside its spans, which ascend without overlap. Null stays null."""
+def _remainder(data: bytes, spans: list[dict[str, int]], whole_characters: bool) -> bytes:
+    def border(at: int, step: int) -> int:
+        while whole_characters and 0 < at < len(data) and data[at] & 0xC0 == 0x80:
+            at += step
+        return at
+
+    starts = [0, *(border(span["end"], -1) for span in spans)]
+    ends = [*(border(span["start"], 1) for span in spans), len(data)]
+    return b"".join(data[start:end] for start, end in zip(starts, ends))
+
+
+def cut_spans(text: Column, spans: Column, *, whole_characters: bool = False) -> Column:
+    """The bytes of ``text`` outside its spans, which ascend without overlap. Null stays null.
+
+    With ``whole_characters``, a character that lies only partly in a span is kept.
+    """
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
-        def remainder(data: bytes, gaps: list[dict[str, int]]) -> bytes:
-            starts = [0, *(gap["end"] for gap in gaps)]
-            ends = [*(gap["start"] for gap in gaps), len(data)]
-            return b"".join(data[start:end] for start, end in zip(starts, ends))
-
         rows = ((data.as_py(), gaps.as_py()) for data, gaps in zip(texts, span_lists))
-        return pa.array([remainder(data, gaps) if gaps else data for data, gaps in rows], "binary")
+        kept = [_remainder(data, gaps, whole_characters) if gaps else data for data, gaps in rows]
+        return pa.array(kept, pa.binary())
 
     return cut(text.cast("binary"), spans)
