@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.frames import named, settle, text_or_empty
+from tillbook.llm.jaccard import jaccard_classes
+from tillbook.llm.lines import dedup_lines
 from tillbook.llm.mixing import cyclic_weights, plan_mix, word_count
 from tillbook.llm.pii import CERTAIN_DETECTORS, find_personal_data
 from tillbook.llm.quality import assess_quality
+from tillbook.llm.repeats import find_repeats
 from tillbook.llm.sharding import assign_shards, stored_size
+from tillbook.llm.spans import cut_spans
+from tillbook.llm.toxicity import score_toxicity, train_toxicity
 from tillbook.llm.warc import read_warc, write_warc
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import fresh_folder
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -28,6 +34,11 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def jaccard_join(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: 5-word shingles, Jaccard similarity from 0.8."""
+    return jaccard_classes(read_table(spark, corpus_dir, "documents"))
+
+
 def warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Archive all pages and read the archives back: each page's payload and kind of record.
 
@@ -49,6 +60,15 @@ def warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 
+def toxicity(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that never saw the ``held_out`` quarter."""
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(fold != 2)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", fold.eqNullSafe(2).alias("held_out"), "score", predicted)
+
+
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's personal data, as ``kind:start:end``.
 
@@ -110,3 +130,23 @@ def decontamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
     found = find_contamination(docs.select("doc_id", "text"), benchmark)
     return found.select("doc_id", "n_words", "n_hit", *summary)
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    found = find_repeats(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    none = F.lit(0).cast("bigint")
+    summary = named(
+        n_bytes=F.octet_length(text_or_empty("text")).cast("bigint"),
+        n_removed=F.aggregate("spans", none, lambda total, s: total + s["end"] - s["start"]),
+        n_spans=F.size("spans").cast("bigint"),
+        kept_sha256=F.sha2(cut_spans(text_or_empty("text"), F.col("spans")), 256),
+    )
+    return found.select("doc_id", *summary)
+
+
+def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat, exactly or nearly, an earlier line."""
+    cleaned = dedup_lines(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    n_removed = F.size("removed").cast("bigint").alias("n_removed")
+    return cleaned.select("doc_id", n_removed, F.array_join("removed", ",").alias("removed"), "text")
