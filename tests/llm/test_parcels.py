@@ -6,17 +6,18 @@ import pytest
 from tillbook.llm.parcels import ParcelShuffle, by_bucket
 
 
-@pytest.mark.parametrize("fan_out", [100, 4])
-def test_every_bucket_is_consumed_once_with_all_its_records(spark, fan_out):
+@pytest.mark.parametrize(("fan_out", "waves"), [(100, 2), (4, 1)])
+def test_every_bucket_is_consumed_once_with_all_its_records(spark, fan_out, waves):
     layout = pa.schema(dict(bucket=pa.int32(), value=pa.int64()))
 
-    def produce(batches):
+    def produce(batches, due):
         for batch in batches:
-            yield pa.record_batch([batch["id"].to_numpy() % 37, batch["id"]], layout)
+            buckets = batch["id"].to_numpy() % 37
+            yield pa.record_batch([buckets, batch["id"]], layout).filter(due(buckets))
 
     def consume(records):
         yield pa.record_batch(dict(values=[sorted(records["value"].to_pylist())]))
 
-    shuffle = ParcelShuffle(layout, produce, lambda records: records, 37, fan_out)
+    shuffle = ParcelShuffle(layout, produce, lambda records: records, 37, fan_out, waves)
     found = by_bucket(spark.range(5000), shuffle, consume, "values array<bigint>").collect()
     assert sorted(row[0] for row in found) == [list(range(b, 5000, 37)) for b in range(37)]

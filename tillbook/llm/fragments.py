@@ -2,10 +2,11 @@
 
 A window is the string of that length at one position of a text. Its anchor is the least hash among
 its shorter substrings, and decides its bucket. Neighbouring windows mostly have the same anchor, so
-they travel together as one fragment of text, and every window is in exactly one fragment.
+they travel together as one fragment of text, and every window is in exactly one fragment. Where
+an anchor is so common that it would overfill its bucket, longer substrings decide instead.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
 
@@ -25,13 +26,14 @@ from tillbook.llm.arrays import (
     run_starts,
     scramble,
 )
-from tillbook.llm.parcels import ANYWHERE, ParcelShuffle, bucket_count
+from tillbook.llm.parcels import ANYWHERE, Batches, Due, ParcelShuffle, bucket_count
 from tillbook.llm.suffix_arrays import padded_rows, sketch
 
 # A copy has no text but names its origin, an equal fragment in an earlier document.
 FRAGMENT = pa.schema(
     {
         "bucket": pa.int32(),
+        "anchor": pa.uint32(),
         "doc": pa.int64(),
         "position": pa.int64(),
         "text": pa.binary(),
@@ -41,26 +43,29 @@ FRAGMENT = pa.schema(
     }
 )
 
+# The lengths of anchors as shares of a window, in the order in which they are tried.
+_ANCHOR_SHARES = (0.4, 0.7, 1.0)
 _MAX_WINDOWS = 64
 _STRETCH_BYTES = 1 << 16
 _STRETCHES_PER_BATCH = 128
 # An anchor is crowded if so many of the probed fragments have it, which is about half a bucket.
 _CROWDED_PROBES = 32
 _MAX_CROWDED_ANCHORS = 1 << 23
+_TEXTS_PER_PROBED_TEXT = 16
 
 
-def _hashes(lanes: np.ndarray, places: np.ndarray | slice, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each place, from their :func:`eight_bytes`."""
-    hashes = np.zeros_like(lanes[places])
+def _hashes(data: bytes, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes."""
+    lanes, hashes = eight_bytes(data).copy(), np.zeros(len(data) - length + 1, np.uint64)
     for offset in [*range(0, length - 8, 8), length - 8]:
-        absorb(hashes, lanes[offset:][places])
+        absorb(hashes, lanes[offset : offset + len(hashes)])
     return hashes
 
 
-def _anchors(stretch: bytes, length: int) -> np.ndarray:
+def _anchors(stretch: bytes, length: int, level: int) -> np.ndarray:
     """The anchor of every window."""
-    anchor_length = max(8, length * 2 // 5)
-    least = _hashes(eight_bytes(stretch), slice(len(stretch) - anchor_length + 1), anchor_length)
+    anchor_length = max(8, round(length * _ANCHOR_SHARES[level]))
+    least = _hashes(stretch, anchor_length)
     covered, choices = 1, length - anchor_length + 1
     while covered < choices:
         step = min(covered, choices - covered)
@@ -68,12 +73,19 @@ def _anchors(stretch: bytes, length: int) -> np.ndarray:
     return least
 
 
-def _cut(stretch: bytes, ends: np.ndarray, length: int, crowded: np.ndarray) -> list[np.ndarray]:
-    """The start, size and key of each fragment of a stretch, given where its texts end.
+def _gathered(stretch: bytes, starts: np.ndarray, sizes: np.ndarray) -> bytes:
+    rows, within = padded_rows(stretch, starts, sizes)
+    return rows[within].tobytes()
 
-    The windows of a ``crowded`` anchor go singly, keyed by all their bytes, and so spread out.
+
+def _cut(
+    stretch: bytes, ends: np.ndarray, length: int, crowded: Sequence[np.ndarray], level: int = 0
+) -> list[np.ndarray]:
+    """The start, size and anchor of each fragment of a stretch, given where its texts end.
+
+    ``crowded`` has each level's crowded anchors. Their fragments are cut again at the next level.
     """
-    anchors = _anchors(stretch, length)
+    anchors = _anchors(stretch, length, level)
     opens = run_starts(anchors)
     turns = np.append(ends, np.maximum(ends - length + 1, 0))
     opens[turns[turns < len(opens)]] = True
@@ -81,14 +93,18 @@ def _cut(stretch: bytes, ends: np.ndarray, length: int, crowded: np.ndarray) ->
     in_one_text = firsts + length <= ends[np.searchsorted(ends, firsts, "right")]
     windows = np.diff(firsts, append=len(opens)) * in_one_text
 
-    anchors = anchors[firsts]
-    singly = np.searchsorted(crowded, anchors) < np.searchsorted(crowded, anchors, "right")
-    most = np.where(singly, 1, _MAX_WINDOWS)
-    run, nth = expand(-(-windows // most))
-    skipped, keys = nth * most[run], anchors[run]
-    starts = firsts[run] + skipped
-    keys[singly[run]] = _hashes(eight_bytes(stretch), starts[singly[run]], length)
-    return [starts, np.minimum(windows[run] - skipped, most[run]) + length - 1, keys]
+    run, nth = expand(-(-windows // _MAX_WINDOWS))
+    starts, anchors = firsts[run] + nth * _MAX_WINDOWS, anchors[firsts[run]]
+    sizes = np.minimum(windows[run] - nth * _MAX_WINDOWS, _MAX_WINDOWS) + length - 1
+    known = crowded[level] if level < len(crowded) else anchors[:0]
+    again = np.searchsorted(known, anchors) < np.searchsorted(known, anchors, "right")
+    if not again.any():
+        return [starts, sizes, anchors]
+
+    ends = np.cumsum(sizes[again])
+    inner = _cut(_gathered(stretch, starts[again], sizes[again]), ends, length, crowded, level + 1)
+    inner[0] += (starts[again] + sizes[again] - ends)[np.searchsorted(ends, inner[0], "right")]
+    return [np.append(own[~again], new) for own, new in zip((starts, sizes, anchors), inner)]
 
 
 def _stretches(data: bytes, offsets: np.ndarray, length: int) -> Iterator[tuple]:
@@ -99,42 +115,51 @@ def _stretches(data: bytes, offsets: np.ndarray, length: int) -> Iterator[tuple]
         yield start, stretch, offsets[low : high + 1] - start
 
 
-def _probes(batches: Iterator[pa.RecordBatch], length: int, one_in: int) -> Iterator[pa.RecordBatch]:
+def _probes(batches: Batches, length: int, crowded: Broadcast, one_in: int) -> Batches:
     for batch in batches:
         found = [np.empty((2, 0), np.uint64)]
         for _, stretch, ends in _stretches(*flat_bytes(batch["text"]), length):
-            starts, sizes, anchors = _cut(stretch, ends, length, np.empty(0, np.uint64))
+            starts, sizes, anchors = _cut(stretch, ends, length, crowded.value)
             contents = sketch(stretch, starts, sizes)
             found.append(np.stack([anchors, contents])[:, contents % one_in == 0])
         yield pa.record_batch([*np.hstack(found).view(np.int64)], ["anchor", "content"])
 
 
-def _crowded_anchors(texts: DataFrame, length: int, bucket_bytes: int) -> np.ndarray:
-    """The anchors of so many different fragments that they would overfill a bucket, ascending.
+def _crowded_anchors(texts: DataFrame, length: int, bucket_bytes: int) -> Broadcast:
+    """For each level, the anchors of so many different fragments that they would overfill a bucket.
 
-    They are estimated from fragments picked by their hash, and at most 64 MB of them are kept.
+    They are estimated from a sample, and at most 64 MB of them are kept per level, ascending.
     Missing one only leaves its bucket larger; no result depends on them.
     """
     one_in = max(1, bucket_bytes // _CROWDED_PROBES**2)
-    probe = partial(_probes, length=length, one_in=one_in)
-    probes = texts.select("text").mapInArrow(probe, "anchor bigint, content bigint")
-    counts = probes.distinct().groupBy("anchor").count().where(F.col("count") >= _CROWDED_PROBES)
-    worst = counts.orderBy(F.desc("count"), "anchor").limit(_MAX_CROWDED_ANCHORS)
-    return np.sort(worst.select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64))
-
-
-def _fragments(
-    batches: Iterator[pa.RecordBatch], length: int, buckets: int, crowded: Broadcast
-) -> Iterator[pa.RecordBatch]:
+    per_text = min(one_in, _TEXTS_PER_PROBED_TEXT)
+    probed = texts.select("text").sample(1 / per_text, seed=0)
+    share = texts.sparkSession.sparkContext.broadcast
+    crowded = share([])
+    for _ in _ANCHOR_SHARES[:-1]:
+        probe = partial(_probes, length=length, crowded=crowded, one_in=one_in // per_text)
+        probes = probed.mapInArrow(probe, "anchor bigint, content bigint").distinct()
+        counts = probes.groupBy("anchor").count().where(F.col("count") >= _CROWDED_PROBES)
+        worst = counts.orderBy(F.desc("count"), "anchor").limit(_MAX_CROWDED_ANCHORS)
+        anchors = worst.select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
+        if not len(anchors):
+            break
+        crowded = share([*crowded.value, np.sort(anchors)])
+    return crowded
+
+
+def _fragments(batches: Batches, due: Due, length: int, buckets: int, crowded: Broadcast) -> Batches:
     def of_stretch(start: int, stretch: bytes, ends: np.ndarray) -> pa.RecordBatch:
-        starts, sizes, keys = _cut(stretch, ends, length, crowded.value)
-        rows, within = padded_rows(stretch, starts, sizes)
+        cut = _cut(stretch, ends, length, crowded.value)
+        bucket = scramble(cut[-1]) % buckets
+        chosen = due(bucket)
+        starts, sizes, anchors, bucket = (column[chosen] for column in (*cut, bucket))
         bounds = np.append(0, np.cumsum(sizes)).astype(np.int32)
-        layout = [None, pa.py_buffer(bounds), pa.py_buffer(rows[within])]
+        layout = [None, pa.py_buffer(bounds), pa.py_buffer(_gathered(stretch, starts, sizes))]
         text = np.searchsorted(offsets, start + starts, "right") - 1
         positions = batch["base"].to_numpy()[text] + start + starts - offsets[text]
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), layout)
-        place = [scramble(keys) % buckets, batch["doc"].take(text), positions]
+        place = [bucket, anchors.astype(np.uint32), batch["doc"].take(text), positions]
         return pa.record_batch([*place, pieces, *[np.zeros_like(starts)] * 3], FRAGMENT)
 
     for batch in batches:
@@ -143,12 +168,22 @@ def _fragments(
             yield pa.concat_batches([of_stretch(*stretch) for stretch in stretches])
 
 
+def shares_anchor(fragments: pa.RecordBatch) -> np.ndarray:
+    """Whether another document has a fragment with the same anchor, as any repeat requires."""
+    doc, codes = fragments["doc"].to_numpy(), codes_of(fragments["anchor"])
+    some_doc = np.zeros_like(doc)
+    some_doc[codes] = doc
+    return np.bincount(codes, doc != some_doc[codes])[codes] > 0
+
+
 def _set_aside_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
     """Of equal fragments, send on those of the first and last document; the rest become copies.
 
     Two documents are enough for a repeat to show, so a passage in a third of the corpus fills no
     bucket.
     """
+    shared = shares_anchor(fragments)
+    lone, fragments = fragments.filter(~shared), fragments.filter(shared)
     doc, position = fragments["doc"].to_numpy(), fragments["position"].to_numpy()
     codes, sizes = codes_of(fragments["text"]), pc.binary_length(fragments["text"]).to_numpy()
 
@@ -171,15 +206,16 @@ def _set_aside_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
         pc.if_else(copy, changes[name], fragments[name]) if name in changes else fragments[name]
         for name in FRAGMENT.names
     )
-    return pa.record_batch(list(columns), FRAGMENT)
+    return pa.concat_batches([lone, pa.record_batch(list(columns), FRAGMENT)])
 
 
 def fragment_shuffle(texts: DataFrame, length: int, bucket_bytes: int) -> ParcelShuffle:
     """Plan the dealing of ``doc``, ``base`` and ``text`` into buckets of :data:`FRAGMENT` records.
 
     A bucket gets the windows of about ``bucket_bytes`` positions, which count on from ``base``.
+    Fragments overlap and are together four times as long as the texts, so they go in two waves.
     """
-    crowded = texts.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, length, bucket_bytes))
+    crowded = _crowded_anchors(texts, length, bucket_bytes)
     buckets = bucket_count(texts, bucket_bytes)
     produce = partial(_fragments, length=length, buckets=buckets, crowded=crowded)
-    return ParcelShuffle(FRAGMENT, produce, _set_aside_copies, buckets)
+    return ParcelShuffle(FRAGMENT, produce, _set_aside_copies, buckets, waves=2)

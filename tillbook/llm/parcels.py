@@ -26,6 +26,8 @@ _PARCELS = "route bigint, content binary"
 
 Batches = Iterator[pa.RecordBatch]
 Consumer = Callable[[pa.RecordBatch], Batches]
+# Tells which of some buckets have their turn.
+Due = Callable[[np.ndarray], np.ndarray]
 
 
 def bucket_count(docs: DataFrame, text_bytes_each: int) -> int:
@@ -40,18 +42,21 @@ class ParcelShuffle:
 
     Attributes:
         layout: The records' columns, of which one is ``bucket``.
-        produce: Makes batches of records from a partition, the same ones if it runs again.
+        produce: Makes a partition's records for the buckets that are due, in batches that are
+            the same if it runs again.
         combine: Pre-aggregates a batch before it is sent, so that a hot key stays small.
         buckets: The number of buckets.
         fan_out: A batch is cut into at most so many parcels, which keeps them large. With more
             buckets than that, the records reach theirs in several shuffles.
+        waves: The buckets take turns, so that the disks hold only one in so many of the records.
     """
 
     layout: pa.Schema
-    produce: Callable[[Batches], Batches]
+    produce: Callable[[Batches, Due], Batches]
     combine: Callable[[pa.RecordBatch], pa.RecordBatch]
     buckets: int
     fan_out: int = 1024
+    waves: int = 1
 
     def _pack(self, records: pa.RecordBatch, stride: int, salt: int) -> pa.RecordBatch:
         """One parcel for every ``stride`` buckets, which ``salt`` routes to any one of them."""
@@ -72,15 +77,13 @@ class ParcelShuffle:
         contents = (decompress(c) for batch in parcels for c in batch["content"].to_pylist())
         return pa.concat_batches([pa.ipc.read_record_batch(c, self.layout) for c in contents])
 
-    def send(self, rows: DataFrame, stride: int, wave: int, waves: int) -> DataFrame:
-        """The parcels, each for ``stride`` buckets, of the records that are due in this wave."""
+    def send(self, rows: DataFrame, stride: int, due: Due) -> DataFrame:
+        """The parcels, each for ``stride`` buckets, of the records that are due."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, records in enumerate(self.produce(batches)):
-                due = records["bucket"].to_numpy() % waves == wave
-                salt = hash((TaskContext.get().partitionId(), number))
-                if due.any():
-                    yield self._pack(records if due.all() else records.filter(due), stride, salt)
+            for number, records in enumerate(self.produce(batches, due)):
+                if len(records):
+                    yield self._pack(records, stride, hash((TaskContext.get().partitionId(), number)))
 
         return rows.mapInArrow(send, _PARCELS)
 
@@ -107,12 +110,12 @@ def by_bucket(rows: DataFrame, shuffle: ParcelShuffle, consume: Consumer, result
     strides = [1]
     while strides[0] * shuffle.fan_out < shuffle.buckets:
         strides.insert(0, strides[0] * shuffle.fan_out)
+    waves = shuffle.waves * len(strides)
 
     def run_wave(wave: int) -> DataFrame:
-        parcels = shuffle.send(rows, strides[0], wave, len(strides))
+        parcels = shuffle.send(rows, strides[0], lambda buckets: buckets % waves == wave)
         for stride in strides[1:]:
             parcels = shuffle.forward(parcels, stride)
         return settle(shuffle.deliver(parcels, consume, result))
 
-    # With as many waves of buckets as shuffles, the disks hold about one copy of the records.
-    return union_all(map(run_wave, range(len(strides))))
+    return union_all(map(run_wave, range(waves)))

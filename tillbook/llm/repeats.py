@@ -10,12 +10,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import codes_of, expand, first_seen, flat_bytes, merge_ranges, run_starts
-from tillbook.llm.fragments import fragment_shuffle
+from tillbook.llm.fragments import fragment_shuffle, shares_anchor
 from tillbook.llm.frames import named, settle, unwrap, wrap
 from tillbook.llm.parcels import by_bucket
 from tillbook.llm.spans import SPANS, as_spans, cut_spans
@@ -24,6 +23,8 @@ from tillbook.operators.joins import lookup
 
 # The low bits of a position are an offset in a text. The others tell apart texts with the same id.
 _OFFSET_BITS = 32
+_CORPUS_ORDER = [("doc", "ascending"), ("position", "ascending")]
+_RANGES_PER_LOT = 1 << 14
 _OCCURRENCES = (
     "first_doc bigint, first_position bigint, length bigint, doc bigint, position bigint,"
     " fragment bigint"
@@ -36,7 +37,7 @@ class _Bucket:
     def __init__(self, records: pa.RecordBatch) -> None:
         copied = records["copy_length"].to_numpy() > 0
         self.copies = records.filter(copied)
-        fragments = records.filter(~copied).sort_by([("doc", "ascending"), ("position", "ascending")])
+        fragments = records.filter(~copied & shares_anchor(records)).sort_by(_CORPUS_ORDER)
         docs = fragments["doc"].to_numpy()
         units = codes_of(np.cumsum(run_starts(docs)) << 32 | codes_of(fragments["text"]))
         self.data, self.offsets = flat_bytes(fragments["text"].filter(first_seen(units)))
@@ -110,18 +111,17 @@ def _offset(position: str) -> Column:
     return F.col(position) % (1 << _OFFSET_BITS)
 
 
-def _merged_spans(ranges: Column) -> Column:
-    """Spans from a sorted array of ranges, each an offset and a length packed into one integer."""
-
-    @F.arrow_udf(SPANS)
-    def merge(lists: pa.Array) -> pa.Array:
-        offsets, lengths = np.divmod(lists.flatten().to_numpy(), 1 << _OFFSET_BITS)
-        owners = pc.list_parent_indices(lists).to_numpy()
-        starts = (owners << _OFFSET_BITS) + offsets
-        owners, *bounds = merge_ranges(owners, starts, starts + lengths)
-        return as_spans(owners, *(bound - (owners << _OFFSET_BITS) for bound in bounds), len(lists))
-
-    return merge(ranges)
+def _spans_by_text(ranges: pa.Table) -> pa.Table:
+    """The ``doc``, ``base`` and ``spans`` of some texts, from all of their ranges."""
+    ranges = ranges.sort_by(_CORPUS_ORDER)
+    doc, position, length = (ranges[name].to_numpy() for name in ("doc", "position", "length"))
+    base = position >> _OFFSET_BITS << _OFFSET_BITS
+    opens = run_starts(doc, base)
+    text = np.cumsum(opens) - 1
+    starts = (text << _OFFSET_BITS) + position - base
+    text, *bounds = merge_ranges(text, starts, starts + length)
+    spans = as_spans(text, *(bound - (text << _OFFSET_BITS) for bound in bounds), opens.sum())
+    return pa.table(dict(doc=doc[opens], base=base[opens], spans=spans))
 
 
 def find_repeats(
@@ -145,15 +145,10 @@ def find_repeats(
     rows = _located(docs, key, text)
     columns = "doc bigint, position bigint, length int"
     ranges = _scan_buckets(rows, _later_ranges, columns, min_length, bucket_bytes)
-    packed = F.shiftleft(_offset("position"), _OFFSET_BITS) + F.col("length")
-    spans = settle(
-        ranges.select("doc", *named(base=F.col("position") - _offset("position"), packed=packed))
-        .repartition("doc", "base")
-        .groupBy("doc", "base")
-        .agg(F.sort_array(F.collect_list("packed")).alias("ranges"))
-        .select("doc", "base", _merged_spans(F.col("ranges")).alias("spans"))
-    )
-    found = rows.join(spans, ["doc", "base"], "left")
+    lots = ranges.count() // _RANGES_PER_LOT + 1
+    by_lot = ranges.withColumn("lot", F.pmod(F.xxhash64("doc"), F.lit(lots))).groupBy("lot")
+    spans = settle(by_lot.applyInArrow(_spans_by_text, f"doc bigint, base bigint, spans {SPANS}"))
+    found = rows.join(spans.hint("shuffle_hash"), ["doc", "base"], "left")
     return unwrap(found.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
 

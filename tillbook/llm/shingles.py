@@ -1,6 +1,5 @@
 """Word shingles, and the test that rules out most documents before any two are compared."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import codes_of, first_seen, scramble, text_portions
 from tillbook.llm.frames import settle
-from tillbook.llm.parcels import ANYWHERE, ParcelShuffle, bucket_count, by_bucket
+from tillbook.llm.parcels import ANYWHERE, Batches, Due, ParcelShuffle, bucket_count, by_bucket
 from tillbook.llm.spans import as_lists
 from tillbook.llm.words import split_words, word_bytes
 
@@ -32,15 +31,13 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
-def _postings(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _postings(batches: Batches, due: Due, width: int, buckets: int) -> Batches:
     for batch in batches:
         for rows in text_portions(batch["text"], _BATCH_TEXT_BYTES):
             text, hashes = _shingles(batch["text"][rows], width)
             docs, weights = batch["tag"][rows].take(text), np.ones(len(text), np.int32)
             columns = [(hashes >> 32) % buckets, hashes.astype(np.uint32), docs, weights]
-            yield pa.record_batch(columns, _POSTING)
+            yield pa.record_batch(columns, _POSTING).filter(due(columns[0]))
 
 
 def _set_aside_shared(postings: pa.RecordBatch) -> pa.RecordBatch:
@@ -61,7 +58,7 @@ def _set_aside_shared(postings: pa.RecordBatch) -> pa.RecordBatch:
     return pa.concat_batches([pa.record_batch(onward, _POSTING), pa.record_batch(aside, _POSTING)])
 
 
-def _shared_counts(postings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _shared_counts(postings: pa.RecordBatch) -> Batches:
     postings = _set_aside_shared(postings)
     sums = postings.filter(postings["bucket"].to_numpy() == ANYWHERE)
     yield pa.record_batch(dict(tag=sums["doc"], shared=sums["weight"]))
