@@ -57,6 +57,13 @@ def test_one_row_of_each_component_stays(frame):
     assert_clashing_columns_intact(kept)
 
 
+def test_skipping_connected_members_loses_no_link(frame):
+    docs = families(3)
+    kept = drop_near_duplicates(frame(DOCS, docs), block_shingles=200)
+    firsts = {component for _, _, component, _ in brute_force.jaccard_classes(docs)}
+    assert bag(kept) == bag(docs[first] for first in firsts)
+
+
 def test_the_supplied_documents(spark, corpus):
     expected = brute_force.jaccard_classes(supplied(corpus, "documents", "doc_id", "text"))
     assert bag(queries.jaccard_join(spark, corpus)) == bag(expected)

@@ -7,32 +7,32 @@ members and verified.
 
 No pair ever becomes a row. Members are laid out in blocks of bounded size, with similar ones side
 by side, and each pair of blocks that holds a candidate is one small task's worth of work, which
-returns a link count and a component for each of its members.
+returns a link count and a component for each of its members. Where only components are wanted,
+members that are known to be connected are not compared.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import codes_of, expand, first_seen, portions
 from tillbook.llm.frames import named, settle, unwrap, whole_quotient, wrap
 from tillbook.llm.prefix_sums import with_offsets
 from tillbook.llm.shingles import shingle_sets
+from tillbook.llm.tiles import enough, join_tile
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.session import shuffle_partitions
 
 _BLOCK_MEMBERS = 1024
-_STEP_CELLS = 1 << 20
 
 
-def _enough[T](overlap: T, size: T, other_size: T, threshold: Fraction) -> T:
-    """Whether sets of these sizes reach the threshold with so many shingles in common."""
-    part, whole = threshold.numerator, threshold.denominator
-    return overlap * (part + whole) >= (size + other_size) * part
+class _Join(NamedTuple):
+    threshold: Fraction
+    block_shingles: int
+    count_links: bool
 
 
 def _digest(*values: Column) -> Column:
@@ -40,70 +40,6 @@ def _digest(*values: Column) -> Column:
     return F.struct(*named(high=F.xxhash64(*values), low=F.xxhash64(F.lit(1), *values)))
 
 
-def _passing_groups(tile: pa.RecordBatch, tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Which members' groups share a prefix shingle early enough to reach the threshold from there.
-
-    The rows of the matrix stand for the tile's lower block and its columns for the higher.
-    """
-    block, size, prefix = (tile[name].to_numpy() for name in ("block", "size", "prefix_length"))
-    offsets = tile["shared"].offsets.to_numpy()
-    groups = codes_of(tile["group"])
-    heads = np.flatnonzero(first_seen(groups))
-    group, place = expand(prefix[heads])
-    head = heads[group]
-    token, rest = tokens[offsets[head] + place], np.diff(offsets)[head] - place
-
-    lower, higher = (np.flatnonzero(block[head] == side) for side in (block.min(), block.max()))
-    lower = lower[np.argsort(token[lower])]
-    first = np.searchsorted(token[lower], token[higher])
-    matches = np.searchsorted(token[lower], token[higher], "right") - first
-    passing = np.zeros((len(heads), len(heads)), bool)
-    for step in portions(matches, _STEP_CELLS):
-        probe, nth = expand(matches[step])
-        a, b = lower[first[step][probe] + nth], higher[step][probe]
-        fits = _enough(np.minimum(rest[a], rest[b]), size[head[a]], size[head[b]], threshold)
-        passing[group[a[fits]], group[b[fits]]] = True
-    return passing[np.ix_(groups, groups)]
-
-
-def _overlaps(tokens: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The number of shingles that each pair of members shares, counted on sets of bits."""
-    useful = np.bincount(tokens) > 1
-    kept = useful[tokens]
-    member, bit = expand(lengths)[0][kept], (np.cumsum(useful) - 1)[tokens[kept]]
-    bits = np.zeros((len(lengths), useful.sum() // 64 + 1), np.uint64)
-    np.bitwise_or.at(bits, (member, bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
-    overlaps = np.zeros(len(a), np.int64)
-    for step in portions(np.full(len(a), bits.shape[1]), _STEP_CELLS):
-        overlaps[step] = np.bitwise_count(bits[a[step]] & bits[b[step]]).sum(axis=1)
-    return overlaps
-
-
-def _lowest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes the lowest that the links, given both ways, connect it to."""
-    roots = np.arange(count)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, roots[a], roots[b])
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
-def _join_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.Table:
-    """Filter the group pairs of two blocks, or of one, then expand and verify their members."""
-    member, size, weight = (tile[name].to_numpy() for name in ("member", "size", "weight"))
-    tokens = codes_of(tile["shared"].values)
-    passing = _passing_groups(tile, tokens, threshold)
-    a, b = np.nonzero(np.triu(passing | passing.T, 1))
-    overlaps = _overlaps(tokens, tile["shared"].value_lengths().to_numpy(), a, b)
-    linked = _enough(overlaps, size[a], size[b], threshold)
-
-    a, b = np.append(a[linked], b[linked]), np.append(b[linked], a[linked])
-    links = np.bincount(a, weight[b], len(member)).astype(np.int64)
-    roots = member[_lowest_reachable(len(member), a, b)]
-    return pa.table(dict(member=member, root=roots, links=links)).filter(links > 0)
-
-
 def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each distinct set's ``shared`` shingles, rarest first, if it has enough of them to link.
 
@@ -118,7 +54,7 @@ def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         ranked.agg(rarest_first.alias("shared"))
         .join(sets.select("set_id", "size", "copies"), "set_id")
-        .where(_enough(shared, F.col("size"), shared, threshold))
+        .where(enough(shared, F.col("size"), shared, threshold))
         .withColumn("profile", _digest(F.col("size"), F.col("shared")))
     )
 
@@ -146,57 +82,113 @@ def _in_blocks(members: DataFrame, threshold: Fraction, block_shingles: int) ->
     return blocked.withColumn("group", F.xxhash64("block", "prefix"))
 
 
-def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``low`` and ``high`` block of every tile in which a ``group`` may have a partner."""
-    prefixes = members.select(
+def _seekers(blocked: DataFrame) -> DataFrame:
+    """Each ``group`` with every ``circle``: a set of several ``blocks`` that has a prefix shingle.
+
+    The shingles of a large family all have the same circle, and so count as one from here on.
+    ``rest`` is the most shingles that the group can share from the first of them.
+    """
+    prefixes = blocked.select(
         *("group", "block", "size"),
         *named(length=F.size("shared"), prefix=F.slice("shared", 1, F.col("prefix_length"))),
     )
-    groups = settle(prefixes.dropDuplicates(["block", "group"]))
-    postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
-        "shingle", "group", "block", "size", "length - place AS rest"
+    postings = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    summary = named(circle=F.bit_xor(F.xxhash64("block")), blocks=F.count("*"))
+    circles = postings.select("shingle", "block").distinct().groupBy("shingle").agg(*summary)
+    return (
+        postings.join(settle(circles.where("blocks > 1")), "shingle")
+        .groupBy("circle", "blocks", "group", "block", "size")
+        .agg(F.max(F.expr("length - place")).alias("rest"))
     )
-    # The most hopeful partner that a block has for a shingle.
-    hopes = postings.groupBy("shingle", F.col("block").alias("other")).agg(
-        *named(other_size=F.min("size"), other_rest=F.max("rest"))
+
+
+def _with_largest(seekers: DataFrame, label: str) -> DataFrame:
+    """Add ``largest``: the value of ``label`` that most seekers of the circle have."""
+    sizes = seekers.groupBy("circle", label).count().groupBy("circle")
+    largest = F.max(F.struct("count", label))[label].alias("largest")
+    return lookup(seekers, sizes.agg(largest), ["circle"])
+
+
+def _visits(seekers: DataFrame, camp: str, threshold: Fraction) -> DataFrame:
+    """Each ``other`` block in which a group may have a partner with another value of ``camp``."""
+    camped = seekers.withColumn("camp", F.expr(camp))
+    # The most hopeful partner that a camp has in a block.
+    hopes = settle(
+        camped.groupBy("circle", *named(other_camp=F.col("camp"), other=F.col("block"))).agg(
+            *named(other_size=F.min("size"), other_rest=F.max("rest"))
+        )
     )
-    fits = _enough(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"), threshold)
-    visits = postings.join(settle(hopes), "shingle").where(fits & F.expr("block <> other"))
-    at_home = groups.select("group", "block", F.col("block").alias("other"))
-    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return visits.select(at_home.columns).distinct().union(at_home).withColumns(sides)
+    camps = hopes.select("circle", F.col("other_camp").alias("camp")).distinct()
+    offers = hopes.join(camps, "circle").where("camp <> other_camp")
+    fits = enough(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"), threshold)
+    met = camped.join(offers, ["circle", "camp"]).where(fits & F.expr("block <> other"))
+    return met.select("group", "block", "other")
 
 
-def _linked_members(members: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """The ``component`` of each ``member`` that links to others, and to how many documents."""
+def _verified(blocked: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """What :func:`~tillbook.llm.tiles.join_tile` finds among the groups that visit each other."""
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(pa.concat_batches(tile.to_batches()), threshold)
+    def verify(tile: pa.Table) -> pa.Table:
+        return join_tile(pa.concat_batches(tile.to_batches()), threshold)
 
-    blocked = settle(_in_blocks(members, threshold, block_shingles))
-    found = settle(
-        blocked.join(settle(_tiles(blocked, threshold)), ["block", "group"])
+    sides = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return settle(
+        blocked.join(visits.withColumns(sides), ["block", "group"])
         # A tile takes far more work than its bytes suggest, so Spark must not merge partitions.
-        .repartition(shuffle_partitions(members.sparkSession), "low", "high")
+        .repartition(shuffle_partitions(blocked.sparkSession), "low", "high")
         .groupBy("low", "high")
-        .applyInArrow(join_tile, "member bigint, root bigint, links bigint")
+        .applyInArrow(verify, "member bigint, component bigint, links bigint")
     )
-    components = connected_components(found.select("member", "root")).toDF("member", "component")
-    links = found.groupBy("member").agg(F.sum("links").alias("links"))
-    labelled = links.join(components, "member", "left")
-    return labelled.withColumn("component", F.coalesce("component", "member"))
 
 
-def _set_classes(sets: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
+def _merged(found: DataFrame) -> DataFrame:
+    """Each member's ``component`` and ``links`` over all tiles, from those within each tile."""
+    components = connected_components(found.select("member", "component")).toDF("member", "lowest")
+    totals = found.groupBy("member").agg(F.sum("links").alias("links"))
+    component = F.coalesce("lowest", "member").alias("component")
+    return totals.join(components, "member", "left").select("member", component, "links")
+
+
+def _linked_members(members: DataFrame, join: _Join) -> DataFrame:
+    """The ``component`` of each ``member`` that links to others, and its ``links`` to documents.
+
+    Counting links takes every pair of blocks in a circle. Otherwise all blocks first meet only the
+    fullest, which connects a family of any size, and then only the members outside the circle's
+    largest component seek further. ``links`` then covers only the pairs that were compared.
+    """
+    blocked = settle(_in_blocks(members, join.threshold, join.block_shingles))
+    seekers = settle(_seekers(blocked))
+    if join.count_links:
+        visits = _visits(seekers, "block", join.threshold)
+    else:
+        visits = _visits(settle(_with_largest(seekers, "block")), "block = largest", join.threshold)
+    visits = visits.union(blocked.select("group", "block", "block")).distinct()
+    linked = _merged(_verified(blocked, visits, join.threshold))
+    unfinished = seekers.where("blocks > 2")
+    if join.count_links or unfinished.isEmpty():
+        return linked
+
+    labels = blocked.join(linked, "member", "left").selectExpr(
+        "block", "group", "coalesce(component, member) AS component"
+    )
+    labelled = _with_largest(settle(unfinished.join(labels, ["block", "group"])), "component")
+    camp = "if(component = largest, -1, block)"
+    visits = settle(_visits(settle(labelled), camp, join.threshold).distinct())
+    if visits.isEmpty():
+        return linked
+    return _merged(linked.union(_verified(blocked, visits, join.threshold)))
+
+
+def _set_classes(sets: DataFrame, join: _Join) -> DataFrame:
     """For each distinct set's ``digest``: its ``class``, ``component_id`` and ``n_links``."""
-    profiles = settle(_profiles(sets, threshold))
+    profiles = settle(_profiles(sets, join.threshold))
     members = settle(
         profiles.groupBy("profile", "size").agg(
             *named(member=F.min("set_id"), weight=F.sum("copies"), shared=F.first("shared"))
         )
     )
-    alike = _enough(F.size("shared"), F.col("size"), F.col("size"), threshold)
-    outcomes = members.join(_linked_members(members, threshold, block_shingles), "member", "left")
+    alike = enough(F.size("shared"), F.col("size"), F.col("size"), join.threshold)
+    outcomes = members.join(_linked_members(members, join), "member", "left")
     by_profile = outcomes.select(
         *("profile", "links"),
         F.coalesce("component", F.when(alike, F.col("member"))).alias("component"),
@@ -213,18 +205,20 @@ def _set_classes(sets: DataFrame, threshold: Fraction, block_shingles: int) -> D
     return settle(lookup(classes, firsts, ["class"]))
 
 
-def _classified(rows: DataFrame, words: int, threshold: float, block_shingles: int) -> DataFrame:
+def _classified(
+    rows: DataFrame, words: int, threshold: float, block_shingles: int, *, count_links: bool
+) -> DataFrame:
     """Replace ``text`` by its set's ``size`` and, unless it stands alone, its set's class."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle has at least one word, and the threshold lies in (0, 1].")
-    exact = Fraction(threshold).limit_denominator(10_000)
-    shingled = shingle_sets(rows, words, exact)
+    join = _Join(Fraction(threshold).limit_denominator(10_000), block_shingles, count_links)
+    shingled = shingle_sets(rows, words, join.threshold)
     suspects = shingled.where(F.size("shingles") > 0)
-    suspects = suspects.withColumn("digest", _digest(F.sort_array("shingles")))
+    suspects = suspects.withColumn("digest", _digest(F.col("shingles")))
     copies = named(first_doc=F.min("doc"), copies=F.count("*"), shingles=F.first("shingles"))
     sets = suspects.groupBy("digest", "size").agg(*copies)
     sets = settle(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    joined = suspects.drop("shingles").join(_set_classes(sets, exact, block_shingles), "digest")
+    joined = suspects.drop("shingles").join(_set_classes(sets, join), "digest")
     loners = shingled.where(F.size("shingles") == 0).drop("shingles")
     return joined.unionByName(loners, allowMissingColumns=True)
 
@@ -252,7 +246,7 @@ def jaccard_classes(
     give no rows.
     """
     rows = docs.select(*named(doc=F.col(key).cast("bigint"), text=F.col(text)))
-    return _classified(rows, words, threshold, block_shingles).select(
+    return _classified(rows, words, threshold, block_shingles, count_links=True).select(
         F.col("doc").alias(key),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc").alias("component_id"),
@@ -272,18 +266,20 @@ def drop_near_duplicates(
     """Exactly one row of each component of :func:`jaccard_classes`, with all its columns.
 
     It is the one with the smallest key, null last. If several have that key, one of them stays.
+    Links are not counted, so the work on a family of near copies grows only with its size.
     """
     doc = F.col(key).cast("bigint")
     identity = F.struct(*named(unnamed=doc.isNull(), doc=doc, content=F.xxhash64(text)))
     rows = docs.select(*named(identity=identity, doc=doc, text=F.col(text)))
-    linked = _classified(rows, words, threshold, block_shingles).where("n_links > 0")
-    counted = settle(linked.groupBy("class", "identity").count())
+    classified = _classified(rows, words, threshold, block_shingles, count_links=False)
+    counted = settle(classified.where("n_links > 0").groupBy("class", "identity").count())
     firsts = counted.groupBy("class").agg(F.min("identity").alias("first"))
     ranked = lookup(counted, firsts, ["class"]).withColumn("stays", F.expr("identity = first"))
     surplus = settle(ranked.where("NOT stays OR count > 1").select("identity", "stays"))
 
     whole = wrap(docs, identity=identity)
-    kept, repeated = whole.join(surplus, "identity", "anti"), surplus.where("stays")
+    kept = whole.join(surplus.hint("shuffle_hash"), "identity", "anti")
+    repeated = surplus.where("stays")
     if not repeated.isEmpty():
         kept = kept.union(whole.join(repeated, "identity", "semi").dropDuplicates(["identity"]))
     return unwrap(kept)
