@@ -35,22 +35,29 @@ class QualityRules:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a 3-word window that occurs twice or more. Sorting pairs them up."""
+    """How many words lie in a 3-word window that occurs twice or more.
+
+    Each window is spelt out with its place after it, so that sorting pairs up equal ones.
+    """
     count = F.size(words) - 2
-    shifted = (F.slice(words, start, count).alias(f"w{start}") for start in (1, 2, 3))
-    windows = F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        def same(window: Column, other: Column) -> Column:
-            first, second, third = (window[f"w{n}"] == other[f"w{n}"] for n in (1, 2, 3))
-            return third & second & first
+    def spelt(last: Column, at: Column) -> Column:
+        return F.concat_ws(" ", F.get(words, at), F.get(words, at + 1), last, at)
 
-        def repeated(window: Column, i: Column) -> Column:
-            return same(window, F.get(ordered, i - 1)) | same(window, F.get(ordered, i + 1))
+    def three_places(window: Column) -> Column:
+        at = F.substring_index(window, " ", -1).cast("int")
+        return F.sequence(at, at + 2)
 
-        places = F.transform(F.filter(ordered, repeated)["at"], lambda at: F.sequence(at, at + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def covered(ordered: Column) -> Column:
+        def with_equal_next(window: Column, i: Column) -> Column:
+            following = F.get(ordered, i + 1)
+            equal = F.substring_index(window, " ", 3) == F.substring_index(following, " ", 3)
+            return F.when(equal, F.concat(three_places(window), three_places(following)))
+
+        places = F.flatten(F.array_compact(F.transform(ordered, with_equal_next)))
+        return F.size(F.array_distinct(places))
 
+    windows = F.transform(F.slice(words, 3, count), spelt)
     return F.when(count > 1, bind(F.sort_array(windows), covered)).otherwise(0)
 
 
@@ -65,21 +72,26 @@ def text_statistics(text: Column) -> Column:
     an earlier one. Symbols are ``#*$%&|<>``. Characters are counted as code points.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(parts: Column) -> Column:
+        words, lines, unusual = (parts[name] for name in ("words", "lines", "unusual"))
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": _occurrences(text, "[#*$%&|<>]"),
+            "n_symbols": _occurrences(unusual, "[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_capitals": _occurrences(text, r"\p{Lu}"),
-            "n_non_letters": _occurrences(text, r"[^\p{L}\s\p{M}]"),
+            "n_capitals": _occurrences(unusual, r"\p{Lu}"),
+            "n_non_letters": _occurrences(unusual, r"[^\p{L}\s\p{M}]"),
         }
         return F.struct(*(values[name].cast("bigint").alias(name) for name in STATISTICS))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return bind(words_of(text), lambda words: bind(worded_lines, lambda ls: counts(words, ls)))
+    parts = named(
+        words=words_of(text),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
+        unusual=F.regexp_replace(text, "[a-z ]+", ""),
+    )
+    return bind(F.struct(*parts), counts)
 
 
 def _features() -> list[tuple[Column, float]]:
