@@ -63,9 +63,11 @@ def test_numbers(evaluate):
         "0" * 60 + "1": "1",
         "0e99999999999": "0",
         "1e-99999999999": "0",
+        "0." + "0" * 9999 + "7e10000": "7",
+        "7" + "0" * 1000 + "e-10000": "0",
     }
     garbled = ["", ".", "+", "e5", "1e", "1e5e5", "1 2", "12,5", "$1", "1d", "0x1F", "1_0", "١٢"]
-    too_large = ["1e18", "1" + "0" * 18, "1e99999999999", "Infinity"]
+    too_large = ["1e18", "1" + "0" * 18, "1e99999999999", "Infinity", f"0.{7:01000}e10000"]
     expected = {spelling: Decimal(value) for spelling, value in readable.items()}
     expected |= dict.fromkeys([None, *garbled, *too_large])
     assert evaluate(parsing.as_number("value"), expected) == expected

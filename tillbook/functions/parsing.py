@@ -16,9 +16,6 @@ _SPACE = r"\p{IsWhite_Space}*+"
 
 _MANTISSA = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"{_SPACE}{_MANTISSA}(?:[eE][+-]?[0-9]++)?{_SPACE}"
-# Zero needs no exponent. Four digits of any other already give nothing or too much, and more of
-# them would make the cast write out a number of millions of digits.
-_SIGNIFICANT_PART = rf"[+-]?+[0.]++(?=[eE])|{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,4}})?"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -30,11 +27,23 @@ def _matches(field: str, pattern: str) -> Column:
     return F.rlike(field, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def _with_tame_exponent(field: str) -> Column:
+    """The number with an exponent that cannot make the cast write out millions of digits.
+
+    Beyond the field's length and the type's digits, every exponent gives nothing or too much alike.
+    """
+    reach = F.length(field) + 28
+    exponent = F.regexp_extract(field, "[eE]([+-]?[0-9]+)", 1).try_cast("double")
+    tame = F.greatest(F.least(exponent, reach), -reach).cast("bigint")
+    return F.concat(F.regexp_extract(field, _MANTISSA, 0), F.lit("e"), tame)
+
+
 def as_number(field: str) -> Column:
     """A decimal to ten places, below 10^18 in size, from forms like ``+7``, ``-.25``, ``1.2e2``."""
+    scaled = F.when(_matches(field, r"[^eE1-9]*+[1-9][^eE]*+[eE](?s:.*)"), _with_tame_exponent(field))
     return (
         F.when(_matches(field, r"[0-9]++\.?+[0-9]*+"), F.col(field))
-        .when(_matches(field, _NUMBER), F.regexp_extract(field, _SIGNIFICANT_PART, 0))
+        .when(_matches(field, _NUMBER), scaled.otherwise(F.regexp_extract(field, _MANTISSA, 0)))
         .try_cast(NUMBER)
     )
 
