@@ -18,7 +18,7 @@ from tillbook.operators.components import connected_components
 from tillbook.operators.dedup import first_claims, last_per_key
 from tillbook.operators.joins import lookup
 from tillbook.operators.keys import assign_ids, id_map, stored_ids
-from tillbook.operators.similarity import edit_distance_join
+from tillbook.operators.similarity import edit_distance_join, meeting_keys
 from tillbook.operators.verdicts import decide, first_case
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -179,6 +179,24 @@ def test_edit_distance_join_finds_every_close_pair(frame, rng):
     assert rows_of(found, "i", "j", "distance") == brute_force.close_pairs(left, right, 2)
 
 
+def test_long_runs_of_one_letter_meet_once_per_key(frame):
+    left = frame("a string", [("x" * 199 + letter,) for letter in "abcdefghijklmnopqrst"])
+    right = frame("b string", [("x" * length,) for length in range(181, 201)])
+    keys = rows_of(meeting_keys(left, right, 2))
+    assert len(set(keys)) == len(keys) <= 20 * (195 + 15)
+    found = edit_distance_join(left, right, "a", "b", 2).groupBy(F.length("b"), "distance").count()
+    assert rows_of(found) == [(198, 2, 20), (199, 1, 20), (200, 1, 20)]
+
+
+def test_a_product_line_is_not_paired_with_itself(spark):
+    title = F.concat(F.lit("stainless steel kitchen sink mixer "), F.md5(F.col("id").cast("string")))
+    right = spark.range(4000).select(F.left(title, F.lit(47)).alias("b"))
+    left = right.limit(400).select(F.concat("b", F.lit("!")).alias("a"))
+    keys = meeting_keys(left, right, 1).groupBy("key")
+    pairs = keys.agg((F.count_if("is_left") * F.count_if(~F.col("is_left"))).alias("pairs"))
+    assert 400 <= pairs.agg(F.sum("pairs")).first()[0] <= 800
+
+
 @pytest.fixture
 def contents(rng):
     """Small baskets with a best seller and a bundle, and three that span most of the catalogue."""
@@ -209,6 +227,14 @@ def test_a_basket_of_a_hundred_thousand_items_is_never_expanded(spark):
     assert rows_of(neighbours.groupBy("neighbour_count").count()) == [(99_999, 100_000)]
 
 
+def test_overlapping_huge_baskets_are_never_expanded(spark):
+    basket = F.floor(F.col("id") / 100_000)
+    item = F.col("id") - 50_000 * basket
+    rows = spark.range(300_000).select(basket.alias("basket"), item.alias("item"))
+    counts = baskets.neighbour_counts(baskets.shared_baskets(rows)).groupBy("neighbour_count")
+    assert rows_of(counts.count()) == [(99_999, 100_000), (149_999, 100_000)]
+
+
 def test_frequent_sets(frame, contents):
     found = baskets.frequent_sets(as_rows(frame, contents), 4).collect()
     assert sorted((tuple(items), n) for items, n in found) == brute_force.frequent_sets(contents, 4)

@@ -125,20 +125,49 @@ def frequent_sets(baskets: DataFrame, min_count: int) -> DataFrame:
     return union_all(levels).withColumn("items", F.sort_array("items"))
 
 
+def _twins(large: DataFrame) -> DataFrame:
+    """Each item's ``leader``, the lowest that is in just the same baskets, and its largest basket."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")).alias(f"set_{seed}") for seed in (0, 1))
+    largest = F.max(F.struct(F.col("size").alias("home_size"), F.col("basket").alias("home")))
+    items = materialize(large.groupBy("item").agg(*digests, largest.alias("largest")))
+    leaders = items.groupBy("set_0", "set_1").agg(F.min("item").alias("leader"))
+    return lookup(items, leaders, ["set_0", "set_1"]).select("item", "leader", "largest.*")
+
+
+def _met_away(large: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each ``leader`` with every ``mate_leader`` that it meets only outside its largest basket."""
+    led = shared_baskets(large.drop("size").join(twins.where("item = leader"), "item"))
+    met = _basket_mates(led.where("basket <> home"), led)
+    met = met.selectExpr("a.leader", "a.home", "b.leader AS mate_leader").distinct()
+    at_home = led.selectExpr("basket AS home", "leader AS mate_leader")
+    return met.join(at_home, ["home", "mate_leader"], "left_anti").drop("home")
+
+
 def neighbour_counts(shared: DataFrame) -> DataFrame:
     """For each item of :func:`shared_baskets`, the number of other items it shares a basket with.
 
-    An item's largest basket counts by its size alone. Only its other baskets are searched, for the
-    items that the largest one lacks.
+    Items that are in just the same large baskets have the same mates there, so one of them stands
+    for all. Its largest basket counts by its size alone, and only its other large ones are searched.
+    Small baskets then add the mates that no large one has.
     """
-    largest = shared.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    homes = materialize(largest.select("item", "largest.*").toDF("item", "home_size", "home"))
-    away = shared.join(homes, "item").where(F.col("basket") != F.col("home"))
-    met = _basket_mates(away, shared).select("a.item", "home", F.col("b.item").alias("mate"))
-    at_home = shared.select(F.col("basket").alias("home"), F.col("item").alias("mate"))
-    extra = met.distinct().join(at_home, ["home", "mate"], "left_anti").groupBy("item").count()
-    total = F.col("home_size") - 1 + F.zeroifnull("count")
-    return homes.join(extra, "item", "left").select("item", total.alias("neighbour_count"))
+    is_large = F.col("size") > _LARGE_BASKET
+    large, small = shared.where(is_large), shared.where(~is_large).select("basket", "item")
+    twins = materialize(_twins(large))
+    away = materialize(_met_away(large, twins))
+    followers = twins.groupBy(F.col("leader").alias("mate_leader")).count()
+    further = lookup(away, followers, ["mate_leader"]).groupBy("leader").agg(F.sum("count").alias("n"))
+    in_large = lookup(twins, further, ["leader"]).selectExpr("item", "home_size - 1 + zeroifnull(n)")
+
+    pairs = small.join(small.toDF("basket", "mate"), "basket").where("item <> mate")
+    pairs = lookup(pairs.select("item", "mate").distinct(), twins, ["item"])
+    in_small = (
+        lookup(pairs, twins.selectExpr("item AS mate", "leader AS mate_leader"), ["mate"])
+        .join(large.selectExpr("basket AS home", "item AS mate"), ["home", "mate"], "left_anti")
+        .join(away, ["leader", "mate_leader"], "left_anti")
+        .selectExpr("item", "1")
+    )
+    mates = in_large.union(in_small).toDF("item", "mates")
+    return mates.groupBy("item").agg(F.sum("mates").alias("neighbour_count"))
 
 
 def page_rank(shared: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:

@@ -1,22 +1,69 @@
-"""Joining short texts, such as titles, that are a few edits apart."""
+"""Joining short texts, such as titles, that are a few edits apart.
+
+A text is cut into three segments per edit. The edits spoil at most a third of them, so close texts
+share a signature that consists of the others. Where very many texts share one, as the models of a
+product line do, they must also agree in the rest once a few characters are deleted from each.
+"""
+
+from itertools import combinations, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import spread
+from tillbook.operators.joins import lookup, spread
 from tillbook.sources.scratch import materialize, materialize_all
 
+_SEGMENTS_PER_EDIT = 3
+
+
+def _signatures(texts: DataFrame, spoilt: int, growth: int) -> DataFrame:
+    """Each text's ``signature`` and ``rest`` for every choice of ``spoilt`` segments.
+
+    The text is cut as it would have been before those segments gained or lost ``growth`` characters.
+    """
+    text, size, segments = F.col("text"), F.col("size"), _SEGMENTS_PER_EDIT * spoilt
+    choices = [*map(list, combinations(range(segments), spoilt))]
+    changes = product(range(-growth, growth + 1), repeat=spoilt)
+    gains = [[*change] for change in changes if sum(map(abs, change)) <= growth]
+    cuts, gained = [F.lit(0)], F.lit(0)
+    for nth in range(spoilt):
+        start, end = ((size * (F.col("choice")[nth] + n) / segments).cast("int") for n in (0, 1))
+        cuts += [start + gained, end + (gained := gained + F.col("gains")[nth])]
+    bounds = [*pairwise([*cuts, F.length(text)])]
+    pieces = [F.substr(text, start + 1, end - start) for start, end in bounds]
+    return (
+        spread(texts.toDF("text"))
+        .withColumn("choice", F.explode(F.lit(choices)))
+        .withColumn("gains", F.explode(F.lit(gains)))
+        .withColumn("size", F.length(text) - gained)
+        .where(F.least(size, *(end - start for start, end in bounds)) >= 0)
+        .select(F.xxhash64(text), F.xxhash64(size, "choice", *pieces[::2]), F.concat(*pieces[1::2]))
+        .toDF("text_hash", "signature", "rest")
+    )
+
+
+def meeting_keys(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """Distinct rows of ``is_left``, ``text_hash`` and ``key`` for two columns of distinct texts.
+
+    Texts of different sides that are at most ``max_edits`` apart have a key in common.
+    """
+    spoilt = max(max_edits, 1)
+    edited = _signatures(left, spoilt, max_edits).withColumn("is_left", F.lit(True))
+    signed = materialize(edited.union(_signatures(right, spoilt, 0).select("*", F.lit(False))))
+    fewer = F.least(F.count_if("is_left"), F.count_if(~F.col("is_left")))
+    # From here on a signature's pairs would outnumber the ways to shorten its rests.
+    crowded = fewer > F.pow(F.max(F.length("rest")), max_edits)
+    sharers = signed.groupBy("signature").agg(fewer.alias("fewer"), crowded.alias("crowded"))
+    rows = lookup(signed, sharers.where("fewer > 0"), ["signature"], "inner")
 
-def _variants(texts: DataFrame, text: str, deletions: int) -> DataFrame:
-    """Each text with the hash of every way to delete up to ``deletions`` of its characters."""
-    variant, cut = F.col("_variant"), F.col("_cut")
+    rest, cut = F.col("rest"), F.col("cut")
+    rows = spread(rows.withColumn("rest", F.when(F.col("crowded"), rest).otherwise("")))
+    rows = rows.withColumn("cut", F.length(rest) + 1)
     # Cuts move leftward, so each set of positions comes up once. A cut at 0 deletes nothing.
-    next_cuts = F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0))))
-    shortened = F.concat(F.left(variant, cut - 1), F.substr(variant, cut + 1))
-    rows = spread(texts).withColumns({"_variant": F.col(text), "_cut": F.length(text) + 1})
-    for _ in range(deletions):
-        rows = rows.withColumn("_cut", next_cuts).withColumn("_variant", shortened)
-    return rows.select(F.xxhash64(text).alias(f"_{text}"), F.xxhash64(variant).alias("_variant"))
+    for _ in range(max_edits):
+        rows = rows.withColumn("cut", F.explode(F.sequence(F.lit(0), F.greatest(cut - 1, F.lit(0)))))
+        rows = rows.withColumn("rest", F.concat(F.left(rest, cut - 1), F.substr(rest, cut + 1)))
+    return rows.select("is_left", "text_hash", F.xxhash64("signature", rest).alias("key")).distinct()
 
 
 def edit_distance_join(
@@ -24,10 +71,8 @@ def edit_distance_join(
 ) -> DataFrame:
     """All pairs of rows whose texts are at most ``max_edits`` apart, with their ``distance``.
 
-    Two such texts become equal once at most ``max_edits`` characters are deleted from each, so an
-    equi-join on those variants finds every pair. A variant keeps nearly the whole text: unlike a
-    word or a q-gram, it is shared only by texts that are really close, however many have a phrase
-    in common. Equal texts are compared once, and only hashes are shuffled.
+    Equal texts are compared once. For two edits a text of any length has 195 signatures on the
+    left and 15 on the right, so the larger side belongs on the right.
     """
 
     def comparable(rows: DataFrame, text: str, other: DataFrame, other_text: str) -> DataFrame:
@@ -39,10 +84,12 @@ def edit_distance_join(
         left_text: comparable(left, left_text, right, right_text),
         right_text: comparable(right, right_text, left, left_text),
     }
-    left_variants, right_variants = (_variants(sides[text], text, max_edits) for text in sides)
-    # Spark sizes an exploded side by its input, and would take it for small enough to broadcast.
-    candidates = left_variants.join(right_variants.hint("merge"), "_variant")
-    candidates = candidates.drop("_variant").distinct()
+    keys = materialize(meeting_keys(*sides.values(), max_edits))
+    left_keys, right_keys = (
+        keys.where(side).select(F.col("text_hash").alias(f"_{text}"), "key")
+        for side, text in zip(("is_left", "NOT is_left"), sides)
+    )
+    candidates = left_keys.join(right_keys, "key").drop("key").distinct()
     for text, texts in sides.items():
         candidates = candidates.join(texts, F.col(f"_{text}") == F.xxhash64(text))
     distance = F.levenshtein(left_text, right_text, max_edits).alias("distance")
