@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's, by column name, type and value."""
 
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def as_text(frame: DataFrame) -> list[str]:
+    """The sorted rows, each as its values between spaces. Null is a dash, and times are UTC."""
+
+    def shown(value: object) -> str:
+        if isinstance(value, datetime):
+            return f"{value:%Y-%m-%dT%H:%M:%S}"
+        return "-" if value is None else str(value)
+
+    return [" ".join(map(shown, row)) for row in rows_of(frame)]
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(dtype: pa.DataType) -> str:
         return "instant" if pa.types.is_timestamp(dtype) and dtype.tz else str(dtype)

@@ -78,16 +78,22 @@ def like_a_cluster(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def shop() -> str:
     """The supplied shop folder with 8,000 stored orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop() -> str:
     """The supplied shop folder with 80,000 stored orders."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")

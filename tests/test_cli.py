@@ -24,7 +24,7 @@ def test_from_opening_data_and_generated_feeds_to_the_report(spark, tmp_path, ca
     (tmp_path / "orders.csv").write_text("customer_id,total_amount\n2,9.99\n")
 
     main(["init", str(store), "--opening-data", str(tmp_path)])
-    main(["generate", str(feeds)])
+    main(["generate", str(feeds), "--orders-from", "16"])
     main(["load", str(feeds), str(store), "--no-multiline"])
     main(["compact", str(store)])
     main(["report", str(store), str(report), "--time-zone", "+05:00"])
@@ -36,6 +36,7 @@ def test_from_opening_data_and_generated_feeds_to_the_report(spark, tmp_path, ca
     assert (len(orders), orders[0]) == (501, (1, 2, "pending", Decimal("9.99")))
 
     status = {order["id"]: order["status"] for order in records(feeds / "orders_raw.csv")}
+    assert sorted(map(int, status)) == list(range(16, 516))
     category = {row["id"]: row["category"] for row in records(feeds / "products_raw.csv")}
     revenue = Counter()
     for line in records(feeds / "order_items_raw.csv"):
@@ -61,6 +62,25 @@ def test_a_store_goes_through_a_database_and_a_job_runs_on_the_copy(spark, make_
     assert rows_of(spark.read.parquet(output)) == [("delivered", 2, "Completed")]
 
 
+def test_a_job_takes_parameters_and_its_outputs_outlast_the_command(spark, make_shop, tmp_path):
+    statuses = [{"status": status} for status in ("cancelled", "delivered")]
+    shop = make_shop(
+        stored_customers=[{}],
+        stored_products=[{}],
+        stored_orders=statuses + [{**order, "order_date": "2026-05-01"} for order in statuses],
+        stored_order_items=[{"order_id": 2}],
+    )
+    result, model, report = (str(tmp_path / name) for name in ("result", "model", "report"))
+    main(["run", "receivables_ageing", shop, "--set", "closing=2026-01-20", "--output", result])
+    assert rows_of(spark.read.parquet(result), "due_0_30", "due_over_90") == [(10, 0)]
+    main(["run", "predict_order_cancellation", shop, "--output-dir", model])
+    assert {"model", "quality.json"} <= {path.name for path in (tmp_path / "model").iterdir()}
+    main(["run", "sales_report_export", shop, "--output-dir", report])
+    assert list(tmp_path.glob("report/*/sales_report.csv"))
+    with pytest.raises(SystemExit, match="closing"):
+        main(["run", "receivables_ageing", shop, "--set", "opening=2026-01-20"])
+
+
 def test_an_unknown_job_is_refused_with_the_list_of_jobs(capsys):
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "anywhere"])

@@ -2,21 +2,24 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import as_text, assert_matches_sql, rows_of
 from tests.shops import at
 from tillbook.operators.constraints import ConstraintError, check_tables, enforce
-from tillbook.plans.loading import sql
+from tillbook.plans.loading import erase_inactive_customers, load_resent_delivery, sql
+from tillbook.plans.loading.erasure import erase_customers
 from tillbook.plans.loading.merges import insert_absent_orders
 from tillbook.plans.loading.opening import open_store, opening_report
 from tillbook.plans.loading.recovery import failure_report
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, Load, Stage, load_feeds
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES
 from tillbook.sources.feeds import FeedFolder
+from tillbook.sources.scratch import output_scope
 from tillbook.sources.store import Store
 
 HALF_PRICE = {"unit_price": "0.25", "discount_percentage": "50"}
@@ -147,8 +150,65 @@ def test_orders_loaded_if_absent_are_stored_once_and_take_new_lines(spark, small
         insert_absent_orders(load, feeds(ORDERS))
         found = rows_of(load.outcomes(ORDERS), "line_no", "id", "outcome")
         assert found == list(zip([1, 2, 3], [1, 2, 2], outcomes))
-    load.run(feeds)
-    assert totals(store) == ["10.13", "10.00"]
+        load.run(feeds)
+        assert totals(store) == ["10.13", "10.00"]
+        assert rows_of(store.read(ORDER_ITEMS), "order_id", "product_id") == [(1, 1), (1, 2), (2, 1)]
+        assert store.read(PAYMENTS).count() == 1
+    enforce(check_tables({table: store.read(table) for table in TABLES}))
+
+
+def test_a_resent_delivery_matches_what_it_inserted_the_first_time(spark, small_shop):
+    long_phone = {"phone": "1" * 21}
+    shop = small_shop(
+        stored_products=[{}, {"title": "Product 1 "}],
+        stored_order_items=[{"product_id": 2}],
+        customers_raw=[{}, {"email": "NEW@x.example", **long_phone}, {"email": "new@x.example"}]
+        + [long_phone],
+        products_raw=[{"price": "-1"}, {}, {"title": " Product 2"}],
+        orders_raw=[{"customer_id": 2}, {"id": 1}, {"customer_id": 3}, {"customer_id": 4}],
+        order_items_raw=[{}, {"product_id": 2}, {"product_id": 3}, {"unit_price": "-1"}],
+        payments_raw=[{}, {"amount": "10.001", "method": "CARD"}, {"order_id": 3}],
+    )
+    first = [
+        *("customers 1 matched - 1", "customers 2 matched - 2", "customers 3 inserted - 2"),
+        "customers 4 rejected phone_too_long -",
+        *("order_items 1 matched - 1", "order_items 2 inserted - 2", "order_items 3 matched - 2"),
+        "order_items 4 rejected constraint_violation -",
+        *("orders 1 inserted - 2", "orders 2 matched - 1", "orders 3 matched - 2"),
+        "orders 4 rejected orphan_customer -",
+        *("payments 1 inserted - 1", "payments 2 matched - 1", "payments 3 inserted - 2"),
+        *("products 1 matched - 2", "products 2 inserted - 3", "products 3 matched - 3"),
+    ]
+    second = [f"2 {row.replace('inserted', 'matched')}" for row in first]
+    assert as_text(load_resent_delivery(spark, shop)) == [f"1 {row}" for row in first] + second
+
+
+def test_no_file_of_an_erased_store_knows_the_inactive_customers(spark, make_shop, tmp_path):
+    old = {"created_at": "2025-06-30T23:59:59"}
+    shop = make_shop(
+        stored_customers=[{**old, "email": "Gone@x.example", "phone": "555"}, old, {}],
+        stored_orders=[
+            {"order_date": "2025-06-30"},
+            {"order_date": "2025-07-01", "customer_id": 2, "status": "cancelled"},
+        ],
+        customers_raw=[{"email": " GONE@x.example", "phone": "555" * 7}, {"name": ""}],
+    )
+    with output_scope(str(tmp_path)):
+        assert as_text(erase_inactive_customers(spark, shop)) == [
+            "rejects 1 True - - -",
+            "rejects 2 False - person2@shop.example -",
+            "store 1 True erased erased-1@invalid -",
+            "store 2 False Test Person person2@shop.example -",
+            "store 3 False Test Person person3@shop.example -",
+        ]
+    (erased,) = (store for store in tmp_path.iterdir() if not (store / "loads").exists())
+    contents = [file.read_text() for file in erased.rglob("*.csv")]
+    contents += [str(pq.read_table(file).to_pylist()) for file in erased.rglob("*.parquet")]
+    assert not any("gone" in text.lower() or "555" in text for text in contents)
+
+    again = erase_customers(spark, str(erased), at("2025-07-01"))
+    assert rows_of(again.read(CUSTOMERS)) == rows_of(Store(spark, str(erased)).read(CUSTOMERS))
+    assert rows_of(again.read(ORDERS)) == rows_of(Store(spark, shop).read(ORDERS))
 
 
 def test_opening_data_is_renumbered_and_only_omitted_columns_get_defaults(spark, frame):

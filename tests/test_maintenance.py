@@ -6,17 +6,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql, rows_of
-from tillbook.plans import audits
+from tests.comparing import as_text, assert_matches_sql, rows_of
+from tests.shops import read_rows
+from tillbook.plans import audits, maintenance
 from tillbook.plans.audits.sql import AUDIT_STORE
 from tillbook.plans.maintenance.catalogue import merge_products_by_title
 from tillbook.plans.maintenance.deletes import delete_rows
+from tillbook.plans.maintenance.sql import BRANCH_BREACHES
 from tillbook.plans.reports.published import (
     merge_into_summary,
     publish_sales_facts,
     revenue_summary,
 )
-from tillbook.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from tillbook.schema import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES
 from tillbook.sources.store import Step, Store
 
 JANUARY, MARCH = date(2026, 1, 1), date(2026, 3, 1)
@@ -61,12 +63,37 @@ def test_merging_products_repoints_lines_and_spares_conflicts(store):
 
 
 def test_rewriting_one_month_of_facts_leaves_the_others(store, tmp_path):
-    publish_sales_facts(store, str(tmp_path))
-    january_files = list(tmp_path.glob("month=2026-01-01/*"))
+    before = set(publish_sales_facts(store, str(tmp_path)).inputFiles())
     store.commit(replace={ORDER_ITEMS: store.read(ORDER_ITEMS).withColumn("quantity", F.lit(2))})
     facts = publish_sales_facts(store, str(tmp_path), [MARCH])
     assert rows_of(facts, "month", "quantity") == [*[(JANUARY, 1)] * 3, (MARCH, 2)]
-    assert list(tmp_path.glob("month=2026-01-01/*")) == january_files != []
+    assert before & set(facts.inputFiles()) == {f for f in before if f"={JANUARY}/" in f} != set()
+
+
+@pytest.mark.parametrize("months", [[MARCH], None])
+def test_a_month_that_has_lost_all_its_lines_disappears(store, tmp_path, months):
+    publish_sales_facts(store, str(tmp_path))
+    delete_rows(store, ORDERS, F.col("id") == 3)
+    assert rows_of(publish_sales_facts(store, str(tmp_path), months), "month") == [(JANUARY,)] * 3
+
+
+def test_a_delete_rewrites_only_the_folders_that_hold_its_rows(store):
+    before = {table: store.folders(table) for table in (ORDERS, ORDER_ITEMS)}
+    store.commit(append={ORDERS: store.read(ORDERS).withColumn("id", F.col("id") + 10)})
+    delete_rows(store, ORDERS, F.col("id") == 11)
+    assert ids(store, ORDERS) == [1, 2, 3, 12, 13]
+    assert (store.folders(ORDERS)[:1], store.folders(ORDER_ITEMS)) == (*before.values(),)
+
+
+def test_quarantine_parts_a_branch_into_sound_rows_and_listed_ones(spark, shop, tmp_path):
+    breaches = maintenance.quarantine_broken_rows(spark, shop, str(tmp_path))
+    assert_matches_sql(breaches, BRANCH_BREACHES, shop)
+    for table in TABLES:
+        given = {row.pop("row_no"): row for row in read_rows(shop, f"branch_{table.name}")}
+        for row in read_rows(str(tmp_path), f"quarantined_{table.name}"):
+            assert given.pop(row["row_no"]).items() <= row.items()
+        kept = read_rows(str(tmp_path), f"stored_{table.name}")
+        assert sorted(row["id"] for row in kept) == sorted(row["id"] for row in given.values())
 
 
 def test_a_batch_counts_once_in_the_summary_and_touches_only_its_months(store):
@@ -85,6 +112,13 @@ def test_the_store_audit_finds_each_kind_of_broken_rule(spark, make_shop):
         stored_customers=[{"name": None, "email": "@"}, {"address": "{", "email": "@"}],
         stored_orders=[{"customer_id": 9, "status": "lost"}],
     )
+    assert as_text(audits.audit_store_rows(spark, shop)) == [
+        "customers 1 not_null name -",
+        "customers 2 type address {",
+        "customers 2 unique email @",
+        "orders 1 check status lost",
+        "orders 1 reference customer_id 9",
+    ]
     findings = audits.audit_store(spark, shop)
     assert_matches_sql(findings, AUDIT_STORE, shop)
     assert rows_of(findings.where("broken_rows > 0"), "column_name", "rule") == [

@@ -1,6 +1,7 @@
 """The models' quality on data that they did not learn from, and their behaviour on odd shops."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -149,10 +150,30 @@ def test_planted_oddities_are_the_unusual_payments(spark, make_shop):
     )
     assert rows_of(models.unusual_payments(spark, shop), "payment_id", "odd_in") == [
         (1001, "amount,share_of_order"),
-        (1002, "timing"),
+        (1002, "before_order,timing"),
     ]
 
 
+@pytest.mark.parametrize("size", [100, 1000, 10_000])
+def test_oddities_stand_out_among_any_number_of_payments(spark, make_shop, size):
+    rng, ordered, lines, payments = random.Random(size), at("2026-01-15T12:00:00"), [], []
+    for order in range(1, size + 1):
+        price = f"{rng.lognormvariate(3.5, 0.7):.2f}"
+        minutes = 43_200 if order % 8 == 0 else rng.lognormvariate(2, 0.7)
+        paid = {"payment_date": ordered + timedelta(minutes=minutes), "amount": price}
+        payments.append({"order_id": order, "method": rng.choice(["card", "online"]), **paid})
+        lines.append({"order_id": order, "unit_price": price})
+    odd = [{**payment, "amount": "9000"} for payment in payments[:4]]
+    odd += [{"amount": "9000000", "payment_date": "2020-01-15"}, {"order_id": size + 1}]
+    odd.append({**payments[5], "payment_date": ordered - timedelta(minutes=3)})
+    shop = make_shop(
+        stored_orders=[{}] * (size + 1), stored_order_items=lines, stored_payments=payments + odd
+    )
+    flagged = Counter(n > size for (n,) in rows_of(models.unusual_payments(spark, shop), "payment_id"))
+    assert flagged[True] == len(odd)
+    assert flagged[False] <= size / 100
+
+
 @pytest.mark.parametrize("name", models.__all__)
 def test_models_cope_with_an_empty_shop_and_with_a_single_sale(spark, make_shop, name):
     job = getattr(models, name)

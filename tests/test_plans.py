@@ -1,6 +1,7 @@
 """The shapes of plans that decide whether a job holds up on large and skewed data."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import look_back, running_count, total_before
 from tillbook.plans import analytics, audits, reports
 from tillbook.plans.exchange.generator import FeedRecipe, generate_tables
+from tillbook.plans.reports.published import sales_facts
+from tillbook.sources.key_index import KeyIndex
+from tillbook.sources.store import Store
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -30,6 +34,26 @@ def test_revenue_reads_only_the_columns_and_orders_that_count(spark, shop, plan_
     assert "ReadSchema: struct<id:bigint,category:string>" in plan
 
 
+def test_one_month_of_facts_reads_only_its_orders_and_lines(spark, shop, plan_of, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_of(sales_facts(Store(spark, shop), [date(2026, 3, 1)]))
+    assert re.search(r"PushedFilters: \[[^]]*LessThan\(order_date,", plan)
+    assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(order_id,", plan)
+
+
+@pytest.mark.parametrize(("key", "batch_size"), [("id", 20_000), ("email", 2)])
+def test_a_small_batch_reads_a_small_part_of_a_large_index(spark, key, batch_size):
+    def keys(count):
+        return spark.range(count).withColumn("email", F.sha2(F.col("id").cast("string"), 256))
+
+    index = KeyIndex(Store.create(spark), "keys", key)
+    index.store.commit(append=index.entries(keys(400_000)))
+    near = index.near(keys(batch_size))
+    assert set(range(batch_size)) <= {row.id for row in near.collect()}
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_rankings_are_cut_down_before_they_are_shuffled(spark, shop, plan_of):
     assert "rangepartitioning" not in plan_of(reports.top_customers(spark, shop))
     plan = plan_of(reports.top_products_by_category_month(spark, shop))

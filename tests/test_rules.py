@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.shops import at
 from tillbook.plans.loading.rejects import MESSAGES, reject_rows
-from tillbook.plans.loading.run import decide_feed
+from tillbook.plans.loading.run import check_feed, decide_feed
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.store import Store
@@ -27,12 +27,12 @@ def check(spark, frame, make_shop):
     def run(table, cases, **stored):
         verdicts, rows = zip(*cases)
         shop = make_shop(**stored, **{f"{table.name}_raw": rows})
-        feed = FeedFolder(spark, shop).read(table)
-        decided = decide_feed(table, feed, Store(spark, shop), lambda _: ids, LOAD_TIME)
+        checked = check_feed(table, FeedFolder(spark, shop).read(table), LOAD_TIME)
+        decided = decide_feed(table, checked, Store(spark, shop), lambda _: ids)
         found = rows_of(decided, "line_no", "reason", "outcome")
         assert tuple(reason or outcome for _, reason, outcome in found) == verdicts
         assert MESSAGES[table].keys() <= set(verdicts)
-        messages = rows_of(reject_rows(feed, decided, table), "rejection_reason")
+        messages = rows_of(reject_rows(checked, decided, table), "rejection_reason")
         return decided.where("outcome = 'inserted'"), "\n".join(text for (text,) in messages)
 
     return run

@@ -11,14 +11,17 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.shops import at
 from tillbook import streaming
 from tillbook.plans.loading.rejects import read_rejects
-from tillbook.schema import CUSTOMERS, PAYMENTS
+from tillbook.schema import CUSTOMERS, ORDERS, PAYMENTS
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.store import Store
-from tillbook.streaming import sql
+from tillbook.streaming import matching, sql
 from tillbook.streaming.loads import load_customer_stream, log_table, rejects_folder
-from tillbook.streaming.replay import ROCKSDB_STATE, Inbox, replay
+from tillbook.streaming.replay import Inbox, replay
 from tillbook.streaming.summaries import hourly_takings, keep_hourly_takings
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DAILY_ORDERS = [{"order_date": f"2026-01-{day:02}"} for day in range(1, 31)]
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(configure):
@@ -112,3 +115,36 @@ def test_orders_of_any_date_are_matched_or_flagged(spark, make_shop):
     shop = make_shop(stored_orders=orders, stored_payments=payments)
     matches = streaming.stream_order_payment_match(spark, shop)
     assert_matches_sql(matches, sql.STREAM_ORDER_PAYMENT_MATCH, shop)
+
+
+@pytest.mark.parametrize("paid", [0, 1, 5])
+def test_every_order_is_decided_however_few_payments_there_are(spark, make_shop, paid):
+    payments = [{"order_id": n, "payment_date": f"2026-01-0{n}"} for n in range(1, paid + 1)]
+    shop = make_shop(stored_orders=DAILY_ORDERS, stored_payments=payments)
+    found = rows_of(streaming.stream_order_payment_match(spark, shop), "order_id", "payment_id")
+    assert found == [(n, n if n <= paid else None) for n in range(1, 31)]
+
+
+def test_a_restart_between_the_end_markers_loses_nothing_and_late_rows_are_listed(
+    spark, make_shop, configure, tmp_path
+):
+    configure("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+    paid = [{"order_id": day, "payment_date": f"2026-01-{day}"} for day in (20, 10)]
+    shop = Store(spark, make_shop(stored_orders=DAILY_ORDERS, stored_payments=paid))
+    orders, payments, root = shop.read(ORDERS), shop.read(PAYMENTS), Store.create(spark).root
+    end = {table: matching.end_marker(spark, table) for table in (ORDERS, PAYMENTS)}
+    deliveries = [
+        {ORDERS: orders.where("id <= 20"), PAYMENTS: payments.where("id = 1")},
+        {PAYMENTS: payments.where("id = 2").union(end[PAYMENTS])},
+        {ORDERS: orders.where("id > 20").union(end[ORDERS])},
+    ]
+    for delivery in deliveries:
+        for table, rows in delivery.items():
+            rows.write.parquet(str(tmp_path / table.name), "append")
+        streams = (spark.readStream.schema(t.schema).parquet(str(tmp_path / t.name)) for t in end)
+        writer = matching.match_orders_with_payments(*streams, Store(spark, root))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    store = Store(spark, root)
+    found = rows_of(store.read(matching.MATCHES), "order_id", "payment_id")
+    assert found == [(n, 1 if n == 20 else None) for n in range(1, 31)]
+    assert rows_of(store.read(matching.LATE_ARRIVALS)) == [("payments", 2, at("2026-01-10"))]

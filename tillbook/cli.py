@@ -1,10 +1,11 @@
 """Create a store, load feeds into it, report from it, or run any job of the library."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +13,15 @@ from tillbook import streaming
 from tillbook.plans import analytics, audits, exchange, loading, maintenance, models, reports
 from tillbook.plans.exchange.generator import FeedRecipe, row_counts, write_generated_feeds
 from tillbook.plans.exchange.transfer import pull_from_database, push_to_database
+from tillbook.plans.loading.erasure import erase_customers
 from tillbook.plans.loading.opening import open_store, read_opening_data
+from tillbook.plans.loading.resending import load_feeds_once
 from tillbook.plans.loading.run import control_totals, load_feeds
 from tillbook.plans.reports.export import export_sales_report
 from tillbook.schema import TABLES
 from tillbook.session import build_session
 from tillbook.sources.database import Database
-from tillbook.sources.scratch import scratch_scope
+from tillbook.sources.scratch import output_scope, scratch_scope
 from tillbook.sources.store import Store
 
 _PACKAGES = (loading, reports, audits, maintenance, exchange, analytics, models, streaming)
@@ -27,6 +30,17 @@ JOBS = {name: getattr(package, name) for package in _PACKAGES for name in packag
 # The environment variables for a database login, which keeps it off the command line.
 _LOGIN = {"user": "TILLBOOK_DB_USER", "password": "TILLBOOK_DB_PASSWORD"}
 
+# How the text of a job's parameter is read, by the parameter's type. Others stay text.
+_READERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple[int, ...]: lambda text: tuple(map(int, text.split(","))),
+}
+
+_GENERATED = {"customers": 300, "products": 60, "orders": 500}
+
 type Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -38,14 +52,15 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write five related CSV feeds of invented data."""
-    ids = (range(1, count + 1) for count in (args.customers, args.products, args.orders))
+    sizes = ((getattr(args, f"{name}_from"), getattr(args, name)) for name in _GENERATED)
+    ids = (range(first, first + count) for first, count in sizes)
     recipe = FeedRecipe(*ids, end=args.end, seed=args.seed)
     row_counts(write_generated_feeds(spark, recipe, args.feeds)).show()
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate five feeds, add what passes to the store and keep the rejects."""
-    finished = load_feeds(
+    finished = (load_feeds_once if args.once else load_feeds)(
         spark,
         args.feeds,
         args.store,
@@ -85,9 +100,34 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
         store.compact(table)
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a store's successor without the personal data of customers inactive since a time."""
+    erase_customers(spark, args.store, args.cutoff, args.new_store)
+    print(f"Use {args.new_store} from now on. {args.store} still holds the data; destroy it.")
+
+
+def _job_parameters(job: Callable, settings: Sequence[str]) -> dict[str, object]:
+    """The values of ``name=text`` settings, in the types that the job declares."""
+    declared = dict([*inspect.signature(job).parameters.items()][2:])
+    values = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in declared:
+            raise SystemExit(f"{job.__name__} has no parameter {name}; it has {[*declared]}.")
+        try:
+            values[name] = _READERS.get(declared[name].annotation, str)(text)
+        except ValueError as error:
+            raise SystemExit(f"Cannot read {name}: {error}") from None
+    return values
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a job on a shop folder, which stays as it is, and show or save the result."""
-    result = JOBS[args.job](spark, args.shop)
+    job = JOBS[args.job]
+    parameters = _job_parameters(job, args.set)
+    if "output_dir" in inspect.signature(job).parameters:
+        parameters.setdefault("output_dir", args.output_dir)
+    with output_scope(args.output_dir):
+        result = job(spark, args.shop, **parameters)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -113,12 +153,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--load-time", **time)
 
     options = command(generate, "feeds")
-    for name, count in (("customers", 300), ("products", 60), ("orders", 500), ("seed", 42)):
-        options.add_argument(f"--{name}", type=int, default=count, help="default: %(default)s")
+    first_ids = {f"{name}-from": 1 for name in _GENERATED}
+    for name, default in (_GENERATED | first_ids | {"seed": 42}).items():
+        options.add_argument(f"--{name}", type=int, default=default, help="default: %(default)s")
     options.add_argument("--end", **time)
 
     options = command(load, "feeds", "store")
     options.add_argument("--run-id", help="names the delivery; repeat it to finish a stopped load")
+    options.add_argument("--once", action="store_true", help="add no stored sale a second time")
     options.add_argument("--load-time", **time)
     options.add_argument("--time-zone", default="UTC", help="of feed times that have no offset")
     options.add_argument(
@@ -135,10 +177,17 @@ def _parser() -> argparse.ArgumentParser:
     command(pull, "jdbc_url", "store")
     command(compact, "store")
 
+    options = command(erase, "store", "new_store")
+    options.add_argument("cutoff", type=datetime.fromisoformat)
+
     options = command(run)
     options.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of %(choices)s")
     options.add_argument("shop")
     options.add_argument("--output", help="a new folder for the result as Parquet")
+    options.add_argument("--output-dir", help="keeps the models, feeds and stores that it writes")
+    options.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     return parser
 
 

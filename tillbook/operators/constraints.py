@@ -1,6 +1,6 @@
 """The tables' rules as checks on DataFrames: types, not-null, values, uniqueness, references."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,8 @@ from tillbook.functions.address import is_json
 from tillbook.functions.dates import instant
 from tillbook.functions.parsing import as_integer, as_number, as_time
 from tillbook.functions.text import normalised
-from tillbook.operators.joins import union_all
+from tillbook.operators.dedup import comes_after, first_claims
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.verdicts import first_case
 from tillbook.schema import Field, ForeignKey, Kind, Table
 
@@ -104,16 +105,26 @@ def _report(rows: DataFrame, *findings: Column) -> DataFrame:
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
+def _stored_violation(field: Field) -> Column:
+    """How a typed value fails its column: ``not_null``, ``type``, ``check`` or null."""
+    kind, value = _violation(field, field.name), F.col(field.name)
+    if field.kind is Kind.JSON:
+        return F.when(value.isNotNull() & ~is_json(value), "type").otherwise(kind)
+    return kind
+
+
+def _unique_keys(table: Table) -> list[tuple[str, ...]]:
+    return [key for key in (("id",), table.unique) if key]
+
+
 def check_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Count the typed rows that break each not-null, size, JSON or value rule, in one pass."""
 
     def findings(table: Table, field: Field) -> Iterable[Column]:
-        kind, value = _violation(field, field.name), F.col(field.name)
-        if holds_json := field.kind is Kind.JSON:
-            kind = F.when(value.isNotNull() & ~is_json(value), "type").otherwise(kind)
+        kind = _stored_violation(field)
         declared = {
             "not_null": not field.nullable,
-            "type": holds_json or field.max_length,
+            "type": field.kind is Kind.JSON or field.max_length,
             "check": field.check,
         }
         for rule in filter(declared.get, declared):
@@ -133,8 +144,7 @@ def check_uniqueness(tables: Mapping[Table, DataFrame]) -> DataFrame:
             _finding(table, key, "unique", F.sum(F.col("count") - 1)),
         )
         for table, rows in tables.items()
-        for key in (("id",), table.unique)
-        if key
+        for key in _unique_keys(table)
     )
 
 
@@ -157,6 +167,41 @@ def check_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
     return union_all(check(tables) for check in (check_values, check_uniqueness, check_references))
 
 
+def _breach(rule: Column | str, columns: Sequence[str]) -> list[Column]:
+    texts = [F.col(name).cast("string") for name in columns]
+    value = F.concat_ws(",", *texts) if len(texts) > 1 else texts[0]
+    names = F.lit(",".join(columns))
+    return [F.lit(rule).alias("rule"), names.alias("column_name"), value.alias("bad_value")]
+
+
+def as_breaches(rows: DataFrame, rule: str, *columns: str) -> DataFrame:
+    """Rows that all break one rule on these columns, in the form of :func:`broken_rows`."""
+    return rows.select("row_no", "id", *_breach(rule, columns))
+
+
+def broken_rows(tables: Mapping[Table, DataFrame], table: Table) -> DataFrame:
+    """The rows of one table that :func:`check_tables` counts, once for each rule that they break.
+
+    Rows need a unique ``row_no``; of those with the same key, all but the first repeat it. The
+    result has ``row_no``, ``id``, ``rule``, ``column_name`` and the ``bad_value`` as text.
+    """
+    rows = tables[table]
+
+    def repeats(key: Sequence[str]) -> DataFrame:
+        numbered = rows.dropna(subset=key).withColumn("line_no", F.col("row_no"))
+        sharers = lookup(numbered, first_claims(numbered, key, "original"), key, "inner")
+        return as_breaches(sharers.where(comes_after("original")), "unique", *key)
+
+    def dangling(key: ForeignKey) -> DataFrame:
+        ids = tables[key.parent].select(F.col("id").alias(key.column)).distinct()
+        unknown = lookup(rows.dropna(subset=[key.column]), ids, [key.column], "left_anti")
+        return as_breaches(unknown, "reference", key.column)
+
+    values = (F.struct(*_breach(_stored_violation(f), [f.name])) for f in table.fields)
+    unfit = rows.select("row_no", "id", F.inline(F.array(*values))).where(F.isnotnull("rule"))
+    return union_all([unfit, *map(repeats, _unique_keys(table)), *map(dangling, table.foreign_keys)])
+
+
 def enforce(findings: DataFrame) -> None:
     """Raise :class:`ConstraintError` if any of the findings, one row per rule, has broken rows."""
     if broken := findings.where(F.col("broken_rows") > 0).collect():

@@ -16,7 +16,7 @@ from tillbook.plans.audits.loads import (
     reject_reason_summary,
     similar_product_titles,
 )
-from tillbook.plans.audits.store import audit_store, repeated_orders
+from tillbook.plans.audits.store import audit_store, audit_store_rows, repeated_orders
 
 __all__ = [
     "approx_heavy_feed_keys",
@@ -24,6 +24,7 @@ __all__ = [
     "audit_feed_references",
     "audit_feed_values",
     "audit_store",
+    "audit_store_rows",
     "customer_feed_changes",
     "feed_profile",
     "feed_total_check",

@@ -12,7 +12,7 @@ from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.similarity import edit_distance_join
 from tillbook.operators.verdicts import INSERTED, MATCHED, REJECTED, has_outcome
 from tillbook.plans.loading.preview import preview_load
-from tillbook.plans.loading.rules import decide_customers
+from tillbook.plans.loading.rules import check_customers, decide_customers
 from tillbook.schema import (
     CUSTOMERS,
     ORDER_ITEMS,
@@ -134,7 +134,7 @@ def feed_total_check(spark: SparkSession, shop_dir: str) -> DataFrame:
 def customer_feed_changes(spark: SparkSession, shop_dir: str) -> DataFrame:
     """The new details of returning customers, which a load matches but never updates."""
     stored = Store(spark, shop_dir).read(CUSTOMERS)
-    decided = decide_customers(FeedFolder(spark, shop_dir).read(CUSTOMERS), stored)
+    decided = decide_customers(check_customers(FeedFolder(spark, shop_dir).read(CUSTOMERS)), stored)
     contact = ["name", "phone", "address"]
     matched = decided.where(has_outcome(MATCHED)).select("id", "line_no", *contact)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.constraints import check_tables
-from tillbook.operators.joins import lookup, with_child_count
+from tillbook.operators.constraints import broken_rows, check_tables
+from tillbook.operators.joins import lookup, union_all, with_child_count
 from tillbook.plans.sales import ORDER_IDENTITY
 from tillbook.schema import ORDER_ITEMS, ORDERS, TABLES
 from tillbook.sources.scratch import materialize
@@ -17,6 +17,16 @@ def audit_store(spark: SparkSession, shop_dir: str) -> DataFrame:
     return check_tables({table: store.read(table) for table in TABLES})
 
 
+def audit_store_rows(spark: SparkSession, shop_dir: str) -> DataFrame:
+    """The rows that :func:`audit_store` counts: each one's id, broken rule and bad value."""
+    store, row_no = Store(spark, shop_dir), F.monotonically_increasing_id()
+    tables = {table: store.read(table).withColumn("row_no", row_no) for table in TABLES}
+    return union_all(
+        broken_rows(tables, table).select(F.lit(table.name).alias("table_name"), "*").drop("row_no")
+        for table in TABLES
+    )
+
+
 def repeated_orders(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Orders with the customer and instant of an earlier one, as a delivery loaded twice leaves.
 

@@ -9,7 +9,7 @@ from tillbook.operators.ordered import number_rows
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, Load, Stage
 from tillbook.schema import CUSTOMERS
 from tillbook.sources.csv_files import write_csv
-from tillbook.sources.scratch import fresh_folder, materialize
+from tillbook.sources.scratch import materialize, output_folder
 from tillbook.sources.store import Store
 
 FILES_SCHEMA = "file_id bigint, file_name string, csv_text string"
@@ -67,7 +67,7 @@ def receive_customer_files(spark: SparkSession, shop_dir: str, quarantine: str)
 
 def read_customer_files(spark: SparkSession, shop_dir: str) -> DataFrame:
     """The records of the delivered customer files as feed rows, by file and position."""
-    return receive_customer_files(spark, shop_dir, fresh_folder(spark, "malformed"))
+    return receive_customer_files(spark, shop_dir, output_folder(spark, "malformed"))
 
 
 def load_customer_files(spark: SparkSession, shop_dir: str) -> DataFrame:

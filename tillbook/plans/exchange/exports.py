@@ -10,7 +10,7 @@ from tillbook.operators.constraints import check_references, enforce
 from tillbook.operators.joins import with_child_count
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, Table
 from tillbook.sources.feeds import FeedFolder, as_feed_text
-from tillbook.sources.scratch import fresh_folder
+from tillbook.sources.scratch import output_folder
 from tillbook.sources.store import Store
 
 # What follows from a sample's customers: the rows of a table whose column holds a value from a
@@ -48,14 +48,14 @@ def export_feeds(store: Store, feed_dir: str, *tables: Table) -> FeedFolder:
 
 def export_customer_feed(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Write the stored customers as a CSV feed and give it as read back."""
-    feeds = export_feeds(Store(spark, shop_dir), fresh_folder(spark, "feeds"), CUSTOMERS)
+    feeds = export_feeds(Store(spark, shop_dir), output_folder(spark, "feeds"), CUSTOMERS)
     return feeds.read_fields(CUSTOMERS)
 
 
 def export_sales_feeds(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Write orders, lines and payments as CSV feeds, and give each order as read back."""
     store = Store(spark, shop_dir)
-    feeds = export_feeds(store, fresh_folder(spark, "feeds"), ORDERS, ORDER_ITEMS, PAYMENTS)
+    feeds = export_feeds(store, output_folder(spark, "feeds"), ORDERS, ORDER_ITEMS, PAYMENTS)
     orders = feeds.read_fields(ORDERS)
     for table, name in ((ORDER_ITEMS, "line_count"), (PAYMENTS, "payment_count")):
         orders = with_child_count(orders, feeds.read_fields(table), "order_id", name)

@@ -32,7 +32,7 @@ from tillbook.schema import (
 )
 from tillbook.session import for_each
 from tillbook.sources.feeds import FeedFolder, as_feed_text, from_feed_text
-from tillbook.sources.scratch import fresh_folder
+from tillbook.sources.scratch import output_folder
 from tillbook.sources.store import Store
 
 MAX_LINES = 4
@@ -232,7 +232,7 @@ def generate_feeds(spark: SparkSession, shop_dir: str) -> DataFrame:
 
     ids = for_each(spark, PARENT_TABLES, following_ids)
     recipe = FeedRecipe(ids[CUSTOMERS], ids[PRODUCTS], ids[ORDERS], end=TRIAL_LOAD_TIME)
-    feeds = write_generated_feeds(spark, recipe, fresh_folder(spark, "feeds"))
+    feeds = write_generated_feeds(spark, recipe, output_folder(spark, "feeds"))
     lines, orders, payments = (
         from_feed_text(feeds.read_fields(table), table) for table in (ORDER_ITEMS, ORDERS, PAYMENTS)
     )

@@ -1,11 +1,13 @@
 """Validating feeds and loading them into a store."""
 
+from tillbook.plans.loading.erasure import erase_inactive_customers
 from tillbook.plans.loading.merges import (
     load_orders_if_absent,
     refresh_revenue_summary,
     upsert_products,
 )
 from tillbook.plans.loading.recovery import load_rerun, load_resume, replay_repaired_rejects
+from tillbook.plans.loading.resending import load_resent_delivery
 from tillbook.plans.loading.trials import (
     feed_id_maps,
     load_all_feeds,
@@ -20,6 +22,7 @@ from tillbook.plans.loading.trials import (
 )
 
 __all__ = [
+    "erase_inactive_customers",
     "feed_id_maps",
     "load_all_feeds",
     "load_changes",
@@ -30,6 +33,7 @@ __all__ = [
     "load_payments",
     "load_products",
     "load_rerun",
+    "load_resent_delivery",
     "load_resume",
     "load_then_report",
     "refresh_revenue_summary",

@@ -47,7 +47,8 @@ def merge_product_feed(load: Load, feed: DataFrame) -> DataFrame:
 
     Returns the ``id`` of each product that changed, with ``change``: inserted or updated.
     """
-    stored, decided = load.store.read(PRODUCTS), load.decide(PRODUCTS, feed)
+    checked = load.check(PRODUCTS, feed)
+    stored, decided = load.store.read(PRODUCTS), load.decide(PRODUCTS, checked)
     side_tables = load.write(PRODUCTS, assign_ids(decided, load.store.highest_id(PRODUCTS)))
     new = load.store.read(side_tables.pop(PRODUCTS))
     updates = _product_updates(decided, stored)
@@ -56,7 +57,7 @@ def merge_product_feed(load: Load, feed: DataFrame) -> DataFrame:
     )
     merged = union_all(rows.select(*PRODUCTS.columns) for rows in (current, new))
     load.finish(Stage.PRODUCTS, side_tables, replace={PRODUCTS: merged})
-    load.write_rejects(PRODUCTS, lambda _: feed)
+    load.write_rejects(PRODUCTS, lambda _: checked)
     return union_all(
         rows.select("id", F.lit(change).alias("change"))
         for change, rows in ((INSERTED, new), ("updated", updates))
@@ -85,9 +86,11 @@ def insert_absent_orders(load: Load, feed: DataFrame) -> None:
 
     A row for a stored order is ``matched``. Of the rows for a new order, the first is ``inserted``
     and the others are a ``repeat``. All of them enter the id map, so that lines and payments find
-    the order under any id that the sender used.
+    the order under any id that the sender used. The load's later stages reject as duplicates the
+    lines and payments that a matched order has already.
     """
-    decided = load.decide(ORDERS, feed)
+    checked = load.check(ORDERS, feed)
+    decided = load.decide(ORDERS, checked)
     valid = decided.where(has_outcome(INSERTED))
     known = stored_ids(load.store.read(ORDERS), valid, ORDER_IDENTITY, pick=F.min)
     resent = first_claims(valid, ORDER_IDENTITY, "original")
@@ -104,7 +107,7 @@ def insert_absent_orders(load: Load, feed: DataFrame) -> None:
     repeats = lookup(numbered.where(has_outcome(REPEAT)).drop("id"), originals, ["original"])
     others = numbered.where(~has_outcome(REPEAT))
     load.finish(Stage.ORDERS, load.write(ORDERS, others.unionByName(repeats)))
-    load.write_rejects(ORDERS, lambda _: feed)
+    load.write_rejects(ORDERS, lambda _: checked)
 
 
 def load_orders_if_absent(spark: SparkSession, shop_dir: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """What a load would decide, without changing the store."""
 
 from concurrent.futures import Future
-from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import assign_ids, id_map
-from tillbook.plans.loading.run import TRIAL_LOAD_TIME, decide_feed
+from tillbook.plans.loading.run import TRIAL_LOAD_TIME, Feeds, check_feed, decide_feed
 from tillbook.schema import PRODUCTS, TABLES, Table
 from tillbook.session import background
 from tillbook.sources.feeds import FeedFolder
@@ -22,8 +22,14 @@ def with_ancestors(*tables: Table) -> list[Table]:
     return [table for table in TABLES if table in needed]
 
 
+def checked_feeds(spark: SparkSession, shop_dir: str) -> Feeds:
+    """Gives each feed of the shop folder as checked, and parses it only the first time."""
+    feeds = FeedFolder(spark, shop_dir)
+    return cache(lambda table: check_feed(table, feeds.read(table), TRIAL_LOAD_TIME))
+
+
 def preview_load(
-    spark: SparkSession, shop_dir: str, *tables: Table, load_time: datetime = TRIAL_LOAD_TIME
+    spark: SparkSession, shop_dir: str, *tables: Table, checked: Feeds | None = None
 ) -> dict[Table, DataFrame]:
     """The decided rows of the tables' feeds and of the parent feeds that they need.
 
@@ -31,14 +37,14 @@ def preview_load(
     of products do, as two feed products may be one stored product. So nothing else is read or
     numbered, and for other rows ``line_no`` stands in as ``id``.
     """
-    store, feeds = Store(spark, shop_dir), FeedFolder(spark, shop_dir)
+    store, checked = Store(spark, shop_dir), checked or checked_feeds(spark, shop_dir)
     needed = with_ancestors(*tables)
     parents = {key.parent for table in needed for key in table.foreign_keys}
     decided: dict[Table, Future[DataFrame]] = {}
     maps: dict[Table, Future[DataFrame]] = {}
 
     def preview(table: Table) -> DataFrame:
-        rows = decide_feed(table, feeds.read(table), store, lambda t: maps[t].result(), load_time)
+        rows = decide_feed(table, checked(table), store, lambda parent: maps[parent].result())
         if table is PRODUCTS:
             return assign_ids(rows, store.highest_id(table))
         return rows.withColumn("id", F.col("line_no"))

@@ -87,14 +87,4 @@ def replay_without_phones(first: Load) -> Load:
 
 def replay_repaired_rejects(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Recover customers rejected for long phones and what they orphaned; give each row's fate."""
-    second = replay_without_phones(load_from_csv(spark, shop_dir))
-    return union_all(
-        second.outcomes(table).select(
-            F.lit(table.name).alias("source_table"),
-            "line_no",
-            "outcome",
-            "reason",
-            F.col("id").alias("stored_id"),
-        )
-        for table in second.loaded_tables()
-    )
+    return replay_without_phones(load_from_csv(spark, shop_dir)).fates()

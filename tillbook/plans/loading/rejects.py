@@ -62,12 +62,12 @@ def _message(table: Table) -> Column:
     return F.coalesce(*(F.when(reason == name, quoting(*text)) for name, text in messages.items()))
 
 
-def reject_rows(feed: DataFrame, outcomes: DataFrame, table: Table) -> DataFrame:
-    """The rows of a feed that its ``outcomes`` reject, as sent. Other feeds' fields are null."""
+def reject_rows(checked: DataFrame, outcomes: DataFrame, table: Table) -> DataFrame:
+    """The checked rows that their ``outcomes`` reject, as sent. Other feeds' fields are null."""
     rejected = outcomes.where(has_outcome(REJECTED)).select("line_no", "reason", "misfit")
     fields = (name if name in table.columns else f"string(NULL) AS {name}" for name in _FIELDS)
     return (
-        feed.select("line_no", *table.columns)
+        checked.select("line_no", "raw.*")
         .join(rejected, "line_no")
         .withColumns({"source_table": F.lit(table.name), "rejection_reason": _message(table)})
         .selectExpr("source_table", "line_no", "reason", "rejection_reason", *fields)

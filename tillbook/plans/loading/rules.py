@@ -1,11 +1,12 @@
 """What becomes of each feed row. The cases of a feed are tried in order and the first decides.
 
-Every ``decide_*`` function returns one row per feed row: its ``line_no``, the sender's id as
-``raw_id``, the values to store, the first ``misfit`` among them, ``outcome`` and ``reason``.
-Matched rows have their stored ``id``. ``time_zone`` is that of feed times without an offset.
+Parsing is the costly part, so a ``check_*`` function parses a feed once and writes it out: each
+row's ``line_no``, the sender's id as ``raw_id``, the values to store and the first ``misfit`` among
+them. ``fault`` is the first rule that the row breaks before it is compared with anything, and
+``detail_fault`` the first after that. The text is kept as ``raw``, which only the rejects read.
 
-Parsing is the costly part and text is the bulk, so each feed is parsed once, checked, and written
-out without its text. Comparing rows with each other and numbering them read that narrow table.
+A ``decide_*`` function adds ``outcome`` and ``reason`` to those rows, and the stored ``id`` to
+matched ones. ``time_zone`` is that of feed times without an offset.
 """
 
 from collections.abc import Collection
@@ -22,6 +23,7 @@ from tillbook.operators.dedup import comes_after, first_claims
 from tillbook.operators.joins import lookup
 from tillbook.operators.keys import IdMaps, resolve_references, stored_ids
 from tillbook.operators.verdicts import decide, first_case
+from tillbook.plans.sales import ORDER_IDENTITY
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.sources.csv_files import OVERLONG
 from tillbook.sources.scratch import materialize, materialize_all
@@ -29,29 +31,60 @@ from tillbook.sources.scratch import materialize, materialize_all
 # Two payments are the same if these agree. Method and date compare as the sender wrote them.
 PAYMENT_KEY = ["sent_order_id", "sent_amount", "sent_method", "sent_date"]
 
+# The stored values by which a row that is sent again, under whatever id, is recognised.
+IDENTITIES = {
+    CUSTOMERS: ["email"],
+    PRODUCTS: ["match_key"],
+    ORDERS: ORDER_IDENTITY,
+    ORDER_ITEMS: [*ORDER_ITEMS.unique],
+    PAYMENTS: ["order_id", "amount", "payment_date", "method"],
+}
 
-def _checked(
+
+def with_match_key(products: DataFrame) -> DataFrame:
+    """Add ``match_key``, the stripped title."""
+    return products.withColumn("match_key", stripped("title"))
+
+
+def _parsed(
     feed: DataFrame, table: Table, time_zone: str, ignored: Collection[str] = (), **added: Column
 ) -> DataFrame:
-    """The parsed feed with its ``misfit`` and the ``added`` columns, the last to see its text."""
+    """The parsed feed with its ``misfit`` and the ``added`` columns."""
     misfit = first_misfit(field for field in table.values if field.name not in ignored)
     if OVERLONG in feed.columns:
         # A stray comma shifts the values after it, and they may all still look valid.
         misfit = F.when(F.col(OVERLONG), "the number of fields").otherwise(misfit)
-    return parse_feed(feed, table, time_zone).withColumns({"misfit": misfit, **added}).drop("raw")
+    return parse_feed(feed, table, time_zone).withColumns({"misfit": misfit, **added})
+
 
+def _checked(parsed: DataFrame, fault: Column, **bad_details: Column) -> DataFrame:
+    detail_fault = first_case(**bad_details, constraint_violation=F.isnotnull("misfit"))
+    return materialize(parsed.withColumns({"fault": fault, "detail_fault": detail_fault}))
 
-def _resolved(checked: DataFrame, table: Table, ids: IdMaps) -> DataFrame:
+
+def resolved(checked: DataFrame, table: Table, ids: IdMaps) -> DataFrame:
     """Resolve references. A row without a ``fault`` so far may now be an orphan or a misfit."""
     orphans = {key.orphan_reason: F.isnull(key.column) for key in table.foreign_keys}
-    fault = F.coalesce("fault", first_case(**orphans, constraint_violation=F.isnotnull("misfit")))
-    return materialize(resolve_references(checked, table, ids).withColumn("fault", fault))
+    fault = F.coalesce("fault", first_case(**orphans), "detail_fault")
+    rows = resolve_references(checked.drop("raw"), table, ids)
+    return materialize(rows.withColumn("fault", fault))
+
+
+def check_customers(feed: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Normalise emails, and give each row a ``fingerprint`` of its text."""
+    keys = {"email": normalised("email"), "fingerprint": fingerprint("raw")}
+    fault = first_case(
+        missing_name=is_blank("name"),
+        missing_email=is_blank("email"),
+        invalid_email=~F.col("email").contains("@"),
+    )
+    too_long = F.length("phone") > CUSTOMERS.field("phone").max_length
+    return _checked(_parsed(feed, CUSTOMERS, time_zone, **keys), fault, phone_too_long=too_long)
 
 
 def decide_customers(
-    feed: DataFrame,
+    checked: DataFrame,
     stored: DataFrame,
-    time_zone: str = "UTC",
     *,
     seen_rows: DataFrame | None = None,
     taken_emails: DataFrame | None = None,
@@ -61,97 +94,92 @@ def decide_customers(
     For a feed that arrives in batches, ``seen_rows`` has the ``fingerprint`` of every row of the
     earlier batches, and ``taken_emails`` has each ``email`` that they inserted.
     """
-    keys = {"email": normalised("email"), "fingerprint": fingerprint("raw")}
-    rows = materialize(_checked(feed, CUSTOMERS, time_zone, **keys))
-    bad_identity = {
-        "missing_name": is_blank("name"),
-        "missing_email": is_blank("email"),
-        "invalid_email": ~F.col("email").contains("@"),
-    }
-    bad_details = {
-        "phone_too_long": F.length("phone") > CUSTOMERS.field("phone").max_length,
-        "constraint_violation": F.isnotnull("misfit"),
-    }
-    is_sound = first_case(**bad_identity, **bad_details).isNull()
+    rows = checked.drop("raw")
+    is_sound = F.coalesce("fault", "detail_fault").isNull()
     owners = first_claims(rows, ["email"], "owner", eligible=is_sound, taken=taken_emails)
     originals, emails = materialize_all(
         first_claims(rows, ["fingerprint"], "original", taken=seen_rows),
         owners.join(stored_ids(stored, rows, ["email"]), "email", "full"),
     )
-    case = first_case(
-        duplicate_row=comes_after("original"),
-        **bad_identity,
-        matched=F.isnotnull("id"),
-        duplicate_email=comes_after("owner"),
-        **bad_details,
+    return decide(
+        lookup(lookup(rows, originals, ["fingerprint"]), emails, ["email"]),
+        first_case(duplicate_row=comes_after("original")),
+        "fault",
+        first_case(matched=F.isnotnull("id"), duplicate_email=comes_after("owner")),
+        "detail_fault",
     )
-    return decide(lookup(lookup(rows, originals, ["fingerprint"]), emails, ["email"]), case)
 
 
-def decide_products(
-    feed: DataFrame, stored: DataFrame, load_time: datetime, time_zone: str = "UTC"
-) -> DataFrame:
-    """Match products to ``stored`` ones by stripped title, and insert the rest.
+def check_products(feed: DataFrame, load_time: datetime, time_zone: str = "UTC") -> DataFrame:
+    """Derive availability from the stock and set ``updated_at``, whatever the feed says.
 
-    Availability follows from the stock and ``updated_at`` is the load time, whatever the feed
-    says. The sender's own time is kept as ``sent_updated_at``.
+    The sender's own time is kept as ``sent_updated_at``.
     """
     derived = {
         "availability_status": availability(F.col("stock_quantity")),
         "updated_at": instant(load_time),
     }
-    kept = {"match_key": stripped("title"), "sent_updated_at": F.col("updated_at")}
-    rows = materialize(_checked(feed, PRODUCTS, time_zone, derived, **derived, **kept))
-    titles = stored.withColumn("match_key", stripped("title"))
-    known = materialize(stored_ids(titles, rows, ["match_key"]))
-    case = first_case(
-        missing_title=is_blank("match_key"),
-        matched=F.isnotnull("id"),
+    kept = {"sent_updated_at": F.col("updated_at")}
+    return _checked(
+        with_match_key(_parsed(feed, PRODUCTS, time_zone, derived, **derived, **kept)),
+        first_case(missing_title=is_blank("match_key")),
         invalid_price=F.isnull("sent_price"),
         negative_price=F.col("sent_price") < 0,
-        constraint_violation=F.isnotnull("misfit"),
     )
-    return decide(lookup(rows, known, ["match_key"]), case)
 
 
-def decide_orders(feed: DataFrame, ids: IdMaps, time_zone: str = "UTC") -> DataFrame:
-    """Insert the orders of accepted customers. Totals start at zero and come from the lines."""
+def decide_products(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Match products to ``stored`` ones by stripped title, and insert the rest."""
+    known = materialize(stored_ids(with_match_key(stored), checked, ["match_key"]))
+    rows = lookup(checked.drop("raw"), known, ["match_key"])
+    return decide(rows, "fault", first_case(matched=F.isnotnull("id")), "detail_fault")
+
+
+def check_orders(feed: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Set totals to zero; they come from the lines."""
     fault = first_case(
         missing_customer_id=is_blank("raw.customer_id"),
         invalid_customer_id=F.isnull("sent_customer_id"),
         invalid_status=misfits(ORDERS.field("status")),
     )
     derived = {"total_amount": F.lit(0).cast(ORDERS.field("total_amount").dtype)}
-    checked = _checked(feed, ORDERS, time_zone, derived, **derived, fault=fault)
-    return decide(_resolved(checked, ORDERS, ids), "fault")
+    return _checked(_parsed(feed, ORDERS, time_zone, derived, **derived), fault)
+
+
+def decide_orders(checked: DataFrame, ids: IdMaps) -> DataFrame:
+    """Insert the orders of accepted customers."""
+    return decide(resolved(checked, ORDERS, ids), "fault")
 
 
 def _is_garbled(reference: str) -> Column:
     return F.isnotnull(f"raw.{reference}") & F.isnull(f"sent_{reference}")
 
 
-def decide_order_items(feed: DataFrame, ids: IdMaps, time_zone: str = "UTC") -> DataFrame:
-    """Insert the lines of accepted orders and products, one for each pair of the two."""
+def check_order_items(feed: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Cut quantities to whole numbers, which must be positive."""
     fault = first_case(
         invalid_quantity=F.isnull("sent_quantity"),
         nonpositive_quantity=F.col("sent_quantity") <= 0,
         invalid_key=_is_garbled("order_id") | _is_garbled("product_id"),
     )
-    rows = _resolved(_checked(feed, ORDER_ITEMS, time_zone, fault=fault), ORDER_ITEMS, ids)
-    pair = ORDER_ITEMS.unique
-    originals = materialize(first_claims(rows.where(F.isnull("fault")), pair, "original"))
-    repeat = first_case(duplicate_item=comes_after("original"))
-    return decide(lookup(rows, originals, pair), "fault", repeat)
+    return _checked(_parsed(feed, ORDER_ITEMS, time_zone), fault)
 
 
-def decide_payments(
-    feed: DataFrame, ids: IdMaps, time_zone: str = "UTC", *, taken_keys: DataFrame | None = None
+def decide_order_items(
+    checked: DataFrame, ids: IdMaps, stored: DataFrame | None = None
 ) -> DataFrame:
-    """Insert the payments of accepted orders once each. Amounts need not match order totals.
+    """Insert the lines of accepted orders and products, one for each pair of the two.
 
-    For a feed that arrives in batches, ``taken_keys`` has the ``PAYMENT_KEY`` of each payment that
-    the earlier batches inserted.
+    If some of the orders were stored before, pass the ``stored`` lines, whose pairs are taken.
     """
+    rows, pair = resolved(checked, ORDER_ITEMS, ids), ORDER_ITEMS.unique
+    originals = first_claims(rows.where(F.isnull("fault")), pair, "original", taken=stored)
+    repeat = first_case(duplicate_item=comes_after("original"))
+    return decide(lookup(rows, materialize(originals), pair), "fault", repeat)
+
+
+def check_payments(feed: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Add the parts of ``PAYMENT_KEY``. Amounts need not match order totals."""
     fault = first_case(
         invalid_amount=F.isnull("sent_amount"),
         nonpositive_amount=F.col("sent_amount") <= 0,
@@ -159,8 +187,28 @@ def decide_payments(
         invalid_order_id=_is_garbled("order_id"),
     )
     as_sent = {"sent_method": F.col("raw.method"), "sent_date": F.col("raw.payment_date")}
-    rows = _resolved(_checked(feed, PAYMENTS, time_zone, fault=fault, **as_sent), PAYMENTS, ids)
+    return _checked(_parsed(feed, PAYMENTS, time_zone, **as_sent), fault)
+
+
+def decide_payments(
+    checked: DataFrame,
+    ids: IdMaps,
+    stored: DataFrame | None = None,
+    *,
+    taken_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Insert the payments of accepted orders once each.
+
+    If some of the orders were stored before, pass the ``stored`` payments, which are not added
+    again. For a feed that arrives in batches, ``taken_keys`` has the ``PAYMENT_KEY`` of each
+    payment that the earlier batches inserted.
+    """
+    rows = resolved(checked, PAYMENTS, ids)
     sound = rows.where(F.isnull("fault"))
     originals = materialize(first_claims(sound, PAYMENT_KEY, "original", taken=taken_keys))
-    repeat = first_case(duplicate_payment=comes_after("original"))
-    return decide(lookup(rows, originals, PAYMENT_KEY), repeat, "fault")
+    rows, repeats = lookup(rows, originals, PAYMENT_KEY), comes_after("original")
+    if stored is not None:
+        identity = IDENTITIES[PAYMENTS]
+        rows = lookup(rows, materialize(stored_ids(stored, sound, identity)), identity)
+        repeats |= F.isnotnull("id")
+    return decide(rows, first_case(duplicate_payment=repeats), "fault")

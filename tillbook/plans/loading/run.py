@@ -6,7 +6,7 @@ from concurrent.futures import Future
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import IntEnum
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,21 +63,31 @@ class Stage(IntEnum):
         return next((table for table in TABLES if Stage.of(table) is self), None)
 
 
+def check_feed(
+    table: Table, feed: DataFrame, load_time: datetime, time_zone: str = "UTC"
+) -> DataFrame:
+    """Parse the table's feed and apply the rules that look at one row alone."""
+    checks = {
+        CUSTOMERS: rules.check_customers,
+        PRODUCTS: partial(rules.check_products, load_time=load_time),
+        ORDERS: rules.check_orders,
+        ORDER_ITEMS: rules.check_order_items,
+        PAYMENTS: rules.check_payments,
+    }
+    return checks[table](feed, time_zone=time_zone)
+
+
 def decide_feed(
-    table: Table,
-    feed: DataFrame,
-    store: Store,
-    ids: IdMaps,
-    load_time: datetime,
-    time_zone: str = "UTC",
+    table: Table, checked: DataFrame, store: Store, ids: IdMaps, *, known_orders: bool = False
 ) -> DataFrame:
-    """Apply the table's rules to its feed."""
+    """Apply the table's other rules. With ``known_orders``, ``ids`` may lead to older orders."""
+    stored = store.read(table) if known_orders or not table.foreign_keys else None
     deciders = {
-        CUSTOMERS: lambda: rules.decide_customers(feed, store.read(CUSTOMERS), time_zone),
-        PRODUCTS: lambda: rules.decide_products(feed, store.read(PRODUCTS), load_time, time_zone),
-        ORDERS: lambda: rules.decide_orders(feed, ids, time_zone),
-        ORDER_ITEMS: lambda: rules.decide_order_items(feed, ids, time_zone),
-        PAYMENTS: lambda: rules.decide_payments(feed, ids, time_zone),
+        CUSTOMERS: lambda: rules.decide_customers(checked, stored),
+        PRODUCTS: lambda: rules.decide_products(checked, stored),
+        ORDERS: lambda: rules.decide_orders(checked, ids),
+        ORDER_ITEMS: lambda: rules.decide_order_items(checked, ids, stored),
+        PAYMENTS: lambda: rules.decide_payments(checked, ids, stored),
     }
     return deciders[table]()
 
@@ -128,21 +138,21 @@ class Load:
     def run(self, feeds: Feeds, stages: Iterable[Stage] = Stage) -> None:
         """Run those of the stages that are not finished yet.
 
-        Stages commit in order, but each works as soon as what it reads is committed. If a feed
-        cannot be opened or a stage fails, the earlier stages are loaded all the same, their rejects
-        are written and the error is raised.
+        All feeds are parsed at once. Stages commit in order, but each works as soon as what it reads
+        is committed. If a feed cannot be opened or a stage fails, the earlier stages are loaded all
+        the same, their rejects are written and the error is raised.
         """
-        feeds = cache(feeds)
+        checked = cache(lambda table: self.check(table, feeds(table)))
         commits: dict[Stage, Future] = {}
 
         def report(stage: Stage) -> None:
             commits[stage].result()
             if stage.table:
-                self.write_rejects(stage.table, feeds)
+                self.write_rejects(stage.table, checked)
 
         with scratch_scope(self.store.spark), background(self.store.spark) as start:
             for stage in sorted(stages):
-                commits[stage] = start(self._run_stage, stage, feeds, dict(commits))
+                commits[stage] = start(self._run_stage, stage, checked, dict(commits))
             for outcome in [start(report, stage) for stage in commits]:
                 if error := outcome.exception():
                     error.add_note(f"Run the load again with run id {self.run_id} to finish it.")
@@ -152,10 +162,25 @@ class Load:
         """Whether the load has got past the stage."""
         return self.store.is_done(self._step(stage))
 
-    def decide(self, table: Table, feed: DataFrame, ids: IdMaps | None = None) -> DataFrame:
-        """The outcome of each row of a feed, by default under the id maps of this load."""
+    def check(self, table: Table, feed: DataFrame) -> DataFrame:
+        """The feed as :func:`check_feed` gives it. Nothing else reads the feed itself."""
+        return check_feed(table, feed, self.load_time, self.time_zone)
+
+    def decide(self, table: Table, checked: DataFrame, ids: IdMaps | None = None) -> DataFrame:
+        """The outcome of each row of a checked feed, by default under the id maps of this load."""
         ids = ids or self.id_map
-        return decide_feed(table, feed, self.store, ids, self.load_time, self.time_zone)
+        return decide_feed(table, checked, self.store, ids, known_orders=self._has_known_orders())
+
+    def number(self, table: Table, checked: DataFrame, ids: IdMaps) -> DataFrame:
+        """The outcome and the id of each row of a checked feed."""
+        with background(self.store.spark) as start:
+            highest_id = start(self.store.highest_id, table)
+            decided = self.decide(table, checked, ids)
+        return assign_ids(decided, highest_id.result())
+
+    def map_ids(self, outcomes: DataFrame) -> DataFrame:
+        """The ``stored_id`` to which references to each ``raw_id`` of a parent feed resolve."""
+        return id_map(outcomes)
 
     def write(self, table: Table, numbered: DataFrame) -> dict[Table | str, Written]:
         """Write what a feed's stage appends: new rows, outcomes and, for a parent, the id map."""
@@ -163,7 +188,7 @@ class Load:
         appended = {table: outcomes.part(INSERTED), self._side_table(table, "outcomes"): outcomes}
         if table in PARENT_TABLES:
             name = self._side_table(table, "ids")
-            appended[name] = self.store.write(name, id_map(self.store.read(outcomes)))
+            appended[name] = self.store.write(name, self.map_ids(self.store.read(outcomes)))
         return appended
 
     def finish(self, stage: Stage, append: Changes, replace: Changes | None = None) -> None:
@@ -179,6 +204,14 @@ class Load:
         """What :func:`write_outcomes` kept of each row of a loaded feed."""
         return self.store.read(self._side_table(table, "outcomes"))
 
+    def fates(self) -> DataFrame:
+        """The ``outcome``, ``reason`` and ``stored_id`` of every row of the loaded feeds."""
+        shown = ("line_no", "outcome", "reason", "id AS stored_id")
+        return union_all(
+            self.outcomes(table).selectExpr(f"'{table.name}' AS source_table", *shown)
+            for table in self.loaded_tables()
+        )
+
     def id_map(self, table: Table) -> DataFrame:
         """The map from the sender's ids to stored ids of a loaded parent feed."""
         if table in self.borrowed_ids:
@@ -194,11 +227,11 @@ class Load:
         """Where the reject output goes, with one subfolder for each feed that has rejects."""
         return f"{self.store.root}/rejects/{self.run_id}"
 
-    def write_rejects(self, table: Table, feeds: Feeds) -> None:
+    def write_rejects(self, table: Table, checked: Feeds) -> None:
         """Write the rejects of a loaded feed, unless there are none or an earlier attempt did."""
         rejected, path = self._part(table, REJECTED), f"{self.rejects_folder}/{table.name}"
         if rejected.folders and not files.exists(self.store.spark, path):
-            write_rejects(reject_rows(feeds(table), self.store.read(rejected), table), path)
+            write_rejects(reject_rows(checked(table), self.store.read(rejected), table), path)
 
     def rejects(self, *tables: Table) -> DataFrame:
         """The reject output as written, for all feeds or for those of ``tables``."""
@@ -218,7 +251,7 @@ class Load:
         summary = counts.join(control_totals(self.store), "source_table", "right")
         return summary.fillna(0, ["feed_rows", *outcomes])
 
-    def _run_stage(self, stage: Stage, feeds: Feeds, earlier: Mapping[Stage, Future]) -> None:
+    def _run_stage(self, stage: Stage, checked: Feeds, earlier: Mapping[Stage, Future]) -> None:
         def wait_for(*needed: Stage) -> None:
             """Raises as well if any other earlier stage has failed by now."""
             for other, commit in earlier.items():
@@ -232,10 +265,7 @@ class Load:
         if self.is_finished(stage):
             return
         if table := stage.table:
-            with background(self.store.spark) as start:
-                highest_id = start(self.store.highest_id, table)
-                decided = self.decide(table, feeds(table), parent_ids)
-            append, replace = self.write(table, assign_ids(decided, highest_id.result())), {}
+            append, replace = self.write(table, self.number(table, checked(table), parent_ids)), {}
         else:
             wait_for(Stage.ORDER_ITEMS)
             append, replace = {}, self._order_totals()
@@ -247,11 +277,16 @@ class Load:
         lines = self._part(ORDER_ITEMS, INSERTED)
         if not lines.folders:
             return {}
-        if ORDERS in self.borrowed_ids or self._part(ORDERS, MATCHED).folders:
+        if self._has_known_orders():
             return write_order_totals(self.store)
         delivered = {ORDERS: self._part(ORDERS, INSERTED), ORDER_ITEMS: lines}
         return write_order_totals(self.store, delivered)
 
+    def _has_known_orders(self) -> bool:
+        """Whether lines and payments may belong to orders that this load did not insert."""
+        matched = ORDERS in self.loaded_tables() and self._part(ORDERS, MATCHED).folders
+        return ORDERS in self.borrowed_ids or bool(matched)
+
     def _part(self, table: Table, outcome: str) -> Written:
         return self.store.written(self._side_table(table, "outcomes")).part(outcome)
 

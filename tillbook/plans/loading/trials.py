@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.changes import changed_rows
 from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.verdicts import INSERTED, REJECTED, has_outcome
-from tillbook.plans.loading.preview import preview_load, with_ancestors
+from tillbook.plans.loading.preview import checked_feeds, preview_load, with_ancestors
 from tillbook.plans.loading.rejects import read_rejects, reject_rows, write_rejects
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, Load, Stage, load_feeds
 from tillbook.plans.reports.export import ranked_rows, sales_report
@@ -22,7 +22,7 @@ from tillbook.schema import (
 )
 from tillbook.session import for_each
 from tillbook.sources.feeds import FeedFolder
-from tillbook.sources.scratch import fresh_folder, materialize
+from tillbook.sources.scratch import fresh_folder, materialize, output_folder
 from tillbook.sources.sectioned_csv import write_sections
 from tillbook.sources.store import Store, Written
 
@@ -79,7 +79,8 @@ def load_order_items(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Load the feed of order lines; each inserted line shows its order's recomputed total."""
     load = trial_load(spark, shop_dir, ORDER_ITEMS)
     totals = load.store.read(ORDERS).select("id", "total_amount").toDF("order_id", "order_total")
-    return lookup(_feed_report(load, ORDER_ITEMS, "item_id"), totals, ["order_id"])
+    report, is_new = _feed_report(load, ORDER_ITEMS, "item_id"), has_outcome(INSERTED)
+    return union_all([lookup(report.where(is_new), totals, ["order_id"]), report.where(~is_new)])
 
 
 def load_payments(spark: SparkSession, shop_dir: str) -> DataFrame:
@@ -98,14 +99,14 @@ def feed_id_maps(spark: SparkSession, shop_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, shop_dir: str) -> DataFrame:
     """The rows of all five feeds that a load rejects, as read back from the reject output."""
-    feeds, folder = FeedFolder(spark, shop_dir), fresh_folder(spark, "rejects")
-    decided = preview_load(spark, shop_dir, *TABLES)
+    checked, folder = checked_feeds(spark, shop_dir), output_folder(spark, "rejects")
+    decided = preview_load(spark, shop_dir, *TABLES, checked=checked)
 
     def write(table: Table) -> None:
         verdicts = decided[table].select("line_no", "outcome", "reason", "misfit")
         rejected = materialize(verdicts.where(has_outcome(REJECTED)))
         if not rejected.isEmpty():
-            write_rejects(reject_rows(feeds.read(table), rejected, table), f"{folder}/{table.name}")
+            write_rejects(reject_rows(checked(table), rejected, table), f"{folder}/{table.name}")
 
     for_each(spark, TABLES, write)
     return read_rejects(spark, folder)

@@ -6,6 +6,7 @@ from tillbook.plans.maintenance.deletes import (
     delete_orders_cascade,
     delete_products_restrict,
 )
+from tillbook.plans.maintenance.quarantine import quarantine_broken_rows
 from tillbook.plans.maintenance.totals import recompute_order_totals
 
 __all__ = [
@@ -13,6 +14,7 @@ __all__ = [
     "delete_orders_cascade",
     "delete_products_restrict",
     "merge_duplicate_products",
+    "quarantine_broken_rows",
     "recompute_order_totals",
     "refresh_availability",
 ]

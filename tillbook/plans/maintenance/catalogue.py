@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import availability
 from tillbook.functions.text import stripped
 from tillbook.operators.joins import lookup, with_child_count
+from tillbook.plans.maintenance.rewriting import rewrite_holders, without_rows
 from tillbook.schema import ORDER_ITEMS, PRODUCTS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
@@ -60,11 +61,18 @@ def merge_products_by_title(store: Store) -> DataFrame:
     decided = lookup(members, conflicts, ["survivor_id"])
     decisions = materialize(decided.select("product_id", "survivor_id", outcome.alias("outcome")))
     merged = decisions.where(F.col("outcome") == "merged")
-    remaining = products.join(merged, F.col("id") == F.col("product_id"), "left_anti")
-    repointed = lines.join(merged, "product_id", "left").withColumn(
-        "product_id", F.coalesce("survivor_id", "product_id")
+    gone = merged.select("product_id")
+
+    def repointed(held: DataFrame) -> DataFrame:
+        moved = held.join(merged, "product_id", "left")
+        return moved.withColumn("product_id", F.coalesce("survivor_id", "product_id"))
+
+    store.commit(
+        replace={
+            PRODUCTS: without_rows(store, PRODUCTS, gone.toDF("id")),
+            ORDER_ITEMS: rewrite_holders(store, ORDER_ITEMS, gone, repointed),
+        }
     )
-    store.commit(replace={PRODUCTS: remaining, ORDER_ITEMS: repointed})
     return decisions
 
 

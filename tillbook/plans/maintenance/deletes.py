@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import instant
 from tillbook.functions.labels import is_live
 from tillbook.operators.joins import lookup, with_child_count
+from tillbook.plans.maintenance.rewriting import without_rows
 from tillbook.schema import CUSTOMERS, FOREIGN_KEYS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
@@ -48,12 +49,8 @@ def delete_rows(
 
     deleted = decisions.where(F.col("outcome") == DELETED)
     affected = {table: "id"} | {child: key.column for child, key in children if key.cascade}
-    store.commit(
-        replace={
-            target: store.read(target).join(deleted.select(F.col("id").alias(by)), by, "left_anti")
-            for target, by in affected.items()
-        }
-    )
+    keys = {target: deleted.select(F.col("id").alias(by)) for target, by in affected.items()}
+    store.commit(replace={target: without_rows(store, target, keys[target]) for target in keys})
     return decisions
 
 

@@ -1,6 +1,6 @@
 """What the updates and deletes return, in DuckDB SQL."""
 
-from tillbook.functions.sql import cents, stripped
+from tillbook.functions.sql import METHODS, STATUSES, cents, stripped
 from tillbook.plans.reports.sql import SALES
 
 RECOMPUTE_ORDER_TOTALS = f"""{SALES}
@@ -61,3 +61,75 @@ SELECT p.id AS product_id, brand, count(i.id) AS blocking_lines,
 FROM stored_products p LEFT JOIN stored_order_items i ON i.product_id = p.id
 WHERE stock_quantity = 0
 GROUP BY p.id, brand"""
+
+# The rules once more, spelt out apart from the declarations that the jobs read.
+_PERCENT = "BETWEEN 0 AND 100"
+_BRANCH_RULES = {
+    "customers": {
+        "not_null": "id name email created_at",
+        "type": {"name": 100, "phone": 20},
+        "json": "address",
+        "unique": "id email",
+    },
+    "products": {
+        "not_null": "id title category price discount_percentage stock_quantity created_at"
+        " updated_at",
+        "type": {"title": 200, "category": 100, "brand": 100, "availability_status": 30},
+        "check": {
+            "price": ">= 0",
+            "discount_percentage": _PERCENT,
+            "stock_quantity": ">= 0",
+            "rating": "BETWEEN 0 AND 5",
+            "minimum_order_quantity": "> 0",
+        },
+        "unique": "id",
+    },
+    "orders": {
+        "not_null": "id customer_id order_date status total_amount",
+        "type": {"status": 30},
+        "check": {"status": f"IN {STATUSES} OR length(status) > 30", "total_amount": ">= 0"},
+        "unique": "id",
+        "reference": {"customer_id": "customers"},
+    },
+    "order_items": {
+        "not_null": "id order_id product_id quantity unit_price discount_percentage",
+        "check": {"quantity": "> 0", "unit_price": ">= 0", "discount_percentage": _PERCENT},
+        "unique": "id order_id,product_id",
+        "reference": {"order_id": "orders", "product_id": "products"},
+    },
+    "payments": {
+        "not_null": "id order_id amount payment_date method",
+        "type": {"method": 30},
+        "check": {"amount": "> 0", "method": f"IN {METHODS} OR length(method) > 30"},
+        "unique": "id",
+        "reference": {"order_id": "orders"},
+    },
+}
+
+
+def _breaches(table: str, rules: dict) -> str:
+    def text(key: str) -> str:
+        return " || ',' || ".join(f"{column}::VARCHAR" for column in key.split(","))
+
+    found = [("not_null", column, f"WHERE {column} IS NULL") for column in rules["not_null"].split()]
+    found += [("type", c, f"WHERE length({c}) > {most}") for c, most in rules.get("type", {}).items()]
+    found += [("type", c, f"WHERE NOT json_valid({c})") for c in rules.get("json", "").split()]
+    found += [("check", c, f"WHERE NOT ({c} {holds})") for c, holds in rules.get("check", {}).items()]
+    for key in rules["unique"].split():
+        repeats = f"row_no > min(row_no) OVER (PARTITION BY {key})"
+        found.append(("unique", key, f"WHERE {text(key)} IS NOT NULL QUALIFY {repeats}"))
+    for column, parent in rules.get("reference", {}).items():
+        ids = f"SELECT id FROM branch_{parent} WHERE id IS NOT NULL"
+        kept = f"{ids} AND row_no NOT IN (SELECT row_no FROM {parent}_breaches)"
+        found.append(("reference", column, f"WHERE {column} NOT IN ({ids})"))
+        found.append(("parent_quarantined", column, f"WHERE {column} IN ({ids} EXCEPT {kept})"))
+    return " UNION ALL ".join(
+        f"""(SELECT '{table}' AS table_name, row_no, '{rule}' AS rule, '{key}' AS column_name,
+                    {text(key)} AS bad_value FROM branch_{table} {condition})"""
+        for rule, key, condition in found
+    )
+
+
+BRANCH_BREACHES = f"""
+WITH {", ".join(f"{t}_breaches AS ({_breaches(t, rules)})" for t, rules in _BRANCH_RULES.items())}
+{" UNION ALL ".join(f"SELECT * FROM {table}_breaches" for table in _BRANCH_RULES)}"""

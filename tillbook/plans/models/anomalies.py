@@ -1,7 +1,7 @@
 """Payments that are valid but unlike the others.
 
-Normal behaviour has several peaks, such as paying at once and paying in monthly instalments, so it
-is learned as histograms and not as a mean and a spread.
+A value is odd if it lies far from its peers' median and few of them lie near it. Distance alone
+would flag a second habit, such as monthly instalments, and rarity alone the tail of every habit.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,44 +11,78 @@ from tillbook.functions.dates import MICROS_PER_SECOND, micros_between
 from tillbook.operators.joins import lookup
 from tillbook.plans.models.outputs import Outputs
 from tillbook.plans.sales import valued_orders
-from tillbook.schema import PAYMENTS
+from tillbook.schema import PAYMENT_METHODS, PAYMENTS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
 _BIN = ["aspect", "peers", "bin"]
 
+# Values are natural logarithms, so ten bins span a factor of e.
+_BINS_PER_UNIT = 10
+_NEARBY_BINS = 10
+# Added to the spread, so that a value which most peers share does not make every other one odd.
+_LEAST_SPREAD_BINS = 3
+# The standard deviation of a normal distribution, in median absolute deviations.
+_NORMAL_SPREAD = 1.4826
+# How far apart the values of a yes-or-no question or of a choice are placed.
+_APART = 100
+
 
 def _traits() -> Column:
     """For each aspect of a payment, the peers it is compared with and the bin it falls in."""
     amount, minutes = F.col("amount").cast("double"), F.col("delay_seconds") / 60
+    everyone, method = F.lit("all"), F.col("method")
+    choice = F.array_position(F.lit([*PAYMENT_METHODS]), method)
     traits = {
-        "amount": (F.col("method"), F.floor(F.log2(amount))),
-        "method": (F.floor(F.log10(amount)), F.col("method")),
-        "share_of_order": (F.lit("all"), F.round(2 * F.log2(F.try_divide(amount, "order_value")))),
-        "timing": (F.col("method"), (F.signum(minutes) * F.log1p(F.abs(minutes))).cast("int")),
+        "amount": (everyone, F.log(amount)),
+        "before_order": (everyone, _APART * (minutes < 0).cast("int")),
+        "method": (F.floor(F.log10(amount)).cast("string"), _APART * choice),
+        "share_of_order": (everyone, F.log(F.try_divide(amount, "order_value"))),
+        "timing": (method, F.signum(minutes) * F.log1p(F.abs(minutes))),
+        "worthless_order": (everyone, _APART * (F.col("order_value") == 0).cast("int")),
     }
-    return F.array(
-        *(
-            F.struct(*(F.lit(part).cast("string").alias(name) for part, name in zip(trait, _BIN)))
-            for trait in ((aspect, *placed) for aspect, placed in traits.items())
-        )
-    )
+
+    def placed(aspect: str, peers: Column, value: Column) -> Column:
+        parts = (F.lit(aspect), peers, F.round(value * _BINS_PER_UNIT).cast("int"))
+        return F.struct(*(part.alias(name) for part, name in zip(parts, _BIN)))
+
+    return F.array(*(placed(aspect, *trait) for aspect, trait in traits.items()))
 
 
-def _learn_rarity(traits: DataFrame) -> DataFrame:
-    """A bin's ``rarity`` is the share of its peers in bins that are no more common than it."""
-    peers = Window.partitionBy("aspect", "peers")
-    rarity = F.sum("count").over(peers.orderBy("count")) / F.sum("count").over(peers)
-    return traits.groupBy(*_BIN).count().withColumn("rarity", rarity)
+def _learn(traits: DataFrame) -> DataFrame:
+    """Each bin's ``distance`` from the usual, and its ``rarity``: the share of other peers nearby.
+
+    Methods have no order, so a method's distance is how often the commonest must be halved to be
+    as rare. The windows see only histograms, of a few hundred rows each.
+    """
+    peers, count = Window.partitionBy("aspect", "peers"), F.col("count")
+
+    def median(value: str) -> Column:
+        return F.percentile(value, 0.5, count).over(peers)
+
+    deviations = F.col("gap") / (_NORMAL_SPREAD * median("gap") + _LEAST_SPREAD_BINS)
+    halvings = F.log2(F.max(count).over(peers) / count)
+    nearby = F.sum(count).over(peers.orderBy("bin").rangeBetween(-_NEARBY_BINS, _NEARBY_BINS))
+    bins = traits.dropna(subset=_BIN).groupBy(*_BIN).count()
+    return bins.withColumn("gap", F.abs(F.col("bin") - median("bin"))).select(
+        *bins.columns,
+        F.when(F.col("aspect") == "method", halvings).otherwise(deviations).alias("distance"),
+        F.try_divide(nearby - 1, F.sum(count).over(peers) - 1).alias("rarity"),
+    )
 
 
 def unusual_payments(
-    spark: SparkSession, shop_dir: str, rarer_than: float = 0.003, output_dir: str | None = None
+    spark: SparkSession,
+    shop_dir: str,
+    further_than: float = 5.0,
+    rarer_than: float = 0.05,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The payments whose amount, method, share of the order or timing is rare among their peers.
+    """The payments that are odd in amount, method, share of their order or timing.
 
-    ``odd_in`` lists the rare aspects, and ``rarity`` is the share of peers that are at least as
-    unusual in the rarest one. The learned histograms go to ``output_dir``.
+    Paying before the order, or for one that is worth nothing, is odd unless it is common.
+    ``odd_in`` lists the aspects whose ``distance``, in robust standard deviations, and whose
+    ``rarity`` are beyond the two limits. The learned histograms go to ``output_dir``.
     """
     store = Store(spark, shop_dir)
     delay = micros_between("order_date", "payment_date") / MICROS_PER_SECOND
@@ -65,12 +99,14 @@ def unusual_payments(
     )
     traits = payments.select("*", F.inline(_traits()))
     outputs = Outputs(spark, "unusual_payments", output_dir)
-    histograms = outputs.save_table("histograms", _learn_rarity(traits))
+    histograms = outputs.save_table("histograms", _learn(traits))
+    is_odd = (F.col("distance") > further_than) & (F.col("rarity") < rarer_than)
     return (
-        lookup(traits, histograms.where(F.col("rarity") < rarer_than), _BIN, "inner")
+        lookup(traits, histograms.where(is_odd), _BIN, "inner")
         .groupBy(*payments.columns)
         .agg(
             F.array_join(F.sort_array(F.collect_set("aspect")), ",").alias("odd_in"),
+            F.max("distance").alias("distance"),
             F.min("rarity").alias("rarity"),
         )
     )

@@ -88,14 +88,17 @@ def predict_order_cancellation(
 
 
 def predict_product_category(
-    spark: SparkSession, shop_dir: str, output_dir: str | None = None
+    spark: SparkSession, shop_dir: str, max_categories: int = 1000, output_dir: str | None = None
 ) -> DataFrame:
     """Propose a stored category for each feed product from its words, by naive Bayes.
 
-    The model goes to ``output_dir``. An empty catalogue has no category to propose.
+    The model goes to ``output_dir``. It takes 128 kB per category, and so knows only the
+    ``max_categories`` with the most products. An empty catalogue has no category to propose.
     """
     text = F.concat_ws(" ", "title", "description").alias("text")
-    catalogue = Store(spark, shop_dir).read(PRODUCTS).select(text, "category")
+    products = Store(spark, shop_dir).read(PRODUCTS).select(text, "category")
+    by_size = products.groupBy("category").count().orderBy(F.desc("count"), "category")
+    catalogue = products.join(F.broadcast(by_size.limit(max_categories)), "category", "left_semi")
     feed = FeedFolder(spark, shop_dir).read(PRODUCTS)
     sent = feed.select("line_no", F.col("category").alias("feed_category"), text)
     if catalogue.isEmpty():

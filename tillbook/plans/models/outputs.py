@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources import files
-from tillbook.sources.scratch import fresh_folder
+from tillbook.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -18,7 +18,7 @@ class Outputs:
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self._spark = spark
         self._job = job
-        self.folder = folder or fresh_folder(spark, job)
+        self.folder = folder or output_folder(spark, job)
 
     def save_model(self, model: PipelineModel) -> PipelineModel:
         """Save the model and return the saved copy, which scores as it will in later runs."""

@@ -11,7 +11,7 @@ from tillbook.operators.joins import union_all
 from tillbook.plans.reports import core
 from tillbook.plans.sales import live_lines
 from tillbook.schema import ORDERS
-from tillbook.sources.scratch import fresh_folder, materialize
+from tillbook.sources.scratch import materialize, output_folder
 from tillbook.sources.sectioned_csv import Section, read_records, write_sections
 from tillbook.sources.store import Store
 
@@ -67,7 +67,7 @@ def export_sales_report(
 
 def sales_report_export(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Write the sales report file and give its records in order."""
-    path = f"{fresh_folder(spark, 'report')}/sales_report.csv"
+    path = f"{output_folder(spark, 'report')}/sales_report.csv"
     export_sales_report(spark, shop_dir, path)
     return read_records(spark, path)
 

@@ -2,26 +2,42 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import utc_month
+from tillbook.functions.dates import utc_midnight, utc_month
 from tillbook.functions.money import EXACT_MONEY, MONEY, line_gross, line_net
-from tillbook.plans.sales import live_lines, with_product
-from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillbook.plans.sales import live_orders, with_product
+from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import fresh_folder
-from tillbook.sources.store import Step, Store
+from tillbook.sources.scratch import output_folder
+from tillbook.sources.store import Step, Store, Written
 
+SALES_FACTS = "sales_facts"
 SUMMARY_KEY = ["month", "category"]
 
 
-def sales_facts(store: Store) -> DataFrame:
-    """One row per order line, cancelled orders included, with its order, customer and product."""
+def _ordered_in(month: date) -> Column:
+    """A plain range of ``order_date``, which unlike a test of its month reaches the scan."""
+    start, end = (utc_midnight(F.add_months(F.lit(month), later)) for later in (0, 1))
+    return (F.col("order_date") >= start) & (F.col("order_date") < end)
+
+
+def sales_facts(store: Store, months: Collection[date] | None = None) -> DataFrame:
+    """One row per order line, cancelled orders included, with its order, customer and product.
+
+    With ``months``, given by their first days, only those months' orders and lines are read.
+    """
+    orders, lines = store.read(ORDERS), store.read(ORDER_ITEMS)
+    if months is not None:
+        orders = orders.where(reduce(or_, map(_ordered_in, months), F.lit(False)))
+        lines = lines.where(F.col("order_id").between(*orders.agg(F.min("id"), F.max("id")).first()))
     emails = store.read(CUSTOMERS).select(F.col("id").alias("customer_id"), "email")
-    orders = store.read(ORDERS).join(emails, "customer_id").withColumnRenamed("id", "order_id")
-    lines = with_product(store.read(ORDER_ITEMS), store, "category", "brand")
+    orders = orders.join(emails, "customer_id").withColumnRenamed("id", "order_id")
+    lines = with_product(lines, store, "category", "brand")
     return lines.join(orders, "order_id").select(
         F.col("id").alias("item_id"),
         "order_id",
@@ -41,21 +57,29 @@ def sales_facts(store: Store) -> DataFrame:
 def publish_sales_facts(
     store: Store, path: str, months: Collection[date] | None = None
 ) -> DataFrame:
-    """Write the facts to one folder per month under ``path`` and return the whole written table.
+    """Write the facts, in one folder per month, as ``SALES_FACTS`` of the store at ``path``.
 
-    With ``months``, given by their first days, only those are rewritten. Rebalancing gives a busy
-    month as many files and tasks as it needs.
+    With ``months``, given by their first days, only those are rewritten. The new months replace the
+    old in one commit, so one that has no lines any more disappears. Rebalancing gives a busy month
+    as many files and tasks as it needs. Returns the whole table.
     """
-    facts = sales_facts(store)
-    chosen = facts if months is None else facts.where(F.col("month").isin(list(months)))
-    writer = chosen.hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month").mode("overwrite").parquet(path)
-    return store.spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
+    if any(month.day != 1 for month in months or ()):
+        raise ValueError("Months are given by their first days.")
+    target = Store(store.spark, path)
+    target = target if target.version else Store.create(store.spark, path)
+    new = target.write(SALES_FACTS, sales_facts(store, months).hint("rebalance", "month"), "month")
+    kept = []
+    if months is not None and SALES_FACTS in target:
+        old = target.written(SALES_FACTS)
+        replaced = {folder for month in months for folder in old.part(month.isoformat()).folders}
+        kept = [folder for folder in old.folders if folder not in replaced]
+    target.commit(replace={SALES_FACTS: Written(new.schema, kept + new.folders)})
+    return target.read(SALES_FACTS)
 
 
 def sales_fact_table(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Publish the wide table of order lines by month and give it as written."""
-    return publish_sales_facts(Store(spark, shop_dir), fresh_folder(spark, "sales_facts"))
+    return publish_sales_facts(Store(spark, shop_dir), output_folder(spark, "sales_facts"))
 
 
 def revenue_summary(store: Store) -> KeyedTable:
@@ -63,19 +87,38 @@ def revenue_summary(store: Store) -> KeyedTable:
     return KeyedTable(store, "revenue_summary", SUMMARY_KEY)
 
 
-def merge_into_summary(store: Store, lines: DataFrame, batch: Step) -> None:
+def order_months(store: Store) -> DataFrame:
+    """The ``month`` of each live order's ``order_id``."""
+    return live_orders(store).select("order_id", utc_month("order_date").alias("month"))
+
+
+def product_categories(store: Store) -> DataFrame:
+    """The ``category`` of each ``product_id``."""
+    return store.read(PRODUCTS).select(F.col("id").alias("product_id"), "category")
+
+
+def merge_into_summary(
+    store: Store,
+    lines: DataFrame,
+    batch: Step,
+    months: DataFrame | None = None,
+    categories: DataFrame | None = None,
+) -> None:
     """Add a batch of order lines to the summary, unless that batch is in it already.
 
     Only the rows that the batch touches are written, in one commit with the record of the batch.
+    A caller who knows which :func:`order_months` and :func:`product_categories` matter passes them.
     """
     summary, sums = revenue_summary(store), ["line_count", "units", "net"]
+    months = order_months(store) if months is None else months
+    categories = product_categories(store) if categories is None else categories
     products = (
-        live_lines(store, utc_month("order_date").alias("month"), lines=lines)
+        lines.join(months, "order_id")
         .groupBy("month", "product_id")
-        .agg(F.count("*"), F.sum("quantity"), F.sum("net"))
+        .agg(F.count("*"), F.sum("quantity"), F.sum(line_net()))
         .toDF("month", "product_id", *sums)
     )
-    touched = with_product(products, store, "category").groupBy(*SUMMARY_KEY)
+    touched = products.join(categories, "product_id").groupBy(*SUMMARY_KEY)
     touched = touched.agg(*(F.sum(name).alias(name) for name in sums))
     if summary.name in store:
         before = summary.read().select(*SUMMARY_KEY, F.struct(*sums).alias("before"))

@@ -18,16 +18,10 @@ def live_orders(store: Store) -> DataFrame:
     return store.read(ORDERS).where(is_live()).withColumnRenamed("id", "order_id")
 
 
-def live_lines(
-    store: Store, *order_columns: Column | str, lines: DataFrame | None = None
-) -> DataFrame:
-    """The lines of live orders with their ``net`` and the chosen columns of their order.
-
-    ``lines`` narrows this from all stored lines to one batch of them.
-    """
-    lines = store.read(ORDER_ITEMS) if lines is None else lines
+def live_lines(store: Store, *order_columns: Column | str) -> DataFrame:
+    """The lines of live orders with their ``net`` and the chosen columns of their order."""
     orders = live_orders(store).select("order_id", *order_columns)
-    return lines.join(orders, "order_id").withColumn("net", line_net())
+    return store.read(ORDER_ITEMS).join(orders, "order_id").withColumn("net", line_net())
 
 
 def with_product(rows: DataFrame, store: Store, *columns: str) -> DataFrame:

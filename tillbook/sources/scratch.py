@@ -14,6 +14,7 @@ from tillbook.session import background
 from tillbook.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_outputs: ContextVar[str | None] = ContextVar("output_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +34,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or shared_root(spark)}/{files.unique_name(purpose)}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`fresh_folder`, for something that a job produces; see :func:`output_scope`."""
+    kept = _outputs.get()
+    return f"{kept}/{files.unique_name(purpose)}" if kept else fresh_folder(spark, purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage.
 
@@ -66,3 +73,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope.reset(token)
         system, location = files.locate(spark, folder)
         system.delete(location, True)
+
+
+@contextmanager
+def output_scope(folder: str | None) -> Iterator[None]:
+    """Keep the stores, feeds and reports that the block's jobs produce under ``folder``.
+
+    Without one they count as working files.
+    """
+    token = _outputs.set(folder)
+    try:
+        yield
+    finally:
+        _outputs.reset(token)

@@ -8,6 +8,7 @@ A folder without versions is a plain export with one ``stored_<table>.parquet``
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from typing import NamedTuple, Self
 
@@ -17,8 +18,12 @@ from pyspark.sql import functions as F
 from tillbook.schema import TABLES, Table
 from tillbook.session import for_each
 from tillbook.sources import files
-from tillbook.sources.scratch import fresh_folder
+from tillbook.sources.scratch import output_folder
 
+# Rows that have this column are written in its order, so that a filter on it skips most of them.
+BUCKET = "_bucket"
+
+_BUCKETED_ROW_GROUP_BYTES = 2**20
 _LARGE_FOLDER_BYTES = 256 * 2**20
 
 type Changes = Mapping[Table | str, DataFrame | Written]
@@ -51,13 +56,12 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
+        self.version = self._latest_version()
         self._url = files.absolute(spark, root)
         self._progress: dict[str, int] = {}
         self._tables = {t.name: Written(t.schema, [f"stored_{t.name}.parquet"]) for t in TABLES}
-        if versions := files.list_names(spark, f"{self.root}/_versions"):
-            latest = json.loads(files.read_text(spark, f"{self.root}/_versions/{versions[-1]}"))
-            self.version = latest["version"]
+        if self.version:
+            latest = json.loads(files.read_text(spark, self._version_path(self.version)))
             self._progress = latest["progress"]
             self._tables = {name: Written(**entry) for name, entry in latest["tables"].items()}
 
@@ -72,7 +76,7 @@ class Store:
 
         Its tables are empty, but for those that start from the URLs of existing Parquet folders.
         """
-        store = cls(spark, root or fresh_folder(spark, "store"))
+        store = cls(spark, root or output_folder(spark, "store"))
         if store.version or files.list_names(spark, store.root):
             raise FileExistsError(f"{store.root} is not empty.")
         folders = starting_from or {}
@@ -103,13 +107,22 @@ class Store:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def highest_id(self, table: Table) -> int:
-        """The id after which new rows are numbered; 0 for an empty table."""
-        return self.read(table).agg(F.max("id")).first()[0] or 0
+    def highest_id(self, table: Table, at_least: int | None = None) -> int:
+        """The id after which new rows are numbered; 0 for an empty table.
+
+        Given an earlier answer as ``at_least``, only the row groups with higher ids are read.
+        """
+        rows = self.read(table)
+        newer = rows if at_least is None else rows.where(F.col("id") > at_least)
+        return newer.agg(F.coalesce(F.max("id"), F.lit(at_least or 0))).first()[0]
+
+    def mark(self, name: str, default: int | None = None) -> int | None:
+        """The number that a commit last noted under ``name``."""
+        return self._progress.get(name, default)
 
     def is_done(self, step: Step) -> bool:
         """Whether the writer has committed this step or a later one."""
-        return self._progress.get(step.writer, -1) >= step.number
+        return self.mark(step.writer, -1) >= step.number
 
     def write(self, table: Table | str, rows: DataFrame, split_by: str | None = None) -> Written:
         """Write rows for a later commit, optionally in one part per value of a column."""
@@ -119,6 +132,11 @@ class Store:
         schema = rows.schema.toNullable().toDDL()
         folder = f"{_name(table)}/{files.unique_name('rows')}"
         path = f"{self.root}/{folder}"
+        if BUCKET in rows.columns:
+            ranges = rows.repartitionByRange(BUCKET, F.xxhash64(*rows.columns))
+            in_order = ranges.sortWithinPartitions(BUCKET)
+            in_order.write.option("parquet.block.size", _BUCKETED_ROW_GROUP_BYTES).parquet(path)
+            return Written(schema, [folder])
         if not split_by:
             rows.write.parquet(path)
             return Written(schema, [folder])
@@ -131,10 +149,12 @@ class Store:
         append: Changes | None = None,
         replace: Changes | None = None,
         step: Step | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> None:
         """Add rows to some tables and replace the rows of others, as one change.
 
-        A ``step`` that is done already is skipped, which makes a retry harmless.
+        A ``step`` that is done already is skipped, which makes a retry harmless. ``marks`` are
+        numbers that a writer wants to find again together with this change.
         """
         if step and self.is_done(step):
             return
@@ -153,7 +173,8 @@ class Store:
             kept = self.written(table).folders if table in append and table in self else []
             schema = table.schema if isinstance(table, Table) else written.schema
             tables[_name(table)] = Written(schema, kept + written.folders)
-        self._publish(tables, self._progress | ({step.writer: step.number} if step else {}))
+        done = {step.writer: step.number} if step else {}
+        self._publish(tables, {**self._progress, **(marks or {}), **done})
 
     def compact(self, table: Table | str) -> None:
         """Merge the small folders that appends have added to a table, and leave the large ones."""
@@ -165,11 +186,25 @@ class Store:
             merged = self.write(table, self.read(Written(schema, small)).hint("rebalance"))
             self.commit(replace={table: Written(schema, large + merged.folders)})
 
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions count from 1 without gaps, so the last is found without listing them all."""
+
+        def is_absent(version: int) -> bool:
+            return not files.exists(self.spark, self._version_path(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 16
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
     def _publish(self, tables: dict[str, Written], progress: dict[str, int]) -> None:
         version = self.version + 1
         listed = {name: entry._asdict() for name, entry in tables.items()}
         content = json.dumps({"version": version, "progress": progress, "tables": listed}, indent=1)
-        files.create_text(self.spark, f"{self.root}/_versions/{version:012d}.json", content)
+        files.create_text(self.spark, self._version_path(version), content)
         self.version, self._progress, self._tables = version, progress, tables
 
 

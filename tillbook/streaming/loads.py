@@ -1,27 +1,34 @@
 """Continuous loads, under the same rules as the batch load. Feeds arrive in ``line_no`` order.
 
 A repeat may come any time later, so no watermark could bound what has to be remembered. The keys
-of earlier batches are therefore kept in a log table, committed with the rows that they belong to,
-and not in the executors' state.
+of earlier batches are therefore kept in an index, committed with the rows that they belong to, and
+not in the executors' state. A batch reads only the part of the index that its own keys fall in.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.operators.keys import assign_ids
 from tillbook.operators.verdicts import INSERTED, REJECTED, has_outcome
+from tillbook.plans.loading import rules
 from tillbook.plans.loading.rejects import reject_rows, write_rejects
-from tillbook.plans.loading.rules import PAYMENT_KEY, decide_customers, decide_payments
-from tillbook.plans.loading.run import write_outcomes
+from tillbook.plans.loading.run import Load, write_outcomes
 from tillbook.plans.loading.trials import trial_load
 from tillbook.schema import CUSTOMERS, ORDERS, PAYMENTS, Table
 from tillbook.sources import files
 from tillbook.sources.feeds import FeedFolder, clean_feed
+from tillbook.sources.key_index import KeyIndex
 from tillbook.sources.store import Step, Store
 from tillbook.streaming.replay import Inbox, replay
 from tillbook.streaming.sinks import append_batch, commit_batches
 
+# The outcome under which the index lists the customers stored before the stream began.
+_STORED = "stored"
+
 
 def log_table(table: Table) -> str:
     """The side table with the outcome, stored id and keys of each row that a stream has sent."""
@@ -34,29 +41,49 @@ def rejects_folder(store: Store, table: Table) -> str:
 
 
 def _commit(
-    store: Store, table: Table, batch: DataFrame, decided: DataFrame, keys: list[str], step: Step
+    index: KeyIndex,
+    opening: DataFrame,
+    table: Table,
+    checked: DataFrame,
+    decide: Callable[[DataFrame], DataFrame],
+    step: Step,
 ) -> None:
-    """Rejects go first: if the commit is lost, Spark repeats the batch and finds them written."""
-    log = write_outcomes(store, table, assign_ids(decided, store.highest_id(table)), keys)
+    """Decide a batch against what the index knows, and commit its rows, its log and its keys.
+
+    The first batch starts the index from ``opening``, which also says what columns it has. Rejects
+    go first: if the commit is lost, Spark repeats the batch and finds them written.
+    """
+    store, is_first = index.store, index.name not in index.store
+    decided = decide(opening if is_first else index.near(checked))
+    id_mark = f"streams/{table.name}/highest_id"
+    highest_id = store.highest_id(table, at_least=store.mark(id_mark))
+    keys = [name for name in opening.columns if name not in (*table.columns, "outcome")]
+    log = write_outcomes(store, table, assign_ids(decided, highest_id), keys)
+
     rejected, path = log.part(REJECTED), f"{rejects_folder(store, table)}/batch-{step.number}"
     if rejected.folders and not files.exists(store.spark, path):
-        write_rejects(reject_rows(batch, store.read(rejected), table), path)
-    append_batch(store, {table: log.part(INSERTED), log_table(table): log}, step)
+        write_rejects(reject_rows(checked, store.read(rejected), table), path)
+    learned = store.read(log).select(opening.columns)
+    entries = index.entries(learned.union(opening) if is_first else learned)
+    rows = {table: log.part(INSERTED), log_table(table): log, **entries}
+    append_batch(store, rows, step, {id_mark: highest_id})
 
 
 def load_customer_stream(feed: DataFrame, store: Store, time_zone: str = "UTC") -> DataStreamWriter:
     """Insert each new email once. Only customers stored before the stream began can match."""
+    index = KeyIndex(store, f"streams/{CUSTOMERS.name}/keys", "email")
+    opening = store.read(CUSTOMERS).selectExpr(
+        "email", "id", f"'{_STORED}' AS outcome", "binary(NULL) AS fingerprint"
+    )
 
     def commit(batch: DataFrame, step: Step) -> None:
-        stored, earlier = store.read(CUSTOMERS), {}
-        if log_table(CUSTOMERS) in store:
-            log = store.read(log_table(CUSTOMERS))
-            inserted = log.where(has_outcome(INSERTED))
-            earlier = {"seen_rows": log, "taken_emails": inserted}
-            if (first_new_id := inserted.agg(F.min("id")).first()[0]) is not None:
-                stored = stored.where(F.col("id") < first_new_id)
-        decided = decide_customers(batch, stored, time_zone, **earlier)
-        _commit(store, CUSTOMERS, batch, decided, ["fingerprint"], step)
+        def decide(known: DataFrame) -> DataFrame:
+            stored, inserted = (known.where(has_outcome(kind)) for kind in (_STORED, INSERTED))
+            seen = known.where(~has_outcome(_STORED))
+            return rules.decide_customers(checked, stored, seen_rows=seen, taken_emails=inserted)
+
+        checked = rules.check_customers(batch, time_zone)
+        _commit(index, opening, CUSTOMERS, checked, decide, step)
 
     return commit_batches(clean_feed(feed, CUSTOMERS), store, CUSTOMERS.name, commit)
 
@@ -71,16 +98,22 @@ def stream_load_customers(spark: SparkSession, shop_dir: str) -> DataFrame:
     return log.select("line_no", "outcome", "reason", F.col("id").alias("customer_id"), email)
 
 
-def load_payment_stream(
-    feed: DataFrame, store: Store, order_ids: DataFrame, time_zone: str = "UTC"
-) -> DataStreamWriter:
-    """Append each valid payment once, resolving its order through the id map ``order_ids``."""
+def load_payment_stream(feed: DataFrame, orders_load: Load) -> DataStreamWriter:
+    """Append each valid payment once to the store of the load that brought its order."""
+    store, folder = orders_load.store, f"streams/{PAYMENTS.name}"
+    index = KeyIndex(store, f"{folder}/keys", "sent_order_id")
+    order_ids = KeyIndex(store, f"{folder}/order_ids", "sent_order_id")
+    order_ids.mirror(orders_load.id_map(ORDERS).selectExpr("raw_id AS sent_order_id", "stored_id"))
 
     def commit(batch: DataFrame, step: Step) -> None:
-        log = log_table(PAYMENTS)
-        taken = store.read(log).where(has_outcome(INSERTED)) if log in store else None
-        decided = decide_payments(batch, lambda _: order_ids, time_zone, taken_keys=taken)
-        _commit(store, PAYMENTS, batch, decided, PAYMENT_KEY, step)
+        def decide(known: DataFrame) -> DataFrame:
+            ids = order_ids.near(checked).toDF("raw_id", "stored_id")
+            taken = known.where(has_outcome(INSERTED))
+            return rules.decide_payments(checked, lambda _: ids, taken_keys=taken)
+
+        checked = rules.check_payments(batch, orders_load.time_zone)
+        no_keys = checked.select(*rules.PAYMENT_KEY, F.lit(INSERTED).alias("outcome")).limit(0)
+        _commit(index, no_keys, PAYMENTS, checked, decide, step)
 
     return commit_batches(clean_feed(feed, PAYMENTS), store, PAYMENTS.name, commit)
 
@@ -88,8 +121,8 @@ def load_payment_stream(
 def stream_load_payments(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Load the orders, replay the payment feed against them, and give the appended payments."""
     load = trial_load(spark, shop_dir, ORDERS)
-    root, order_ids = load.store.root, load.id_map(ORDERS)
+    root = load.store.root
     inbox = Inbox(FeedFolder(spark, shop_dir).read_verbatim(PAYMENTS), F.col("line_no"))
-    replay(lambda feed: load_payment_stream(feed, Store(spark, root), order_ids), inbox)
+    replay(lambda feed: load_payment_stream(feed, replace(load, store=Store(spark, root))), inbox)
     appended = Store(spark, root).read(log_table(PAYMENTS)).where(has_outcome(INSERTED))
     return appended.select("line_no", "order_id", "amount", "payment_date", "method")

@@ -1,19 +1,26 @@
 """Matching a stream of orders with a stream of payments."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between
 from tillbook.functions.labels import is_live
+from tillbook.operators.joins import union_all
 from tillbook.schema import ORDERS, PAYMENTS, Field, Kind, Table
 from tillbook.session import for_each
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Step, Store
 from tillbook.streaming.replay import Inbox, replay
 from tillbook.streaming.sinks import append_batch, commit_batches
 
 MATCHES = "order_payment_matches"
+LATE_ARRIVALS = "late_orders_and_payments"
 
+_ARRIVED_ORDERS = f"streams/{MATCHES}/orders"
 _EVENT_TIMES = {ORDERS: "order_date", PAYMENTS: "payment_date"}
 
 # In seconds: the time of an end marker, far past the year 9999, and a little over 2,000 years.
@@ -24,8 +31,8 @@ _CLOCK_LEAD = 2**36
 def end_marker(spark: SparkSession, table: Table) -> DataFrame:
     """The row with which a sender closes a stream of orders or payments for good.
 
-    Spark reports an order as unpaid only once both streams have moved past its deadline. The
-    markers move them past every deadline, and never reach the output.
+    An order is unpaid only once both streams have moved past its deadline. When both markers have
+    arrived, in whatever batches, every open order is decided. They never reach the output.
     """
 
     def value(field: Field) -> Column:
@@ -40,13 +47,50 @@ def _clock(time: str) -> Column:
     return F.timestamp_seconds(F.unix_seconds(time) + _CLOCK_LEAD)
 
 
+def _arrivals(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.selectExpr(f"'{table.name}' AS source_table", "id", f"{_EVENT_TIMES[table]} AS dated")
+
+
+def _commit(store: Store, batch: DataFrame, step: Step, disorder: int, salts: int) -> None:
+    """Commit a batch of the join's rows and of arrivals, with the newest date of each stream."""
+
+    def so_far(name: str, new: DataFrame) -> DataFrame:
+        return store.read(name).unionByName(new) if name in store else new
+
+    rows, second = materialize(batch), F.unix_seconds("dated")
+    arrivals = rows.select("source_table", "id", "dated").dropna()
+    marks = {table.name: f"streams/{MATCHES}/newest_{table.name}" for table in _EVENT_TIMES}
+    before = {name: store.mark(mark, -_END_OF_TIME) for name, mark in marks.items()}
+    newest = arrivals.groupBy("source_table").agg(F.max(second)).collect()
+    after = before | {name: max(time, before[name]) for name, time in newest}
+
+    real = arrivals.where(second != _END_OF_TIME)
+    reached = F.coalesce(*(F.when(F.col("source_table") == n, time) for n, time in before.items()))
+    late = real.where(second <= reached - disorder)
+    orders = real.where(F.col("source_table") == ORDERS.name).select("id", "dated")
+    orders = orders.toDF("order_id", "order_date")
+
+    # All salts of an order expire in the same batch, and it is unpaid if none found a payment.
+    joined = rows.where(F.unix_seconds("order_date") != _END_OF_TIME)
+    counted = joined.groupBy("order_id", "payment_id", "order_date", "amount").count()
+    decided = counted.where(F.isnotnull("payment_id") | (F.col("count") == salts)).drop("count")
+    if min(before.values()) == _END_OF_TIME:
+        decided = decided.limit(0)
+    elif min(after.values()) == _END_OF_TIME:
+        # After a restart Spark has forgotten a silent stream's watermark, and would wait for ever.
+        unpaid = so_far(_ARRIVED_ORDERS, orders).join(so_far(MATCHES, decided), "order_id", "anti")
+        decided = union_all([decided, unpaid])
+    appended = {MATCHES: decided, LATE_ARRIVALS: late, _ARRIVED_ORDERS: orders}
+    append_batch(store, appended, step, {marks[name]: time for name, time in after.items()})
+
+
 def match_orders_with_payments(
     orders: DataFrame,
     payments: DataFrame,
     store: Store,
     *,
     within_hours: int = 72,
-    disorder: str = "1 hour",
+    disorder: timedelta = timedelta(hours=1),
     salts: int = 4,
 ) -> DataStreamWriter:
     """Append to ``MATCHES`` each payment made near its order, and each order that has none.
@@ -55,20 +99,21 @@ def match_orders_with_payments(
 
     Args:
         within_hours: How long before or after its order a payment may be dated.
-        disorder: How far each stream may stray from the order of its own dates.
+        disorder: How far each stream may stray from the order of its own dates. A row that strays
+            further may miss its match, and is listed in ``LATE_ARRIVALS``.
         salts: Over how many state keys one order's payments are spread. Spark does not split hot
             keys in a streaming join, so each order waits under every salt.
     """
+    live, seconds = orders.where(is_live()), int(disorder.total_seconds())
     expected = (
-        orders.where(is_live())
-        .select("id", "order_date", _clock("order_date"), F.explode(F.lit(list(range(salts)))))
+        live.select("id", "order_date", _clock("order_date"), F.explode(F.lit([*range(salts)])))
         .toDF("order_id", "order_date", "ordered", "salt")
-        .withWatermark("ordered", disorder)
+        .withWatermark("ordered", f"{seconds} seconds")
     )
     received = (
         payments.select("id", "order_id", "payment_date", "amount", _clock("payment_date"))
         .toDF("payment_id", "paid_order_id", "payment_date", "amount", "paid")
-        .withWatermark("paid", disorder)
+        .withWatermark("paid", f"{seconds} seconds")
     )
     # The clocks only tell Spark what it may forget. The extra hours cover daylight saving changes.
     reach = F.expr(f"INTERVAL {within_hours + 3:d} HOURS")
@@ -79,15 +124,10 @@ def match_orders_with_payments(
         F.col("paid").between(F.col("ordered") - reach, F.col("ordered") + reach),
         gap <= within_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND,
     ]
-
-    def commit(batch: DataFrame, step: Step) -> None:
-        # All salts of an order expire in the same batch, and it is unpaid if none found a payment.
-        rows = batch.groupBy("order_id", "payment_id", "order_date", "amount").count()
-        decided = rows.where(F.isnotnull("payment_id") | (F.col("count") == salts))
-        real = decided.where(F.unix_seconds("order_date") != _END_OF_TIME)
-        append_batch(store, {MATCHES: real.drop("count")}, step)
-
-    return commit_batches(expected.join(received, belongs, "left"), store, MATCHES, commit)
+    joined = expected.join(received, belongs, "left").drop("ordered", "paid", "salt", "paid_order_id")
+    events = union_all([joined, _arrivals(live, ORDERS), _arrivals(payments, PAYMENTS)])
+    commit = partial(_commit, store, disorder=seconds, salts=salts)
+    return commit_batches(events, store, MATCHES, commit)
 
 
 def stream_order_payment_match(spark: SparkSession, shop_dir: str) -> DataFrame:

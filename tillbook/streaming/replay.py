@@ -1,6 +1,6 @@
 """Running existing rows through a streaming job, to backfill it or to try it out."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,6 @@ from tillbook.sources.scratch import fresh_folder
 
 DELIVERIES = 3
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Sizes of the input as Parquet. Its state on the heap is many times larger.
-_BYTES_PER_STATE_PARTITION = 32 * 2**20
-_MOST_BYTES_WITH_HEAP_STATE = 64 * 2**20
-
 type Job = Callable[..., DataStreamWriter]
 
 
@@ -36,7 +30,6 @@ class Inbox:
         cuts = rows.select(position.alias("position")).approxQuantile("position", fractions, 0.01)
         delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
-        self.size = files.footprint(self.spark, self._waiting)
 
     def deliver(self, number: int) -> None:
         """Let a delivery arrive, be it an empty one."""
@@ -53,28 +46,24 @@ class Inbox:
         return reader.parquet(self._arrived)
 
 
-def _session_for(inboxes: Sequence[Inbox]) -> SparkSession:
-    """A copy of the caller's session, with streaming state laid out for the size of the input.
-
-    Spark does not merge small state partitions, and each writes its own files in every batch, so
-    there are no more of them than the cores or the data call for. Large state goes to disk.
-    """
-    spark = inboxes[0].spark
+def _copy_of(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
-    size = sum(inbox.size for inbox in inboxes)
-    useful = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
-    session.conf.set("spark.sql.shuffle.partitions", min(useful, shuffle_partitions(spark)))
-    if size > _MOST_BYTES_WITH_HEAP_STATE:
-        session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     return session
 
 
-def replay(job: Job, *inboxes: Inbox) -> None:
-    """Run all deliveries through the job, which restarts from its checkpoint for each."""
-    session, deliveries = _session_for(inboxes), max(inbox.deliveries for inbox in inboxes)
+def replay(job: Job, *inboxes: Inbox, state_partitions: int | None = None) -> None:
+    """Run all deliveries through the job, which restarts from its checkpoint for each.
+
+    State is kept by the session's own provider. Spark does not merge small ``state_partitions``,
+    and each writes files in every batch, so by default there are no more of them than cores.
+    """
+    spark, deliveries = inboxes[0].spark, max(inbox.deliveries for inbox in inboxes)
+    session = _copy_of(spark)
+    one_per_core = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions or one_per_core)
     for number in range(deliveries):
         for inbox in inboxes:
             inbox.deliver(number)

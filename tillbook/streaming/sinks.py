@@ -1,6 +1,6 @@
 """Writing a stream's batches to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,9 +34,9 @@ def commit_batches(
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
-def append_batch(store: Store, rows: Changes, step: Step) -> None:
+def append_batch(store: Store, rows: Changes, step: Step, marks: Mapping[str, int]) -> None:
     """Commit a batch's appends, and now and then merge the small folders that they leave."""
-    store.commit(append=rows, step=step)
+    store.commit(append=rows, step=step, marks=marks)
     if (step.number + 1) % BATCHES_PER_COMPACTION == 0:
         for table in rows:
             store.compact(table)

@@ -4,8 +4,6 @@ Late rows always count, so these jobs set no watermark by default. Those keyed b
 small entry per order; run them with the RocksDB state store when there are many orders.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,10 +12,16 @@ from tillbook.functions.money import cents
 from tillbook.functions.parsing import as_integer
 from tillbook.functions.text import normalised
 from tillbook.plans.reports.core import count_by_status
-from tillbook.plans.reports.published import merge_into_summary, revenue_summary
+from tillbook.plans.reports.published import (
+    merge_into_summary,
+    order_months,
+    product_categories,
+    revenue_summary,
+)
 from tillbook.plans.sales import order_nets
 from tillbook.schema import ORDER_ITEMS, ORDER_STATUSES, ORDERS, PAYMENTS, PRODUCTS
 from tillbook.sources.feeds import FeedFolder
+from tillbook.sources.key_index import KeyIndex
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.store import Step, Store
 from tillbook.streaming.replay import Inbox, replay
@@ -53,9 +57,18 @@ def keep_category_revenue(lines: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the store's revenue summary current, against its orders and products.
 
     Each batch is merged as a batch job, in which Spark can split a hot order between tasks and a
-    best seller is summed before it meets the catalogue. A streaming join could do neither.
+    best seller is summed before it meets the catalogue. A streaming join could do neither. Orders
+    and products are indexed at the start if they have changed, and a batch reads only its own part.
     """
-    return commit_batches(lines, store, "revenue_summary", partial(merge_into_summary, store))
+    months = KeyIndex(store, "streams/revenue_summary/months", "order_id")
+    categories = KeyIndex(store, "streams/revenue_summary/categories", "product_id")
+    months.mirror(order_months(store))
+    categories.mirror(product_categories(store))
+
+    def commit(batch: DataFrame, step: Step) -> None:
+        merge_into_summary(store, batch, step, months.near(batch), categories.near(batch))
+
+    return commit_batches(lines, store, "revenue_summary", commit)
 
 
 def stream_category_revenue(spark: SparkSession, shop_dir: str) -> DataFrame:
