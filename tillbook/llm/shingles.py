@@ -15,7 +15,7 @@ from tillbook.llm.spans import as_lists
 from tillbook.llm.words import split_words, word_bytes
 
 _WORD_BYTES = word_bytes(rb"[^\x20\x09-\x0D]")
-_BATCH_TEXT_BYTES = 4 << 20
+_BATCH_TEXT_BYTES = 2 << 20
 # A posting stands for `weight` shingles of a document. Its bucket and key are the shingle's hash.
 _POSTING = pa.schema(dict(bucket=pa.int32(), key=pa.uint32(), doc=pa.int64(), weight=pa.int32()))
 

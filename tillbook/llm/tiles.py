@@ -11,13 +11,13 @@ import pyarrow as pa
 
 from tillbook.llm.arrays import codes_of, expand, first_seen, portions
 
-_STEP_CELLS = 1 << 20
+_STEP_CELLS = 1 << 17
 
 
 def enough[T](overlap: T, size: T, other_size: T, threshold: Fraction) -> T:
     """Whether sets of these sizes reach the threshold with so many shingles in common."""
     part, whole = threshold.numerator, threshold.denominator
-    return overlap * (part + whole) >= (size + other_size) * part
+    return overlap * (part + whole) - size * part >= other_size * part
 
 
 def _bit_sets(owners: np.ndarray, elements: np.ndarray, count: int) -> np.ndarray:
@@ -59,7 +59,7 @@ def _overlaps(tokens: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndar
 
 def _lowest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes the lowest that the links, given both ways, connect it to."""
-    roots = np.arange(count)
+    roots = np.arange(count, dtype=a.dtype)
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, roots[a], roots[b])
         while (roots != roots[roots]).any():
@@ -74,7 +74,8 @@ def join_tile(tile: pa.RecordBatch, threshold: Fraction) -> pa.Table:
     """
     member, size, weight = (tile[name].to_numpy() for name in ("member", "size", "weight"))
     tokens = codes_of(tile["shared"].values)
-    a, b = np.nonzero(np.triu(_passing_groups(tile, tokens, threshold), 1))
+    candidates = np.triu(_passing_groups(tile, tokens, threshold), 1)
+    a, b = (ends.astype(np.int32) for ends in np.nonzero(candidates))
     overlaps = _overlaps(tokens, tile["shared"].value_lengths().to_numpy(), a, b)
     linked = enough(overlaps, size[a], size[b], threshold)
 
