@@ -158,7 +158,7 @@ def maximal_repeats(fragments: Sequence[bytes], docs: Sequence[int], length: int
     }
 
 
-def edit_distance(a: str, b: str) -> int:
+def edit_distance(a: Sequence, b: Sequence) -> int:
     row = list(range(len(b) + 1))
     for i, left in enumerate(a, 1):
         above, row = row, [i]

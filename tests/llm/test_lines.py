@@ -1,8 +1,9 @@
 """Fuzzy line removal against comparing every pair of lines."""
 
+import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import batched, combinations
 
 import xxhash
 from pyspark.sql import functions as F
@@ -15,30 +16,36 @@ from tests.llm.corpora import (
     bag,
     with_clashing_columns,
 )
+from tillbook.llm.edits import with_closeness
 from tillbook.llm.lines import dedup_lines
 from tillbook.llm.simhash import PLANES, fingerprints
 
 
-def simhash(words: list[str]) -> list[tuple[int, int]]:
+def simhash(words: list[str], attempt: int) -> list[tuple[int, int]]:
     """Each block's bits and weight, counted one vote at a time."""
+    seed = xxhash.xxh64_intdigest(attempt.to_bytes(4, "little"), seed=42)
     blocks = [[] for _ in range(4)]
-    for word in set(words):
-        code = xxhash.xxh64_intdigest(word.encode(), seed=42)
-        blocks[(code >> 45) % 4].append((code, min(len(word.encode()), 8)))
+    for word in words:
+        code = xxhash.xxh64_intdigest(word.encode(), seed=seed)
+        blocks[code >> 62].append((code, min(len(word.encode()), 8)))
 
     def majority(votes: list[tuple[int, int]], bit: int) -> bool:
-        return sum(weight if code >> bit & 1 else -weight for code, weight in votes) > 0
+        return 2 * sum(code >> bit & 1 for code, _ in votes) > len(votes)
 
     return [
-        (sum(majority(votes, bit) << bit for bit in range(45)), sum(weight for _, weight in votes))
+        (sum(majority(votes, bit) << bit for bit in range(48)), sum(weight for _, weight in votes))
         for votes in blocks
     ]
 
 
-def keys(line: str) -> set[tuple]:
-    blocks = simhash(line.split())
+def simhashes(words: list[str]) -> list[list[tuple[int, int]]]:
+    attempts = range(2 if len(words) < 16 else 1)
+    return [simhash(part, n) for part in batched(dict.fromkeys(words), 127) for n in attempts]
+
+
+def keys(blocks: list[tuple[int, int]]) -> set[tuple]:
     sets = [chosen for size in range(1, 5) for chosen in combinations(range(4), size)]
-    heavy = [chosen for chosen in sets if sum(blocks[b][1] for b in chosen) >= 20] + sets[-1:]
+    heavy = [chosen for chosen in sets if sum(blocks[b][1] for b in chosen) >= 20]
     smallest = [chosen for chosen in heavy if not any({*other} < {*chosen} for other in heavy)]
     return {tuple((b, blocks[b][0]) for b in chosen) for chosen in smallest}
 
@@ -48,10 +55,10 @@ def removed_by_all_pairs(docs: list[tuple[int, str]]) -> dict[int, list[int]]:
     for doc_id, text in docs:
         for number, line in enumerate(text.split("\n")):
             if words := re.findall(r"[^\W_]+", line.lower()):
-                places[" ".join(words)].append((doc_id, number))
-    keyed = {line: keys(line) for line in places}
+                places[tuple(words)].append((doc_id, number))
+    keyed = {line: set().union(*map(keys, simhashes(line))) for line in places}
     met = ((a, b) for a, b in combinations(places, 2) if keyed[a] & keyed[b])
-    links = ((a, b) for a, b in met if 5 * brute_force.edit_distance(a, b) <= max(len(a), len(b)))
+    links = ((a, b) for a, b in met if 5 * brute_force.edit_distance(a, b) <= min(len(a), len(b)))
     removed = {doc_id: [] for doc_id, _ in docs}
     for line, group in brute_force.components(places, links).items():
         first = min(place for other in group for place in places[other])
@@ -64,13 +71,25 @@ def removed(frame, docs: list[tuple]) -> dict[int, list[int]]:
     return dict(dedup_lines(frame(DOCS, docs)).select("doc_id", "removed").collect())
 
 
-def test_every_bit_is_the_weighted_majority_of_its_block(frame):
+def test_every_bit_is_the_majority_of_its_block(frame):
     writer = Writer(10)
-    lines = [writer.words(count) for count in (1, 2, 5, 40, 4000)]
+    lines = [writer.words(count) for count in (1, 2, 5, 15, 16, 40, 4000)]
+    in_last_block = (word for word in lines[-1].split() if simhash([word], 0)[3][1])
+    lines.append(" ".join(in_last_block))
     found = fingerprints(frame(DOCS, enumerate(lines)), F.split("text", " "), ["doc_id"])
-    for line, row in zip(lines, sorted(found.collect()), strict=True):
-        lanes = [[row[name] >> 15 * b & 0x7FFF for name in (*PLANES, "weights")] for b in range(4)]
-        assert [(x | y << 15 | z << 30, w) for x, y, z, w in lanes] == simhash(line.split())
+    expected = [blocks for line in lines for blocks in simhashes(line.split())]
+    for blocks, row in zip(expected, sorted(found.collect()), strict=True):
+        lanes = [[row[name] >> 16 * b & 0xFFFF for name in (*PLANES, "weights")] for b in range(4)]
+        assert [(x | y << 16 | z << 32, w) for x, y, z, w in lanes] == blocks
+
+
+def test_closeness_follows_the_edit_distance(frame):
+    rng = random.Random(0)
+    sequences = [rng.choices(["a", "bé", "😀"], k=rng.randrange(9)) for _ in range(2000)]
+    pairs = [(n, a, b, n % 5) for n, (a, b) in enumerate(batched(sequences, 2))]
+    given = frame("n int, a array<string>, b array<string>, most int", pairs)
+    expected = ((n, most, brute_force.edit_distance(a, b) <= most) for n, a, b, most in pairs)
+    assert bag(with_closeness(given, "a", "b", F.col("most"))) == bag(expected)
 
 
 def test_groups_equal_those_of_all_pairs(frame, like_a_cluster):
@@ -103,6 +122,14 @@ def test_a_changed_word_is_caught_in_floods_and_in_very_long_lines(frame):
     assert {n for n, numbers in found.items() if not numbers} == {*dict(originals), 2000}
 
 
+def test_a_flood_of_dissimilar_fillings_is_not_paired_up_and_loses_only_its_repeats(frame):
+    template = Writer(14).words(12)
+    fillings = [(n, f"{template} a{n} b{n} c{n} d{n}") for n in range(5000)]
+    repeats = [(50_000 + n, f"{text} again") for n, text in fillings[::50]]
+    found = removed(frame, fillings + repeats)
+    assert {n for n, numbers in found.items() if numbers} == {*dict(repeats)}
+
+
 def test_odd_rows_have_defined_results(frame):
     cases = [
         (1, "Keep me\n\n---\nkeep ME.\n\n---", "Keep me\n\n---\n\n---", [3]),

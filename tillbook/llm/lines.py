@@ -2,152 +2,169 @@
 
 Lines are normalised and fingerprinted. Those that share a pigeonhole key are compared by edit
 distance, the verified pairs connect into groups, and each group keeps its first occurrence.
+A normalised ``line`` goes by its 64-bit hash, and an occurrence by its ``place``.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import bind, named, settle, unwrap, wrap
-from tillbook.llm.simhash import FINGERPRINT, fingerprints, pigeonhole_keys
+from tillbook.llm.edits import with_closeness
+from tillbook.llm.frames import bind, named, settle, unwrap, whole_quotient, wrap
+from tillbook.llm.simhash import fingerprints, with_pigeonhole_keys
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, spread
 from tillbook.operators.ordered import top_per_group
 
-# A normalised line goes by its length and 96 bits of hash, and an occurrence by its place.
-_LINE = ("high", "low", "length")
 _PLACE = ("doc", "version", "line_no")
+# A line under one of its keys: its number of words, the edits that they allow, its occurrences.
+_MEMBER = ("key", "line", "length", "allowed", "count")
 _LAST_ID = (1 << 63) - 1
 
-_PROBE_GROWTH = 32
+_PROBE_GROWTH = 30
 _TILE_LINES = 4096
-# Edit distance costs in proportion to the distance allowed, so small allowances are tried first.
-_ALLOWANCES = [4**power for power in range(1, 16)]
 
 
 def normal_words(line: Column) -> Column:
-    """The line's runs of letters and digits, in lower case. Joined by spaces they normalise it."""
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{N}\p{M}]+"), "")
+    """A line normalised: its runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{LD}\p{M}]+"), 0)
 
 
-def _occurrences(rows: DataFrame) -> DataFrame:
-    """The place, the line and the fingerprints of every line that has a word."""
+def _fingerprinted(rows: DataFrame) -> DataFrame:
+    """The place, the line, its length and its fingerprints, for every line that has a word."""
     # Sorting first gives each row the same number if its task runs again.
     numbered = (
         rows.select("doc", "version", "text")
         .sortWithinPartitions("doc", "version")
         .withColumn("row_no", F.monotonically_increasing_id())
     )
-    lines = numbered.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     described = (
-        lines.withColumn("words", normal_words(F.col("line")))
-        .withColumn("normal", F.array_join("words", " "))
-        .withColumns(dict(high=F.xxhash64("normal"), low=F.hash("normal"), length=F.length("normal")))
+        numbered.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+        .withColumn("words", normal_words(F.col("raw")))
+        .withColumns({"line": F.xxhash64("words"), "length": F.size("words").cast("bigint")})
+    )
+    identity = ["row_no", *_PLACE, "line", "length"]
+    return fingerprints(described, F.col("words"), identity).drop("row_no")
+
+
+def _members(fingerprinted: DataFrame, similarity: float, min_shared: int) -> DataFrame:
+    """The members of each key that several different lines have, each with its first ``place``."""
+    allowed = whole_quotient(F.col("length") * round(1000 * (1 - similarity)), 1000)
+    editable = fingerprinted.withColumn("allowed", allowed).where("allowed > 0")
+    keyed = with_pigeonhole_keys(editable, min_shared)
+    several = (F.min("line") < F.max("line")).alias("several")
+    shared = settle(keyed.groupBy("key").agg(several).where("several").select("key"))
+    return (
+        keyed.join(shared.hint("shuffle_hash"), "key", "semi")
+        .groupBy("key", "line", "length")
+        .agg(*named(allowed=allowed, count=F.count("*"), place=F.min(F.struct(*_PLACE))))
     )
-    return fingerprints(described, F.col("words"), ["row_no", *_PLACE, *_LINE]).drop("row_no")
-
 
-def _sharing_keys(occurrences: DataFrame, min_shared: int) -> DataFrame:
-    """Each ``key`` that several different lines have, with each such ``line``."""
-    keys = F.explode(pigeonhole_keys(min_shared)).alias("key")
-    keyed = occurrences.select(*_LINE, *FINGERPRINT).distinct().select(*_LINE, keys).dropna()
-    shared = settle(keyed.groupBy("key").count().where("count > 1").select("key"))
-    sharers = keyed.join(shared.hint("shuffle_hash"), "key", "semi")
-    return sharers.select("key", F.struct(*_LINE).alias("line"))
 
-
-def _texts(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``normal`` text of each ``line``, read again from its ``place``."""
-    wanted = places.groupBy("place.doc", "place.version").agg(
-        F.collect_list(F.struct("place.line_no", "line")).alias("wanted")
-    )
+def _texts(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``normal`` text of each member's ``line``, read again from one of its places."""
+    places = members.groupBy("line").agg(F.min("place").alias("place")).select("line", "place.*")
+    entries = F.collect_list(F.struct("line_no", "line")).alias("wanted")
+    wanted = settle(places.groupBy("doc", "version").agg(entries))
 
     def pick(lines: Column) -> Column:
         def one(entry: Column) -> Column:
-            normal = F.array_join(normal_words(F.get(lines, entry["line_no"])), " ")
+            normal = F.concat_ws(" ", normal_words(F.get(lines, entry["line_no"])))
             return F.struct(*named(line=entry["line"], normal=normal))
 
         return F.transform("wanted", one)
 
-    holders = rows.join(settle(wanted), ["doc", "version"])
+    holders = rows.join(wanted.hint("shuffle_hash"), ["doc", "version"])
     return holders.select(F.inline(bind(F.split("text", "\n"), pick))).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of ``line`` and ``other`` whose edit similarity is high enough."""
-    longer = F.greatest("line.length", "other.length")
-    allowed = F.floor(longer * (1 - F.lit(similarity).cast("decimal(7,6)"))).cast("int")
-    unavoidable = F.abs(F.col("line.length") - F.col("other.length"))
-
-    def within(allowance: Column) -> Column:
-        limit = F.least(allowance, F.col("allowed"))
-        worth_trying = (allowance >= unavoidable) & (allowance / 4 <= F.col("allowed"))
-        distance = F.call_function("levenshtein", F.col("normal"), F.col("other_normal"), limit)
-        return worth_trying & (distance >= 0)
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of keys that still hold several groups, with their own and the ``largest``."""
+    labelled = members.select(*_MEMBER).join(groups, "line", "left")
+    labelled = settle(labelled.withColumn("group", F.coalesce("group", "line")))
+    summary = named(
+        groups=F.count("*"),
+        largest=F.max_by("group", "count"),
+        tiles=F.ceil(F.sum("count") / _TILE_LINES),
+    )
+    keys = labelled.groupBy("key", "group").count().groupBy("key").agg(*summary)
+    return settle(lookup(labelled, keys.where("groups > 1"), ["key"], "inner"))
 
-    possible = pairs.withColumn("allowed", allowed).where(unavoidable <= F.col("allowed"))
-    both = possible.distinct().join(texts, "line").join(texts.toDF("other", "other_normal"), "other")
-    # A filter would be pushed into the join, below the spreading, and run in a few tasks.
-    judged = spread(both).select("line", "other", F.exists(F.lit(_ALLOWANCES), within).alias("close"))
-    return settle(judged).where("close").drop("close")
 
+def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members under narrower keys, on which the fillings of a template no longer meet.
 
-def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add the ``group`` of each row's ``line``. A line without links is a group of its own."""
-    return rows.join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
+    Lines that are k edits apart share one of the k + 1 rarest words of each, so no link is lost.
+    """
+    word = F.explode(F.array_distinct(F.split("normal", " "))).alias("word")
+    words = settle(members.join(texts, "line").select(*_MEMBER, word))
+    holders = words.groupBy("key", "word").agg(F.count("*").alias("holders"))
+    rank = F.row_number().over(Window.partitionBy("key", "line").orderBy("holders", "word"))
+    ranked = lookup(words, holders, ["key", "word"]).withColumn("rank", rank)
+    return ranked.where("rank <= allowed + 1").withColumn("key", F.xxhash64("key", "word"))
+
+
+def _links(members: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``line`` with the probes of its keys, from other groups, that are few edits away."""
+    visitors = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    tiled = members.withColumn("tile", F.pmod("line", "tiles"))
+    pairs = (
+        tiled.alias("a")
+        .join(visitors.alias("b"), ["key", "tile"])
+        .where("a.group <> b.group AND abs(a.length - b.length) <= least(a.allowed, b.allowed)")
+        .selectExpr("a.line", "b.line AS probe", "least(a.allowed, b.allowed) AS allowed")
+        .distinct()
+    )
+    both = pairs.join(texts.toDF("line", "a"), "line").join(texts.toDF("probe", "b"), "probe")
+    worded = spread(both).withColumns({side: F.split(side, " ") for side in "ab"})
+    # Before the table is written, the filter would be pushed into the join and run in few tasks.
+    judged = settle(with_closeness(worded, "a", "b", F.col("allowed")))
+    return judged.where("close").select("line", "probe")
 
 
-def _line_groups(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``group`` of each ``line`` that verified pairs with a common ``key`` connect to a lower.
+def _line_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``group`` of each ``line`` that verified pairs with a common key connect to a lower one.
 
     The lines of a key are not all paired up. A few probes from outside its largest group are
     compared with its lines in other groups, and then leave. This goes on, with ever more probes,
     until every key has at most one group left, so no link that matters is missed. A flood of
-    similar lines is settled by its first probe.
+    similar lines is settled by its first probe, and one of dissimilar lines is split up.
     """
-    groups = members.select("line", F.col("line").alias("group")).limit(0)
-    probes_per_key = 1
-    while True:
-        labelled = settle(_grouped(members, groups))
-        sizes = labelled.groupBy("key", "group").count().groupBy("key")
-        summary = named(
-            groups=F.count("*"),
-            largest=F.max(F.struct("count", "group"))["group"],
-            tiles=F.ceil(F.sum("count") / _TILE_LINES),
-        )
-        unsettled = settle(lookup(labelled, sizes.agg(*summary).where("groups > 1"), ["key"], "inner"))
-        if unsettled.isEmpty():
-            return groups
 
-        outsiders = unsettled.where("group <> largest")
-        probes = settle(top_per_group(outsiders, ["key"], ["line"], probes_per_key))
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        visitors = probes.select(
-            "key", *named(tile=every_tile, other=F.col("line"), other_group=F.col("group"))
-        )
-        tiled = unsettled.withColumn("tile", F.pmod("line.high", "tiles"))
-        met = tiled.join(visitors, ["key", "tile"]).where("group <> other_group")
-        ends = named(line=F.least("line", "other"), other=F.greatest("line", "other"))
-        links = _verified(met.select(*ends), texts, similarity)
-        if not links.isEmpty():
-            groups = connected_components(groups.union(links)).toDF("line", "group")
-        members = unsettled.join(probes, ["key", "line"], "anti").select("key", "line")
-        probes_per_key *= _PROBE_GROWTH
+    def probed(members: DataFrame, candidates: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+        commonest = [F.desc("count"), "line"]
+        probes = settle(top_per_group(candidates, ["key"], commonest, _PROBE_GROWTH**turn))
+        return members.join(probes, ["key", "line"], "anti"), _links(members, probes, texts)
+
+    # One probe per key makes no more pairs than there are members, and so needs no tiles.
+    members = members.withColumns({"group": F.col("line"), "tiles": F.lit(1)})
+    members, links = probed(members, members, 0)
+    # Lines that are close to the same probe are connected, which is enough to know for one turn.
+    members = _unsettled(members, links.groupBy("line").agg(F.min("probe").alias("group")))
+    for turn in count(1):
+        if not members.isEmpty():
+            members, further = probed(members, members.where("group <> largest"), turn)
+            links = links.union(further)
+        links = groups = connected_components(links).toDF("line", "group")
+        members = _unsettled(members, groups)
+        if turn == 1 and not members.isEmpty():
+            members = _unsettled(_split_by_rare_words(members, texts), groups)
+        if members.isEmpty():
+            return groups
 
 
 def _surplus_lines(rows: DataFrame, similarity: float, min_shared: int) -> DataFrame:
     """For each document that loses lines, their numbers: ``removed``."""
-    fingerprinted = settle(_occurrences(rows))
-    occurrences = fingerprinted.where("part = 0").select(
-        *named(line=F.struct(*_LINE), place=F.struct(*_PLACE))
-    )
-    members = settle(_sharing_keys(fingerprinted, min_shared))
-    repeated = occurrences.groupBy("line").count().where("count > 1")
-    suspects = settle(repeated.select("line").union(members.select("line")).distinct())
-    contested = settle(occurrences.join(suspects.hint("shuffle_hash"), "line", "semi"))
+    fingerprinted = settle(_fingerprinted(rows))
+    members = settle(_members(fingerprinted, similarity, min_shared))
+    groups = _line_groups(members, settle(_texts(rows, members)))
 
-    compared = contested.join(members, "line", "semi").groupBy("line")
-    texts = settle(_texts(rows, compared.agg(F.min("place").alias("place"))))
-    grouped = settle(_grouped(contested, _line_groups(members, texts, similarity)))
+    occurrences = fingerprinted.where("part = 0").select("line", F.struct(*_PLACE).alias("place"))
+    repeated = occurrences.groupBy("line").count().where("count > 1")
+    contested = groups.union(groups.select("group", "group")).union(repeated.select("line", "line"))
+    labels = contested.groupBy("line").agg(F.min("group").alias("group")).hint("shuffle_hash")
+    grouped = settle(lookup(occurrences, labels, ["line"], "inner"))
     firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
     later = lookup(grouped, firsts, ["group"]).where("place <> first").select("place.*")
     numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
@@ -165,17 +182,18 @@ def dedup_lines(
     """All rows, without the lines that repeat an earlier one; ``removed`` has their numbers from 0.
 
     Lines that normalise alike always match. Others match if they share a key of
-    :func:`~tillbook.llm.simhash.pigeonhole_keys`, for which blocks with about ``min_shared`` letters
-    must agree, and if their edit distance is at most ``1 - similarity`` of the longer. Of all lines
-    that matches connect, the first in the row with the smallest integer ``key`` stays.
+    :func:`~tillbook.llm.simhash.with_pigeonhole_keys`, for which blocks with about ``min_shared``
+    letters must agree, and if their edit distance in words is at most ``1 - similarity`` of the
+    shorter. Of all lines that matches connect, the first in the row with the smallest integer
+    ``key`` stays.
 
     A line without a letter or digit always stays, and a null text stays null. A null key comes
     last. Rows with the same key and text are one document and get the same result; other rows with
     the same key go by a hash of their texts. Other columns pass through, but for one called
     ``removed``. No rows give no rows.
     """
-    if not 0 < similarity <= 1 or min_shared < 1:
-        raise ValueError("The similarity lies in (0, 1], and keys need at least one letter.")
+    if not 0.5 <= similarity <= 1 or min_shared < 1:
+        raise ValueError("The similarity lies between a half and 1, and keys need a letter.")
     doc = F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_ID))
     rows = wrap(docs, doc=doc, version=F.xxhash64(text), text=F.col(text))
 
@@ -189,5 +207,5 @@ def dedup_lines(
         row=F.col("row").withField(text, F.coalesce(shortened, whole)),
         removed=F.coalesce("removed", F.array()),
     )
-    surplus = _surplus_lines(rows, similarity, min_shared)
+    surplus = _surplus_lines(rows, similarity, min_shared).hint("shuffle_hash")
     return unwrap(rows.join(surplus, ["doc", "version"], "left").select(*results), "removed")

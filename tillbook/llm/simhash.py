@@ -1,85 +1,88 @@
 """SimHash fingerprints of short texts, and the pigeonhole keys on which similar ones meet.
 
-Each bit of a fingerprint is the weighted majority of that bit in the hashes of the text's distinct
-words. A line has so few words that one changed word would flip bits all over an ordinary SimHash.
-Here every word votes in only one of the four blocks, chosen by its hash, so replacing a word leaves
-at least two blocks exactly as they were, and blocks can be wide enough to be selective on their own.
+Each bit of a fingerprint is the majority of that bit in the hashes of the text's distinct words. A
+line has so few words that one changed word would flip bits all over an ordinary SimHash. Here every
+word votes in only one of the four blocks, chosen by its hash, so replacing a word leaves at least
+two blocks exactly as they were, and blocks can be wide enough to be selective on their own.
 
-The four blocks' counters lie side by side in the lanes of one integer and are summed together.
+Eight counters lie side by side in the bytes of one integer, two for each block, and are summed
+together.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import named
-
-BLOCKS = 4
-LANE_BITS = 15
-# Each of these holds, in lane b, 15 bits of block b.
+_BLOCKS = 4
+_LANE_BITS = 16
+_LANE = (1 << _LANE_BITS) - 1
+# Each of these holds, in lane b, 16 bits of block b.
 PLANES = ("plane_0", "plane_1", "plane_2")
-FINGERPRINT = (*PLANES, "weights")
 
 # A word weighs its number of bytes up to this limit, so short and common words count less.
-MAX_WEIGHT = 8
-# No lane overflows on so many words. A longer text gets one fingerprint for each such part.
-_PART_WORDS = (1 << LANE_BITS) // MAX_WEIGHT - 1
+_MAX_WEIGHT = 8
+# No counter overflows on so many words.
+_PART_WORDS = 127
+# A text of fewer words has little left beside two spoilt blocks, so it gets a second attempt.
+_SHORT_WORDS = 16
 
 
-def _in_lanes(value: int, lanes: Sequence[int] = range(BLOCKS)) -> str:
-    return f"{sum(value << lane * LANE_BITS for lane in lanes)}L"
+def _in_every_byte(value: int) -> str:
+    return f"{int.from_bytes([value] * 8)}L"
 
 
 def fingerprints(texts: DataFrame, words: Column, identity: Sequence[str]) -> DataFrame:
-    """The :data:`FINGERPRINT` of each ``part`` of each text, which ``identity`` must tell apart.
+    """The :data:`PLANES` of each text, which ``identity`` must tell apart, and its ``weights``.
 
-    ``weights`` has the total weight of each block's words. A text without words gets no row.
+    ``weights`` has the total weight of each block's words. A text has one fingerprint per 127
+    distinct words, or two with different hashes if it is short; ``part`` numbers them from 0. A
+    text without words gets no row.
     """
-    bits = range(len(PLANES) * LANE_BITS)
+    tries = F.when(F.size(words) < _SHORT_WORDS, F.lit([0, 1])).otherwise(F.lit([0]))
     ballots = (
-        texts.select(*identity, F.posexplode(F.array_distinct(words)).alias("place", "word"))
-        .withColumns({"hash": F.xxhash64("word"), "part": F.expr(f"place div {_PART_WORDS}")})
-        .withColumn("lane", F.expr(f"int(shiftrightunsigned(hash, {len(bits)}) % {BLOCKS})"))
-        .withColumn("weight", F.least(F.octet_length("word"), F.lit(MAX_WEIGHT)).cast("bigint"))
-        .withColumn("vote", F.expr(f"weight << lane * {LANE_BITS}"))
+        texts.select(*identity, words.alias("words"), F.explode(tries).alias("attempt"))
+        .select(*identity, "attempt", F.posexplode(F.array_distinct("words")).alias("nth", "word"))
+        .selectExpr("*", "xxhash64(attempt, word) AS hash", f"attempt + nth div {_PART_WORDS} part")
+        .selectExpr("*", f"int(shiftrightunsigned(hash, 62)) * {_LANE_BITS} AS lane")
+        .selectExpr(
+            "*", *(f"(hash >> {_LANE_BITS * n} & {_LANE}) << lane {p}" for n, p in enumerate(PLANES))
+        )
+    )
+    ones = _in_every_byte(1)
+    tallies = ballots.groupBy(*identity, "part").agg(
+        F.expr(f"sum(bigint(least(octet_length(word), {_MAX_WEIGHT})) << lane) AS weights"),
+        F.expr(f"sum({0x0101}L << lane) AS voters"),
+        *(F.expr(f"sum({p} >> {bit} & {ones}) AS {p}_{bit}") for p in PLANES for bit in range(8)),
     )
-    ayes = (F.expr(f"sum(vote & (hash << {63 - bit} >> 63)) AS ayes_{bit}") for bit in bits)
-    tallies = ballots.groupBy(*identity, "part").agg(F.sum("vote").alias("weights"), *ayes)
-
-    # With this handicap, a lane reaches its top bit just when it holds over half of its weight.
-    below_top = _in_lanes((1 << LANE_BITS - 1) - 1)
-    handicap = F.expr(f"{below_top} - (weights >> 1 & {below_top})")
-    majorities = [
-        f"((ayes_{bit} + handicap >> {LANE_BITS - 1} & {_in_lanes(1)}) << {bit % LANE_BITS})"
-        for bit in bits
-    ]
-    planes = {
-        plane: F.expr(" | ".join(majorities[number * LANE_BITS :][:LANE_BITS]))
-        for number, plane in enumerate(PLANES)
-    }
-    decided = tallies.withColumn("handicap", handicap)
-    return decided.select(*identity, "part", *named(**planes), "weights")
-
 
-def pigeonhole_keys(min_weight: int) -> Column:
-    """A fingerprint's keys, among nulls: one for each smallest set of blocks of ``min_weight``.
+    def majorities(plane: str) -> str:
+        bits = (f"({plane}_{bit} + handicap >> 6 & {ones}) << {bit}" for bit in range(8))
+        return f"{' | '.join(bits)} AS {plane}"
 
-    Two texts share a key if the blocks in which they have the same words weigh that much, or if
-    they have the same words throughout. Lighter keys would bring together unrelated texts.
-    """
-    full_lane = (1 << LANE_BITS) - 1
+    # With this handicap, a counter reaches 64 just when over half of its voters are in favour.
+    handicap = F.expr(f"~(voters >> 1) & {_in_every_byte(63)}")
+    decided = tallies.withColumn("handicap", handicap)
+    return decided.selectExpr(*identity, "part", *map(majorities, PLANES), "weights")
 
-    def heavy(blocks: Sequence[int]) -> str:
-        weights = (f"(weights >> {block * LANE_BITS} & {full_lane})" for block in blocks)
-        return "true" if len(blocks) == BLOCKS else f"{' + '.join(['0', *weights])} >= {min_weight}"
 
-    def key(blocks: Sequence[int]) -> Column:
-        smallest = (f"NOT {heavy(fewer)}" for fewer in combinations(blocks, len(blocks) - 1))
-        mask = _in_lanes(full_lane, blocks)
-        content = F.xxhash64(F.expr(mask), *(F.expr(f"{plane} & {mask}") for plane in PLANES))
-        return F.when(F.expr(" AND ".join([heavy(blocks), *smallest])), content)
+def with_pigeonhole_keys(fingerprinted: DataFrame, min_weight: int) -> DataFrame:
+    """A row with a ``key`` for each smallest set of a fingerprint's blocks with ``min_weight``.
 
-    sizes = range(1, BLOCKS + 1)
-    return F.array(*(key(blocks) for size in sizes for blocks in combinations(range(BLOCKS), size)))
+    Two texts share a key if the blocks in which they have the same words weigh that much. Lighter
+    keys would bring together unrelated texts.
+    """
+    shifts = [block * _LANE_BITS for block in range(_BLOCKS)]
+    masks = (
+        " | ".join(f"{_LANE}L << {shift}" for n, shift in enumerate(shifts) if chosen >> n & 1)
+        for chosen in range(1, 1 << _BLOCKS)
+    )
+    # Like casting out nines, the remainder adds up the lanes.
+    weight = F.expr(f"(weights & mask) % {_LANE}")
+    lightest = F.least(*(F.expr(f"(weights | ~mask) >> {shift} & {_LANE}") for shift in shifts))
+    return (
+        fingerprinted.withColumn("mask", F.explode(F.array(*map(F.expr, masks))))
+        .where((weight >= min_weight) & (weight - lightest < min_weight))
+        .withColumn("key", F.xxhash64("mask", *(F.expr(f"{plane} & mask") for plane in PLANES)))
+        .drop("mask")
+    )
