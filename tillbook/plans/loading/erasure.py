@@ -60,7 +60,8 @@ def erase_customers(
     """
     old, new = Store(spark, store_dir), Store.create(spark, new_store_dir)
     customers = materialize(_marked_customers(old, cutoff))
-    known = customers.where(F.col("erased") & ~is_blank("email") & (F.col("email") != _stand_in_email()))
+    has_own_email = ~is_blank("email") & (F.col("email") != _stand_in_email())
+    known = customers.where(F.col("erased") & has_own_email)
     emails = materialize(known.select(normalised("email").alias("former"), "erased").distinct())
 
     def carry_over(run_id: str) -> None:
@@ -85,5 +86,6 @@ def erase_inactive_customers(
     sent = load.rejects(CUSTOMERS).selectExpr("line_no", "email AS former")
     rejects = read_rejects(spark, f"{store.root}/rejects/{load.run_id}", CUSTOMERS.name)
     rejects = rejects.join(sent, "line_no").withColumn("erased", F.expr("NOT email <=> former"))
-    stored = _marked_customers(store, cutoff).selectExpr("'store' AS origin", "id AS record_id", *shown)
+    customers = _marked_customers(store, cutoff)
+    stored = customers.selectExpr("'store' AS origin", "id AS record_id", *shown)
     return stored.union(rejects.selectExpr("'rejects'", "line_no", *shown))
