@@ -174,7 +174,7 @@ def train_toxicity(
     vectorise = partial(_vectors, model=model, layout=to_arrow_type(VectorUDT.sqlType()))
     layout = StructType().add("label", "long").add("features", VectorUDT())
     regression = LogisticRegression(regParam=_L2_PENALTY / count, standardization=False, tol=1e-5)
-    fitted = regression.fit(settle(examples.mapInArrow(vectorise, layout).hint("rebalance")))
+    fitted = regression.fit(settle(examples.mapInArrow(vectorise, layout)))
     return replace(model, weights=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
 
 
