@@ -16,7 +16,7 @@ from tests.llm.corpora import (
     bag,
     with_clashing_columns,
 )
-from tillbook.llm.edits import with_closeness
+from tillbook.llm.edits import spelling, with_closeness
 from tillbook.llm.lines import dedup_lines
 from tillbook.llm.simhash import PLANES, fingerprints
 
@@ -88,8 +88,9 @@ def test_closeness_follows_the_edit_distance(frame):
     sequences = [rng.choices(["a", "bé", "😀"], k=rng.randrange(9)) for _ in range(2000)]
     pairs = [(n, a, b, n % 5) for n, (a, b) in enumerate(batched(sequences, 2))]
     given = frame("n int, a array<string>, b array<string>, most int", pairs)
+    spelt = given.withColumns({side: spelling(F.col(side)) for side in "ab"})
     expected = ((n, most, brute_force.edit_distance(a, b) <= most) for n, a, b, most in pairs)
-    assert bag(with_closeness(given, "a", "b", F.col("most"))) == bag(expected)
+    assert bag(with_closeness(spelt, "a", "b", F.col("most"))) == bag(expected)
 
 
 def test_groups_equal_those_of_all_pairs(frame, like_a_cluster):

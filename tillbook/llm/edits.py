@@ -1,32 +1,63 @@
-"""Edit distance between sequences of words, from Spark's own functions."""
+"""Edit distance between sequences of words, from Spark's own functions.
+
+A sequence is spelt once, with a letter for each word, and can then be compared with many others.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode's supplementary planes: the longest range of code points that are all valid in a string.
 _FIRST_LETTER, _LETTERS = 0x10000, 0x100000
+_LETTER_BYTES = 4
+# Some of these add up to any length that a spelling can have.
+_STRIDES = [_LETTER_BYTES << doublings for doublings in reversed(range(29))]
 
 
-def _spelt(words: str) -> Column:
-    """A string with one of a million letters for each word, chosen by the word's hash."""
+def spelling(words: Column) -> Column:
+    """UTF-32 bytes with one of a million letters for each word, chosen by the word's hash."""
 
     def code(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(_LETTERS)) + _FIRST_LETTER), 8, "0")
+        letter = F.pmod(F.xxhash64(word), F.lit(_LETTERS)) + _FIRST_LETTER
+        return F.lpad(F.hex(letter), 2 * _LETTER_BYTES, "0")
+
+    return F.unhex(F.array_join(F.transform(words, code), ""))
+
+
+def _longest(agree: Callable[[Column], Column], most: Column) -> Column:
+    """The most bytes, in whole letters, on which two spellings ``agree``. Found by bisection."""
+
+    def advance(length: Column, stride: Column) -> Column:
+        further = length + stride
+        return F.when((stride <= most - length) & agree(further), further).otherwise(length)
 
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
+    return F.aggregate(F.lit(_STRIDES), F.lit(0), advance)
 
 
 def with_closeness(pairs: DataFrame, left: str, right: str, allowed: Column) -> DataFrame:
-    """Replace two arrays of words by ``close``: whether ``allowed`` edits turn one into the other.
+    """Replace two spellings by ``close``: whether ``allowed`` edits turn one into the other.
 
     An edit inserts, deletes or replaces a word. What both have at their start and at their end is
-    cut off first. That changes no distance, and usually leaves too little to need measuring.
+    cut off first. That changes no distance, and usually leaves little to measure.
     """
-    same = F.array_append(F.zip_with(left, right, lambda a, b: a.eqNullSafe(b)), False)
-    rests = {side: F.reverse(F.slice(side, F.col("_start"), F.size(side))) for side in (left, right)}
-    for _ in ("start", "end"):
-        pairs = pairs.withColumn("_start", F.array_position(same, False).cast("int"))
-        pairs = pairs.withColumns(rests)
-    distance = F.call_function("levenshtein", _spelt(left), _spelt(right), allowed.cast("int"))
-    close = (F.greatest(F.size(left), F.size(right)) <= allowed) | (distance >= 0)
-    return pairs.withColumn("close", close).drop(left, right, "_start")
+    shorter, head, tail = map(F.col, ("_shorter", "_head", "_tail"))
+
+    def same_head(length: Column) -> Column:
+        return F.substring(left, 1, length) == F.substring(right, 1, length)
+
+    def same_tail(length: Column) -> Column:
+        return F.substring(left, -length, length) == F.substring(right, -length, length)
+
+    def middle(side: str) -> Column:
+        return F.decode(F.substring(side, head + 1, F.length(side) - head - tail), "UTF-32")
+
+    trimmed = (
+        pairs.withColumn("_shorter", F.least(F.length(left), F.length(right)))
+        .withColumn("_head", _longest(same_head, shorter))
+        .withColumn("_tail", _longest(same_tail, shorter - head))
+        .withColumns({side: middle(side) for side in (left, right)})
+    )
+    distance = F.call_function("levenshtein", F.col(left), F.col(right), allowed.cast("int"))
+    close = (F.greatest(F.length(left), F.length(right)) <= allowed) | (distance >= 0)
+    return trimmed.withColumn("close", close).drop(left, right, "_shorter", "_head", "_tail")

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.edits import with_closeness
+from tillbook.llm.edits import spelling, with_closeness
 from tillbook.llm.frames import bind, named, settle, unwrap, whole_quotient, wrap
 from tillbook.llm.simhash import fingerprints, with_pigeonhole_keys
 from tillbook.operators.components import connected_components
@@ -63,20 +63,22 @@ def _members(fingerprinted: DataFrame, similarity: float, min_shared: int) -> Da
 
 
 def _texts(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``normal`` text of each member's ``line``, read again from one of its places."""
+    """Each member's ``line`` as ``normal`` text and ``spelt``, read again from one of its places."""
     places = members.groupBy("line").agg(F.min("place").alias("place")).select("line", "place.*")
     entries = F.collect_list(F.struct("line_no", "line")).alias("wanted")
     wanted = settle(places.groupBy("doc", "version").agg(entries))
 
     def pick(lines: Column) -> Column:
         def one(entry: Column) -> Column:
-            normal = F.concat_ws(" ", normal_words(F.get(lines, entry["line_no"])))
-            return F.struct(*named(line=entry["line"], normal=normal))
+            words = normal_words(F.get(lines, entry["line_no"]))
+            return F.struct(*named(line=entry["line"], words=words))
 
         return F.transform("wanted", one)
 
     holders = rows.join(wanted.hint("shuffle_hash"), ["doc", "version"])
-    return holders.select(F.inline(bind(F.split("text", "\n"), pick))).distinct()
+    worded = holders.select(F.inline(bind(F.split("text", "\n"), pick)))
+    forms = named(normal=F.concat_ws(" ", "words"), spelt=spelling(F.col("words")))
+    return worded.select("line", *forms).distinct()
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -106,21 +108,27 @@ def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``line`` with the probes of its keys, from other groups, that are few edits away."""
+    """The groups that a ``line`` and a ``probe`` of one of its keys connect by few edits.
+
+    A group goes by one of its lines, so the many close pairs between two groups are all one link.
+    """
     visitors = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     tiled = members.withColumn("tile", F.pmod("line", "tiles"))
     pairs = (
         tiled.alias("a")
         .join(visitors.alias("b"), ["key", "tile"])
         .where("a.group <> b.group AND abs(a.length - b.length) <= least(a.allowed, b.allowed)")
-        .selectExpr("a.line", "b.line AS probe", "least(a.allowed, b.allowed) AS allowed")
+        .selectExpr(
+            *("a.line", "b.line AS probe", "least(a.allowed, b.allowed) AS allowed"),
+            "struct(a.group AS line, b.group AS probe) AS link",
+        )
         .distinct()
     )
-    both = pairs.join(texts.toDF("line", "a"), "line").join(texts.toDF("probe", "b"), "probe")
-    worded = spread(both).withColumns({side: F.split(side, " ") for side in "ab"})
+    spelt = texts.select("line", "spelt")
+    both = pairs.join(spelt.toDF("line", "a"), "line").join(spelt.toDF("probe", "b"), "probe")
     # Before the table is written, the filter would be pushed into the join and run in few tasks.
-    judged = settle(with_closeness(worded, "a", "b", F.col("allowed")))
-    return judged.where("close").select("line", "probe")
+    judged = settle(with_closeness(spread(both), "a", "b", F.col("allowed")))
+    return judged.where("close").select("link.*")
 
 
 def _line_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
