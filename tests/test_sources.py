@@ -172,6 +172,13 @@ def test_table_statements_carry_types_keys_and_rules():
     assert "FOREIGN KEY (order_id) REFERENCES orders (id) ON DELETE RESTRICT" in statement
 
 
+def test_only_postgresql_gets_json_addresses_and_generated_ids():
+    postgresql, derby = (create_table_sql(CUSTOMERS, derby=derby) for derby in (False, True))
+    for column in ("(id BIGINT GENERATED BY DEFAULT AS IDENTITY NOT NULL", "address JSON"):
+        assert column in postgresql
+        assert column not in derby
+
+
 def test_a_repeated_transfer_adds_new_rows_and_updates_totals(spark, make_shop):
     orders = [{"total_amount": "7.50"}, {}, {"customer_id": 2}]
     first = Store(spark, make_shop(stored_customers=[{}], stored_orders=[{}, {}]))
