@@ -21,3 +21,23 @@ def test_every_bucket_is_consumed_once_with_all_its_records(spark, fan_out, wave
     shuffle = ParcelShuffle(layout, produce, lambda records: records, 37, fan_out, waves)
     found = by_bucket(spark.range(5000), shuffle, consume, "values array<bigint>").collect()
     assert sorted(row[0] for row in found) == [list(range(b, 5000, 37)) for b in range(37)]
+
+
+@pytest.mark.parametrize("fan_out", [100, 3])
+def test_a_reply_deals_the_records_of_all_buckets_anew(spark, fan_out):
+    layout = pa.schema(dict(bucket=pa.int32(), id=pa.int64()))
+
+    def by_remainder(divisor, **options):
+        def produce(batches, due):
+            for batch in batches:
+                buckets = batch["id"].to_numpy() % divisor
+                yield pa.record_batch([buckets, batch["id"]], layout).filter(due(buckets))
+
+        return ParcelShuffle(layout, produce, lambda records: records, divisor, **options)
+
+    def consume(records):
+        yield pa.record_batch(dict(ids=[sorted(records["id"].to_pylist())]))
+
+    reply = by_remainder(11, fan_out=fan_out)
+    found = by_bucket(spark.range(5000), by_remainder(37), consume, "ids array<bigint>", reply)
+    assert sorted(row.ids for row in found.collect()) == [list(range(b, 5000, 11)) for b in range(11)]

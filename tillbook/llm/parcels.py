@@ -5,6 +5,7 @@ As a row of its own, such a record would be mostly overhead and would hardly com
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -58,6 +59,14 @@ class ParcelShuffle:
     fan_out: int = 1024
     waves: int = 1
 
+    @property
+    def strides(self) -> list[int]:
+        """For how many buckets a parcel is meant in each shuffle on the way; the last is 1."""
+        strides = [1]
+        while strides[0] * self.fan_out < self.buckets:
+            strides.insert(0, strides[0] * self.fan_out)
+        return strides
+
     def _pack(self, records: pa.RecordBatch, stride: int, salt: int) -> pa.RecordBatch:
         """One parcel for every ``stride`` buckets, which ``salt`` routes to any one of them."""
         records = self.combine(records)
@@ -87,6 +96,13 @@ class ParcelShuffle:
 
         return rows.mapInArrow(send, _PARCELS)
 
+    def answer(self, arrived: pa.RecordBatch) -> Batches:
+        """The first parcels of the records that one whole bucket of another shuffle produces."""
+        salt = pc.max(arrived["bucket"]).as_py()
+        for records in self.produce(iter([arrived]), partial(np.ones_like, dtype=bool)):
+            if len(records):
+                yield self._pack(records, self.strides[0], salt)
+
     def forward(self, parcels: DataFrame, stride: int) -> DataFrame:
         """Gather the parcels of each route and pack them anew, for ``stride`` buckets each."""
 
@@ -105,17 +121,26 @@ class ParcelShuffle:
         return parcels.groupBy("route").applyInArrow(deliver, result)
 
 
-def by_bucket(rows: DataFrame, shuffle: ParcelShuffle, consume: Consumer, result: str) -> DataFrame:
-    """The table, with the columns ``result``, of what ``consume`` makes of each bucket."""
-    strides = [1]
-    while strides[0] * shuffle.fan_out < shuffle.buckets:
-        strides.insert(0, strides[0] * shuffle.fan_out)
-    waves = shuffle.waves * len(strides)
+def by_bucket(
+    rows: DataFrame,
+    shuffle: ParcelShuffle,
+    consume: Consumer,
+    result: str,
+    reply: ParcelShuffle | None = None,
+) -> DataFrame:
+    """The table, with the columns ``result``, of what ``consume`` makes of each bucket.
+
+    With a ``reply``, each bucket of ``shuffle`` is the input of that second shuffle, and
+    ``consume`` gets the buckets of the reply instead, once in each wave of ``shuffle``.
+    """
+    waves = shuffle.waves * len(shuffle.strides)
 
     def run_wave(wave: int) -> DataFrame:
-        parcels = shuffle.send(rows, strides[0], lambda buckets: buckets % waves == wave)
-        for stride in strides[1:]:
-            parcels = shuffle.forward(parcels, stride)
-        return settle(shuffle.deliver(parcels, consume, result))
+        sent = shuffle.send(rows, shuffle.strides[0], lambda buckets: buckets % waves == wave)
+        parcels = reduce(shuffle.forward, shuffle.strides[1:], sent)
+        if reply:
+            answers = shuffle.deliver(parcels, reply.answer, _PARCELS)
+            parcels = reduce(reply.forward, reply.strides[1:], answers)
+        return settle((reply or shuffle).deliver(parcels, consume, result))
 
     return union_all(map(run_wave, range(waves)))

@@ -18,6 +18,10 @@ _WORD_BYTES = word_bytes(rb"[^\x20\x09-\x0D]")
 _BATCH_TEXT_BYTES = 2 << 20
 # A posting stands for `weight` shingles of a document. Its bucket and key are the shingle's hash.
 _POSTING = pa.schema(dict(bucket=pa.int32(), key=pa.uint32(), doc=pa.int64(), weight=pa.int32()))
+# So many of a document's shingles occur elsewhere too. The bucket is the document's hash.
+_SUBTOTAL = pa.schema(dict(bucket=pa.int32(), tag=pa.int64(), shared=pa.int64()))
+# There is at most one subtotal per posting, so their buckets stay bounded though they are fewer.
+_POSTING_BUCKETS_PER_REPLY = 8
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,10 +62,22 @@ def _set_aside_shared(postings: pa.RecordBatch) -> pa.RecordBatch:
     return pa.concat_batches([pa.record_batch(onward, _POSTING), pa.record_batch(aside, _POSTING)])
 
 
-def _shared_counts(postings: pa.RecordBatch) -> Batches:
-    postings = _set_aside_shared(postings)
-    sums = postings.filter(postings["bucket"].to_numpy() == ANYWHERE)
-    yield pa.record_batch(dict(tag=sums["doc"], shared=sums["weight"]))
+def _subtotals(whole_buckets: Batches, due: Due, buckets: int) -> Batches:
+    """How many shared shingles each document has in a bucket of postings."""
+    for postings in map(_set_aside_shared, whole_buckets):
+        sums = postings.filter(postings["bucket"].to_numpy() == ANYWHERE)
+        bucket = (scramble(sums["doc"].to_numpy()) % buckets).astype(np.int32)
+        columns = [bucket, sums["doc"], sums["weight"].cast(pa.int64())]
+        yield pa.record_batch(columns, _SUBTOTAL).filter(due(bucket))
+
+
+def _add_up(subtotals: pa.RecordBatch) -> pa.RecordBatch:
+    sums = pa.table(subtotals).group_by(["bucket", "tag"]).aggregate([("shared", "sum")])
+    return pa.record_batch([sums[n].to_numpy() for n in ("bucket", "tag", "shared_sum")], _SUBTOTAL)
+
+
+def _shared_counts(subtotals: pa.RecordBatch) -> Batches:
+    yield _add_up(subtotals).drop_columns("bucket")
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -90,7 +106,9 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     produce = partial(_postings, width=width, buckets=buckets)
     in_order = tagged.select("tag", "text").sortWithinPartitions("tag", "text")
     shuffle = ParcelShuffle(_POSTING, produce, _set_aside_shared, buckets)
-    counts = by_bucket(in_order, shuffle, _shared_counts, "tag bigint, shared int")
+    replies = buckets // _POSTING_BUCKETS_PER_REPLY + 1
+    reply = ParcelShuffle(_SUBTOTAL, partial(_subtotals, buckets=replies), _add_up, replies)
+    counts = by_bucket(in_order, shuffle, _shared_counts, "tag bigint, shared bigint", reply)
     shared = settle(counts.groupBy("tag").agg(F.sum("shared").alias("shared")))
     counted = tagged.join(shared, "tag", "left")
     sets = counted.withColumn("set", set_of("text", F.zeroifnull("shared")))
