@@ -3,7 +3,7 @@
 import random
 import re
 from collections import defaultdict
-from itertools import batched, combinations
+from itertools import batched, combinations, product
 
 import xxhash
 from pyspark.sql import functions as F
@@ -43,22 +43,17 @@ def simhashes(words: list[str]) -> list[list[tuple[int, int]]]:
     return [simhash(part, n) for part in batched(dict.fromkeys(words), 127) for n in attempts]
 
 
-def keys(blocks: list[tuple[int, int]]) -> set[tuple]:
-    sets = [chosen for size in range(1, 5) for chosen in combinations(range(4), size)]
-    heavy = [chosen for chosen in sets if sum(blocks[b][1] for b in chosen) >= 20]
-    smallest = [chosen for chosen in heavy if not any({*other} < {*chosen} for other in heavy)]
-    return {tuple((b, blocks[b][0]) for b in chosen) for chosen in smallest}
-
-
-def removed_by_all_pairs(docs: list[tuple[int, str]]) -> dict[int, list[int]]:
+def removed_by_all_pairs(docs: list[tuple[int, str]], words_per_edit: int = 5) -> dict[int, list[int]]:
     places = defaultdict(list)
     for doc_id, text in docs:
         for number, line in enumerate(text.split("\n")):
             if words := re.findall(r"[^\W_]+", line.lower()):
                 places[tuple(words)].append((doc_id, number))
-    keyed = {line: set().union(*map(keys, simhashes(line))) for line in places}
-    met = ((a, b) for a, b in combinations(places, 2) if keyed[a] & keyed[b])
-    links = ((a, b) for a, b in met if 5 * brute_force.edit_distance(a, b) <= min(len(a), len(b)))
+    links = (
+        (a, b)
+        for a, b in combinations(places, 2)
+        if words_per_edit * brute_force.edit_distance(a, b) <= min(len(a), len(b))
+    )
     removed = {doc_id: [] for doc_id, _ in docs}
     for line, group in brute_force.components(places, links).items():
         first = min(place for other in group for place in places[other])
@@ -67,8 +62,8 @@ def removed_by_all_pairs(docs: list[tuple[int, str]]) -> dict[int, list[int]]:
     return removed
 
 
-def removed(frame, docs: list[tuple]) -> dict[int, list[int]]:
-    return dict(dedup_lines(frame(DOCS, docs)).select("doc_id", "removed").collect())
+def removed(frame, docs: list[tuple], **settings) -> dict[int, list[int]]:
+    return dict(dedup_lines(frame(DOCS, docs), **settings).select("doc_id", "removed").collect())
 
 
 def test_every_bit_is_the_majority_of_its_block(frame):
@@ -101,7 +96,7 @@ def test_groups_equal_those_of_all_pairs(frame, like_a_cluster):
         lines += [original, f"  {original.upper()}!", original.replace(" ", ", ")]
         lines += [writer.edited(original, writer.random.randint(1, 4)) for _ in range(10)]
         lines += [latest := writer.edited(latest, 1) for _ in range(8)]
-    # The same words in other orders have the same keys, and only a few such lines are close.
+    # The same words in other orders share many keys, and only a few such lines are close.
     shuffled = writer.words(8).split()
     for _ in range(25):
         writer.random.shuffle(shuffled)
@@ -111,6 +106,26 @@ def test_groups_equal_those_of_all_pairs(frame, like_a_cluster):
     assert removed(frame, docs) == removed_by_all_pairs(docs)
 
 
+def test_long_lines_match_up_to_the_last_allowed_edit_and_no_further(frame):
+    writer, docs, expected = Writer(15), [], {}
+    # Made-up lines, with words replaced, inserted or deleted at even distances.
+    for count, kind, excess in product((18, 30, 48, 80, 300), ("swap", "add", "drop"), (0, 1)):
+        words = writer.words(count).split()
+        edited, edits = [*words], count // (6 if kind == "drop" else 5) + excess
+        for n in reversed(range(edits)):
+            at = n * count // edits + 1
+            edited[at : at + (kind != "add")] = [f"new{len(docs)}x{n}"] * (kind != "drop")
+        expected[len(docs)] = [] if excess else [1]
+        docs.append((len(docs), f"{' '.join(words)}\n{' '.join(edited)}"))
+    assert removed(frame, docs) == expected
+
+
+def test_no_match_is_missed_at_the_lowest_similarity(frame):
+    rng = random.Random(17)
+    docs = [(n, " ".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 7)))) for n in range(60)]
+    assert removed(frame, docs, similarity=0.5) == removed_by_all_pairs(docs, words_per_edit=2)
+
+
 def test_a_changed_word_is_caught_in_floods_and_in_very_long_lines(frame):
     writer = Writer(12)
     lines = [writer.words(writer.random.randint(20, 60)) for _ in range(300)]

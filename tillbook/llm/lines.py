@@ -1,7 +1,9 @@
 """Removing lines that recur in a corpus, exactly or with small edits.
 
-Lines are normalised and fingerprinted. Those that share a pigeonhole key are compared by edit
-distance, the verified pairs connect into groups, and each group keeps its first occurrence.
+Lines are normalised and given keys, of which any two close lines share one. Those that share a key
+are compared by edit distance, the verified pairs connect into groups, and each group keeps its first
+occurrence.
+
 A normalised ``line`` goes by its 64-bit hash, and an occurrence by its ``place``.
 """
 
@@ -10,9 +12,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.candidates import with_rare_pair_keys, without_loners
 from tillbook.llm.edits import spelling, with_closeness
 from tillbook.llm.frames import bind, named, settle, unwrap, whole_quotient, wrap
-from tillbook.llm.simhash import fingerprints, with_pigeonhole_keys
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, spread
 from tillbook.operators.ordered import top_per_group
@@ -31,54 +33,39 @@ def normal_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{LD}\p{M}]+"), 0)
 
 
-def _fingerprinted(rows: DataFrame) -> DataFrame:
-    """The place, the line, its length and its fingerprints, for every line that has a word."""
-    # Sorting first gives each row the same number if its task runs again.
-    numbered = (
-        rows.select("doc", "version", "text")
-        .sortWithinPartitions("doc", "version")
-        .withColumn("row_no", F.monotonically_increasing_id())
-    )
-    described = (
-        numbered.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-        .withColumn("words", normal_words(F.col("raw")))
-        .withColumns({"line": F.xxhash64("words"), "length": F.size("words").cast("bigint")})
+def _worded(rows: DataFrame) -> DataFrame:
+    """The place, the line, its length and its hashed ``words``, for every line that has a word."""
+    raw = rows.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+    forms = named(
+        line=F.xxhash64("words"),
+        length=F.size("words").cast("bigint"),
+        words=F.transform("words", lambda word: F.hash(word)),
     )
-    identity = ["row_no", *_PLACE, "line", "length"]
-    return fingerprints(described, F.col("words"), identity).drop("row_no")
+    described = raw.withColumn("words", normal_words(F.col("raw"))).select(*_PLACE, *forms)
+    # Before the table is written, the filter would split each line a second time.
+    return settle(described).where("length > 0")
 
 
-def _members(fingerprinted: DataFrame, similarity: float, min_shared: int) -> DataFrame:
-    """The members of each key that several different lines have, each with its first ``place``."""
+def _contenders(worded: DataFrame, similarity: float) -> DataFrame:
+    """The distinct lines that may be close to another, each with the ``count`` of its occurrences."""
     allowed = whole_quotient(F.col("length") * round(1000 * (1 - similarity)), 1000)
-    editable = fingerprinted.withColumn("allowed", allowed).where("allowed > 0")
-    keyed = with_pigeonhole_keys(editable, min_shared)
-    several = (F.min("line") < F.max("line")).alias("several")
-    shared = settle(keyed.groupBy("key").agg(several).where("several").select("key"))
-    return (
-        keyed.join(shared.hint("shuffle_hash"), "key", "semi")
-        .groupBy("key", "line", "length")
-        .agg(*named(allowed=allowed, count=F.count("*"), place=F.min(F.struct(*_PLACE))))
-    )
-
+    editable = worded.select("line", "length", "words", allowed.alias("allowed")).where("allowed > 0")
+    sifted = settle(without_loners(editable, 3, passes=4).groupBy(*editable.columns).count())
+    # Among the fewer lines that are left, shorter pieces are rare enough, and a line has more of them.
+    return settle(without_loners(sifted, 2))
 
-def _texts(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's ``line`` as ``normal`` text and ``spelt``, read again from one of its places."""
-    places = members.groupBy("line").agg(F.min("place").alias("place")).select("line", "place.*")
-    entries = F.collect_list(F.struct("line_no", "line")).alias("wanted")
-    wanted = settle(places.groupBy("doc", "version").agg(entries))
 
-    def pick(lines: Column) -> Column:
-        def one(entry: Column) -> Column:
-            words = normal_words(F.get(lines, entry["line_no"]))
-            return F.struct(*named(line=entry["line"], words=words))
+def _members(contenders: DataFrame) -> DataFrame:
+    """The members of each key that several different lines have."""
+    keyed = settle(with_rare_pair_keys(contenders))
+    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    return lookup(keyed, shared.hint("shuffle_hash"), ["key"], "semi")
 
-        return F.transform("wanted", one)
 
-    holders = rows.join(wanted.hint("shuffle_hash"), ["doc", "version"])
-    worded = holders.select(F.inline(bind(F.split("text", "\n"), pick)))
-    forms = named(normal=F.concat_ws(" ", "words"), spelt=spelling(F.col("words")))
-    return worded.select("line", *forms).distinct()
+def _texts(contenders: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's ``line`` with its ``words``, and ``spelt``."""
+    wanted = contenders.join(members.select("line").distinct().hint("shuffle_hash"), "line", "semi")
+    return wanted.select("line", "words", spelling(F.col("words")).alias("spelt"))
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -99,7 +86,7 @@ def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     Lines that are k edits apart share one of the k + 1 rarest words of each, so no link is lost.
     """
-    word = F.explode(F.array_distinct(F.split("normal", " "))).alias("word")
+    word = F.explode(F.array_distinct("words")).alias("word")
     words = settle(members.join(texts, "line").select(*_MEMBER, word))
     holders = words.groupBy("key", "word").agg(F.count("*").alias("holders"))
     rank = F.row_number().over(Window.partitionBy("key", "line").orderBy("holders", "word"))
@@ -162,13 +149,14 @@ def _line_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
             return groups
 
 
-def _surplus_lines(rows: DataFrame, similarity: float, min_shared: int) -> DataFrame:
+def _surplus_lines(rows: DataFrame, similarity: float) -> DataFrame:
     """For each document that loses lines, their numbers: ``removed``."""
-    fingerprinted = settle(_fingerprinted(rows))
-    members = settle(_members(fingerprinted, similarity, min_shared))
-    groups = _line_groups(members, settle(_texts(rows, members)))
+    worded = _worded(rows)
+    contenders = _contenders(worded, similarity)
+    members = settle(_members(contenders))
+    groups = _line_groups(members, settle(_texts(contenders, members)))
 
-    occurrences = fingerprinted.where("part = 0").select("line", F.struct(*_PLACE).alias("place"))
+    occurrences = worded.select("line", F.struct(*_PLACE).alias("place"))
     repeated = occurrences.groupBy("line").count().where("count > 1")
     contested = groups.union(groups.select("group", "group")).union(repeated.select("line", "line"))
     labels = contested.groupBy("line").agg(F.min("group").alias("group")).hint("shuffle_hash")
@@ -183,25 +171,22 @@ def dedup_lines(
     docs: DataFrame,
     *,
     similarity: float = 0.8,
-    min_shared: int = 20,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """All rows, without the lines that repeat an earlier one; ``removed`` has their numbers from 0.
 
-    Lines that normalise alike always match. Others match if they share a key of
-    :func:`~tillbook.llm.simhash.with_pigeonhole_keys`, for which blocks with about ``min_shared``
-    letters must agree, and if their edit distance in words is at most ``1 - similarity`` of the
-    shorter. Of all lines that matches connect, the first in the row with the smallest integer
-    ``key`` stays.
+    Two lines match if, once normalised, their edit distance in words is at most ``1 - similarity`` of
+    the shorter. No match is missed, whatever the lines' length. Of all lines that matches connect,
+    the first in the row with the smallest integer ``key`` stays.
 
     A line without a letter or digit always stays, and a null text stays null. A null key comes
     last. Rows with the same key and text are one document and get the same result; other rows with
     the same key go by a hash of their texts. Other columns pass through, but for one called
     ``removed``. No rows give no rows.
     """
-    if not 0.5 <= similarity <= 1 or min_shared < 1:
-        raise ValueError("The similarity lies between a half and 1, and keys need a letter.")
+    if not 0.5 <= similarity <= 1:
+        raise ValueError("The similarity lies between a half and 1.")
     doc = F.coalesce(F.col(key).cast("bigint"), F.lit(_LAST_ID))
     rows = wrap(docs, doc=doc, version=F.xxhash64(text), text=F.col(text))
 
@@ -215,5 +200,5 @@ def dedup_lines(
         row=F.col("row").withField(text, F.coalesce(shortened, whole)),
         removed=F.coalesce("removed", F.array()),
     )
-    surplus = _surplus_lines(rows, similarity, min_shared).hint("shuffle_hash")
+    surplus = _surplus_lines(rows, similarity).hint("shuffle_hash")
     return unwrap(rows.join(surplus, ["doc", "version"], "left").select(*results), "removed")
