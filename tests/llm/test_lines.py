@@ -120,6 +120,18 @@ def test_long_lines_match_up_to_the_last_allowed_edit_and_no_further(frame):
     assert removed(frame, docs) == expected
 
 
+def test_short_lines_of_short_words_match_by_edit_distance_alone(frame):
+    # Made-up lines of tiny words, with a word replaced or inserted at every place.
+    rng, docs = random.Random(16), []
+    tiny = [a + b for a, b in product("abcdefgh", repeat=2)]
+    for count, replaced in product(range(4, 11), (0, 1)):
+        for at in range(count + 1):
+            words = rng.choices(tiny, k=count)
+            edited = [*words[:at], "z", *words[at + replaced :]]
+            docs.append((len(docs), f"{' '.join(words)}\n{' '.join(edited)}"))
+    assert removed(frame, docs) == removed_by_all_pairs(docs)
+
+
 def test_no_match_is_missed_at_the_lowest_similarity(frame):
     rng = random.Random(17)
     docs = [(n, " ".join(rng.choices("abcdefghijklmnop", k=rng.randint(1, 7)))) for n in range(60)]

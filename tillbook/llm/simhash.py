@@ -1,4 +1,4 @@
-"""SimHash fingerprints of short texts, and the pigeonhole keys on which similar ones meet.
+"""SimHash fingerprints of short texts.
 
 Each bit of a fingerprint is the majority of that bit in the hashes of the text's distinct words. A
 line has so few words that one changed word would flip bits all over an ordinary SimHash. Here every
@@ -64,25 +64,3 @@ def fingerprints(texts: DataFrame, words: Column, identity: Sequence[str]) -> Da
     handicap = F.expr(f"~(voters >> 1) & {_in_every_byte(63)}")
     decided = tallies.withColumn("handicap", handicap)
     return decided.selectExpr(*identity, "part", *map(majorities, PLANES), "weights")
-
-
-def with_pigeonhole_keys(fingerprinted: DataFrame, min_weight: int) -> DataFrame:
-    """A row with a ``key`` for each smallest set of a fingerprint's blocks with ``min_weight``.
-
-    Two texts share a key if the blocks in which they have the same words weigh that much. Lighter
-    keys would bring together unrelated texts.
-    """
-    shifts = [block * _LANE_BITS for block in range(_BLOCKS)]
-    masks = (
-        " | ".join(f"{_LANE}L << {shift}" for n, shift in enumerate(shifts) if chosen >> n & 1)
-        for chosen in range(1, 1 << _BLOCKS)
-    )
-    # Like casting out nines, the remainder adds up the lanes.
-    weight = F.expr(f"(weights & mask) % {_LANE}")
-    lightest = F.least(*(F.expr(f"(weights | ~mask) >> {shift} & {_LANE}") for shift in shifts))
-    return (
-        fingerprinted.withColumn("mask", F.explode(F.array(*map(F.expr, masks))))
-        .where((weight >= min_weight) & (weight - lightest < min_weight))
-        .withColumn("key", F.xxhash64("mask", *(F.expr(f"{plane} & mask") for plane in PLANES)))
-        .drop("mask")
-    )
