@@ -57,6 +57,16 @@ def test_most_new_products_get_their_own_category(spark, shop):
     assert np.mean([predicted[p["line_no"]] == p["category"] for p in new]) >= 0.55
 
 
+def test_every_category_of_a_wide_catalogue_can_be_proposed(spark, make_shop):
+    names = ["".join(chr(ord("a") + int(digit)) for digit in f"{n:04}") for n in range(1100)]
+    shop = make_shop(
+        stored_products=[{"title": name, "category": name} for name in [*names, names[7]]],
+        products_raw=[{"title": title, "description": None} for title in [*names, "123"]],
+    )
+    proposals = rows_of(models.predict_product_category(spark, shop), "line_no", "predicted_category")
+    assert [category for _, category in proposals] == [*names, names[7]]
+
+
 def recommendations_and_purchases(spark, shop_dir, output_dir):
     """Asserts that each customer gets ten products, or all there are, that are new to them."""
     history, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)

@@ -3,14 +3,8 @@
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import (
-    FeatureHasher,
-    HashingTF,
-    IndexToString,
-    RegexTokenizer,
-    StringIndexer,
-)
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +18,8 @@ from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
+_SMOOTHING = 0.1
+
 
 def _order_features(store: Store) -> DataFrame:
     """Only what is known when an order is placed; no order's status feeds another's features."""
@@ -87,32 +83,66 @@ def predict_order_cancellation(
     return scored
 
 
+def _fit_categories(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Complement naive Bayes as two tables: the categories, and the words seen in each.
+
+    A word speaks for a category by how rare it is in all others. That is the category's ``base``,
+    which any word earns, plus a ``gain`` if the word was seen in it.
+    """
+    seen = catalogue.select("category", F.explode("words").alias("word"))
+    counts = materialize(seen.groupBy("category", "word").count())
+    totals = materialize(counts.groupBy("word").agg((F.sum("count") + _SMOOTHING).alias("total")))
+    gain = F.log(F.col("total") / (F.col("total") - F.col("count"))).alias("gain")
+    gains = counts.join(totals, "word").select("category", "word", gain)
+
+    mass = counts.agg(F.sum("count") + _SMOOTHING * F.count_distinct("word")).first()[0] or 1.0
+    sizes = catalogue.groupBy("category").agg(
+        F.count("*").alias("products"), F.log(mass - F.sum(F.size("words"))).alias("base")
+    )
+    return sizes, gains
+
+
+def _best_categories(sent: DataFrame, categories: DataFrame, gains: DataFrame) -> DataFrame:
+    """The ``predicted_category`` of each ``line_no`` that has a word."""
+    worded = sent.select("line_no", "words", F.size("words").alias("length")).where("length > 0")
+    matched = worded.select("line_no", "length", F.explode("words").alias("word")).join(gains, "word")
+    # A category that has none of a product's words can only win by having the highest base.
+    unmatched = categories.orderBy(F.desc("base"), F.desc("products"), "category").first()["category"]
+    rival = worded.select("line_no", "length", F.lit(unmatched), F.lit(0.0))
+    # Decimals add up to the same in any order, so ties stay ties.
+    gained = (
+        matched.select("line_no", "length", "category", "gain")
+        .union(rival)
+        .groupBy("line_no", "length", "category")
+        .agg(F.sum(F.col("gain").cast("decimal(18,15)")).alias("gain"))
+    )
+    score = F.col("length") * F.col("base") + F.col("gain")
+    best = F.min(F.struct(-score, -F.col("products"), "category"))["category"]
+    return gained.join(categories, "category").groupBy("line_no").agg(best.alias("predicted_category"))
+
+
 def predict_product_category(
-    spark: SparkSession, shop_dir: str, max_categories: int = 1000, output_dir: str | None = None
+    spark: SparkSession, shop_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Propose a stored category for each feed product from its words, by naive Bayes.
 
-    The model goes to ``output_dir``. It takes 128 kB per category, and so knows only the
-    ``max_categories`` with the most products. An empty catalogue has no category to propose.
+    The model learns from all stored products, and its tables go to ``output_dir``. Ties, and products
+    without words, go to the category with the most products, then by name. An empty catalogue has no
+    category to propose.
     """
-    text = F.concat_ws(" ", "title", "description").alias("text")
-    products = Store(spark, shop_dir).read(PRODUCTS).select(text, "category")
-    by_size = products.groupBy("category").count().orderBy(F.desc("count"), "category")
-    catalogue = products.join(F.broadcast(by_size.limit(max_categories)), "category", "left_semi")
+    # A word counts once per product, so that a very long description does not drown its category.
+    # Model codes, which hold digits and never recur, are not words.
+    text = F.lower(F.concat_ws(" ", "title", "description"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?U)\b\p{L}++\b"), 0)).alias("words")
+    catalogue = materialize(Store(spark, shop_dir).read(PRODUCTS).select(words, "category"))
     feed = FeedFolder(spark, shop_dir).read(PRODUCTS)
-    sent = feed.select("line_no", F.col("category").alias("feed_category"), text)
+    sent = materialize(feed.select("line_no", F.col("category").alias("feed_category"), words))
     if catalogue.isEmpty():
-        return sent.drop("text").withColumn("predicted_category", F.lit(None).cast("string"))
+        return sent.drop("words").withColumn("predicted_category", F.lit(None).cast("string"))
 
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(catalogue)
-    # A word counts once per product, so that a very long description does not drown its category.
-    # Model codes, which hold digits and never recur, are not words.
-    stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=r"(?U)\b\p{L}++\b"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=2**14, binary=True),
-        NaiveBayes(modelType="complement", smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
-    ]
-    model = Pipeline(stages=stages).fit(indexer.transform(catalogue))
-    model = Outputs(spark, "product_category", output_dir).save_model(model)
-    return model.transform(sent).select("line_no", "feed_category", "predicted_category")
+    outputs = Outputs(spark, "product_category", output_dir)
+    categories, gains = _fit_categories(catalogue)
+    categories = outputs.save_table("model/categories", categories)
+    best = _best_categories(sent, categories, outputs.save_table("model/words", gains))
+    largest = categories.orderBy(F.desc("products"), "category").first()["category"]
+    return sent.drop("words").join(best, "line_no", "left").fillna(largest, ["predicted_category"])
