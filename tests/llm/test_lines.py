@@ -16,7 +16,8 @@ from tests.llm.corpora import (
     bag,
     with_clashing_columns,
 )
-from tillbook.llm.edits import spelling, with_closeness
+from tillbook.llm.candidates import distinct_meetings
+from tillbook.llm.edits import may_be_close, sketch, spelling, with_closeness
 from tillbook.llm.lines import dedup_lines
 from tillbook.llm.simhash import PLANES, fingerprints
 
@@ -173,3 +174,27 @@ def test_odd_rows_have_defined_results(frame):
     cleaned = dedup_lines(with_clashing_columns(docs))
     assert bag(cleaned.select("doc_id", "text", "removed")) == bag((c[0], *c[2:]) for c in cases)
     assert_clashing_columns_intact(cleaned)
+
+
+def test_sketches_pass_every_close_pair_and_stop_unrelated_ones(frame):
+    writer = Writer(18)
+    lines = [writer.words(count) for count in range(10, 200, 5)]
+    texts = [(n, t) for n, line in enumerate(lines) for t in (line, writer.edited(line, 2 + n))]
+    words = frame(DOCS, texts).withColumn("word", F.explode(F.split("text", " ")))
+    sketches = words.groupBy("doc_id", "text").agg(sketch(F.col("word"))).drop("text")
+    pairs = sketches.toDF("a", "left").crossJoin(sketches.toDF("b", "right"))
+    passed = pairs.where(may_be_close(F.col("left"), F.col("right"), 2 + F.least("a", "b")))
+    assert bag(passed.select("a", "b")) == bag([(n, n) for n in range(len(lines))] * 4)
+
+
+def test_lines_that_share_many_keys_meet_once(frame):
+    keyed = [*product(range(50), (1, 2)), *product([50], (1, 2, 3)), (51, 4)]
+    met = distinct_meetings(frame("key bigint, line bigint", keyed))
+    sets = met.groupBy("key").agg(F.sort_array(F.collect_list("line"))).collect()
+    assert sorted(lines for _, lines in sets) == [[1, 2], [1, 2, 3]]
+
+
+def test_only_the_list_of_removed_lines_stays_on_disk(frame, monkeypatch, tmp_path):
+    monkeypatch.setattr("tillbook.sources.scratch.shared_root", lambda _: str(tmp_path))
+    assert removed(frame, [(1, "a b c d e\na b c d f")]) == {1: [1]}
+    assert len(list(tmp_path.iterdir())) == 1

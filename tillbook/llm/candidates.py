@@ -4,13 +4,25 @@ A ``line`` comes with its ``words`` and the edits that it is ``allowed``, at mos
 Words and their runs go by hashes. A collision can add a candidate, but never takes one away.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import absorb, expand, portions, run_starts, scramble
 from tillbook.llm.frames import named, settle
-from tillbook.operators.joins import lookup, union_all
+from tillbook.llm.parcels import Batches, Due, ParcelShuffle, by_bucket
+from tillbook.operators.joins import lookup
+from tillbook.operators.sieve import sift
 
 _NO_LINE = 0
+_WORDS_PER_BUCKET = _WORDS_PER_PORTION = 1 << 20
+
+# A run names its ``line`` only if it is one of that line's pieces.
+_RUNS = pa.schema(dict(bucket=pa.int32(), run=pa.uint32(), line=pa.int64()))
+_TALLIES = pa.schema(dict(bucket=pa.int32(), line=pa.int64(), own=pa.int64()))
 
 
 def _run(start: Column, width: int) -> Column:
@@ -18,41 +30,88 @@ def _run(start: Column, width: int) -> Column:
     return F.xxhash64(*(F.get("words", start + step) for step in range(width)))
 
 
+def _runs(width: int, buckets: int, batches: Batches, due: Due) -> Batches:
+    """The run of ``width`` words that starts at each word, or of fewer where the line ends."""
+    for batch in batches:
+        lengths = batch["words"].value_lengths().to_numpy()
+        for part in portions(lengths, _WORDS_PER_PORTION):
+            row, at = expand(lengths[part])
+            words = scramble(batch["words"][part].flatten().to_numpy())
+            left, hashes = lengths[part][row] - at, np.zeros(len(words), np.uint64)
+            for step in range(width):
+                absorb(hashes, np.roll(words, -step) * (left > step))
+            bucket = ((hashes >> 32) % buckets).astype(np.int32)
+            sent = np.flatnonzero(due(bucket))
+            line = np.where(at[sent] % width, _NO_LINE, batch["line"][part].to_numpy()[row[sent]])
+            yield pa.record_batch([bucket[sent], hashes[sent].astype(np.uint32), line], _RUNS)
+
+
+def _merged_runs(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Each run once. It keeps its ``line`` if all its records name the same."""
+    keys = runs["bucket"].to_numpy().astype(np.int64) << 32 | runs["run"].to_numpy()
+    order = np.argsort(keys)
+    firsts, lines = np.flatnonzero(run_starts(keys[order])), runs["line"].to_numpy()[order]
+    lowest, highest = (fold.reduceat(lines, firsts) for fold in (np.minimum, np.maximum))
+    merged = runs.select(["bucket", "run"]).take(order[firsts])
+    return pa.record_batch([*merged.columns, np.where(lowest == highest, lowest, _NO_LINE)], _RUNS)
+
+
+def _own_pieces(buckets: int, batches: Batches, _: Due) -> Batches:
+    """How many runs of a whole bucket each line has to itself."""
+    for runs in batches:
+        owners = _merged_runs(runs)["line"].to_numpy()
+        line, own = np.unique(owners[owners != _NO_LINE], return_counts=True)
+        yield pa.record_batch([(line % buckets).astype(np.int32), line, own], _TALLIES)
+
+
+def _totals(tallies: pa.RecordBatch) -> Batches:
+    line, of_line = np.unique(tallies["line"].to_numpy(), return_inverse=True)
+    own = np.bincount(of_line, tallies["own"].to_numpy()).astype(np.int64)
+    yield pa.record_batch(dict(line=line, own=own))
+
+
 def without_loners(lines: DataFrame, width: int, passes: int = 1) -> DataFrame:
-    """The lines, but for those that have too much of their own to be close to any other.
+    """The lines, but for most that have too much of their own to be close to any other.
 
     A line is cut into pieces of ``width`` words. An edit spoils at most one piece, so each piece that
     stands nowhere in another line takes an edit. All runs of words are looked at, in ``passes``
     shares, so that only one share lies in a shuffle at a time.
     """
-    at = F.col("at")
-    owner = F.when(at % width == 0, F.col("line")).otherwise(_NO_LINE)
-    starts = lines.select("line", "words", F.posexplode("words").alias("at", "word"))
+    words = lines.agg(F.sum("length")).first()[0] or 0
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    buckets = max(words // _WORDS_PER_BUCKET, passes * cores)
+    runs = ParcelShuffle(_RUNS, partial(_runs, width, buckets), _merged_runs, buckets, waves=passes)
+    reply = ParcelShuffle(_TALLIES, partial(_own_pieces, buckets), lambda tallies: tallies, buckets)
+    own = by_bucket(lines.select("line", "words"), runs, _totals, "line bigint, own bigint", reply)
+    tallied = own.unionByName(lines.select("line", "allowed"), allowMissingColumns=True).groupBy("line")
+    spare = tallied.agg((F.max("allowed") - F.zeroifnull(F.sum("own"))).alias("spare"))
+    possible, _ = sift(lines, spare.where("spare >= 0"), F.col("line"))
+    return possible
 
-    def own_pieces(share: int) -> DataFrame:
-        runs = starts.where(F.pmod("word", F.lit(passes)) == share).groupBy(_run(at, width))
-        owners = runs.agg(*named(line=F.min(owner), last=F.max(owner)))
-        return settle(owners.where(f"line = last AND line <> {_NO_LINE}").groupBy("line").count())
 
-    own = union_all(map(own_pieces, range(passes))).groupBy("line").agg(F.sum("count").alias("own"))
-    counted = lookup(lines, own.hint("shuffle_hash"), ["line"])
-    return counted.where(F.zeroifnull("own") <= F.col("allowed")).drop("own")
+def rare_run_keys(lines: DataFrame, width: int) -> DataFrame:
+    """A ``key`` for each of a ``line``'s rarest runs of ``width`` words that another line has too.
 
+    The lines must be distinct, and allowed at most one edit in ``width`` words. With those that
+    overhang its ends a line has more runs than words, and an edit spoils at most ``width``. Lines
+    that are k edits apart therefore share a run, and the rarest that they share is among the
+    ``width`` * k + 1 rarest of each.
+    """
+    starts = F.sequence(F.lit(1 - width), F.size("words") - 1)
+    keys = F.array_distinct(F.transform(starts, lambda start: _run(start, width)))
+    spare = (F.size("keys") - width * F.col("allowed") - 1).alias("spare")
+    listed = lines.withColumn("keys", keys).select("line", "keys", spare)
+    runs = settle(listed.select("line", "spare", F.explode_outer("keys").alias("key")))
+    shared = runs.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Counted down from the commonest, since the runs that no other line has are left out.
+    rank = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("holders"), "key"))
+    ranked = lookup(runs, shared.hint("shuffle_hash"), ["key"], "inner").withColumn("rank", rank)
+    return ranked.where("rank > spare").select("key", "line")
 
-def with_rare_pair_keys(lines: DataFrame) -> DataFrame:
-    """A row with a ``key`` for each of a line's rarest pairs of words that another line has too.
 
-    The lines must be distinct. With its two ends, a line of n words has n + 1 pairs of neighbours,
-    and an edit spoils at most two. Lines that are k edits apart therefore share a pair, and the
-    rarest that they share is among the 2k + 1 rarest of each.
-    """
-    starts = F.sequence(F.lit(-1), F.size("words") - 1)
-    keys = F.array_distinct(F.transform(starts, lambda start: _run(start, 2)))
-    listed = lines.withColumn("keys", keys).withColumn("pairs", F.size("keys"))
-    pairs = listed.withColumn("key", F.explode_outer("keys")).drop("words", "keys")
-    shared = pairs.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    # Counted down from the commonest, since the pairs that no other line has are left out.
-    commonest = Window.partitionBy("line").orderBy(F.desc("holders"), "key")
-    rank = F.col("pairs") + 1 - F.row_number().over(commonest)
-    ranked = lookup(pairs, shared.hint("shuffle_hash"), ["key"], "inner").withColumn("rank", rank)
-    return ranked.where("rank <= 2 * allowed + 1").drop("pairs", "holders", "rank")
+def distinct_meetings(keyed: DataFrame) -> DataFrame:
+    """One ``key`` for each set of several lines that meet, on however many keys they do."""
+    summary = named(members=F.bit_xor(F.xxhash64("line")), holders=F.count("*"))
+    shared = keyed.groupBy("key").agg(*summary).where("holders > 1").drop("holders")
+    met = lookup(keyed, shared.hint("shuffle_hash"), ["key"], "inner")
+    return met.select(F.col("members").alias("key"), "line").distinct()

@@ -13,6 +13,7 @@ _FIRST_LETTER, _LETTERS = 0x10000, 0x100000
 _LETTER_BYTES = 4
 # Some of these add up to any length that a spelling can have.
 _STRIDES = [_LETTER_BYTES << doublings for doublings in reversed(range(29))]
+_SKETCH_LANES = 8
 
 
 def spelling(words: Column) -> Column:
@@ -25,6 +26,20 @@ def spelling(words: Column) -> Column:
     return F.unhex(F.array_join(F.transform(words, code), ""))
 
 
+def sketch(word: Column) -> Column:
+    """An aggregate over a sequence's words: 512 bits, of which each word flips the one of its hash."""
+    code = F.hash(word)
+    lane = F.pmod(F.shiftright(code, 6), F.lit(_SKETCH_LANES))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63))
+    return F.array(*(F.bit_xor(F.when(lane == n, bit).otherwise(0)) for n in range(_SKETCH_LANES)))
+
+
+def may_be_close(left: Column, right: Column, allowed: Column) -> Column:
+    """False only if two sketches rule out ``allowed`` edits, each of which flips at most two bits."""
+    flipped = sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(_SKETCH_LANES))
+    return flipped <= 2 * allowed
+
+
 def _longest(agree: Callable[[Column], Column], most: Column) -> Column:
     """The most bytes, in whole letters, on which two spellings ``agree``. Found by bisection."""
 

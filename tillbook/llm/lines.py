@@ -1,8 +1,8 @@
 """Removing lines that recur in a corpus, exactly or with small edits.
 
 Lines are normalised and given keys, of which any two close lines share one. Those that share a key
-are compared by edit distance, the verified pairs connect into groups, and each group keeps its first
-occurrence.
+and have like sketches are compared by edit distance, the verified pairs connect into groups, and each
+group keeps its first occurrence.
 
 A normalised ``line`` goes by its 64-bit hash, and an occurrence by its ``place``.
 """
@@ -12,20 +12,23 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.candidates import with_rare_pair_keys, without_loners
-from tillbook.llm.edits import spelling, with_closeness
-from tillbook.llm.frames import bind, named, settle, unwrap, whole_quotient, wrap
+from tillbook.llm.candidates import distinct_meetings, rare_run_keys, without_loners
+from tillbook.llm.edits import may_be_close, sketch, spelling, with_closeness
+from tillbook.llm.frames import bind, named, settle, settle_step, unwrap, whole_quotient, wrap
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup, spread
+from tillbook.operators.joins import lookup, spread, union_all
 from tillbook.operators.ordered import top_per_group
+from tillbook.operators.sieve import sift
 
 _PLACE = ("doc", "version", "line_no")
 # A line under one of its keys: its number of words, the edits that they allow, its occurrences.
-_MEMBER = ("key", "line", "length", "allowed", "count")
+_MEMBER = ("key", "line", "length", "allowed", "count", "sketch")
 _LAST_ID = (1 << 63) - 1
 
 _PROBE_GROWTH = 30
 _TILE_LINES = 4096
+# A key with more lines than this outside its largest group is split up before it is probed further.
+_CROWD = _PROBE_GROWTH**2
 
 
 def normal_words(line: Column) -> Column:
@@ -46,20 +49,21 @@ def _worded(rows: DataFrame) -> DataFrame:
     return settle(described).where("length > 0")
 
 
-def _contenders(worded: DataFrame, similarity: float) -> DataFrame:
+def _contenders(worded: DataFrame, edits_per_mille: int) -> DataFrame:
     """The distinct lines that may be close to another, each with the ``count`` of its occurrences."""
-    allowed = whole_quotient(F.col("length") * round(1000 * (1 - similarity)), 1000)
+    allowed = whole_quotient(F.col("length") * edits_per_mille, 1000)
     editable = worded.select("line", "length", "words", allowed.alias("allowed")).where("allowed > 0")
-    sifted = settle(without_loners(editable, 3, passes=4).groupBy(*editable.columns).count())
+    sifted = settle(without_loners(editable, 3, passes=2).groupBy(*editable.columns).count())
     # Among the fewer lines that are left, shorter pieces are rare enough, and a line has more of them.
-    return settle(without_loners(sifted, 2))
+    return without_loners(sifted, 2)
 
 
-def _members(contenders: DataFrame) -> DataFrame:
+def _members(contenders: DataFrame, width: int) -> DataFrame:
     """The members of each key that several different lines have."""
-    keyed = settle(with_rare_pair_keys(contenders))
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    return lookup(keyed, shared.hint("shuffle_hash"), ["key"], "semi")
+    meetings = distinct_meetings(settle_step(rare_run_keys, contenders, width))
+    words = contenders.withColumn("word", F.explode("words"))
+    lines = words.groupBy("line", "length", "allowed", "count")
+    return lookup(meetings, lines.agg(sketch(F.col("word")).alias("sketch")), ["line"], "inner")
 
 
 def _texts(contenders: DataFrame, members: DataFrame) -> DataFrame:
@@ -73,12 +77,12 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     labelled = members.select(*_MEMBER).join(groups, "line", "left")
     labelled = settle(labelled.withColumn("group", F.coalesce("group", "line")))
     summary = named(
-        groups=F.count("*"),
+        outsiders=F.sum("count") - F.max("count"),
         largest=F.max_by("group", "count"),
         tiles=F.ceil(F.sum("count") / _TILE_LINES),
     )
     keys = labelled.groupBy("key", "group").count().groupBy("key").agg(*summary)
-    return settle(lookup(labelled, keys.where("groups > 1"), ["key"], "inner"))
+    return lookup(labelled, keys.where("outsiders > 0"), ["key"], "inner")
 
 
 def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -87,11 +91,13 @@ def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
     Lines that are k edits apart share one of the k + 1 rarest words of each, so no link is lost.
     """
     word = F.explode(F.array_distinct("words")).alias("word")
-    words = settle(members.join(texts, "line").select(*_MEMBER, word))
+    words = settle(members.join(texts, "line").select("key", "line", "allowed", word))
     holders = words.groupBy("key", "word").agg(F.count("*").alias("holders"))
     rank = F.row_number().over(Window.partitionBy("key", "line").orderBy("holders", "word"))
     ranked = lookup(words, holders, ["key", "word"]).withColumn("rank", rank)
-    return ranked.where("rank <= allowed + 1").withColumn("key", F.xxhash64("key", "word"))
+    rarest = ranked.where("rank <= allowed + 1 AND holders > 1")
+    meetings = distinct_meetings(settle(rarest.select(F.xxhash64("key", "word").alias("key"), "line")))
+    return meetings.join(members.select(*_MEMBER).drop("key").distinct(), "line")
 
 
 def _links(members: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -105,6 +111,7 @@ def _links(members: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame
         tiled.alias("a")
         .join(visitors.alias("b"), ["key", "tile"])
         .where("a.group <> b.group AND abs(a.length - b.length) <= least(a.allowed, b.allowed)")
+        .where(may_be_close(F.col("a.sketch"), F.col("b.sketch"), F.least("a.allowed", "b.allowed")))
         .selectExpr(
             *("a.line", "b.line AS probe", "least(a.allowed, b.allowed) AS allowed"),
             "struct(a.group AS line, b.group AS probe) AS link",
@@ -136,25 +143,35 @@ def _line_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
     members = members.withColumns({"group": F.col("line"), "tiles": F.lit(1)})
     members, links = probed(members, members, 0)
     # Lines that are close to the same probe are connected, which is enough to know for one turn.
-    members = _unsettled(members, links.groupBy("line").agg(F.min("probe").alias("group")))
+    groups = links.groupBy("line").agg(F.min("probe").alias("group"))
+    members = settle_step(_unsettled, members, groups)
     for turn in count(1):
         if not members.isEmpty():
             members, further = probed(members, members.where("group <> largest"), turn)
             links = links.union(further)
         links = groups = connected_components(links).toDF("line", "group")
-        members = _unsettled(members, groups)
-        if turn == 1 and not members.isEmpty():
-            members = _unsettled(_split_by_rare_words(members, texts), groups)
+        members = settle_step(_unsettled, members, groups)
+        crowded = F.col("outsiders") > _CROWD
+        if turn == 1 and not members.where(crowded).isEmpty():
+            split = _split_by_rare_words(members.where(crowded), texts).select(*_MEMBER)
+            members = members.where(~crowded).select(*_MEMBER).union(split)
+            members = settle_step(_unsettled, members, groups)
         if members.isEmpty():
             return groups
 
 
+def _close_groups(worded: DataFrame, edits_per_mille: int) -> DataFrame:
+    """The ``group`` of each ``line`` that few edits connect to a lower one."""
+    contenders = settle_step(_contenders, worded, edits_per_mille)
+    # Unrelated lines share three words far more seldom than two, but dense edits can spoil all threes.
+    members = settle_step(_members, contenders, 3 if 3 * edits_per_mille <= 1000 else 2)
+    return _line_groups(members, settle(_texts(contenders, members)))
+
+
 def _surplus_lines(rows: DataFrame, similarity: float) -> DataFrame:
     """For each document that loses lines, their numbers: ``removed``."""
     worded = _worded(rows)
-    contenders = _contenders(worded, similarity)
-    members = settle(_members(contenders))
-    groups = _line_groups(members, settle(_texts(contenders, members)))
+    groups = settle_step(_close_groups, worded, round(1000 * (1 - similarity)))
 
     occurrences = worded.select("line", F.struct(*_PLACE).alias("place"))
     repeated = occurrences.groupBy("line").count().where("count > 1")
@@ -164,7 +181,7 @@ def _surplus_lines(rows: DataFrame, similarity: float) -> DataFrame:
     firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
     later = lookup(grouped, firsts, ["group"]).where("place <> first").select("place.*")
     numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
-    return settle(later.groupBy("doc", "version").agg(numbers))
+    return later.groupBy("doc", "version").agg(numbers)
 
 
 def dedup_lines(
@@ -200,5 +217,7 @@ def dedup_lines(
         row=F.col("row").withField(text, F.coalesce(shortened, whole)),
         removed=F.coalesce("removed", F.array()),
     )
-    surplus = _surplus_lines(rows, similarity).hint("shuffle_hash")
-    return unwrap(rows.join(surplus, ["doc", "version"], "left").select(*results), "removed")
+    surplus = settle_step(_surplus_lines, rows, similarity)
+    touched, intact = sift(rows, surplus, F.col("doc"))
+    marked = touched.join(surplus.hint("shuffle_hash"), ["doc", "version"], "left")
+    return unwrap(union_all([marked, intact]).select(*results), "removed")
