@@ -26,7 +26,7 @@ from tillbook.operators.verdicts import decide, first_case
 from tillbook.plans.sales import ORDER_IDENTITY
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
 from tillbook.sources.csv_files import OVERLONG
-from tillbook.sources.scratch import materialize, materialize_all
+from tillbook.sources.scratch import PACKED, materialize, materialize_all
 
 # Two payments are the same if these agree. Method and date compare as the sender wrote them.
 PAYMENT_KEY = ["sent_order_id", "sent_amount", "sent_method", "sent_date"]
@@ -59,7 +59,7 @@ def _parsed(
 
 def _checked(parsed: DataFrame, fault: Column, **bad_details: Column) -> DataFrame:
     detail_fault = first_case(**bad_details, constraint_violation=F.isnotnull("misfit"))
-    return materialize(parsed.withColumns({"fault": fault, "detail_fault": detail_fault}))
+    return materialize(parsed.withColumns({"fault": fault, "detail_fault": detail_fault}), **PACKED)
 
 
 def resolved(checked: DataFrame, table: Table, ids: IdMaps) -> DataFrame:
@@ -67,7 +67,7 @@ def resolved(checked: DataFrame, table: Table, ids: IdMaps) -> DataFrame:
     orphans = {key.orphan_reason: F.isnull(key.column) for key in table.foreign_keys}
     fault = F.coalesce("fault", first_case(**orphans), "detail_fault")
     rows = resolve_references(checked.drop("raw"), table, ids)
-    return materialize(rows.withColumn("fault", fault))
+    return materialize(rows.withColumn("fault", fault), **PACKED)
 
 
 def check_customers(feed: DataFrame, time_zone: str = "UTC") -> DataFrame:

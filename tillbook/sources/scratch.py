@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.session import background
 from tillbook.sources import files
 
+# Parquet options that trade a little CPU for much smaller files, above all of ids that count up.
+PACKED = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _outputs: ContextVar[str | None] = ContextVar("output_scope", default=None)
 
@@ -40,15 +43,15 @@ def output_folder(spark: SparkSession, purpose: str) -> str:
     return f"{kept}/{files.unique_name(purpose)}" if kept else fresh_folder(spark, purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage.
 
     Unlike a checkpoint, the table can be read column by column and has a known size, which Spark
-    checks before it broadcasts.
+    checks before it broadcasts. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
