@@ -117,3 +117,16 @@ def test_numbering_shuffles_rows_once_and_only_subtotals_to_one_task(spark, plan
     assert plan.count("Exchange SinglePartition") == 1
     assert re.search(r"Exchange SinglePartition.*\n.*HashAggregate", plan)
     assert "Join" not in plan
+
+
+def test_the_discount_rollup_keeps_no_table_of_orders(spark, make_shop, plan_of, monkeypatch):
+    monkeypatch.setattr("tillbook.plans.reports.trends._LINES_PER_TASK", 2)
+    lines = [{"order_id": n // 3 + 1, "product_id": n % 3 + 1} for n in range(30)]
+    products = [{"brand": None}, {"brand": None}, {"brand": "Acme"}]
+    shop = make_shop(stored_orders=[{}] * 10, stored_order_items=lines, stored_products=products)
+    rollup = reports.discount_rollup(spark, shop)
+    plan = plan_of(rollup)
+    assert not re.search(r"Aggregate\(keys?=\[order_id", plan)
+    assert re.search(r"hashpartitioning\(order_id#\w+, 15\)", plan)
+    found = sorted((row.grain, row.order_count, row.units) for row in rollup.collect())
+    assert found == [("brand", 10, 10), ("brand", 10, 20), ("category", 10, 30), ("total", 10, 30)]

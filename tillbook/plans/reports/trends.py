@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.address import address_parts
 from tillbook.functions.dates import utc_month, utc_week
 from tillbook.functions.labels import is_live
-from tillbook.functions.money import MONEY, cents, line_gross
+from tillbook.functions.money import MONEY, cents, line_gross, line_net
 from tillbook.functions.text import normalised, null_if_empty
 from tillbook.operators.calendar import fill_calendar
 from tillbook.operators.ordered import top_per_group
@@ -19,8 +19,11 @@ from tillbook.plans.sales import (
     with_product,
 )
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS
+from tillbook.session import shuffle_partitions
 from tillbook.sources.store import Store
 
+_LINES_PER_TASK = 500_000
+
 
 def weekly_sales(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Orders, buyers, revenue and its change for every week from the first order to the last."""
@@ -70,22 +73,35 @@ def discount_rollup(spark: SparkSession, shop_dir: str) -> DataFrame:
         .when(F.grouping("brand") == 1, "category")
         .otherwise("brand")
     )
-    # Each grain is grouped by order first, so that its orders can be counted as plain rows.
-    grains = [["order_id", "category", "brand"], ["order_id", "category"], ["order_id"]]
-    orders = (
-        with_product(live_lines(store), store, "category", "brand")
-        .withColumn("gross", line_gross())
-        .groupingSets(grains, *grains[0])
-        .agg(grain.alias("grain"), *(F.sum(c).alias(c) for c in ("quantity", "gross", "net")))
+    lines = store.read(ORDER_ITEMS)
+    tasks = max(shuffle_partitions(spark), lines.count() // _LINES_PER_TASK)
+    # An order counts on its first line of each grain, so no task keeps a table of orders.
+    in_order = Window.partitionBy("order_id").orderBy("category", "brand")
+    grains = {"total": ["order_id"], "category": ["category"], "brand": ["category", "brand"]}
+    firsts = {
+        f"{name}_orders": (~F.struct(*key).eqNullSafe(F.lag(F.struct(*key)).over(in_order))).cast("int")
+        for name, key in grains.items()
+    }
+    brands = (
+        with_product(lines, store, "category", "brand")
+        .repartition(tasks, "order_id")
+        .join(live_orders(store).select("order_id"), "order_id")
+        .withColumns(firsts)
+        .withColumns({"gross": line_gross(), "net": line_net()})
+        .groupBy("category", "brand")
+        .agg(*(F.sum(c).alias(c) for c in ("quantity", "gross", "net", *firsts)))
     )
+    order_count = F.coalesce(*(F.when(grain == name, F.sum(f"{name}_orders")) for name in grains))
     return (
-        orders.groupBy("grain", "category", "brand")
+        brands.rollup("category", "brand")
         .agg(
-            F.count("*").alias("order_count"),
+            grain.alias("grain"),
+            order_count.alias("order_count"),
             F.sum("quantity").alias("units"),
             cents(F.sum("gross")).alias("gross"),
             cents(F.sum("net")).alias("revenue"),
         )
+        .select("grain", "category", "brand", "order_count", "units", "gross", "revenue")
         .withColumn("discount_amount", (F.col("gross") - F.col("revenue")).cast(MONEY))
     )
 
