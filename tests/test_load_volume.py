@@ -8,6 +8,8 @@ import pytest
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, check_feed
 from tillbook.schema import ORDER_ITEMS
 from tillbook.sources.feeds import FeedFolder
+from tillbook.sources.files import footprint
+from tillbook.sources.store import Store
 
 LINES = 5000
 
@@ -27,3 +29,10 @@ def test_line_numbers_of_a_checked_feed_take_under_a_byte_each(checked):
     files, at = map(pq.read_metadata, checked.inputFiles()), checked.columns.index("line_no")
     groups = (file.row_group(n) for file in files for n in range(file.num_row_groups))
     assert 0 < sum(group.column(at).total_compressed_size for group in groups) < LINES
+
+
+def test_stored_ids_that_count_up_take_under_a_byte_each(spark):
+    store = Store.create(spark)
+    store.commit(append={"ids": spark.range(100_000, numPartitions=1)})
+    assert store.read("ids").distinct().count() == 100_000
+    assert footprint(spark, *store.folders("ids")) < 100_000

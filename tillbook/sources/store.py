@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.schema import TABLES, Table
 from tillbook.session import for_each
 from tillbook.sources import files
-from tillbook.sources.scratch import output_folder
+from tillbook.sources.scratch import PACKED, output_folder
 
 # Rows that have this column are written in its order, so that a filter on it skips most of them.
 BUCKET = "_bucket"
@@ -138,9 +138,10 @@ class Store:
             in_order.write.option("parquet.block.size", _BUCKETED_ROW_GROUP_BYTES).parquet(path)
             return Written(schema, [folder])
         if not split_by:
-            rows.write.parquet(path)
+            rows.write.options(**PACKED).parquet(path)
             return Written(schema, [folder])
-        rows.withColumn("part", F.col(split_by)).write.partitionBy("part").parquet(path)
+        parts = rows.withColumn("part", F.col(split_by))
+        parts.write.options(**PACKED).partitionBy("part").parquet(path)
         return Written(schema, [f"{folder}/{part}" for part in files.list_names(self.spark, path)])
 
     def commit(
