@@ -16,7 +16,7 @@ from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.store import Store
 from tillbook.streaming import matching, sql
 from tillbook.streaming.loads import load_customer_stream, log_table, rejects_folder
-from tillbook.streaming.replay import Inbox, replay
+from tillbook.streaming.replay import Inbox, bounded_deliveries, replay
 from tillbook.streaming.summaries import hourly_takings, keep_hourly_takings
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -148,3 +148,15 @@ def test_a_restart_between_the_end_markers_loses_nothing_and_late_rows_are_liste
     found = rows_of(store.read(matching.MATCHES), "order_id", "payment_id")
     assert found == [(n, 1 if n == 20 else None) for n in range(1, 31)]
     assert rows_of(store.read(matching.LATE_ARRIVALS)) == [("payments", 2, at("2026-01-10"))]
+
+
+def test_batches_stay_bounded_and_only_busy_orders_cost_salts(spark, make_shop, monkeypatch):
+    monkeypatch.setattr("tillbook.streaming.replay._ROWS_PER_DELIVERY", 8)
+    payments = [{"order_id": day, "payment_date": f"2026-01-{day}"} for day in (10, 10, 25)]
+    shop = make_shop(stored_orders=DAILY_ORDERS, stored_payments=payments)
+    orders, paid = map(Store(spark, shop).read, (ORDERS, PAYMENTS))
+    assert (bounded_deliveries(orders, paid), matching.salts_for(paid)) == (4, 1)
+    monkeypatch.setattr(matching, "_PAYMENTS_PER_SALT", 2)
+    assert matching.salts_for(paid) == 2
+    matches = streaming.stream_order_payment_match(spark, shop)
+    assert_matches_sql(matches, sql.STREAM_ORDER_PAYMENT_MATCH, shop)

@@ -14,7 +14,7 @@ from tillbook.schema import ORDERS, PAYMENTS, Field, Kind, Table
 from tillbook.session import for_each
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Step, Store
-from tillbook.streaming.replay import Inbox, replay
+from tillbook.streaming.replay import Inbox, bounded_deliveries, replay
 from tillbook.streaming.sinks import append_batch, commit_batches
 
 MATCHES = "order_payment_matches"
@@ -27,6 +27,9 @@ _EVENT_TIMES = {ORDERS: "order_date", PAYMENTS: "payment_date"}
 _END_OF_TIME = 10**12
 _CLOCK_LEAD = 2**36
 
+_SALTS = 4
+_PAYMENTS_PER_SALT = 10_000
+
 
 def end_marker(spark: SparkSession, table: Table) -> DataFrame:
     """The row with which a sender closes a stream of orders or payments for good.
@@ -91,7 +94,7 @@ def match_orders_with_payments(
     *,
     within_hours: int = 72,
     disorder: timedelta = timedelta(hours=1),
-    salts: int = 4,
+    salts: int = _SALTS,
 ) -> DataStreamWriter:
     """Append to ``MATCHES`` each payment made near its order, and each order that has none.
 
@@ -130,16 +133,24 @@ def match_orders_with_payments(
     return commit_batches(events, store, MATCHES, commit)
 
 
+def salts_for(payments: DataFrame) -> int:
+    """As many salts as the order with the most payments needs. Each costs a copy of every order."""
+    busiest = payments.groupBy("order_id").count().agg(F.max("count")).first()[0] or 0
+    return min(_SALTS, 1 + busiest // _PAYMENTS_PER_SALT)
+
+
 def stream_order_payment_match(spark: SparkSession, shop_dir: str) -> DataFrame:
     """Replay orders and payments by date; give timely payments, and orders that got none."""
     shop, root = Store(spark, shop_dir), Store.create(spark).root
+    deliveries = bounded_deliveries(*map(shop.read, _EVENT_TIMES))
+    salts = salts_for(shop.read(PAYMENTS))
 
     def inbox(table: Table) -> Inbox:
         closed = shop.read(table).unionByName(end_marker(spark, table))
-        return Inbox(closed, F.unix_seconds(_EVENT_TIMES[table]))
+        return Inbox(closed, F.unix_seconds(_EVENT_TIMES[table]), deliveries)
 
     def job(orders: DataFrame, payments: DataFrame) -> DataStreamWriter:
-        return match_orders_with_payments(orders, payments, Store(spark, root))
+        return match_orders_with_payments(orders, payments, Store(spark, root), salts=salts)
 
     replay(job, *for_each(spark, _EVENT_TIMES, inbox).values())
     return Store(spark, root).read(MATCHES)

@@ -1,6 +1,7 @@
 """Running existing rows through a streaming job, to backfill it or to try it out."""
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,25 @@ from tillbook.sources.scratch import fresh_folder
 
 DELIVERIES = 3
 
+_ROWS_PER_DELIVERY = 1_500_000
+_ROWS_PER_STATE_TASK = 500_000
+
 type Job = Callable[..., DataStreamWriter]
 
 
+def _cuts_passed(position: Column, cuts: list[float]) -> Column:
+    """How many cuts lie below the position. Summed by halves, which keeps the expression shallow."""
+    if len(cuts) < 2:
+        return (position > cuts[0]).cast("int") if cuts else F.lit(0)
+    half = len(cuts) // 2
+    return _cuts_passed(position, cuts[:half]) + _cuts_passed(position, cuts[half:])
+
+
+def bounded_deliveries(*tables: DataFrame) -> int:
+    """In how many deliveries the tables must arrive for a job that holds each batch in its state."""
+    return max(DELIVERIES, *(ceil(rows.count() / _ROWS_PER_DELIVERY) for rows in tables))
+
+
 class Inbox:
     """A watched folder at which a table arrives in deliveries of about equal size.
 
@@ -27,8 +44,10 @@ class Inbox:
         folder = fresh_folder(self.spark, "inbox")
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         fractions = [number / deliveries for number in range(1, deliveries)]
-        cuts = rows.select(position.alias("position")).approxQuantile("position", fractions, 0.01)
-        delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+        positions = rows.select(position.alias("position"))
+        cuts = positions.approxQuantile("position", fractions, min(0.01, 0.1 / deliveries))
+        delivery = _cuts_passed(position, cuts)
+        self.rows_per_delivery = rows.count() // deliveries
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
 
     def deliver(self, number: int) -> None:
@@ -58,12 +77,14 @@ def replay(job: Job, *inboxes: Inbox, state_partitions: int | None = None) -> No
     """Run all deliveries through the job, which restarts from its checkpoint for each.
 
     State is kept by the session's own provider. Spark does not merge small ``state_partitions``,
-    and each writes files in every batch, so by default there are no more of them than cores.
+    and each writes files in every batch, so by default there are no more of them than cores, unless
+    the deliveries are too large for so few tasks.
     """
     spark, deliveries = inboxes[0].spark, max(inbox.deliveries for inbox in inboxes)
     session = _copy_of(spark)
     one_per_core = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    session.conf.set("spark.sql.shuffle.partitions", state_partitions or one_per_core)
+    needed = sum(inbox.rows_per_delivery for inbox in inboxes) // _ROWS_PER_STATE_TASK
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions or max(one_per_core, needed))
     for number in range(deliveries):
         for inbox in inboxes:
             inbox.deliver(number)
