@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tillbook.plans.loading.rejects import reject_rows
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, check_feed
 from tillbook.schema import ORDER_ITEMS
 from tillbook.sources.feeds import FeedFolder
@@ -25,6 +26,19 @@ def checked(spark, delivery):
     return check_feed(ORDER_ITEMS, FeedFolder(spark, delivery).read(ORDER_ITEMS), TRIAL_LOAD_TIME)
 
 
+def largest_shuffle(rows):
+    """The most records that one shuffle wrote for ``rows``, which ran without adaptive execution."""
+
+    def written(node):
+        metrics, children = node.metrics(), node.children()
+        if metrics.contains("shuffleRecordsWritten"):
+            yield metrics.apply("shuffleRecordsWritten").value()
+        for n in range(children.size()):
+            yield from written(children.apply(n))
+
+    return max(written(rows._jdf.queryExecution().executedPlan()))
+
+
 def test_line_numbers_of_a_checked_feed_take_under_a_byte_each(checked):
     files, at = map(pq.read_metadata, checked.inputFiles()), checked.columns.index("line_no")
     groups = (file.row_group(n) for file in files for n in range(file.num_row_groups))
@@ -36,3 +50,11 @@ def test_stored_ids_that_count_up_take_under_a_byte_each(spark):
     store.commit(append={"ids": spark.range(100_000, numPartitions=1)})
     assert store.read("ids").distinct().count() == 100_000
     assert footprint(spark, *store.folders("ids")) < 100_000
+
+
+def test_only_the_text_of_rejected_rows_is_shuffled(checked, frame, configure, like_a_cluster):
+    configure("spark.sql.adaptive.enabled", "false")
+    layout = "line_no bigint, outcome string, reason string, misfit string"
+    rejects = reject_rows(checked, frame(layout, [(9, "rejected", "orphan_order", None)]), ORDER_ITEMS)
+    assert [(row.line_no, row.order_id) for row in rejects.collect()] == [(9, "8")]
+    assert largest_shuffle(rejects) == 1

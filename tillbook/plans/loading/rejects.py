@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import quoting
+from tillbook.operators.sieve import sift
 from tillbook.operators.verdicts import REJECTED, has_outcome
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, TABLES, Table
 from tillbook.sources import files
@@ -66,9 +67,9 @@ def reject_rows(checked: DataFrame, outcomes: DataFrame, table: Table) -> DataFr
     """The checked rows that their ``outcomes`` reject, as sent. Other feeds' fields are null."""
     rejected = outcomes.where(has_outcome(REJECTED)).select("line_no", "reason", "misfit")
     fields = (name if name in table.columns else f"string(NULL) AS {name}" for name in _FIELDS)
+    sent, _ = sift(checked.select("line_no", "raw.*"), rejected, F.col("line_no"))
     return (
-        checked.select("line_no", "raw.*")
-        .join(rejected, "line_no")
+        sent.join(rejected, "line_no")
         .withColumns({"source_table": F.lit(table.name), "rejection_reason": _message(table)})
         .selectExpr("source_table", "line_no", "reason", "rejection_reason", *fields)
     )
