@@ -7,6 +7,7 @@ import pytest
 
 from tillbook.plans.loading.rejects import reject_rows
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, check_feed
+from tillbook.plans.loading.trials import land_feeds
 from tillbook.schema import ORDER_ITEMS
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.files import footprint
@@ -58,3 +59,9 @@ def test_only_the_text_of_rejected_rows_is_shuffled(checked, frame, configure, l
     rejects = reject_rows(checked, frame(layout, [(9, "rejected", "orphan_order", None)]), ORDER_ITEMS)
     assert [(row.line_no, row.order_id) for row in rejects.collect()] == [(9, "8")]
     assert largest_shuffle(rejects) == 1
+
+
+def test_landed_feeds_are_compressed_and_read_back_whole(spark, delivery):
+    landed = land_feeds(spark, delivery, ORDER_ITEMS)
+    assert {path.suffix for path in Path(landed).rglob("part-*")} == {".gz"}
+    assert FeedFolder(spark, landed).read(ORDER_ITEMS).count() == LINES + 1

@@ -28,12 +28,12 @@ from tillbook.sources.store import Store, Written
 
 
 def land_feeds(spark: SparkSession, shop_dir: str, *tables: Table) -> str:
-    """A folder with just these feeds of the shop, by default all five, as CSV files."""
+    """A folder with just these feeds of the shop, by default all five, as gzipped CSV files."""
     source = FeedFolder(spark, shop_dir)
     if not tables and all(map(source.is_csv, TABLES)):
         return shop_dir
     landed = FeedFolder(spark, fresh_folder(spark, "feeds"))
-    landed.write({table: source.read_verbatim(table) for table in tables or TABLES})
+    landed.write({table: source.read_verbatim(table) for table in tables or TABLES}, compression="gzip")
     return landed.folder
 
 

@@ -30,9 +30,9 @@ def text_schema(columns: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
     """Write the rows to a new folder, one headed file per task."""
-    rows.write.options(**_DIALECT, lineSep="\n").csv(folder)
+    rows.write.options(**_DIALECT, **options, lineSep="\n").csv(folder)
 
 
 def read_csv(

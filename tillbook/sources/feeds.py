@@ -94,9 +94,9 @@ class FeedFolder:
         """A CSV feed that has exactly the table's columns, without working out positions."""
         return read_csv(self.spark, self._path(table, "csv"), text_schema(table.columns))
 
-    def write(self, feeds: Mapping[Table, DataFrame]) -> None:
+    def write(self, feeds: Mapping[Table, DataFrame], **options: str) -> None:
         """Write each feed as headed CSV files. Fails rather than replace an existing feed."""
-        for_each(self.spark, feeds, lambda table: write_csv(feeds[table], self._path(table, "csv")))
+        for_each(self.spark, feeds, lambda t: write_csv(feeds[t], self._path(t, "csv"), **options))
 
     def is_csv(self, table: Table) -> bool:
         """Whether the table's feed is there as CSV."""
