@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tillbook.plans.loading.rejects import reject_rows
-from tillbook.plans.loading.run import TRIAL_LOAD_TIME, check_feed
+from tillbook.plans.loading.run import TRIAL_LOAD_TIME, check_feed, decide_feed
 from tillbook.plans.loading.trials import land_feeds
 from tillbook.schema import ORDER_ITEMS
 from tillbook.sources.feeds import FeedFolder
@@ -65,3 +65,12 @@ def test_landed_feeds_are_compressed_and_read_back_whole(spark, delivery):
     landed = land_feeds(spark, delivery, ORDER_ITEMS)
     assert {path.suffix for path in Path(landed).rglob("part-*")} == {".gz"}
     assert FeedFolder(spark, landed).read(ORDER_ITEMS).count() == LINES + 1
+
+
+def test_only_contested_lines_are_shuffled_to_their_claims(spark, checked, configure, like_a_cluster):
+    configure("spark.sql.adaptive.enabled", "false")
+    ids = spark.range(LINES).selectExpr("id AS raw_id", "id AS stored_id")
+    decided = decide_feed(ORDER_ITEMS, checked, Store.create(spark), lambda _: ids)
+    rejected = [(row.line_no, row.reason) for row in decided.collect() if row.reason]
+    assert rejected == [(LINES + 1, "duplicate_item")]
+    assert largest_shuffle(decided) < 10

@@ -22,6 +22,7 @@ from tillbook.operators.constraints import first_misfit, misfits, parse_feed
 from tillbook.operators.dedup import comes_after, first_claims
 from tillbook.operators.joins import lookup
 from tillbook.operators.keys import IdMaps, resolve_references, stored_ids
+from tillbook.operators.sieve import sparse_lookup
 from tillbook.operators.verdicts import decide, first_case
 from tillbook.plans.sales import ORDER_IDENTITY
 from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, Table
@@ -175,7 +176,7 @@ def decide_order_items(
     rows, pair = resolved(checked, ORDER_ITEMS, ids), ORDER_ITEMS.unique
     originals = first_claims(rows.where(F.isnull("fault")), pair, "original", taken=stored)
     repeat = first_case(duplicate_item=comes_after("original"))
-    return decide(lookup(rows, materialize(originals), pair), "fault", repeat)
+    return decide(sparse_lookup(rows, materialize(originals), pair), "fault", repeat)
 
 
 def check_payments(feed: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -206,7 +207,7 @@ def decide_payments(
     rows = resolved(checked, PAYMENTS, ids)
     sound = rows.where(F.isnull("fault"))
     originals = materialize(first_claims(sound, PAYMENT_KEY, "original", taken=taken_keys))
-    rows, repeats = lookup(rows, originals, PAYMENT_KEY), comes_after("original")
+    rows, repeats = sparse_lookup(rows, originals, PAYMENT_KEY), comes_after("original")
     if stored is not None:
         identity = IDENTITIES[PAYMENTS]
         rows = lookup(rows, materialize(stored_ids(stored, sound, identity)), identity)
