@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tillbook.plans.loading.rejects import reject_rows
-from tillbook.plans.loading.run import TRIAL_LOAD_TIME, check_feed, decide_feed
+from tillbook.plans.loading.run import TRIAL_LOAD_TIME, check_feed, decide_feed, without_spent_numbers
 from tillbook.plans.loading.trials import land_feeds
 from tillbook.schema import ORDER_ITEMS
 from tillbook.sources.feeds import FeedFolder
@@ -74,3 +74,8 @@ def test_only_contested_lines_are_shuffled_to_their_claims(spark, checked, confi
     rejected = [(row.line_no, row.reason) for row in decided.collect() if row.reason]
     assert rejected == [(LINES + 1, "duplicate_item")]
     assert largest_shuffle(decided) < 10
+
+
+def test_numbers_as_sent_are_not_carried_past_their_checks(checked):
+    dropped = set(checked.columns) - set(without_spent_numbers(ORDER_ITEMS, checked).columns)
+    assert dropped == {"sent_quantity", "sent_unit_price", "sent_discount_percentage"}

@@ -77,6 +77,12 @@ def check_feed(
     return checks[table](feed, time_zone=time_zone)
 
 
+def without_spent_numbers(table: Table, checked: DataFrame) -> DataFrame:
+    """Drop the wide numbers as sent that no rule reads after :func:`check_feed`."""
+    needed = {*(f"sent_{key.column}" for key in table.foreign_keys), *rules.PAYMENT_KEY}
+    return checked.drop(*({f"sent_{name}" for name in table.columns} - needed))
+
+
 def decide_feed(
     table: Table, checked: DataFrame, store: Store, ids: IdMaps, *, known_orders: bool = False
 ) -> DataFrame:
@@ -265,7 +271,8 @@ class Load:
         if self.is_finished(stage):
             return
         if table := stage.table:
-            append, replace = self.write(table, self.number(table, checked(table), parent_ids)), {}
+            rows = without_spent_numbers(table, checked(table))
+            append, replace = self.write(table, self.number(table, rows, parent_ids)), {}
         else:
             wait_for(Stage.ORDER_ITEMS)
             append, replace = {}, self._order_totals()
