@@ -5,10 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tillbook.operators.constraints import check_references, check_uniqueness
 from tillbook.plans.loading.rejects import reject_rows
 from tillbook.plans.loading.run import TRIAL_LOAD_TIME, check_feed, decide_feed, without_spent_numbers
 from tillbook.plans.loading.trials import land_feeds
-from tillbook.schema import ORDER_ITEMS
+from tillbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tillbook.sources.feeds import FeedFolder
 from tillbook.sources.files import footprint
 from tillbook.sources.store import Store
@@ -79,3 +80,15 @@ def test_only_contested_lines_are_shuffled_to_their_claims(spark, checked, confi
 def test_numbers_as_sent_are_not_carried_past_their_checks(checked):
     dropped = set(checked.columns) - set(without_spent_numbers(ORDER_ITEMS, checked).columns)
     assert dropped == {"sent_quantity", "sent_unit_price", "sent_discount_percentage"}
+
+
+def test_ids_are_checked_as_sets_of_bits(spark, frame, configure, like_a_cluster):
+    configure("spark.sql.adaptive.enabled", "false")
+    ids = spark.range(-LINES, LINES).union(frame("id bigint", [(-1,), (63,), (63,), (None,)]))
+    orders = ids.selectExpr("id", "id AS customer_id")
+    repeats = check_uniqueness({ORDERS: orders})
+    assert [row.broken_rows for row in repeats.collect()] == [3]
+    assert largest_shuffle(repeats) < LINES / 10
+    for customers, dangling in ((ids, 0), (ids.where("id NOT IN (-64, 63)"), 4)):
+        found = check_references({CUSTOMERS: customers, ORDERS: orders})
+        assert [row.broken_rows for row in found.collect()] == [dangling]

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillbook.functions.address import is_json
 from tillbook.functions.dates import instant
@@ -136,24 +137,49 @@ def check_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def _word_and_bit(name: str) -> tuple[Column, Column]:
+    """Where an integer lies in a set of bits, so that 64 neighbouring ids are shuffled as one row."""
+    return F.shiftright(name, 6).alias("word"), F.expr(f"shiftleft(1L, int({name} & 63))")
+
+
+def _is_integer(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, IntegralType)
+
+
 def check_uniqueness(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Count the rows that repeat an id or another unique key. Nulls never repeat."""
+
+    def repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        if len(key) > 1 or not _is_integer(rows, *key):
+            return rows.groupBy(*key).agg((F.count("*") - 1).alias("count"))
+        word, bit = _word_and_bit(*key)
+        return rows.groupBy(word).agg((F.count("*") - F.bit_count(F.bit_or(bit))).alias("count"))
+
     return union_all(
-        _report(
-            rows.dropna(subset=key).groupBy(*key).count(),
-            _finding(table, key, "unique", F.sum(F.col("count") - 1)),
-        )
+        _report(repeats(rows.dropna(subset=key), key), _finding(table, key, "unique", F.sum("count")))
         for table, rows in tables.items()
         for key in _unique_keys(table)
     )
 
 
+def _has_unknown_ids(rows: DataFrame, column: str, parents: DataFrame) -> bool:
+    (word, bit), (parent_word, parent_bit) = _word_and_bit(column), _word_and_bit("id")
+    used = rows.groupBy(word).agg(F.bit_or(bit).alias("used"))
+    known = parents.groupBy(parent_word).agg(F.bit_or(parent_bit).alias("known"))
+    return used.join(known, "word", "left").where("(used & ~zeroifnull(known)) <> 0").count() > 0
+
+
 def check_references(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Count the rows that point to no row of their parent table. An absent table has no rows."""
 
     def dangling(rows: DataFrame, key: ForeignKey) -> DataFrame:
-        used = rows.dropna(subset=[key.column]).groupBy(F.col(key.column).alias("id")).count()
-        return used.join(tables[key.parent], "id", "left_anti") if key.parent in tables else used
+        rows, parents = rows.dropna(subset=[key.column]), tables.get(key.parent)
+        if parents is not None and _is_integer(rows, key.column) and _is_integer(parents, "id"):
+            # Sound tables, which are the rule, are told by their sets of bits alone.
+            if not _has_unknown_ids(rows, key.column, parents):
+                rows = rows.limit(0)
+        used = rows.groupBy(F.col(key.column).alias("id")).count()
+        return used if parents is None else used.join(parents, "id", "left_anti")
 
     return union_all(
         _report(dangling(rows, key), _finding(table, [key.column], "reference", F.sum("count")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.constraints import check_references, check_uniqueness, enforce
 from tillbook.operators.joins import lookup, union_all
-from tillbook.operators.keys import IdMaps, stored_ids
+from tillbook.operators.keys import IdMaps
 from tillbook.operators.ordered import running_count
 from tillbook.operators.verdicts import REJECTED, decide, first_case, has_outcome
 from tillbook.plans.loading import rules
@@ -15,7 +15,7 @@ from tillbook.plans.loading.run import TRIAL_LOAD_TIME, Load
 from tillbook.schema import PRODUCTS, TABLES, Table
 from tillbook.sources import files
 from tillbook.sources.feeds import FeedFolder
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import PACKED, materialize
 from tillbook.sources.store import Store
 
 
@@ -29,7 +29,7 @@ class RepeatableLoad(Load):
     def number(self, table: Table, checked: DataFrame, ids: IdMaps) -> DataFrame:
         """The outcome and the id of each row of a checked feed."""
         rows = rules.resolved(checked, table, ids) if table.foreign_keys else checked.drop("raw")
-        found = lookup(rows, materialize(self._identities(table, rows)), rules.IDENTITIES[table])
+        found = lookup(rows, self._identities(table, rows), rules.IDENTITIES[table])
         is_match = F.isnotnull("id") & ~F.col("line_no").eqNullSafe(F.col("original"))
         decided = decide(found, "fault", first_case(matched=is_match), "detail_fault")
         return decided.withColumn("id", F.when(~has_outcome(REJECTED), F.col("id")))
@@ -45,9 +45,13 @@ class RepeatableLoad(Load):
         stored, pick = self.store.read(table), F.min
         if table is PRODUCTS:
             stored, pick = rules.with_match_key(stored), F.max
-        known = materialize(stored_ids(stored, eligible, identity, pick))
-        sound = eligible.where(F.isnull("detail_fault")).groupBy(*identity)
-        new = sound.agg(F.min("line_no").alias("original")).join(known, identity, "left_anti")
+        claim = F.when(F.isnull("detail_fault"), F.col("line_no")).alias("original")
+        sent = eligible.select(*identity, claim, F.lit(True).alias("sent"))
+        both = union_all([sent, stored.select(*identity, "id").dropna(subset=identity)])
+        summary = pick("id").alias("id"), *(F.min(name).alias(name) for name in ("original", "sent"))
+        found = materialize(both.groupBy(*identity).agg(*summary).where("sent").drop("sent"), **PACKED)
+        known = found.where("id IS NOT NULL").drop("original")
+        new = found.where("id IS NULL AND original IS NOT NULL").drop("id")
         next_id = F.col("id") + self.store.highest_id(table)
         return union_all([known, running_count(new, "original", "id").withColumn("id", next_id)])
 
