@@ -67,3 +67,10 @@ def test_skipping_connected_members_loses_no_link(frame):
 def test_the_supplied_documents(spark, corpus):
     expected = brute_force.jaccard_classes(supplied(corpus, "documents", "doc_id", "text"))
     assert bag(queries.jaccard_join(spark, corpus)) == bag(expected)
+
+
+def test_dropping_copies_frees_its_working_tables(frame, monkeypatch, tmp_path):
+    monkeypatch.setattr("tillbook.sources.scratch.shared_root", lambda _: str(tmp_path))
+    kept = drop_near_duplicates(frame(DOCS, [(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h")] * 2))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert len(list(tmp_path.iterdir())) == 2

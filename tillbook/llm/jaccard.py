@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import named, settle, unwrap, whole_quotient, wrap
+from tillbook.llm.frames import named, settle, settle_step, unwrap, whole_quotient, wrap
 from tillbook.llm.prefix_sums import with_offsets
 from tillbook.llm.shingles import shingle_sets
 from tillbook.llm.tiles import enough, join_tile
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
+from tillbook.operators.sieve import sparse_lookup
 from tillbook.session import shuffle_partitions
 
 _BLOCK_MEMBERS = 1024
@@ -271,15 +272,17 @@ def drop_near_duplicates(
     doc = F.col(key).cast("bigint")
     identity = F.struct(*named(unnamed=doc.isNull(), doc=doc, content=F.xxhash64(text)))
     rows = docs.select(*named(identity=identity, doc=doc, text=F.col(text)))
-    classified = _classified(rows, words, threshold, block_shingles, count_links=False)
-    counted = settle(classified.where("n_links > 0").groupBy("class", "identity").count())
-    firsts = counted.groupBy("class").agg(F.min("identity").alias("first"))
-    ranked = lookup(counted, firsts, ["class"]).withColumn("stays", F.expr("identity = first"))
-    surplus = settle(ranked.where("NOT stays OR count > 1").select("identity", "stays"))
-
-    whole = wrap(docs, identity=identity)
-    kept = whole.join(surplus.hint("shuffle_hash"), "identity", "anti")
+
+    def surplus_of(rows: DataFrame) -> DataFrame:
+        classified = _classified(rows, words, threshold, block_shingles, count_links=False)
+        counted = settle(classified.where("n_links > 0").groupBy("class", "identity").count())
+        firsts = counted.groupBy("class").agg(F.min("identity").alias("first"))
+        ranked = lookup(counted, firsts, ["class"]).withColumn("stays", F.expr("identity = first"))
+        return ranked.where("NOT stays OR count > 1").select("identity", "stays")
+
+    surplus, whole = settle_step(surplus_of, rows), wrap(docs, identity=identity)
+    kept = sparse_lookup(whole, surplus, ["identity"], "anti")
     repeated = surplus.where("stays")
     if not repeated.isEmpty():
-        kept = kept.union(whole.join(repeated, "identity", "semi").dropDuplicates(["identity"]))
+        kept = kept.unionByName(whole.join(repeated, "identity", "semi").dropDuplicates(["identity"]))
     return unwrap(kept)

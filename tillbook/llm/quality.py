@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.frames import bind, named, settle, text_or_empty, unwrap, words_of, wrap
 from tillbook.llm.outliers import chi_square_quantile, with_robust_distance
-from tillbook.operators.joins import lookup
+from tillbook.operators.sieve import sparse_lookup
 
 STATISTICS = (
     *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
@@ -143,4 +143,4 @@ def drop_low_quality(
     content = F.struct(F.unhex(F.md5(text_or_empty(text))).alias("_digest"), *rules.within)
     rejected = _verdicts(docs, rules, content, text).where("NOT kept").select("identity")
     rows = wrap(docs, identity=content)
-    return unwrap(lookup(rows, settle(rejected.distinct()), ["identity"], "anti"))
+    return unwrap(sparse_lookup(rows, settle(rejected.distinct()), ["identity"], "anti"))
