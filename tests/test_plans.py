@@ -3,10 +3,12 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import at
+from tillbook.operators.baskets import page_rank, shared_baskets
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import look_back, running_count, total_before
 from tillbook.plans import analytics, audits, reports
@@ -130,3 +132,11 @@ def test_the_discount_rollup_keeps_no_table_of_orders(spark, make_shop, plan_of,
     assert re.search(r"hashpartitioning\(order_id#\w+, 15\)", plan)
     found = sorted((row.grain, row.order_count, row.units) for row in rollup.collect())
     assert found == [("brand", 10, 10), ("brand", 10, 20), ("category", 10, 30), ("total", 10, 30)]
+
+
+def test_tiny_baskets_are_summed_into_links_before_ranking(frame):
+    held = frame("basket bigint, item bigint", [(n, item) for n in range(500) for item in (1, 2)])
+    shared = shared_baskets(held)
+    ranked = page_rank(shared, 1)
+    assert dict(ranked.collect()) == pytest.approx({1: 0.5, 2: 0.5})
+    assert sum(pq.read_metadata(path).num_rows for path in ranked.inputFiles()) < 10

@@ -12,6 +12,7 @@ from tillbook.operators.ordered import top_per_group
 from tillbook.sources.scratch import materialize
 
 # Numbers of items.
+_TINY_BASKET = 8
 _SMALL_BASKET = 16
 _LARGE_BASKET = 128
 _TILE_ITEMS = 256
@@ -170,28 +171,43 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
     return mates.groupBy("item").agg(F.sum("mates").alias("neighbour_count"))
 
 
+def _flows(shared: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The share of its score that each item ``gives`` to a pot, and the pots that each item takes.
+
+    Every item has a pot of its ``own``, into which its mates in tiny baskets pay directly. A larger
+    basket is one pot for all its items, and each pays back through its own what it gave itself.
+    """
+    is_tiny = F.col("size") <= _TINY_BASKET
+    tiny, pooled = (shared.where(kind).select("basket", "item") for kind in (is_tiny, ~is_tiny))
+    listed = tiny.groupBy("basket").agg(F.collect_list(F.struct("item")).alias("items"))
+    pairs = listed.select("items", F.inline("items")).select("item", F.inline("items").alias("pot"))
+    direct = pairs.withColumn("weight", F.lit(1)).union(items.selectExpr("item", "item", "-baskets"))
+    own = direct.groupBy("item", "pot").agg(F.sum("weight").alias("weight")).where("weight <> 0")
+    common = pooled.selectExpr("item", "basket AS pot", "false AS own")
+    paid = own.selectExpr("item", "pot", "true AS own", "weight").union(common.selectExpr("*", "1"))
+    shares = lookup(paid, items.hint("shuffle_hash"), ["item"])
+    giving = shares.selectExpr("item", "pot", "own", "weight / links AS gives")
+    return materialize(giving), materialize(common.union(items.selectExpr("item", "item", "true")))
+
+
 def page_rank(shared: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each item's PageRank ``score``, where two items are linked once for each basket they share.
 
-    The links are never built, so an iteration is linear in the rows of :func:`shared_baskets`. An
-    item ``gives`` the worth of one link to a pot for each of its baskets and ``takes`` those pots.
-    It also has a pot of its own, through which it pays back what it took of its own giving.
+    Links are built only for tiny baskets, and summed by pair once. Larger baskets pass scores on
+    through one pot each, so an iteration is at most linear in the rows of :func:`shared_baskets`.
     """
     degrees = [F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("links")]
     items = materialize(shared.groupBy("item").agg(*degrees))
-    common = lookup(shared, items, ["item"]).selectExpr(
-        "item", "basket AS pot", "false AS own", "1 / links AS gives", "1 AS takes"
-    )
-    own = items.selectExpr("item", "item", "true", "1 / links", "-baskets")
-    flows = materialize(common.union(own))
+    giving, taking = _flows(shared, items)
     uniform = 1 / max(items.count(), 1)
     scores = items.select("item", F.lit(uniform).alias("score"))
     content = F.sum(F.col("score") * F.col("gives")).alias("content")
-    received = F.sum(F.col("content") * F.col("takes"))
-    score = ((1 - damping) * uniform + damping * received).alias("score")
+    score = ((1 - damping) * uniform + damping * F.sum("content")).alias("score")
     for done in range(1, iterations + 1):
-        pots = lookup(flows, scores, ["item"], "inner").groupBy("pot", "own").agg(content)
-        scores = lookup(flows, pots, ["pot", "own"], "inner").groupBy("item").agg(score)
+        # A merge join would sort all flows again in every iteration.
+        given = lookup(giving, scores.hint("shuffle_hash"), ["item"], "inner")
+        pots = given.groupBy("pot", "own").agg(content)
+        scores = lookup(taking, pots, ["pot", "own"], "inner").groupBy("item").agg(score)
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
     return scores
