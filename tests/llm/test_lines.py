@@ -7,6 +7,7 @@ from itertools import batched, combinations, product
 
 import pyarrow.parquet as pq
 import xxhash
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
@@ -17,7 +18,7 @@ from tests.llm.corpora import (
     bag,
     with_clashing_columns,
 )
-from tillbook.llm.candidates import distinct_meetings
+from tillbook.llm.candidates import distinct_meetings, rare_run_keys, without_loners
 from tillbook.llm.edits import may_be_close, sketch, spelling, with_closeness
 from tillbook.llm.lines import dedup_lines
 from tillbook.llm.simhash import PLANES, fingerprints
@@ -200,3 +201,76 @@ def test_only_the_list_of_removed_lines_stays_on_disk(frame, monkeypatch, tmp_pa
     assert removed(frame, [(1, "a b c d e\na b c d f")]) == {1: [1]}
     tables = sorted(pq.read_table(folder).column_names for folder in tmp_path.iterdir())
     assert tables == [["_cell", "_lanes"], ["doc", "version", "removed"]]
+
+
+def as_lines(frame, texts: list[str]):
+    words = F.split("text", " ")
+    described = {"words": words, "length": F.size(words), "allowed": F.floor(F.size(words) / 5)}
+    return frame("line bigint, text string", enumerate(texts)).withColumns(described).drop("text")
+
+
+def test_no_python_runs_on_executors(frame, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert removed(frame, [(1, "a b c d e\na b c d f")]) == {1: [1]}
+    assert plans and not re.findall("InArrow|InPandas|EvalPython", "".join(plans))
+
+
+def test_edited_copies_of_a_line_are_compared_about_once_each(frame, monkeypatch):
+    writer, compared = Writer(19), []
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return with_closeness(pairs, *arguments)
+
+    monkeypatch.setattr("tillbook.llm.lines.with_closeness", counting)
+    original = writer.words(60)
+    lines = [original] * 20 + [writer.edited(original, 1 + n % 8) for n in range(2000)]
+    found = removed(frame, list(enumerate(lines + lines[::10])))
+    assert {n for n, numbers in found.items() if not numbers} == {0}
+    assert sum(compared) < 2 * len(lines)
+
+
+def test_lines_of_one_group_get_no_keys(frame):
+    notice, other = Writer(20).words(20), Writer(21).words(20)
+    lines = as_lines(frame, [f"{notice} a", f"{notice} b", f"{other} a", f"{other} b"])
+    keyed = rare_run_keys(lines.withColumn("group", F.greatest("line", F.lit(1))), 3)
+    assert {row.line for row in keyed.collect()} == {2, 3}
+
+
+def test_a_line_quoted_in_a_far_longer_one_is_a_loner(frame):
+    writer = Writer(22)
+    quoted, extended = writer.words(10), writer.words(50)
+    texts = [quoted, f"{quoted} {writer.words(30)}", extended, f"{extended} {writer.words(10)}"]
+    assert {row.line for row in without_loners(as_lines(frame, texts), 3, passes=2).collect()} == {2, 3}
+
+
+def test_runs_too_common_for_one_bucket_count_as_shared(frame, monkeypatch):
+    monkeypatch.setattr("tillbook.llm.candidates._LINES_PER_PROBED_LINE", 1)
+    monkeypatch.setattr("tillbook.llm.candidates._RUNS_PER_BUCKET", 4)
+    writer = Writer(23)
+    notice = writer.words(20)
+    texts = [*(f"{notice} {n}" for n in range(5)), *(writer.words(21) for _ in range(40))]
+    kept = without_loners(as_lines(frame, texts), 3, passes=2)
+    assert {row.line for row in kept.collect()} == {*range(5)}
+
+
+def test_lines_need_not_meet_on_a_key_within_a_larger_one(frame):
+    keyed = [*product([7], (1, 2)), *product([8], (1, 2, 3))]
+    met = distinct_meetings(frame("key bigint, line bigint", keyed))
+    sizes = met.groupBy("key").agg(F.count("*"), F.count_distinct("venue")).drop("key")
+    assert bag(sizes) == bag([(2, 1), (3, 3)])
+
+
+def test_splitting_a_crowded_key_loses_no_match(frame, monkeypatch):
+    monkeypatch.setattr("tillbook.llm.lines._CROWD", 5)
+    writer = Writer(24)
+    template, vocabulary = writer.words(10), writer.words(40).split()
+    fillings = (writer.random.choices(vocabulary, k=5 + n % 2) for n in range(120))
+    docs = [(n, " ".join([template, *filling])) for n, filling in enumerate(fillings)]
+    assert removed(frame, docs) == removed_by_all_pairs(docs)

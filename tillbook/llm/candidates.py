@@ -1,117 +1,174 @@
 """Narrowing down which lines can be a few word edits apart, without losing any such pair.
 
-A ``line`` comes with its ``words`` and the edits that it is ``allowed``, at most half its length.
-Words and their runs go by hashes. A collision can add a candidate, but never takes one away.
+A ``line`` comes with its ``words``, their number as ``length``, and the edits that it is ``allowed``,
+at most half its length. Words and their runs go by hashes. A collision can add a candidate, but never
+takes one away.
 """
 
-from functools import partial
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import absorb, expand, portions, run_starts, scramble
-from tillbook.llm.frames import named, settle
-from tillbook.llm.parcels import Batches, Due, ParcelShuffle, by_bucket
-from tillbook.operators.joins import lookup
+from tillbook.llm.frames import configured, named, settle, whole_quotient
+from tillbook.operators.joins import lookup, union_all
 from tillbook.operators.sieve import sift
+from tillbook.session import shuffle_partitions
 
-_NO_LINE = 0
-_WORDS_PER_BUCKET = _WORDS_PER_PORTION = 1 << 20
+# A task holds the runs that it reads in memory, so it reads only so much of a table of lines.
+_SPLIT_BYTES = 16 << 20
+# The Parquet options for such a table.
+SPLITTABLE = {"parquet.block.size": str(_SPLIT_BYTES), "parquet.enable.dictionary": "false"}
 
-# A run names its ``line`` only if it is one of that line's pieces.
-_RUNS = pa.schema(dict(bucket=pa.int32(), run=pa.uint32(), line=pa.int64()))
-_TALLIES = pa.schema(dict(bucket=pa.int32(), line=pa.int64(), own=pa.int64()))
+_RUNS_PER_BUCKET, _BUCKETS_PER_TASK = 1 << 16, 16
+# A run travels as one integer: from the top, some bits of its hash, its line's grade, and a tag.
+_GRADE_BITS, _TAG_BITS = 8, 35
+# Grades are logarithms of lengths. Those of two close lines are no further apart than this.
+_GRADE_REACH = 4
+_NO_TAG = 0
+# One line in so many is looked at to find the runs that would overfill a bucket.
+_LINES_PER_PROBED_LINE = 1024
+_MIN_HASHES = 8
 
 
-def _run(start: Column, width: int) -> Column:
-    """The hash of ``width`` words from ``start``, or of fewer where the line begins or ends."""
-    return F.xxhash64(*(F.get("words", start + step) for step in range(width)))
+def _with_runs(lines: DataFrame, width: int, first: int = 0) -> DataFrame:
+    """A row for each ``start`` from ``first``, with the hash of the ``run`` of ``width`` words there.
 
+    A run has fewer words where it overhangs an end of the line.
+    """
+    starts = F.explode_outer(F.sequence(F.lit(first), F.size("words") - 1))
+    run = F.xxhash64(*(F.get("words", F.col("start") + step) for step in range(width)))
+    return lines.withColumn("start", starts).withColumn("run", run).drop("words")
 
-def _runs(width: int, buckets: int, batches: Batches, due: Due) -> Batches:
-    """The run of ``width`` words that starts at each word, or of fewer where the line ends."""
-    for batch in batches:
-        lengths = batch["words"].value_lengths().to_numpy()
-        for part in portions(lengths, _WORDS_PER_PORTION):
-            row, at = expand(lengths[part])
-            words = scramble(batch["words"][part].flatten().to_numpy())
-            left, hashes = lengths[part][row] - at, np.zeros(len(words), np.uint64)
-            for step in range(width):
-                absorb(hashes, np.roll(words, -step) * (left > step))
-            bucket = ((hashes >> 32) % buckets).astype(np.int32)
-            sent = np.flatnonzero(due(bucket))
-            line = np.where(at[sent] % width, _NO_LINE, batch["line"][part].to_numpy()[row[sent]])
-            yield pa.record_batch([bucket[sent], hashes[sent].astype(np.uint32), line], _RUNS)
 
+def _coded_runs(lines: DataFrame, width: int, buckets: int) -> DataFrame:
+    """The ``bucket`` and ``code`` of every run of lines that have a ``grade`` and a ``tag``.
 
-def _merged_runs(runs: pa.RecordBatch) -> pa.RecordBatch:
-    """Each run once. It keeps its ``line`` if all its records name the same."""
-    keys = runs["bucket"].to_numpy().astype(np.int64) << 32 | runs["run"].to_numpy()
-    order = np.argsort(keys)
-    firsts, lines = np.flatnonzero(run_starts(keys[order])), runs["line"].to_numpy()[order]
-    lowest, highest = (fold.reduceat(lines, firsts) for fold in (np.minimum, np.maximum))
-    merged = runs.select(["bucket", "run"]).take(order[firsts])
-    return pa.record_batch([*merged.columns, np.where(lowest == highest, lowest, _NO_LINE)], _RUNS)
+    A run so common that it would overfill its bucket is dealt over all of them, with no bits of its
+    hash in the code. Such runs are estimated from a sample; missing one only leaves its bucket larger.
+    """
+    probed = _with_runs(lines.sample(1 / _LINES_PER_PROBED_LINE, seed=0), width).groupBy("run").count()
+    common = settle(probed.where(F.col("count") * _LINES_PER_PROBED_LINE >= _RUNS_PER_BUCKET))
+    anywhere = F.when(F.isnotnull("count"), F.shiftleft(F.xxhash64("tag", "start"), 32))
+    runs = _with_runs(lines, width).join(F.broadcast(common), "run", "left")
+    runs = runs.withColumn("run", F.coalesce(anywhere, "run"))
 
+    # A run has its line's tag only if it is one of that line's pieces.
+    owner = F.when(F.col("start") % width == 0, F.col("tag")).otherwise(_NO_TAG)
+    graded = F.shiftleft("run", _GRADE_BITS).bitwiseOR(F.col("grade"))
+    bucket = F.shiftright(F.shiftrightunsigned("run", 32) * buckets, 32)
+    return runs.select(*named(bucket=bucket, code=F.shiftleft(graded, _TAG_BITS).bitwiseOR(owner)))
 
-def _own_pieces(buckets: int, batches: Batches, _: Due) -> Batches:
-    """How many runs of a whole bucket each line has to itself."""
-    for runs in batches:
-        owners = _merged_runs(runs)["line"].to_numpy()
-        line, own = np.unique(owners[owners != _NO_LINE], return_counts=True)
-        yield pa.record_batch([(line % buckets).astype(np.int32), line, own], _TALLIES)
 
+def _shared_pieces(runs: DataFrame, buckets: int) -> DataFrame:
+    """For each ``tag``, how many of its runs are ``shared``: common, or found again at a near grade.
 
-def _totals(tallies: pa.RecordBatch) -> Batches:
-    line, of_line = np.unique(tallies["line"].to_numpy(), return_inverse=True)
-    own = np.bincount(of_line, tallies["own"].to_numpy()).astype(np.int64)
-    yield pa.record_batch(dict(line=line, own=own))
+    The runs of a ``bucket`` travel as arrays, at a fraction of the cost of rows. Once their ``code``
+    is sorted, each stands next to the equal run of the nearest grade.
+    """
+    spark = runs.sparkSession
+    gathering = {
+        "spark.sql.files.maxPartitionBytes": _SPLIT_BYTES,
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": buckets + 1,
+        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), buckets // _BUCKETS_PER_TASK),
+    }
+
+    def within_reach(neighbour: str) -> Column:
+        gap = F.shiftright(neighbour, _TAG_BITS) - F.shiftright("code", _TAG_BITS)
+        return F.abs(gap) <= _GRADE_REACH
+
+    ordered = runs.groupBy("bucket").agg(F.sort_array(F.collect_list("code")).alias("code"))
+    shifted = named(
+        before=F.concat(F.array(F.lit(None).cast("bigint")), "code"),
+        after=F.slice("code", 2, F.size("code")),
+    )
+    neighbours = ordered.select(F.inline_outer(F.arrays_zip("code", *shifted)))
+    tag = F.col("code").bitwiseAND((1 << _TAG_BITS) - 1)
+    common = F.shiftright("code", _GRADE_BITS + _TAG_BITS) == 0
+    pieces = neighbours.where(tag != _NO_TAG)
+    shared = pieces.where(common | within_reach("before") | within_reach("after"))
+    with configured(spark, gathering):
+        return settle(shared.groupBy(tag.alias("tag")).agg(F.count("*").alias("shared")))
 
 
 def without_loners(lines: DataFrame, width: int, passes: int = 1) -> DataFrame:
     """The lines, but for most that have too much of their own to be close to any other.
 
-    A line is cut into pieces of ``width`` words. An edit spoils at most one piece, so each piece that
-    stands nowhere in another line takes an edit. All runs of words are looked at, in ``passes``
+    The lines should be distinct, and come from tables written as :data:`SPLITTABLE`. A line is cut
+    into pieces of ``width`` words. An edit spoils at most one piece, so each piece that stands nowhere
+    else in a line of about that length takes an edit. All runs of words are looked at, in ``passes``
     shares, so that only one share lies in a shuffle at a time.
     """
-    words = lines.agg(F.sum("length")).first()[0] or 0
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    buckets = max(words // _WORDS_PER_BUCKET, passes * cores)
-    runs = ParcelShuffle(_RUNS, partial(_runs, width, buckets), _merged_runs, buckets, waves=passes)
-    reply = ParcelShuffle(_TALLIES, partial(_own_pieces, buckets), lambda tallies: tallies, buckets)
-    own = by_bucket(lines.select("line", "words"), runs, _totals, "line bigint, own bigint", reply)
-    tallied = own.unionByName(lines.select("line", "allowed"), allowMissingColumns=True).groupBy("line")
-    spare = tallied.agg((F.max("allowed") - F.zeroifnull(F.sum("own"))).alias("spare"))
-    possible, _ = sift(lines, spare.where("spare >= 0"), F.col("line"))
-    return possible
+    words, leeway = lines.agg(F.sum("length"), F.max(F.col("allowed") / F.col("length"))).first()
+    if not leeway:
+        return lines
+    buckets = words // (passes * _RUNS_PER_BUCKET) + 1
+    grade = F.floor(F.log("length") * math.floor(_GRADE_REACH / math.log1p(leeway)))
+    # Lines with the same tag are credited with each other's shared pieces, which only keeps more.
+    tag = F.pmod("line", F.lit((1 << _TAG_BITS) - 1)) + 1
+    graded = lines.select("words", *named(grade=F.least(grade, F.lit((1 << _GRADE_BITS) - 1)), tag=tag))
+    runs = _coded_runs(graded, width, passes * buckets)
+    shares = (runs.where(F.col("bucket") % passes == share) for share in range(passes))
+
+    needed = whole_quotient(F.col("length") + width - 1, width) - F.col("allowed")
+    needs = lines.select(*named(tag=tag, needed=needed))
+    tallied = union_all([needs, *(_shared_pieces(share, buckets) for share in shares)]).groupBy("tag")
+    spare = tallied.agg((F.zeroifnull(F.sum("shared")) - F.min("needed")).alias("spare"))
+    possible, _ = sift(lines.withColumn("tag", tag), spare.where("spare >= 0"), F.col("tag"))
+    return possible.drop("tag")
+
+
+def likely_originals(lines: DataFrame, width: int) -> DataFrame:
+    """For a ``line``, at most one ``probe``: another line that it may well be an edited copy of.
+
+    The lines must be distinct, each with the ``count`` of its occurrences. Each MinHash of a line's
+    runs votes for the commonest line that has it too. This is a guess, which rules out no pair.
+    """
+
+    def with_ties_broken(number: str, line: str) -> Column:
+        return F.col(number) + F.col(line) / 2.0**64
+
+    least = F.array(*(F.min(F.xxhash64(F.lit(seed), "run")) for seed in range(_MIN_HASHES)))
+    hashed = _with_runs(lines, width).groupBy("line", "count").agg(least.alias("keys"))
+    keyed = settle(hashed).select("line", "count", F.explode("keys").alias("key"))
+    summary = named(probe=F.max_by("line", with_ties_broken("count", "line")), holders=F.count("*"))
+    commonest = keyed.groupBy("key").agg(*summary).where("holders > 1").hint("shuffle_hash")
+    ballots = lookup(keyed, commonest, ["key"], "inner").where("line <> probe")
+    votes = ballots.repartition("line").groupBy("line", "probe").agg(F.count("*").alias("votes"))
+    winner = F.max_by("probe", with_ties_broken("votes", "probe"))
+    return votes.groupBy("line").agg(winner.alias("probe"))
 
 
 def rare_run_keys(lines: DataFrame, width: int) -> DataFrame:
-    """A ``key`` for each of a ``line``'s rarest runs of ``width`` words that another line has too.
+    """A ``key`` for each of a ``line``'s rarest runs of ``width`` words that another ``group`` has too.
 
     The lines must be distinct, and allowed at most one edit in ``width`` words. With those that
     overhang its ends a line has more runs than words, and an edit spoils at most ``width``. Lines
     that are k edits apart therefore share a run, and the rarest that they share is among the
-    ``width`` * k + 1 rarest of each.
+    ``width`` * k + 1 rarest of each. A run counts as often as it stands in the line, and those that
+    only one group has are the rarest of all, so lines that are known to be connected do not meet.
     """
-    starts = F.sequence(F.lit(1 - width), F.size("words") - 1)
-    keys = F.array_distinct(F.transform(starts, lambda start: _run(start, width)))
-    spare = (F.size("keys") - width * F.col("allowed") - 1).alias("spare")
-    listed = lines.withColumn("keys", keys).select("line", "keys", spare)
-    runs = settle(listed.select("line", "spare", F.explode_outer("keys").alias("key")))
-    shared = runs.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-    # Counted down from the commonest, since the runs that no other line has are left out.
+    spare = (F.col("length") + width - 1) - (width * F.col("allowed") + 1)
+    runs = _with_runs(lines, width, 1 - width)
+    runs = runs.select("line", "group", *named(key=F.col("run"), spare=spare))
+    summary = named(holders=F.count("*"), mixed=F.min("group") != F.max("group"))
+    shared = settle(runs.groupBy("key").agg(*summary).where("mixed").drop("mixed"))
+    possible, _ = sift(runs.drop("group"), shared, F.col("key"))
+    # Counted down from the commonest, since the runs that no other group has are left out.
     rank = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("holders"), "key"))
-    ranked = lookup(runs, shared.hint("shuffle_hash"), ["key"], "inner").withColumn("rank", rank)
-    return ranked.where("rank > spare").select("key", "line")
+    ranked = lookup(possible, shared.hint("shuffle_hash"), ["key"], "inner").withColumn("rank", rank)
+    return ranked.where("rank > spare").select("key", "line").distinct()
 
 
 def distinct_meetings(keyed: DataFrame) -> DataFrame:
-    """One ``key`` for each set of several lines that meet, on however many keys they do."""
+    """One ``key`` for each set of several lines that meet, on however many keys they do.
+
+    Lines of a key that have the same ``venue`` also meet on a larger key, and need only meet there.
+    """
     summary = named(members=F.bit_xor(F.xxhash64("line")), holders=F.count("*"))
-    shared = keyed.groupBy("key").agg(*summary).where("holders > 1").drop("holders")
+    shared = keyed.groupBy("key").agg(*summary).where("holders > 1")
     met = lookup(keyed, shared.hint("shuffle_hash"), ["key"], "inner")
-    return met.select(F.col("members").alias("key"), "line").distinct()
+    main = F.first("members").over(Window.partitionBy("line").orderBy(F.desc("holders"), "members"))
+    venue = F.when(F.col("main") == F.col("members"), F.col("line")).otherwise(F.col("main"))
+    meetings = met.withColumn("main", main).select("line", *named(key=F.col("members"), venue=venue))
+    return meetings.distinct()

@@ -1,8 +1,9 @@
 """Removing lines that recur in a corpus, exactly or with small edits.
 
-Lines are normalised and given keys, of which any two close lines share one. Those that share a key
-and have like sketches are compared by edit distance, the verified pairs connect into groups, and each
-group keeps its first occurrence.
+Lines are normalised, and each is first compared with its likeliest original, which gathers most edited
+copies into groups. Then they are given keys, of which any two close lines of different groups share
+one. Those that share a key and have like sketches are compared by edit distance, the verified pairs
+connect the groups, and each group keeps its first occurrence.
 
 A normalised ``line`` goes by its 64-bit hash, and an occurrence by its ``place``.
 """
@@ -12,7 +13,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.candidates import distinct_meetings, rare_run_keys, without_loners
+from tillbook.llm.candidates import (
+    SPLITTABLE,
+    distinct_meetings,
+    likely_originals,
+    rare_run_keys,
+    without_loners,
+)
 from tillbook.llm.edits import may_be_close, sketch, spelling, with_closeness
 from tillbook.llm.frames import bind, named, settle, settle_step, unwrap, whole_quotient, wrap
 from tillbook.operators.components import connected_components
@@ -22,7 +29,7 @@ from tillbook.operators.sieve import sift
 
 _PLACE = ("doc", "version", "line_no")
 # A line under one of its keys: its number of words, the edits that they allow, its occurrences.
-_MEMBER = ("key", "line", "length", "allowed", "count", "sketch")
+_MEMBER = ("key", "venue", "line", "length", "allowed", "count", "sketch")
 _LAST_ID = (1 << 63) - 1
 
 _PROBE_GROWTH = 30
@@ -46,43 +53,72 @@ def _worded(rows: DataFrame) -> DataFrame:
     )
     described = raw.withColumn("words", normal_words(F.col("raw"))).select(*_PLACE, *forms)
     # Before the table is written, the filter would split each line a second time.
-    return settle(described).where("length > 0")
+    return settle(described, **SPLITTABLE).where("length > 0")
 
 
-def _contenders(worded: DataFrame, edits_per_mille: int) -> DataFrame:
-    """The distinct lines that may be close to another, each with the ``count`` of its occurrences."""
+def _contenders(worded: DataFrame, repeated: DataFrame, edits_per_mille: int) -> DataFrame:
+    """The distinct lines that may be close to another, ``spelt``, and their occurrences' ``count``."""
     allowed = whole_quotient(F.col("length") * edits_per_mille, 1000)
     editable = worded.select("line", "length", "words", allowed.alias("allowed")).where("allowed > 0")
-    sifted = settle(without_loners(editable, 3, passes=2).groupBy(*editable.columns).count())
-    # Among the fewer lines that are left, shorter pieces are rare enough, and a line has more of them.
-    return without_loners(sifted, 2)
+    copies, singles = sift(editable, repeated, F.col("line"))
+    counted = settle(copies.groupBy(*editable.columns).count(), **SPLITTABLE)
+    distinct = counted.unionByName(singles.withColumn("count", F.lit(1)))
+    return without_loners(distinct, 3, passes=2).withColumn("spelt", spelling(F.col("words")))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``link`` of each ``line`` and ``probe`` that are no more edits apart than both are allowed."""
+    spelt = texts.select("line", "spelt", "allowed")
+    both = pairs.join(spelt.toDF("line", "a", "a_allowed"), "line")
+    both = both.join(spelt.toDF("probe", "b", "b_allowed"), "probe")
+    judged = with_closeness(spread(both), "a", "b", F.least("a_allowed", "b_allowed"))
+    # Before the table is written, the filter would be pushed into the join and run in few tasks.
+    return settle(judged.select("link", "close")).where("close").select("link.*")
 
 
-def _members(contenders: DataFrame, width: int) -> DataFrame:
-    """The members of each key that several different lines have."""
-    meetings = distinct_meetings(settle_step(rare_run_keys, contenders, width))
-    words = contenders.withColumn("word", F.explode("words"))
-    lines = words.groupBy("line", "length", "allowed", "count")
-    return lookup(meetings, lines.agg(sketch(F.col("word")).alias("sketch")), ["line"], "inner")
+def _followed(groups: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each ``line`` with the ``group`` to which ``moves`` takes its own, if to any."""
+    moved = lookup(groups, moves.toDF("group", "onward"), ["group"])
+    return moved.select("line", F.coalesce("onward", "group").alias("group"))
+
+
+def _first_groups(texts: DataFrame, width: int) -> DataFrame:
+    """A ``group`` for each ``line`` that is close to its likeliest original: that, or the original's."""
+    guesses = likely_originals(texts, width).withColumn("link", F.struct("line", "probe"))
+    groups = _verified(guesses, texts).toDF("line", "group")
+    return _followed(groups, groups)
 
 
-def _texts(contenders: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member's ``line`` with its ``words``, and ``spelt``."""
-    wanted = contenders.join(members.select("line").distinct().hint("shuffle_hash"), "line", "semi")
-    return wanted.select("line", "words", spelling(F.col("words")).alias("spelt"))
+def _in_groups(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lines with their ``group``. A line that ``groups`` does not list names its own."""
+    return lines.join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
+
+
+def _members(texts: DataFrame, groups: DataFrame, width: int) -> DataFrame:
+    """The members of each key on which lines of different groups may meet."""
+    grouped = settle(_in_groups(texts.drop("spelt"), groups))
+    keyed = settle_step(rare_run_keys, grouped, width)
+    wanted = grouped.join(keyed.select("line").distinct().hint("shuffle_hash"), "line", "semi")
+    # The repeats of a word are numbered, or they would cancel out in the sketch.
+    nth = F.row_number().over(Window.partitionBy("line", "word").orderBy("word"))
+    words = wanted.withColumn("word", F.explode("words")).withColumn("nth", nth)
+    lines = words.groupBy("line", "length", "allowed", "count")
+    sketches = lines.agg(sketch(F.xxhash64("word", "nth")).alias("sketch"))
+    return distinct_meetings(keyed).join(sketches, "line")
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of keys that still hold several groups, with their own and the ``largest``."""
-    labelled = members.select(*_MEMBER).join(groups, "line", "left")
-    labelled = settle(labelled.withColumn("group", F.coalesce("group", "line")))
+    """The members of keys that still hold several groups and venues, with ``group`` and ``largest``."""
+    labelled = settle(_in_groups(members.select(*_MEMBER), groups))
     summary = named(
         outsiders=F.sum("count") - F.max("count"),
         largest=F.max_by("group", "count"),
         tiles=F.ceil(F.sum("count") / _TILE_LINES),
+        needed=F.min("low") != F.max("high"),
     )
-    keys = labelled.groupBy("key", "group").count().groupBy("key").agg(*summary)
-    return lookup(labelled, keys.where("outsiders > 0"), ["key"], "inner")
+    parts = named(count=F.count("*"), low=F.min("venue"), high=F.max("venue"))
+    keys = labelled.groupBy("key", "group").agg(*parts).groupBy("key").agg(*summary)
+    return lookup(labelled, keys.where("outsiders > 0 AND needed").drop("needed"), ["key"], "inner")
 
 
 def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -91,13 +127,16 @@ def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
     Lines that are k edits apart share one of the k + 1 rarest words of each, so no link is lost.
     """
     word = F.explode(F.array_distinct("words")).alias("word")
-    words = settle(members.join(texts, "line").select("key", "line", "allowed", word))
+    worded = members.select("key", "line").join(texts, "line")
+    words = settle(worded.select("key", "line", "allowed", word))
     holders = words.groupBy("key", "word").agg(F.count("*").alias("holders"))
     rank = F.row_number().over(Window.partitionBy("key", "line").orderBy("holders", "word"))
     ranked = lookup(words, holders, ["key", "word"]).withColumn("rank", rank)
     rarest = ranked.where("rank <= allowed + 1 AND holders > 1")
     meetings = distinct_meetings(settle(rarest.select(F.xxhash64("key", "word").alias("key"), "line")))
-    return meetings.join(members.select(*_MEMBER).drop("key").distinct(), "line")
+    # Hashed again, as the same lines may also meet, with other venues, on a key that is not split.
+    meetings = meetings.withColumn("key", F.xxhash64("key"))
+    return meetings.join(members.select(*_MEMBER).drop("key", "venue").distinct(), "line")
 
 
 def _links(members: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -107,76 +146,70 @@ def _links(members: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame
     """
     visitors = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     tiled = members.withColumn("tile", F.pmod("line", "tiles"))
+    # An edit that changes the length flips one bit of a sketch, not two.
+    allowed = F.least("a.allowed", "b.allowed") - F.abs(F.col("a.length") - F.col("b.length")) / 2
     pairs = (
         tiled.alias("a")
         .join(visitors.alias("b"), ["key", "tile"])
-        .where("a.group <> b.group AND abs(a.length - b.length) <= least(a.allowed, b.allowed)")
-        .where(may_be_close(F.col("a.sketch"), F.col("b.sketch"), F.least("a.allowed", "b.allowed")))
-        .selectExpr(
-            *("a.line", "b.line AS probe", "least(a.allowed, b.allowed) AS allowed"),
-            "struct(a.group AS line, b.group AS probe) AS link",
-        )
-        .distinct()
+        .where("a.group <> b.group AND a.venue <> b.venue")
+        .where("abs(a.length - b.length) <= least(a.allowed, b.allowed)")
+        .where(may_be_close(F.col("a.sketch"), F.col("b.sketch"), allowed))
+        .selectExpr("a.line", "b.line AS probe", "struct(a.group AS line, b.group AS probe) AS link")
     )
-    spelt = texts.select("line", "spelt")
-    both = pairs.join(spelt.toDF("line", "a"), "line").join(spelt.toDF("probe", "b"), "probe")
-    # Before the table is written, the filter would be pushed into the join and run in few tasks.
-    judged = settle(with_closeness(spread(both), "a", "b", F.col("allowed")))
-    return judged.where("close").select("link.*")
+    return _verified(pairs.distinct(), texts)
 
 
-def _line_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``group`` of each ``line`` that verified pairs with a common key connect to a lower one.
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``group`` of each ``line`` once ``links`` have connected some of the groups."""
+    merges = connected_components(links).toDF("line", "group")
+    return _followed(groups, merges).union(merges.join(groups, "line", "anti"))
 
-    The lines of a key are not all paired up. A few probes from outside its largest group are
-    compared with its lines in other groups, and then leave. This goes on, with ever more probes,
-    until every key has at most one group left, so no link that matters is missed. A flood of
-    similar lines is settled by its first probe, and one of dissimilar lines is split up.
-    """
 
-    def probed(members: DataFrame, candidates: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-        commonest = [F.desc("count"), "line"]
-        probes = settle(top_per_group(candidates, ["key"], commonest, _PROBE_GROWTH**turn))
-        return members.join(probes, ["key", "line"], "anti"), _links(members, probes, texts)
+def _line_groups(members: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``groups``, merged wherever a verified pair with a common key connects two of them.
 
-    # One probe per key makes no more pairs than there are members, and so needs no tiles.
-    members = members.withColumns({"group": F.col("line"), "tiles": F.lit(1)})
-    members, links = probed(members, members, 0)
-    # Lines that are close to the same probe are connected, which is enough to know for one turn.
-    groups = links.groupBy("line").agg(F.min("probe").alias("group"))
+    The lines of a key are not all paired up. A probe from its largest group is compared with its lines
+    in other groups, and then leaves. This goes on with ever more probes from outside that group, until
+    every key has at most one group left, so no link that matters is missed. A flood of similar lines
+    is settled by its first probe, and one of dissimilar lines is split up.
+    """
+    commonest = [F.desc("count"), "line"]
     members = settle_step(_unsettled, members, groups)
-    for turn in count(1):
-        if not members.isEmpty():
-            members, further = probed(members, members.where("group <> largest"), turn)
-            links = links.union(further)
-        links = groups = connected_components(links).toDF("line", "group")
-        members = settle_step(_unsettled, members, groups)
+    for turn in count():
+        if members.isEmpty():
+            return groups
+        candidates = members.where("group <> largest" if turn else "group = largest")
+        probes = settle(top_per_group(candidates, ["key"], commonest, _PROBE_GROWTH**turn))
+        links = _links(members, probes, texts)
+        if not links.isEmpty():
+            groups = settle_step(_merged, groups, links)
+        members = settle_step(_unsettled, members.join(probes, ["key", "line"], "anti"), groups)
         crowded = F.col("outsiders") > _CROWD
         if turn == 1 and not members.where(crowded).isEmpty():
             split = _split_by_rare_words(members.where(crowded), texts).select(*_MEMBER)
             members = members.where(~crowded).select(*_MEMBER).union(split)
             members = settle_step(_unsettled, members, groups)
-        if members.isEmpty():
-            return groups
 
 
-def _close_groups(worded: DataFrame, edits_per_mille: int) -> DataFrame:
-    """The ``group`` of each ``line`` that few edits connect to a lower one."""
-    contenders = settle_step(_contenders, worded, edits_per_mille)
+def _close_groups(worded: DataFrame, repeated: DataFrame, edits_per_mille: int) -> DataFrame:
+    """The ``group`` of each ``line`` that few edits connect to others. One of its lines names it."""
+    texts = settle_step(_contenders, worded, repeated, edits_per_mille)
     # Unrelated lines share three words far more seldom than two, but dense edits can spoil all threes.
-    members = settle_step(_members, contenders, 3 if 3 * edits_per_mille <= 1000 else 2)
-    return _line_groups(members, settle(_texts(contenders, members)))
+    width = 3 if 3 * edits_per_mille <= 1000 else 2
+    groups = settle_step(_first_groups, texts, width)
+    return _line_groups(settle_step(_members, texts, groups, width), groups, texts)
 
 
 def _surplus_lines(rows: DataFrame, similarity: float) -> DataFrame:
     """For each document that loses lines, their numbers: ``removed``."""
     worded = _worded(rows)
-    groups = settle_step(_close_groups, worded, round(1000 * (1 - similarity)))
+    repeated = settle(worded.groupBy("line").count().where("count > 1"))
+    groups = settle_step(_close_groups, worded, repeated, round(1000 * (1 - similarity)))
 
     occurrences = worded.select("line", F.struct(*_PLACE).alias("place"))
-    repeated = occurrences.groupBy("line").count().where("count > 1")
-    contested = groups.union(groups.select("group", "group")).union(repeated.select("line", "line"))
-    labels = contested.groupBy("line").agg(F.min("group").alias("group")).hint("shuffle_hash")
+    contested = union_all([groups, groups.select("group").toDF("line"), repeated.select("line")])
+    label = F.coalesce(F.min("group"), "line").alias("group")
+    labels = contested.groupBy("line").agg(label).hint("shuffle_hash")
     grouped = settle(lookup(occurrences, labels, ["line"], "inner"))
     firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
     later = lookup(grouped, firsts, ["group"]).where("place <> first").select("place.*")
