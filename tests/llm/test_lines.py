@@ -19,7 +19,14 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tillbook.llm.candidates import distinct_meetings, rare_run_keys, without_loners
-from tillbook.llm.edits import may_be_close, sketch, spelling, with_closeness
+from tillbook.llm.edits import (
+    may_be_close,
+    sketch,
+    spelling,
+    with_closeness,
+    with_spellings,
+    word_sketches,
+)
 from tillbook.llm.lines import dedup_lines
 from tillbook.llm.simhash import PLANES, fingerprints
 
@@ -274,3 +281,49 @@ def test_splitting_a_crowded_key_loses_no_match(frame, monkeypatch):
     fillings = (writer.random.choices(vocabulary, k=5 + n % 2) for n in range(120))
     docs = [(n, " ".join([template, *filling])) for n, filling in enumerate(fillings)]
     assert removed(frame, docs) == removed_by_all_pairs(docs)
+
+
+def test_bounds_change_no_verdict_on_closeness(frame):
+    rng = random.Random(25)
+    sequences = [rng.choices(range(6), k=rng.randrange(9)) for _ in range(2000)]
+    pairs = [(n, a, b, n % 5) for n, (a, b) in enumerate(batched(sequences, 2))]
+    given, most = frame("n int, a array<int>, b array<int>, most int", pairs), F.col("most")
+    judged = with_closeness(with_spellings(given, "a", "b", most), "a", "b", most)
+    expected = {n for n, a, b, most in pairs if brute_force.edit_distance(a, b) <= most}
+    assert {row.n for row in judged.collect() if row.close} == expected
+
+
+def test_copies_with_replaced_words_need_no_edit_distance(frame, monkeypatch):
+    writer, measured = Writer(26), []
+
+    def counting(pairs, left, *arguments):
+        measured.append(pairs.where(F.length(left) > 0).count())
+        return with_closeness(pairs, left, *arguments)
+
+    monkeypatch.setattr("tillbook.llm.lines.with_closeness", counting)
+    middles = [writer.words(40) for _ in range(20)]
+    docs = [(n, f"a{n} {middle} b{n}\nc{n} {middle} d{n}") for n, middle in enumerate(middles)]
+    assert removed(frame, docs) == {n: [1] for n in range(20)}
+    assert measured and not any(measured)
+
+
+def test_sketches_count_the_repeats_of_a_word(frame):
+    sequences = [(0, [1] * 60), (1, [1] * 58 + [2, 3]), (2, [2] * 60), (3, [1, 2] * 30)]
+    sketches = word_sketches(frame("n int, words array<int>", sequences), "n")
+    pairs = sketches.toDF("a", "left").crossJoin(sketches.toDF("b", "right")).where("a < b")
+    passed = pairs.where(may_be_close(F.col("left"), F.col("right"), F.lit(2)))
+    assert bag(passed.select("a", "b")) == bag([(0, 1)])
+
+
+def test_only_letters_digits_and_marks_tell_lines_apart(frame):
+    # Made-up jumbles of several scripts, with all kinds of gaps between their words.
+    rng, letters = random.Random(27), "aÉÿ7ж語\u0301𐐀"
+    alphabet = f"{letters}   \t\r\xa0×÷_.😀"
+    lines = ["".join(rng.choices(alphabet, k=rng.randrange(8))) for _ in range(3000)]
+    lines += ["жук, b  " * 20_000, "ЖУК B " * 20_000]
+    firsts, expected = {}, []
+    for number, line in enumerate(lines):
+        words = tuple(re.findall(f"[{letters.lower()}]+", line.lower()))
+        if words and firsts.setdefault(words, number) != number:
+            expected.append(number)
+    assert removed(frame, [(1, "\n".join(lines))], similarity=1) == {1: expected}

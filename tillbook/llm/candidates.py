@@ -16,19 +16,23 @@ from tillbook.operators.sieve import sift
 from tillbook.session import shuffle_partitions
 
 # A task holds the runs that it reads in memory, so it reads only so much of a table of lines.
-_SPLIT_BYTES = 16 << 20
+_SPLIT_BYTES = 8 << 20
 # The Parquet options for such a table.
 SPLITTABLE = {"parquet.block.size": str(_SPLIT_BYTES), "parquet.enable.dictionary": "false"}
 
-_RUNS_PER_BUCKET, _BUCKETS_PER_TASK = 1 << 16, 16
+_RUNS_PER_BUCKET, _BUCKETS_PER_TASK = 1 << 18, 4
 # A run travels as one integer: from the top, some bits of its hash, its line's grade, and a tag.
 _GRADE_BITS, _TAG_BITS = 8, 35
 # Grades are logarithms of lengths. Those of two close lines are no further apart than this.
 _GRADE_REACH = 4
 _NO_TAG = 0
+# A tag has bits of its line's hash and, above them, the level of the shared pieces that the line needs.
+_LINE_BITS, _LEVEL_SCALE = 28, 12
 # One line in so many is looked at to find the runs that would overfill a bucket.
 _LINES_PER_PROBED_LINE = 1024
 _MIN_HASHES = 8
+# A key is one integer that sorts by rarity: the number of a run's holders, then bits of its hash.
+_HOLDER_BITS, _HASH_BITS = 19, 44
 
 
 def _with_runs(lines: DataFrame, width: int, first: int = 0) -> DataFrame:
@@ -41,16 +45,19 @@ def _with_runs(lines: DataFrame, width: int, first: int = 0) -> DataFrame:
     return lines.withColumn("start", starts).withColumn("run", run).drop("words")
 
 
-def _coded_runs(lines: DataFrame, width: int, buckets: int) -> DataFrame:
+def _coded_runs(lines: DataFrame, words: Column, width: int, buckets: int) -> DataFrame:
     """The ``bucket`` and ``code`` of every run of lines that have a ``grade`` and a ``tag``.
 
     A run so common that it would overfill its bucket is dealt over all of them, with no bits of its
     hash in the code. Such runs are estimated from a sample; missing one only leaves its bucket larger.
     """
-    probed = _with_runs(lines.sample(1 / _LINES_PER_PROBED_LINE, seed=0), width).groupBy("run").count()
+    # As plain columns, these would be copied between operators or computed anew for every run.
+    once = F.inline_outer(F.array(F.struct(words.alias("words"), "grade", "tag")))
+    sample = lines.where(F.xxhash64("line") % _LINES_PER_PROBED_LINE == 0)
+    probed = _with_runs(sample.select(once), width).groupBy("run").count()
     common = settle(probed.where(F.col("count") * _LINES_PER_PROBED_LINE >= _RUNS_PER_BUCKET))
     anywhere = F.when(F.isnotnull("count"), F.shiftleft(F.xxhash64("tag", "start"), 32))
-    runs = _with_runs(lines, width).join(F.broadcast(common), "run", "left")
+    runs = _with_runs(lines.select(once), width).join(F.broadcast(common), "run", "left")
     runs = runs.withColumn("run", F.coalesce(anywhere, "run"))
 
     # A run has its line's tag only if it is one of that line's pieces.
@@ -60,61 +67,74 @@ def _coded_runs(lines: DataFrame, width: int, buckets: int) -> DataFrame:
     return runs.select(*named(bucket=bucket, code=F.shiftleft(graded, _TAG_BITS).bitwiseOR(owner)))
 
 
+def _level(pieces: Column) -> Column:
+    """A number of pieces in a few bits. More pieces never have a lower level."""
+    highest = (1 << _TAG_BITS - _LINE_BITS) - 1
+    return F.least(F.floor(F.log1p(F.greatest(pieces, F.lit(0))) * _LEVEL_SCALE), F.lit(highest))
+
+
 def _shared_pieces(runs: DataFrame, buckets: int) -> DataFrame:
-    """For each ``tag``, how many of its runs are ``shared``: common, or found again at a near grade.
+    """The runs ``shared`` by each ``owner``, a grade and tag: common, or found again at a near grade.
 
     The runs of a ``bucket`` travel as arrays, at a fraction of the cost of rows. Once their ``code``
     is sorted, each stands next to the equal run of the nearest grade.
     """
     spark = runs.sparkSession
     gathering = {
+        # Outside generated code, each run would get a copy of its whole bucket.
+        "spark.sql.codegen.wholeStage": "true",
         "spark.sql.files.maxPartitionBytes": _SPLIT_BYTES,
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": buckets + 1,
         "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), buckets // _BUCKETS_PER_TASK),
     }
 
-    def within_reach(neighbour: str) -> Column:
+    def within_reach(step: int) -> Column:
+        neighbour = F.get("codes", F.col("at") + step)
         gap = F.shiftright(neighbour, _TAG_BITS) - F.shiftright("code", _TAG_BITS)
         return F.abs(gap) <= _GRADE_REACH
 
-    ordered = runs.groupBy("bucket").agg(F.sort_array(F.collect_list("code")).alias("code"))
-    shifted = named(
-        before=F.concat(F.array(F.lit(None).cast("bigint")), "code"),
-        after=F.slice("code", 2, F.size("code")),
-    )
-    neighbours = ordered.select(F.inline_outer(F.arrays_zip("code", *shifted)))
+    ordered = runs.groupBy("bucket").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    neighbours = ordered.select("codes", F.posexplode_outer("codes").alias("at", "code"))
     tag = F.col("code").bitwiseAND((1 << _TAG_BITS) - 1)
     common = F.shiftright("code", _GRADE_BITS + _TAG_BITS) == 0
     pieces = neighbours.where(tag != _NO_TAG)
-    shared = pieces.where(common | within_reach("before") | within_reach("after"))
+    shared = pieces.where(common | within_reach(-1) | within_reach(1))
+    owner = F.col("code").bitwiseAND((1 << _GRADE_BITS + _TAG_BITS) - 1)
     with configured(spark, gathering):
-        return settle(shared.groupBy(tag.alias("tag")).agg(F.count("*").alias("shared")))
+        return settle(shared.groupBy(owner.alias("owner")).agg(F.count("*").alias("shared")))
 
 
-def without_loners(lines: DataFrame, width: int, passes: int = 1) -> DataFrame:
+def without_loners(
+    lines: DataFrame, width: int, passes: int = 1, words: Column | None = None
+) -> DataFrame:
     """The lines, but for most that have too much of their own to be close to any other.
 
     The lines should be distinct, and come from tables written as :data:`SPLITTABLE`. A line is cut
     into pieces of ``width`` words. An edit spoils at most one piece, so each piece that stands nowhere
     else in a line of about that length takes an edit. All runs of words are looked at, in ``passes``
-    shares, so that only one share lies in a shuffle at a time.
+    shares, so that only one share lies in a shuffle at a time. ``words`` may stand in for that column.
     """
-    words, leeway = lines.agg(F.sum("length"), F.max(F.col("allowed") / F.col("length"))).first()
+    needed = whole_quotient(F.col("length") + width - 1, width) - F.col("allowed")
+    extremes = F.max(F.col("allowed") / F.col("length")), F.min(needed)
+    total, leeway, least_needed = lines.agg(F.sum("length"), *extremes).first()
     if not leeway:
         return lines
-    buckets = words // (passes * _RUNS_PER_BUCKET) + 1
+    buckets = total // (passes * _RUNS_PER_BUCKET) + 1
     grade = F.floor(F.log("length") * math.floor(_GRADE_REACH / math.log1p(leeway)))
     # Lines with the same tag are credited with each other's shared pieces, which only keeps more.
-    tag = F.pmod("line", F.lit((1 << _TAG_BITS) - 1)) + 1
-    graded = lines.select("words", *named(grade=F.least(grade, F.lit((1 << _GRADE_BITS) - 1)), tag=tag))
-    runs = _coded_runs(graded, width, passes * buckets)
+    tag = F.shiftleft(_level(needed), _LINE_BITS) + F.pmod("line", F.lit((1 << _LINE_BITS) - 1)) + 1
+    graded = lines.select("*", *named(grade=F.least(grade, F.lit((1 << _GRADE_BITS) - 1)), tag=tag))
+    runs = _coded_runs(graded, F.col("words") if words is None else words, width, passes * buckets)
     shares = (runs.where(F.col("bucket") % passes == share) for share in range(passes))
 
-    needed = whole_quotient(F.col("length") + width - 1, width) - F.col("allowed")
-    needs = lines.select(*named(tag=tag, needed=needed))
-    tallied = union_all([needs, *(_shared_pieces(share, buckets) for share in shares)]).groupBy("tag")
-    spare = tallied.agg((F.zeroifnull(F.sum("shared")) - F.min("needed")).alias("spare"))
-    possible, _ = sift(lines.withColumn("tag", tag), spare.where("spare >= 0"), F.col("tag"))
+    tallies = union_all(_shared_pieces(share, buckets) for share in shares)
+    if passes > 1:
+        tallies = tallies.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    tagged = tallies.withColumn("tag", F.col("owner").bitwiseAND((1 << _TAG_BITS) - 1))
+    wanted = tagged.where(_level(F.col("shared")) >= F.shiftright("tag", _LINE_BITS)).select("tag")
+    if least_needed <= 0:
+        wanted = wanted.union(graded.where(needed <= 0).select("tag"))
+    possible, _ = sift(lines.withColumn("tag", tag), wanted, F.col("tag"))
     return possible.drop("tag")
 
 
@@ -150,14 +170,19 @@ def rare_run_keys(lines: DataFrame, width: int) -> DataFrame:
     """
     spare = (F.col("length") + width - 1) - (width * F.col("allowed") + 1)
     runs = _with_runs(lines, width, 1 - width)
-    runs = runs.select("line", "group", *named(key=F.col("run"), spare=spare))
+    key = F.col("run").bitwiseAND((1 << _HASH_BITS) - 1)
+    runs = runs.select("line", "group", *named(key=key, spare=spare))
     summary = named(holders=F.count("*"), mixed=F.min("group") != F.max("group"))
     shared = settle(runs.groupBy("key").agg(*summary).where("mixed").drop("mixed"))
     possible, _ = sift(runs.drop("group"), shared, F.col("key"))
+    rarity = F.shiftleft(F.least("holders", F.lit((1 << _HOLDER_BITS) - 1)), _HASH_BITS)
+    held = lookup(possible, shared.hint("shuffle_hash"), ["key"], "inner")
+    keyed = held.select("line", "spare", rarity.bitwiseOR(F.col("key")).alias("key"))
+    gathered = named(keys=F.sort_array(F.collect_list("key")), spare=F.min("spare"))
+    ranked = keyed.repartition("line").groupBy("line").agg(*gathered)
     # Counted down from the commonest, since the runs that no other group has are left out.
-    rank = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("holders"), "key"))
-    ranked = lookup(possible, shared.hint("shuffle_hash"), ["key"], "inner").withColumn("rank", rank)
-    return ranked.where("rank > spare").select("key", "line").distinct()
+    rarest = F.slice("keys", 1, F.greatest(F.size("keys") - F.col("spare"), F.lit(0)).cast("int"))
+    return ranked.select(F.explode(F.array_distinct(rarest)).alias("key"), "line")
 
 
 def distinct_meetings(keyed: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Edit distance between sequences of words, from Spark's own functions.
 
-A sequence is spelt once, with a letter for each word, and can then be compared with many others.
+A sequence is spelt with a letter for each word, and can then be compared like a string.
 """
 
 from collections.abc import Callable
@@ -14,6 +14,8 @@ _LETTER_BYTES = 4
 # Some of these add up to any length that a spelling can have.
 _STRIDES = [_LETTER_BYTES << doublings for doublings in reversed(range(29))]
 _SKETCH_LANES = 8
+# A sketch tells apart so many repeats of a word as these bits can number.
+_REPEAT_BITS = 10
 
 
 def spelling(words: Column) -> Column:
@@ -26,6 +28,24 @@ def spelling(words: Column) -> Column:
     return F.unhex(F.array_join(F.transform(words, code), ""))
 
 
+def with_spellings(pairs: DataFrame, left: str, right: str, allowed: Column) -> DataFrame:
+    """Replace two arrays of words by spellings, unless a cheap bound on their distance decides.
+
+    Both are empty if the arrays differ in at most ``allowed`` places, and null if more than so many
+    words of one are missing from the other.
+    """
+    alike = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
+    verdict = F.when(F.size(F.array_remove(alike, True)) <= allowed, True)
+    for one, other in ((left, right), (right, left)):
+        verdict = verdict.when(F.size(F.array_except(one, other)) > allowed, False)
+
+    def spelt(side: str) -> Column:
+        return F.when(F.isnull("_close"), spelling(F.col(side))).when(F.col("_close"), b"")
+
+    bounded = pairs.withColumn("_close", verdict)
+    return bounded.withColumns({side: spelt(side) for side in (left, right)}).drop("_close")
+
+
 def sketch(word: Column) -> Column:
     """An aggregate over a sequence's words: 512 bits, of which each word flips the one of its hash."""
     code = F.hash(word)
@@ -34,6 +54,18 @@ def sketch(word: Column) -> Column:
     return F.array(*(F.bit_xor(F.when(lane == n, bit).otherwise(0)) for n in range(_SKETCH_LANES)))
 
 
+def word_sketches(sequences: DataFrame, *identity: str) -> DataFrame:
+    """The ``sketch`` of each row's ``words``. Repeats are numbered, or they would cancel out."""
+    ordered = sequences.select(*identity, F.sort_array("words").alias("words"), F.lit(0).alias("nth"))
+    words = ordered.select("*", F.posexplode_outer("words").alias("at", "word"))
+    for bit in reversed(range(_REPEAT_BITS)):
+        further = F.col("nth") + (1 << bit)
+        repeats = F.get("words", F.col("at") - further) == F.col("word")
+        words = words.withColumn("nth", F.when(repeats, further).otherwise(F.col("nth")))
+    numbered = words.withColumn("word", F.xxhash64("word", "nth"))
+    return numbered.groupBy(*identity).agg(sketch(F.col("word")).alias("sketch"))
+
+
 def may_be_close(left: Column, right: Column, allowed: Column) -> Column:
     """False only if two sketches rule out ``allowed`` edits, each of which flips at most two bits."""
     flipped = sum(F.bit_count(left[n].bitwiseXOR(right[n])) for n in range(_SKETCH_LANES))

@@ -20,7 +20,7 @@ from tillbook.llm.candidates import (
     rare_run_keys,
     without_loners,
 )
-from tillbook.llm.edits import may_be_close, sketch, spelling, with_closeness
+from tillbook.llm.edits import may_be_close, with_closeness, with_spellings, word_sketches
 from tillbook.llm.frames import bind, named, settle, settle_step, unwrap, whole_quotient, wrap
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, spread, union_all
@@ -28,50 +28,59 @@ from tillbook.operators.ordered import top_per_group
 from tillbook.operators.sieve import sift
 
 _PLACE = ("doc", "version", "line_no")
-# A line under one of its keys: its number of words, the edits that they allow, its occurrences.
-_MEMBER = ("key", "venue", "line", "length", "allowed", "count", "sketch")
+# A line under one of its keys, with the number of its occurrences.
+_MEMBER = ("key", "venue", "line", "count")
 _LAST_ID = (1 << 63) - 1
 
+# Characters that a pattern lists one by one take a single look-up, a fraction of a Unicode class's cost.
+_LATIN = "abcdefghijklmnopqrstuvwxyz0123456789ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# Words with only spaces between them. They make one match, as each match is costly.
+_PHRASE = rf"(?:[\p{{LD}}\p{{M}}]+[{_LATIN} ]*)++"
+
 _PROBE_GROWTH = 30
 _TILE_LINES = 4096
+# A key of at most so many lines, nearly all in one group, is settled in one go.
+_FEW_LINES = 256
 # A key with more lines than this outside its largest group is split up before it is probed further.
 _CROWD = _PROBE_GROWTH**2
 
 
-def normal_words(line: Column) -> Column:
-    """A line normalised: its runs of letters and digits, in lower case."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{LD}\p{M}]+"), 0)
-
+def _normalised(rows: DataFrame) -> DataFrame:
+    """The place, the line, its length and its normalised ``text``, for every line that has a word.
 
-def _worded(rows: DataFrame) -> DataFrame:
-    """The place, the line, its length and its hashed ``words``, for every line that has a word."""
+    That text is the line's runs of letters and digits, in lower case, with single spaces between them.
+    """
     raw = rows.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    forms = named(
-        line=F.xxhash64("words"),
-        length=F.size("words").cast("bigint"),
-        words=F.transform("words", lambda word: F.hash(word)),
-    )
-    described = raw.withColumn("words", normal_words(F.col("raw"))).select(*_PLACE, *forms)
-    # Before the table is written, the filter would split each line a second time.
+    text = F.col("text")
+    phrases = F.regexp_extract_all(F.lower("raw"), F.lit(_PHRASE), 0)
+    spaced = raw.withColumn("text", F.rtrim(F.concat_ws(" ", phrases)))
+    squeezed = F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    length = F.when(text == "", 0).otherwise(spaces + 1).cast("bigint")
+    forms = named(line=F.xxhash64(text), length=length, text=text)
+    described = spaced.withColumn("text", squeezed).select(*_PLACE, *forms)
+    # Before the table is written, the filter would normalise each line a second time.
     return settle(described, **SPLITTABLE).where("length > 0")
 
 
-def _contenders(worded: DataFrame, repeated: DataFrame, edits_per_mille: int) -> DataFrame:
-    """The distinct lines that may be close to another, ``spelt``, and their occurrences' ``count``."""
+def _contenders(normal: DataFrame, repeated: DataFrame, edits_per_mille: int) -> DataFrame:
+    """The distinct lines that may be close to another: hashed ``words``, and occurrences' ``count``."""
     allowed = whole_quotient(F.col("length") * edits_per_mille, 1000)
-    editable = worded.select("line", "length", "words", allowed.alias("allowed")).where("allowed > 0")
+    editable = normal.select("line", "length", "text", allowed.alias("allowed")).where("allowed > 0")
     copies, singles = sift(editable, repeated, F.col("line"))
     counted = settle(copies.groupBy(*editable.columns).count(), **SPLITTABLE)
     distinct = counted.unionByName(singles.withColumn("count", F.lit(1)))
-    return without_loners(distinct, 3, passes=2).withColumn("spelt", spelling(F.col("words")))
+    words = F.transform(F.split("text", " "), lambda word: F.hash(word))
+    return without_loners(distinct, 3, words=words).withColumn("words", words).drop("text")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``link`` of each ``line`` and ``probe`` that are no more edits apart than both are allowed."""
-    spelt = texts.select("line", "spelt", "allowed")
-    both = pairs.join(spelt.toDF("line", "a", "a_allowed"), "line")
-    both = both.join(spelt.toDF("probe", "b", "b_allowed"), "probe")
-    judged = with_closeness(spread(both), "a", "b", F.least("a_allowed", "b_allowed"))
+    worded = texts.select("line", "words", "allowed")
+    both = pairs.join(worded.toDF("line", "a", "a_allowed"), "line")
+    both = spread(both.join(worded.toDF("probe", "b", "b_allowed"), "probe"))
+    allowed = F.least("a_allowed", "b_allowed")
+    judged = with_closeness(with_spellings(both, "a", "b", allowed), "a", "b", allowed)
     # Before the table is written, the filter would be pushed into the join and run in few tasks.
     return settle(judged.select("link", "close")).where("close").select("link.*")
 
@@ -91,20 +100,16 @@ def _first_groups(texts: DataFrame, width: int) -> DataFrame:
 
 def _in_groups(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """The lines with their ``group``. A line that ``groups`` does not list names its own."""
-    return lines.join(groups, "line", "left").withColumn("group", F.coalesce("group", "line"))
+    listed = lines.join(groups.hint("shuffle_hash"), "line", "left")
+    return listed.withColumn("group", F.coalesce("group", "line"))
 
 
 def _members(texts: DataFrame, groups: DataFrame, width: int) -> DataFrame:
     """The members of each key on which lines of different groups may meet."""
-    grouped = settle(_in_groups(texts.drop("spelt"), groups))
+    # The lines of a group share most of their runs, which are counted before the shuffle if together.
+    grouped = settle(_in_groups(texts, groups).hint("rebalance", "group"))
     keyed = settle_step(rare_run_keys, grouped, width)
-    wanted = grouped.join(keyed.select("line").distinct().hint("shuffle_hash"), "line", "semi")
-    # The repeats of a word are numbered, or they would cancel out in the sketch.
-    nth = F.row_number().over(Window.partitionBy("line", "word").orderBy("word"))
-    words = wanted.withColumn("word", F.explode("words")).withColumn("nth", nth)
-    lines = words.groupBy("line", "length", "allowed", "count")
-    sketches = lines.agg(sketch(F.xxhash64("word", "nth")).alias("sketch"))
-    return distinct_meetings(keyed).join(sketches, "line")
+    return distinct_meetings(keyed).join(texts.select("line", "count").hint("shuffle_hash"), "line")
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -114,11 +119,13 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
         outsiders=F.sum("count") - F.max("count"),
         largest=F.max_by("group", "count"),
         tiles=F.ceil(F.sum("count") / _TILE_LINES),
+        few=F.sum("count") <= _FEW_LINES,
         needed=F.min("low") != F.max("high"),
     )
     parts = named(count=F.count("*"), low=F.min("venue"), high=F.max("venue"))
     keys = labelled.groupBy("key", "group").agg(*parts).groupBy("key").agg(*summary)
-    return lookup(labelled, keys.where("outsiders > 0 AND needed").drop("needed"), ["key"], "inner")
+    open_keys = keys.where("outsiders > 0 AND needed").drop("needed")
+    return lookup(labelled, open_keys.hint("shuffle_hash"), ["key"], "inner")
 
 
 def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -139,11 +146,12 @@ def _split_by_rare_words(members: DataFrame, texts: DataFrame) -> DataFrame:
     return meetings.join(members.select(*_MEMBER).drop("key", "venue").distinct(), "line")
 
 
-def _links(members: DataFrame, probes: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(members: DataFrame, probes: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """The groups that a ``line`` and a ``probe`` of one of its keys connect by few edits.
 
     A group goes by one of its lines, so the many close pairs between two groups are all one link.
     """
+    members, probes = (side.join(sketches.hint("shuffle_hash"), "line") for side in (members, probes))
     visitors = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     tiled = members.withColumn("tile", F.pmod("line", "tiles"))
     # An edit that changes the length flips one bit of a sketch, not two.
@@ -171,19 +179,29 @@ def _line_groups(members: DataFrame, groups: DataFrame, texts: DataFrame) -> Dat
     The lines of a key are not all paired up. A probe from its largest group is compared with its lines
     in other groups, and then leaves. This goes on with ever more probes from outside that group, until
     every key has at most one group left, so no link that matters is missed. A flood of similar lines
-    is settled by its first probe, and one of dissimilar lines is split up.
+    is settled by its first probe, and one of dissimilar lines is split up. On a small key, all lines
+    outside the largest group are probes at once.
     """
     commonest = [F.desc("count"), "line"]
+    outside = F.col("group") != F.col("largest")
+    small = F.col("few") & (F.col("outsiders") <= _PROBE_GROWTH)
     members = settle_step(_unsettled, members, groups)
+    texts = settle(texts.join(members.select("line").distinct().hint("shuffle_hash"), "line", "semi"))
+    sketches = settle(word_sketches(texts, "line", "length", "allowed"))
     for turn in count():
         if members.isEmpty():
             return groups
-        candidates = members.where("group <> largest" if turn else "group = largest")
-        probes = settle(top_per_group(candidates, ["key"], commonest, _PROBE_GROWTH**turn))
-        links = _links(members, probes, texts)
+        last_turn = F.col("outsiders") <= _PROBE_GROWTH**turn if turn else small
+        staying = members.where(~last_turn)
+        candidates = staying.where(outside if turn else ~outside)
+        leaving = settle(top_per_group(candidates, ["key"], commonest, _PROBE_GROWTH**turn))
+        probes = union_all([members.where(last_turn & outside), leaving])
+        links = _links(members if turn else members.where(last_turn | outside), probes, texts, sketches)
         if not links.isEmpty():
             groups = settle_step(_merged, groups, links)
-        members = settle_step(_unsettled, members.join(probes, ["key", "line"], "anti"), groups)
+        if leaving.isEmpty():
+            return groups
+        members = settle_step(_unsettled, staying.join(leaving, ["key", "line"], "anti"), groups)
         crowded = F.col("outsiders") > _CROWD
         if turn == 1 and not members.where(crowded).isEmpty():
             split = _split_by_rare_words(members.where(crowded), texts).select(*_MEMBER)
@@ -191,9 +209,9 @@ def _line_groups(members: DataFrame, groups: DataFrame, texts: DataFrame) -> Dat
             members = settle_step(_unsettled, members, groups)
 
 
-def _close_groups(worded: DataFrame, repeated: DataFrame, edits_per_mille: int) -> DataFrame:
+def _close_groups(normal: DataFrame, repeated: DataFrame, edits_per_mille: int) -> DataFrame:
     """The ``group`` of each ``line`` that few edits connect to others. One of its lines names it."""
-    texts = settle_step(_contenders, worded, repeated, edits_per_mille)
+    texts = settle_step(_contenders, normal, repeated, edits_per_mille)
     # Unrelated lines share three words far more seldom than two, but dense edits can spoil all threes.
     width = 3 if 3 * edits_per_mille <= 1000 else 2
     groups = settle_step(_first_groups, texts, width)
@@ -202,16 +220,16 @@ def _close_groups(worded: DataFrame, repeated: DataFrame, edits_per_mille: int)
 
 def _surplus_lines(rows: DataFrame, similarity: float) -> DataFrame:
     """For each document that loses lines, their numbers: ``removed``."""
-    worded = _worded(rows)
-    repeated = settle(worded.groupBy("line").count().where("count > 1"))
-    groups = settle_step(_close_groups, worded, repeated, round(1000 * (1 - similarity)))
+    normal = _normalised(rows)
+    repeated = settle(normal.groupBy("line").count().where("count > 1"))
+    groups = settle_step(_close_groups, normal, repeated, round(1000 * (1 - similarity)))
 
-    occurrences = worded.select("line", F.struct(*_PLACE).alias("place"))
+    occurrences = normal.select("line", F.struct(*_PLACE).alias("place"))
     contested = union_all([groups, groups.select("group").toDF("line"), repeated.select("line")])
     label = F.coalesce(F.min("group"), "line").alias("group")
     labels = contested.groupBy("line").agg(label).hint("shuffle_hash")
     grouped = settle(lookup(occurrences, labels, ["line"], "inner"))
-    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
+    firsts = grouped.groupBy("group").agg(F.min("place").alias("first")).hint("shuffle_hash")
     later = lookup(grouped, firsts, ["group"]).where("place <> first").select("place.*")
     numbers = F.sort_array(F.collect_set("line_no")).alias("removed")
     return later.groupBy("doc", "version").agg(numbers)
